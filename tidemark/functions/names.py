@@ -49,3 +49,8 @@ def quoted(name: str) -> str:
 def packed(columns: Iterable[str]) -> Column:
     """Columns as one struct. Structs compare field by field, with null equal to null and lowest in order."""
     return F.expr(f"struct({', '.join(map(quoted, columns))})")
+
+
+def all_filled(columns: Iterable[str]) -> Column:
+    """True where none of the columns is null."""
+    return F.expr(" AND ".join(f"{quoted(column)} IS NOT NULL" for column in columns))

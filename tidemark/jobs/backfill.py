@@ -16,7 +16,7 @@ from tidemark.functions.times import parse_time, time_literal, time_text, utc_no
 from tidemark.jobs.landing import justified_watermark, land, newest_stamp_sql, prepare
 from tidemark.jobs.targets import Targets
 from tidemark.sinks.journal import Journal
-from tidemark.sinks.lake import DataFile, Version
+from tidemark.sinks.lake import DataFile, Operation, Version
 from tidemark.sources.base import ChangeWindow, Scan, Source, change_column_of
 from tidemark.spec import TableSpec
 
@@ -111,8 +111,8 @@ class MonthlyBackfill:
             self.record(progress)
 
         schema = prepare(scan.rows, spec, table.column_types, audit).schema.toNullable()
-        version = self._table.publish(self._table.current(), "load", schema, progress.files)
-        self._targets.load_warehouse(spec, version)
+        version = self._table.publish(self._table.current(), Operation.LOAD, schema, progress.files)
+        self._targets.update_warehouse(spec)
         self._targets.lake.watermark(spec.name).store(version.number, parse_time(progress.watermark))
         progress.version_no = version.number
         self.record(progress)

@@ -14,7 +14,7 @@ from tidemark.operators.changes import change_feed
 from tidemark.operators.reconcile import same_content
 from tidemark.runtime.folders import materialize
 from tidemark.sinks import lake_edits
-from tidemark.sinks.lake import LakeTable, Version
+from tidemark.sinks.lake import LakeTable, Operation, Version
 from tidemark.spec import TableSpec
 
 
@@ -71,17 +71,17 @@ def restore(targets: Targets, spec: TableSpec, version_no: int) -> Version:
     table, watermark = targets.lake.table(spec.name), targets.lake.watermark(spec.name)
     earlier = table.version(version_no)
     properties = {**earlier.properties, "restored_from": version_no}
-    version = table.publish(table.current(), "restore", earlier.schema, earlier.files, **properties)
+    version = table.publish(table.current(), Operation.RESTORE, earlier.schema, earlier.files, **properties)
     # Going back is safe at any moment, so here the watermark comes first.
     watermark.store(version.number, watermark.as_of(version_no))
-    targets.load_warehouse(spec, version)
+    targets.update_warehouse(spec)
     return version
 
 
 def mark_processed(table: LakeTable, processed: Version) -> Version:
     """Clear ``to_process`` once a consumer has handled a version. Fails if a sync has flagged more rows since."""
     with table.draft(processed) as draft:
-        return lake_edits.update_where(draft, F.col(TO_PROCESS), {TO_PROCESS: F.lit(False)})
+        return lake_edits.clear_flag(draft, TO_PROCESS)
 
 
 def changes_between(

@@ -5,19 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tidemark.errors import require_count
-from tidemark.operators.validation import accepted_rows, count_copies, judge_rows, quarantined_rows
-from tidemark.runtime.folders import materialize
+from tidemark.operators.validation import judge_batch
 from tidemark.sinks.lake import LakeTable
 
 
 def set_aside(batch: DataFrame, keys: Sequence[str], quarantine: LakeTable) -> DataFrame:
     """Write the rows with null keys, conflicting keys or repeats to ``quarantine``, and return the accepted rows.
 
-    Both come from one stored verdict, and are checked to add up to the batch.
+    The two are checked to add up to the batch.
     """
-    judged = materialize(judge_rows(count_copies(batch), keys), "verdicts")
-    accepted = accepted_rows(judged)
-    rejected = quarantine.read(quarantine.overwrite(quarantined_rows(judged)))
-    accounted = rejected.selectExpr("quarantined_rows AS n").union(accepted.selectExpr("1"))
+    verdict = judge_batch(batch, keys)
+    rejected = quarantine.read(quarantine.overwrite(verdict.quarantined))
+    accounted = rejected.selectExpr("quarantined_rows AS n").union(verdict.accepted.selectExpr("1"))
     require_count("the validated batch", accounted.selectExpr("coalesce(sum(n), 0)").first()[0], batch.count())
-    return accepted
+    return verdict.accepted

@@ -18,7 +18,7 @@ from tidemark.operators.changes import Churn, change_feed, count_churn
 from tidemark.operators.merge import latest_per_key, widened
 from tidemark.runtime.retry import summarize
 from tidemark.sinks import lake_edits
-from tidemark.sinks.lake import Draft, Version
+from tidemark.sinks.lake import Draft, Operation, Version
 from tidemark.sinks.warehouse import LoadCounts
 from tidemark.sources.base import ChangeWindow, Source, change_column_of
 from tidemark.spec import SOURCE_STAMP, Mode, TableSpec
@@ -178,17 +178,16 @@ class TableSync:
         return land(scan, spec, table.column_types, self._audit, draft.write)
 
     def _write(self, draft: Draft, landed: Landed) -> Version:
-        spec, batch = self._spec, None
+        spec = self._spec
         if self.report.action == Action.UPSERT:
-            batch = landed.written.read()
-            version = lake_edits.upsert(draft, batch, spec.merge_rule)
+            version = lake_edits.upsert(draft, landed.written.read(), spec.merge_rule)
         elif self.report.action == Action.MIRROR:
             version = self._mirror(draft, landed)
         else:
             require_count(f"the lake copy of {spec.name}", landed.written.rows, landed.rows_read)
-            version = draft.publish("load", landed.written)
+            version = draft.publish(Operation.LOAD, landed.written)
         self._note(version)
-        self.report.warehouse = self._targets.load_warehouse(spec, version, batch)
+        self.report.warehouse = self._targets.update_warehouse(spec)
         return version
 
     def _mirror(self, draft: Draft, landed: Landed) -> Version:
@@ -211,7 +210,7 @@ class TableSync:
             return lake_edits.apply_changes(draft, draft.write(changes).read(), spec.keys)
         merged = draft.write(rows) if has_repeats else landed.written
         require_count(f"the lake copy of {spec.name}", merged.rows, churn.source_keys)
-        return draft.publish("mirror", merged)
+        return draft.publish(Operation.MIRROR, merged)
 
     def _handle_empty(self, draft: Draft) -> None:
         """An empty source is more often an accident than a fact, so emptying the mirror needs permission."""
@@ -221,11 +220,10 @@ class TableSync:
             return
         self._note(base)
         if self.report.action == Action.MIRROR and spec.allow_empty:
-            version = draft.table.publish(base, "mirror", base.schema, files=())
-            self._note(version)
-            self.report.warehouse = self._targets.load_warehouse(spec, version)
+            self._note(draft.table.publish(base, Operation.MIRROR, base.schema, files=()))
         elif self.report.action == Action.MIRROR and self._mode == Mode.SNAPSHOT:
             raise DeleteRefused(f"{spec.name}: the extract is empty, and allow_empty is not set")
+        self.report.warehouse = self._targets.update_warehouse(spec)
 
     def _note(self, version: Version) -> None:
         self.report.lake_version, self.report.lake_rows = version.number, version.rows

@@ -1,19 +1,26 @@
 """The places that a sync writes to."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.errors import require_count
-from tidemark.operators.key_set import KeySet
+from tidemark.operators.merge import latest_per_key
 from tidemark.runtime.retry import RetryPolicy
-from tidemark.sinks.lake import Lake, Version
+from tidemark.sinks.journal import Journal
+from tidemark.sinks.lake import Lake, LakeTable, Operation, Version
 from tidemark.sinks.warehouse import Load, LoadCounts, Warehouse
 from tidemark.spec import TableSpec
 
 log = logging.getLogger(__name__)
 
+# A warehouse table that is further behind than this is reloaded, not brought up to date version by version.
+MAX_VERSIONS_BEHIND = 200
+
 
 @dataclass(frozen=True)
 class Targets:
@@ -27,29 +34,52 @@ class Targets:
     warehouse: Warehouse | None = None
     retry: RetryPolicy = RetryPolicy()
 
-    def load_warehouse(self, spec: TableSpec, version: Version, batch: DataFrame | None = None) -> LoadCounts | None:
-        """Bring the table's warehouse copy, if it has one, up to a lake version, and check its count.
+    def update_warehouse(self, spec: TableSpec) -> LoadCounts | None:
+        """Bring the table's warehouse copy up to the lake's current version, and check its count.
 
-        If the version came from upserting ``batch``, only the rows with that batch's keys are sent.
+        The last version that arrived there is on record, so this also makes up for failed loads, and for
+        streams and repairs that wrote to the lake alone. Returns None if there was nothing to do.
         """
         if self.warehouse is None or spec.target_table is None:
             log.info("%s has no warehouse table", spec.name)
             return None
-        counts = self.retry.call(f"loading {spec.target_table}", lambda: self._send(spec, version, batch))
-        latest = self.lake.table(spec.name).current()
-        if latest.number != version.number:
-            # Another run has published meanwhile, and this load may have overwritten its newer rows.
-            return self.load_warehouse(spec, latest)
-        require_count(f"warehouse table {spec.target_table}", counts.rows, version.rows)
+        table = self.lake.table(spec.name)
+        deliveries = Journal(self.lake.state(spec.name).child("warehouse").child(spec.target_table), "rows.txt")
+        exists = self.retry.call(f"finding {spec.target_table}", lambda: self.warehouse.exists(spec.target_table))
+        delivered = deliveries.last_number() if exists else None
+        counts = None
+        # If another run publishes meanwhile, this one may have overwritten its rows, and so sends those too.
+        while (version := table.current()) and version.number != delivered:
+            send = partial(self._send, spec, table, delivered, version)
+            counts, delivered = self.retry.call(f"loading {spec.target_table}", send), version.number
+        if counts:
+            require_count(f"warehouse table {spec.target_table}", counts.rows, version.rows)
+            deliveries.claim(version.number, f"{counts.rows}\n")
         return counts
 
-    def _send(self, spec: TableSpec, version: Version, batch: DataFrame | None) -> LoadCounts:
-        table = self.lake.table(spec.name)
-        if batch is not None and self.warehouse.count(spec.target_table) is not None:
-            rows = KeySet(batch, spec.keys).matching(table.read_files(table.files_added_by(version), version.schema))
-            load = Load(rows.select(*version.schema.names), spec.keys, rows.count())
-            return self.warehouse.merge(spec.target_table, load, delete_missing=False)
-        load = Load(table.read(version), spec.keys, version.rows)
-        if version.operation in ("mirror", "apply_changes"):
-            return self.warehouse.merge(spec.target_table, load, delete_missing=True)
-        return self.warehouse.overwrite(spec.target_table, load)
+    def _send(self, spec: TableSpec, table: LakeTable, delivered: int | None, version: Version) -> LoadCounts:
+        """Send only the upserted rows if those are all that has changed, and otherwise the whole table."""
+        can_merge = spec.keys and delivered and version.number - delivered <= MAX_VERSIONS_BEHIND
+        pending = [*map(table.version, range(delivered + 1, version.number)), version] if can_merge else []
+        if pending and all(step.upserted is not None for step in pending):
+            return self.warehouse.merge(spec.target_table, _upserted(table, pending, spec.keys), delete_missing=False)
+        whole = Load(table.read(version), spec.keys, version.rows)
+        if pending and version.operation == Operation.MIRROR and _extends(version, table.version(delivered)):
+            return self.warehouse.merge(spec.target_table, whole, delete_missing=True)
+        return self.warehouse.overwrite(spec.target_table, whole)
+
+
+def _upserted(table: LakeTable, versions: Sequence[Version], keys: Sequence[str]) -> Load:
+    """The last row of each key that some successive versions have upserted."""
+    schema = versions[-1].schema
+    if len(versions) == 1:
+        files = versions[0].upserted
+        return Load(table.read_files(files, schema), keys, sum(file.rows for file in files))
+    steps = (table.read_files(step.upserted, schema).withColumn("_version", F.lit(step.number)) for step in versions)
+    rows = latest_per_key(reduce(DataFrame.union, steps), keys, ["_version"]).drop("_version")
+    return Load(rows, keys, rows.count())
+
+
+def _extends(version: Version, earlier: Version) -> bool:
+    """Whether a version still has every column of an earlier one, with the same type."""
+    return set(earlier.schema) <= set(version.schema)

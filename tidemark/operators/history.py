@@ -23,7 +23,8 @@ def version_history(
     An ordinary key is one window. A key with very many versions is cut into slices that are worked on side by side.
     """
     is_hot = hot_key_test(versions, keys)
-    ordinary = versions if is_hot is None else versions.where(~is_hot)
+    # Shuffled up front, so that the packed copy of each row which the window compares does not travel too.
+    ordinary = (versions if is_hot is None else versions.where(~is_hot)).repartition(*keys)
     timeline = Window.partitionBy(*keys).orderBy(*order)
     changed = _without_repeats(ordinary, packed(tracked), F.lag(packed(tracked)).over(timeline))
     history = _with_periods(changed, timeline, order).select(*versions.columns, *PERIOD_COLUMNS)
@@ -51,7 +52,8 @@ def _sliced_history(
     ends = rows.groupBy(*slice_id).agg(F.max_by(packed(tracked), packed(order)).alias("_last"))
     before = ends.select(*slice_id, F.lag("_last").over(slices).alias("_before"))
     previous = F.coalesce(F.lag(packed(tracked)).over(timeline), "_before")
-    changed = _without_repeats(rows.join(F.broadcast(before), slice_id), packed(tracked), previous)
+    placed = rows.repartition(*slice_id).join(F.broadcast(before), slice_id)
+    changed = _without_repeats(placed, packed(tracked), previous)
 
     sizes = changed.groupBy(*slice_id).agg(F.count("*").alias("_rows"), F.min(packed(order)).alias("_first"))
     around = sizes.select(

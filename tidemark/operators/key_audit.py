@@ -18,11 +18,14 @@ def key_counts(keyed: DataFrame, per: Sequence[str] = (), key: str = ROW_KEY) ->
 def smallest_keys(keyed: DataFrame, per: Sequence[str], count: int = 5, key: str = ROW_KEY) -> DataFrame:
     """The smallest distinct keys of each group, numbered by ``sample_no``: a random sample that is repeatable.
 
-    Spark applies the rank limit inside every task, so the window receives only a few keys from each.
+    Each task first keeps its own smallest keys. Spark applies that rank limit before the shuffle,
+    so only a few keys per task travel, where a plain ``distinct`` would move them all.
     """
-    distinct = keyed.select(*per, key).distinct()
-    rank = F.row_number().over(Window.partitionBy(*per).orderBy(key))
-    return distinct.select(*per, rank.alias("sample_no"), key).where(F.col("sample_no") <= count)
+    in_task = F.dense_rank().over(Window.partitionBy("_task", *per).orderBy(key))
+    ranked = keyed.select(*per, key, F.spark_partition_id().alias("_task")).withColumn("_rank", in_task)
+    contenders = ranked.where(F.col("_rank") <= count).select(*per, key).distinct()
+    overall = F.row_number().over(Window.partitionBy(*per).orderBy(key))
+    return contenders.select(*per, overall.alias("sample_no"), key).where(F.col("sample_no") <= count)
 
 
 def contents_by_key(rows: DataFrame) -> DataFrame:

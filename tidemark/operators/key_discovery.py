@@ -2,7 +2,8 @@
 
 import math
 from collections.abc import Collection, Iterable, Sequence
-from itertools import batched, combinations
+from fractions import Fraction
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ ColumnSet = frozenset[str]
 
 MAX_COLUMN_SETS = 10_000
 
-# With more groups of sketches than this, Spark leaves its hash table and sorts the input.
-SKETCHES_PER_PASS = 127
+# Hashes kept per set for the first guess, which is then off by about 1%.
+SKETCH_ENTRIES = 8192
 
 RESULT_SCHEMA = "key_columns string, key_size int, distinct_keys bigint, distinct_rows bigint"
 
@@ -63,28 +64,33 @@ class _DistinctCounter:
         self._columns = columns
 
     def estimate(self, sets: Collection[ColumnSet]) -> dict[ColumnSet, int]:
-        """Approximate counts. Only sketches are shuffled."""
-        hashed = self._rows.selectExpr(*[f"xxhash64({name}) AS {name}" for name in map(quoted, self._rows.columns)])
-        counts = {}
-        for some in batched(sets, SKETCHES_PER_PASS):
-            values = self._per_set(hashed, some)
-            sketch = f"hll_sketch_agg(xxhash64({', '.join(map(quoted, values.columns))}), 14)"
-            counts |= self._by_set(values.groupBy("_set").agg(F.expr(f"hll_sketch_estimate({sketch})")), some)
-        return counts
+        """Numbers in proportion to the counts: how many distinct values of each set hash below a common threshold.
+
+        The threshold lets a fixed number of values through, so the shuffle does not grow with the table.
+        """
+        threshold = int((2**63 - 1) * min(Fraction(SKETCH_ENTRIES, self._rows.count() or 1), 1))
+        names = [quoted(column) for column in self._columns]
+        hashed = self._rows.selectExpr(
+            f"xxhash64({', '.join(['0', *self._within])}) AS _within",
+            *[f"xxhash64({bit + 1}, {name}) AS {name}" for bit, name in enumerate(names)],
+        )
+        mixed = " ^ ".join(f"({name} & -(shiftright(_set, {bit}) & 1))" for bit, name in enumerate(names))
+        values = self._per_set(hashed, sets).selectExpr("_set", f"xxhash64(_within ^ {mixed}) & {2**63 - 1} AS _hash")
+        return self._distinct_by_set(values.where(F.col("_hash") <= threshold), sets)
 
     def count(self, sets: Collection[ColumnSet]) -> dict[ColumnSet, int]:
         """Exact counts, with null as a value."""
-        return self._by_set(self._per_set(self._rows, sets).distinct().groupBy("_set").count(), sets)
-
-    def _per_set(self, rows: DataFrame, sets: Iterable[ColumnSet]) -> DataFrame:
-        """Each row once per set, with the columns outside the set blanked."""
-        masks = ", ".join(f"{self._mask(chosen)}L" for chosen in sets)
         names = map(quoted, self._columns)
         blanked = [f"if(bit_get(_set, {bit}) = 1, {name}, NULL) AS {name}" for bit, name in enumerate(names)]
-        return rows.selectExpr("*", f"explode(array({masks})) AS _set").selectExpr("_set", *self._within, *blanked)
+        return self._distinct_by_set(self._per_set(self._rows, sets).selectExpr("_set", *self._within, *blanked), sets)
+
+    def _per_set(self, rows: DataFrame, sets: Iterable[ColumnSet]) -> DataFrame:
+        """Each row once per set. ``_set`` has one bit for each column in it."""
+        masks = ", ".join(f"{mask}L" for mask in sorted(map(self._mask, sets)))
+        return rows.selectExpr("*", f"explode(array({masks})) AS _set")
 
-    def _by_set(self, counts: DataFrame, sets: Iterable[ColumnSet]) -> dict[ColumnSet, int]:
-        by_mask = dict(counts.collect())
+    def _distinct_by_set(self, values: DataFrame, sets: Iterable[ColumnSet]) -> dict[ColumnSet, int]:
+        by_mask = dict(values.distinct().groupBy("_set").count().collect())
         return {chosen: by_mask.get(self._mask(chosen), 0) for chosen in sets}
 
     def _mask(self, chosen: ColumnSet) -> int:

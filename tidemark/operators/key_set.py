@@ -1,5 +1,8 @@
 """Select the rows of a very large table by the keys of a batch, moving as little of the table as possible."""
 
+from __future__ import annotations
+
+import copy
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -35,10 +38,16 @@ class KeySet:
         ).first()
         if null_rows:
             raise NullKeys(f"{null_rows} rows have a null in the key {self.keys}")
-        self._is_small = size <= BROADCAST_BYTES.of(batch.sparkSession)
+        self.is_small = size <= BROADCAST_BYTES.of(batch.sparkSession)
         ranges = [f"{name} BETWEEN {low} AND {high}" for name, (low, high) in zip(ranged, ends) if low is not None]
         self._in_range = " AND ".join(ranges) or "true"
 
+    def narrowed_to(self, part: DataFrame) -> KeySet:
+        """The keys of a part of the batch. What was measured of the whole bounds the part, so no job is needed."""
+        subset = copy.copy(self)
+        subset._values = part.select(*self.keys)
+        return subset
+
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set. The keys' range reaches the scan, which skips row groups by it."""
         return self._join(rows.where(self._in_range), "left_semi")
@@ -48,6 +57,6 @@ class KeySet:
         return self._join(rows, "left_anti")
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self._values), self.keys, how)
         return lookup_join(rows, self._values.distinct(), self.keys, how)

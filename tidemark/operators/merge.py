@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.errors import SchemaMismatch
 from tidemark.functions.audit import AUDIT_COLUMNS
-from tidemark.functions.names import columns_except, packed, quoted
+from tidemark.functions.names import all_filled, columns_except, packed, quoted
 from tidemark.operators.skew import lookup_join
 
 MERGE_ACTION = "merge_action"
@@ -21,15 +21,23 @@ class MergeRule:
     Attributes:
         keys: Columns to match on.
         version_order: Columns that rank the versions of one key, nulls lowest. Without them any version may win.
-        protect_newer: Keep a stored row that ranks above the batch's, or that equals it but for audit columns.
+        protect_newer: Replace a stored row only by one that ranks higher, or the same with another fingerprint.
+        fingerprint: A column that changes with a row's content, such as its row key.
         keep: Columns whose stored value survives an update.
     """
 
     keys: Sequence[str]
     version_order: Sequence[str] = ()
     protect_newer: bool = False
+    fingerprint: str | None = None
     keep: Sequence[str] = ()
 
+    @property
+    def consulted(self) -> list[str]:
+        """The stored columns, besides the keys, on which the outcome depends."""
+        ranking = [*self.version_order, self.fingerprint] if self.protect_newer else []
+        return [name for name in dict.fromkeys([*ranking, *self.keep]) if name and name not in self.keys]
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version_order: Sequence[str] = ()) -> DataFrame:
     """One whole row per key: the greatest by ``version_order`` with nulls lowest, or any if there is no order.
@@ -79,27 +87,32 @@ def side_sql(side: str, columns: Sequence[str]) -> str:
     return f"struct({', '.join(f'{side}.{quoted(column)}' for column in columns)})"
 
 
-def upsert(target: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
+def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target with the batch upserted, and ``merge_action``: inserted, updated or kept.
 
-    Both sides must have one row per key (see ``latest_per_key``). Each is read and shuffled once.
+    Both sides must have one row per key (see ``latest_per_key``). Each is computed and shuffled once.
     Columns that only the batch has are null in kept rows.
     """
-    replaces = "true"
-    if rule.protect_newer:
-        content = columns_except(batch, *AUDIT_COLUMNS)
-        replaces = (
-            f"{side_sql('_new', rule.version_order)} >= {side_sql('_old', rule.version_order)}"
-            f" AND {side_sql('_new', content)} != {side_sql('_old', content)}"
-        )
-    action = f"CASE WHEN _old IS NULL THEN 'inserted' WHEN _new IS NOT NULL AND {replaces} THEN 'updated' ELSE 'kept' END"
+    action = "CASE WHEN _old IS NULL THEN 'inserted' WHEN _new IS NULL THEN 'kept' ELSE 'updated' END"
+    pairs = pair_rows(widened(target, batch), batch, keys)
+    return pairs.selectExpr("coalesce(_new, _old) AS _row", f"{action} AS {MERGE_ACTION}").select("_row.*", MERGE_ACTION)
+
 
-    def value(column: str) -> str:
-        from_batch = f"{MERGE_ACTION} = 'inserted'" if column in rule.keep else f"{MERGE_ACTION} != 'kept'"
-        return f"if({from_batch}, _new.{quoted(column)}, _old.{quoted(column)}) AS {quoted(column)}"
+def winning_rows(stored: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
+    """The rows of a batch with unique keys that the rule lets into the table, as they are to be stored.
 
-    pairs = pair_rows(widened(target, batch), batch, rule.keys).withColumn(MERGE_ACTION, F.expr(action))
-    return pairs.selectExpr(*map(value, batch.columns), MERGE_ACTION)
+    Of the stored rows only the keys and the ``consulted`` columns are needed, so whole ones are never shuffled.
+    """
+    narrow = latest_per_key(stored.select(*rule.keys, *rule.consulted), rule.keys, rule.consulted)
+    held = narrow.select(*rule.keys, packed(narrow.columns).alias("_old"))
+    rows = batch.join(held.hint("merge"), list(rule.keys), "left")
+    is_new = F.col("_old").isNull()
+    if rule.protect_newer:
+        rank, old_rank = packed(rule.version_order), F.expr(side_sql("_old", rule.version_order))
+        differs = F.col(rule.fingerprint) != F.col("_old")[rule.fingerprint] if rule.fingerprint else F.lit(False)
+        rows = rows.where(is_new | (rank > old_rank) | ((rank == old_rank) & differs))
+    kept = {name: F.when(is_new, F.col(name)).otherwise(F.col("_old")[name]) for name in rule.keep}
+    return rows.withColumns(kept).select(*batch.columns)
 
 
 def widened(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -118,7 +131,7 @@ def delete_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
     As in SQL, a row with a null key survives unless the source has no key at all. ``NOT IN`` itself
     is avoided because Spark always broadcasts its subquery, whatever the size.
     """
-    has_key = F.expr(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
+    has_key = all_filled(keys)
     source_keys = source.select(*keys).where(has_key)
     if source_keys.isEmpty():
         return target.limit(0)

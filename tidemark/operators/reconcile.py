@@ -6,7 +6,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.row_keys import ROW_KEY, key_number, null_safe_row_key
+from tidemark.functions.names import quoted
+from tidemark.functions.row_keys import ROW_KEY, key_number
 
 
 def compare_groups(source: DataFrame, mirror: DataFrame, group: Column, key: str = ROW_KEY) -> DataFrame:
@@ -74,20 +75,21 @@ def _range_start(key: Column, width: Column) -> Column:
 def _balance(source: DataFrame, mirror: DataFrame, *group: Column) -> DataFrame:
     """Per group: the rows of each side, and ``_differs``.
 
-    120 bits of each row's hash are added for the source and subtracted for the mirror, so equal rows cancel
-    in any order. Unlike with XOR, two copies on one side do not.
+    A 126-bit digest of each row is added for the source and subtracted for the mirror, so equal rows cancel
+    in any order. Unlike with XOR, two copies on one side do not. It is summed in pieces that cannot overflow.
     """
+    # The hash skips nulls, so each value is preceded by whether it is one.
+    values = ", ".join(f"{quoted(name)} IS NULL, CAST({quoted(name)} AS {kind})" for name, kind in source.dtypes)
+    hashes = [F.expr(f"xxhash64({half}, {values}) AS _hash{half}") for half in (0, 1)]
+    pieces = [f"shiftright(_hash{half}, {21 * piece}) & {2**21 - 1}" for half in (0, 1) for piece in range(3)]
 
     def side(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.select(*group, null_safe_row_key(rows, source.columns).alias("_hash"), F.lit(sign).alias("_sign"))
+        return rows.select(*group, *hashes, F.lit(sign).alias("_sign"))
 
     sides = side(source, 1).union(side(mirror, -1))
-    sums = [
-        f"sum(CAST(_sign * CAST(conv(substring(_hash, {start}, 15), 16, 10) AS BIGINT) AS DECIMAL(28))) != 0"
-        for start in (1, 16)
-    ]
+    unbalanced = " OR ".join(f"sum(_sign * ({piece})) != 0" for piece in pieces)
     return sides.groupBy(*sides.columns[: len(group)]).agg(
         F.expr("count_if(_sign > 0) AS source_rows"),
         F.expr("count_if(_sign < 0) AS mirror_rows"),
-        F.expr(f"coalesce({' OR '.join(sums)}, false) AS _differs"),
+        F.expr(f"coalesce({unbalanced}, false) AS _differs"),
     )

@@ -1,45 +1,46 @@
 """Make a batch fit for a merge, which needs every key to be filled and to come once."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.names import quoted
-from tidemark.operators.skew import lookup_join
+from tidemark.functions.names import all_filled, packed
+from tidemark.operators.key_set import KeySet
+from tidemark.runtime.folders import materialize
 
-VERDICT_COLUMNS = ("problem", "copies", "quarantined_rows")
 
+@dataclass(frozen=True)
+class Verdict:
+    """A batch in two parts.
 
-def count_copies(batch: DataFrame) -> DataFrame:
-    """The distinct rows of a batch, with ``copies``."""
-    return batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
+    Attributes:
+        accepted: The rows that may be merged, one per key.
+        quarantined: The distinct rows with a ``problem``, their ``copies``, and how many of those are
+            ``quarantined_rows``. The problem is the first that applies: ``null_key``; ``conflict`` if a different
+            row has the same key; ``repeat`` if the row comes more than once, in which case one copy is accepted.
+    """
+
+    accepted: DataFrame
+    quarantined: DataFrame
 
 
-def judge_rows(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``problem`` and ``quarantined_rows`` to the result of ``count_copies``.
+def judge_batch(batch: DataFrame, keys: Sequence[str]) -> Verdict:
+    """Split a batch into accepted and quarantined rows.
 
-    The problem is the first that applies: ``null_key``; ``conflict`` if a different row has the same key;
-    ``repeat`` if the row comes more than once, in which case one copy is accepted; otherwise null.
+    A key is in conflict if its least and greatest row differ. That is one aggregate, which reduces even a hot
+    key to two rows per task. Only the rows of null and conflicting keys are then looked at again.
     """
-    has_key = F.expr(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
-    keyed = counted.where(has_key)
-    contested = keyed.groupBy(*keys).agg(F.count("*").alias("_rivals")).where("_rivals > 1")
-    rows = lookup_join(keyed, contested, keys, "left").unionByName(counted.where(~has_key), allowMissingColumns=True)
-    is_contested = F.col("_rivals").isNotNull()
-    return rows.select(
-        *counted.drop("copies").columns,
-        F.when(~has_key, "null_key").when(is_contested, "conflict").when(F.col("copies") > 1, "repeat").alias("problem"),
-        "copies",
-        (F.col("copies") - (has_key & ~is_contested).cast("bigint")).alias("quarantined_rows"),
-    )
-
-
-def accepted_rows(judged: DataFrame) -> DataFrame:
-    """The rows that may be merged."""
-    return judged.where("quarantined_rows < copies").drop(*VERDICT_COLUMNS)
-
-
-def quarantined_rows(judged: DataFrame) -> DataFrame:
-    """The distinct rows that have a problem, with their verdict."""
-    return judged.where("problem IS NOT NULL")
+    row, has_key = packed(batch.columns), all_filled(keys)
+    extremes = F.min(row).alias("_least"), F.max(row).alias("_greatest"), F.count("*").alias("copies")
+    summary = batch.where(has_key).groupBy(*keys).agg(*extremes)
+    per_key = materialize(summary.selectExpr("_least.*", "_least != _greatest AS _conflict", "copies"), "key-summary")
+    agreed = per_key.where("NOT _conflict").drop("_conflict")
+
+    conflicting = KeySet(per_key.where("_conflict"), keys).matching(batch)
+    rejected = batch.where(~has_key).unionByName(conflicting).groupBy(*batch.columns).agg(F.count("*").alias("copies"))
+    problem = F.when(has_key, "conflict").otherwise("null_key").alias("problem")
+    repeats = agreed.where("copies > 1").select(*batch.columns, F.lit("repeat"), "copies", F.col("copies") - 1)
+    quarantined = rejected.select(*batch.columns, problem, "copies", F.col("copies").alias("quarantined_rows"))
+    return Verdict(agreed.drop("copies"), quarantined.union(repeats))

@@ -109,7 +109,7 @@ def restore_earlier_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(
         table.read(version).agg(
             F.lit(version.number).alias("version_no"),
-            F.lit(version.operation).alias("operation"),
+            F.lit(version.operation.value).alias("operation"),
             F.lit(version.properties["snapshot_no"]).alias("snapshot_no"),
             F.lit(version is versions[-1]).alias("is_current"),
             F.count("*").alias("lake_rows"),

@@ -58,7 +58,7 @@ QUALIFY 1 = row_number() OVER (
 def upsert_by_row_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the later lead extract into the earlier by row key, which keeps every distinct version of a lead."""
     target, batch = read_tables(spark, data_dir, "lead_intake_prior", "lead_intake")
-    return upsert(keyed(target), keyed(batch), MergeRule([ROW_KEY]))
+    return upsert(keyed(target), keyed(batch), [ROW_KEY])
 
 
 KEYED_EXTRACTS_SQL = f"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from enum import StrEnum
 from functools import cached_property
 from typing import Any, NamedTuple
 
@@ -25,6 +26,19 @@ from tidemark.sinks.watermarks import Watermark
 RAW_STAGE = "RAW"
 
 
+class Operation(StrEnum):
+    """What made a version."""
+
+    LOAD = "load"
+    RESTORE = "restore"
+    MIRROR = "mirror"
+    REPLACE = "replace"
+    UPSERT = "upsert"
+    APPEND = "append"
+    UPDATE = "update"
+    COMPACT = "compact"
+
+
 class DataFile(NamedTuple):
     """A Parquet file in one of a table's data folders. Spark gives each file a name that no other has."""
 
@@ -36,14 +50,34 @@ class DataFile(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table."""
+    """One published state of a table.
+
+    Attributes:
+        upserted: For a version that deleted no key: the files with the rows that it added or replaced,
+            which is all that a copy of the table needs to follow it. Otherwise None.
+        properties: Whatever the writer wants to remember with the version.
+    """
 
     number: int
-    operation: str
+    operation: Operation
     schema: StructType
     files: tuple[DataFile, ...]
+    upserted: tuple[DataFile, ...] | None
     properties: Mapping[str, Any]
 
+    @staticmethod
+    def from_json(text: str) -> Version:
+        record = json.loads(text)
+        files, upserted = (
+            None if record[name] is None else tuple(DataFile(*file) for file in record[name])
+            for name in ("files", "upserted")
+        )
+        schema = StructType.fromJson(record["schema"])
+        return Version(record["number"], Operation(record["operation"]), schema, files, upserted, record["properties"])
+
+    def to_json(self) -> str:
+        return json.dumps(vars(self) | {"schema": self.schema.jsonValue()})
+
     @property
     def rows(self) -> int:
         return sum(file.rows for file in self.files)
@@ -89,9 +123,7 @@ class LakeTable:
         return None if number is None else self.version(number)
 
     def version(self, number: int) -> Version:
-        record = json.loads(self._versions.read(number))
-        files = tuple(DataFile(*file) for file in record["files"])
-        return Version(number, record["operation"], StructType.fromJson(record["schema"]), files, record["properties"])
+        return Version.from_json(self._versions.read(number))
 
     def history(self) -> list[Version]:
         return [self.version(number) for number in self._versions.numbers()]
@@ -108,11 +140,6 @@ class LakeTable:
         paths = [literal_glob(f"{self.data.path}/{file.folder}/{file.name}") for file in files]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def files_added_by(self, version: Version) -> list[DataFile]:
-        """The files that a version has and the one before it did not."""
-        earlier = set(self.version(version.number - 1).files) if version.number > 1 else set()
-        return [file for file in version.files if file not in earlier]
-
     def draft(self, base: Version | None = None) -> Draft:
         """Begin a change to the table, by default as it is now."""
         return Draft(self, base or self.current())
@@ -126,15 +153,20 @@ class LakeTable:
     def overwrite(self, rows: DataFrame, **properties: Any) -> Version:
         """Replace the table's rows and schema."""
         with self.draft() as draft:
-            return draft.publish("load", draft.write(rows), **properties)
+            return draft.publish(Operation.LOAD, draft.write(rows), **properties)
 
     def publish(
-        self, base: Version | None, operation: str, schema: StructType, files: Iterable[DataFile], **properties: Any
+        self,
+        base: Version | None,
+        operation: Operation,
+        schema: StructType,
+        files: Iterable[DataFile],
+        upserted: tuple[DataFile, ...] | None = None,
+        **properties: Any,
     ) -> Version:
         """Make ``files`` the version after ``base``, unless another writer has got there first."""
-        version = Version(base.number + 1 if base else 1, operation, schema, tuple(files), properties)
-        record = {"operation": operation, "properties": properties, "schema": schema.jsonValue(), "files": version.files}
-        if not self._versions.claim(version.number, json.dumps(record)):
+        version = Version(base.number + 1 if base else 1, operation, schema, tuple(files), upserted, properties)
+        if not self._versions.claim(version.number, version.to_json()):
             raise ConcurrentUpdate(f"another writer published version {version.number} of {self.path}")
         return version
 
@@ -168,15 +200,22 @@ class Draft:
         rows.write.mode("append").parquet(folder.path)
         return written
 
-    def publish(self, operation: str, written: Written, kept: Iterable[DataFile] = (), **properties: Any) -> Version:
-        """Publish the written rows, with their schema, together with the ``kept`` files of the base version."""
-        files = (*kept, *written.files)
-        # Let go of the folder first: if publishing ends in doubt, the table may be using its files.
-        folder = self._unpublished.pop(written)
+    def publish(
+        self,
+        operation: Operation,
+        *written: Written,
+        kept: Iterable[DataFile] = (),
+        upserted: tuple[DataFile, ...] | None = None,
+        **properties: Any,
+    ) -> Version:
+        """Publish the written rows, in the schema of the first, with the ``kept`` files of the base version."""
+        files = (*kept, *(file for part in written for file in part.files))
+        # Let go of the folders first: if publishing ends in doubt, the table may be using their files.
+        released = {part: self._unpublished.pop(part) for part in written if part.files}
         try:
-            return self.table.publish(self.base, operation, written.schema, files, **properties)
+            return self.table.publish(self.base, operation, written[0].schema, files, upserted, **properties)
         except ConcurrentUpdate:
-            self._unpublished[written] = folder
+            self._unpublished |= released
             raise
 
 

@@ -11,12 +11,13 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators import merge
 from tidemark.operators.changes import ACTION, CHANGED_COLUMNS
 from tidemark.operators.key_set import KeySet
-from tidemark.operators.merge import MERGE_ACTION, MergeRule, latest_per_key, widened
+from tidemark.operators.merge import MergeRule, latest_per_key, widened, winning_rows
 from tidemark.runtime.tuning import SMALL_TABLE_BYTES, TARGET_FILE_BYTES
-from tidemark.sinks.lake import DataFile, Draft, Version
+from tidemark.sinks.lake import DataFile, Draft, Operation, Version
+
+FILE_NAME = "_file_name"
 
 
 def upsert(draft: Draft, batch: DataFrame, rule: MergeRule) -> Version:
@@ -24,33 +25,32 @@ def upsert(draft: Draft, batch: DataFrame, rule: MergeRule) -> Version:
     keys = KeySet(batch, rule.keys)
     incoming = latest_per_key(batch, rule.keys, rule.version_order)
     if draft.base is None:
-        return draft.publish("upsert", draft.write(incoming))
-    stored, kept = _affected(draft, keys.matching)
-    stored = widened(stored, batch)
-    if rule.protect_newer or rule.keep:
-        matched = latest_per_key(keys.matching(stored), rule.keys, rule.version_order)
-        incoming = merge.upsert(matched, incoming, rule).drop(MERGE_ACTION)
-    return draft.publish("upsert", draft.write(incoming.unionByName(keys.not_matching(stored))), kept)
+        winners = draft.write(incoming)
+        return draft.publish(Operation.UPSERT, winners, upserted=winners.files)
+    stored = widened(draft.table.read(draft.base), batch)
+    if rule.consulted:
+        incoming = winning_rows(keys.matching(stored.select(*rule.keys, *rule.consulted)), incoming, rule)
+    winners = draft.write(incoming)
+    others, kept = _without_keys(draft, keys.narrowed_to(winners.read()))
+    return draft.publish(Operation.UPSERT, winners, draft.write(others), kept=kept, upserted=winners.files)
 
 
 def append_new(draft: Draft, batch: DataFrame, keys: Sequence[str]) -> Version:
     """Add one row for each key of the batch that the table lacks. No stored file is rewritten."""
     batch_keys = KeySet(batch, keys)
     fresh = latest_per_key(batch, keys)
-    if draft.base is None:
-        return draft.publish("append", draft.write(fresh))
-    known = batch_keys.matching(widened(draft.table.read(draft.base), batch).select(*keys)).distinct()
-    fresh = fresh.join(known.hint("merge"), list(keys), "left_anti").select(*batch.columns)
-    return draft.publish("append", draft.write(fresh), draft.base.files)
+    if draft.base:
+        known = batch_keys.matching(widened(draft.table.read(draft.base), batch).select(*keys)).distinct()
+        fresh = fresh.join(known.hint("merge"), list(keys), "left_anti").select(*batch.columns)
+    added = draft.write(fresh)
+    return draft.publish(Operation.APPEND, added, kept=draft.base.files if draft.base else (), upserted=added.files)
 
 
 def apply_changes(draft: Draft, changes: DataFrame, keys: Sequence[str]) -> Version:
     """Carry out the inserts, updates and deletes of a ``change_feed``."""
-    changed_keys = KeySet(changes, keys)
     incoming = changes.where(F.col(ACTION) != "delete").drop(ACTION, CHANGED_COLUMNS)
-    stored, kept = _affected(draft, changed_keys.matching)
-    rows = incoming.unionByName(changed_keys.not_matching(widened(stored, incoming)))
-    return draft.publish("apply_changes", draft.write(rows), kept)
+    others, kept = _without_keys(draft, KeySet(changes, keys))
+    return draft.publish(Operation.MIRROR, draft.write(incoming.unionByName(widened(others, incoming))), kept=kept)
 
 
 def replace_where(draft: Draft, condition: Column, batch: DataFrame, keys: Sequence[str]) -> Version:
@@ -60,23 +60,23 @@ def replace_where(draft: Draft, condition: Column, batch: DataFrame, keys: Seque
     """
     batch_keys = KeySet(batch, keys)
     stored, kept = _affected(draft, lambda rows: rows.where(condition).unionByName(batch_keys.matching(rows)))
-    outside = widened(stored, batch).where(~condition.eqNullSafe(True))
-    return draft.publish("replace", draft.write(batch.unionByName(batch_keys.not_matching(outside))), kept)
-
-
-def update_where(draft: Draft, condition: Column, values: Mapping[str, Column]) -> Version:
-    """Set columns in the rows that meet a condition."""
-    stored, kept = _affected(draft, lambda rows: rows.where(condition))
-    updated = {name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()}
-    return draft.publish("update", draft.write(stored.withColumns(updated)), kept)
+    others = batch_keys.not_matching(widened(stored, batch).where(~condition.eqNullSafe(True)))
+    return draft.publish(Operation.REPLACE, draft.write(batch.unionByName(others)), kept=kept)
 
 
 def update_keys(draft: Draft, chosen: DataFrame, values: Mapping[str, Column]) -> Version:
     """Set columns in the rows whose key is in ``chosen``, a table of nothing but key columns."""
     keys = KeySet(chosen, chosen.columns)
     stored, kept = _affected(draft, keys.matching)
-    rows = keys.matching(stored).withColumns(dict(values)).unionByName(keys.not_matching(stored))
-    return draft.publish("update", draft.write(rows.select(*stored.columns)), kept)
+    updated = draft.write(keys.matching(stored).withColumns(dict(values)).select(*stored.columns))
+    others = draft.write(keys.not_matching(stored))
+    return draft.publish(Operation.UPDATE, updated, others, kept=kept, upserted=updated.files)
+
+
+def clear_flag(draft: Draft, flag: str) -> Version:
+    """Set a boolean column to false in every row. It is this copy's own bookkeeping, and no other copy follows."""
+    stored, kept = _affected(draft, lambda rows: rows.where(F.col(flag)))
+    return draft.publish(Operation.UPDATE, draft.write(stored.withColumn(flag, F.lit(False))), kept=kept, upserted=())
 
 
 def compact(draft: Draft, cluster_by: Sequence[str] = ()) -> Version:
@@ -95,16 +95,32 @@ def compact(draft: Draft, cluster_by: Sequence[str] = ()) -> Version:
         rows = rows.repartitionByRange(file_count, *cluster_by).sortWithinPartitions(*cluster_by)
     else:
         rows = rows.coalesce(file_count)
-    return draft.publish("compact", draft.write(rows), kept, **draft.base.properties)
+    return draft.publish(Operation.COMPACT, draft.write(rows), kept=kept, upserted=(), **draft.base.properties)
+
+
+def _without_keys(draft: Draft, keys: KeySet) -> tuple[DataFrame, list[DataFile]]:
+    """The other rows of the files that hold one of the keys, and the list of the files that hold none."""
+    if keys.is_small:
+        stored, kept = _affected(draft, keys.matching)
+        return keys.not_matching(stored), kept
+    # Most keys of a large batch are new. If the stored ones are few enough, whole rows still need no shuffle.
+    found = draft.write(keys.matching(_with_file_names(draft).select(*keys.keys, FILE_NAME))).read()
+    stored, kept = _split_files(draft, found)
+    return KeySet(found, keys.keys).not_matching(stored), kept
 
 
 def _affected(draft: Draft, select: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, list[DataFile]]:
     """All rows of the files in which ``select`` finds a row, and the list of the other files."""
-    table, base = draft.table, draft.base
-    rows = table.read(base)
-    if base.size <= SMALL_TABLE_BYTES.of(table.spark):
-        return rows, []
-    hits = select(rows.withColumn("_file", F.col("_metadata.file_name"))).select("_file").distinct()
-    names = {name for (name,) in hits.collect()}
-    affected = table.read_files([file for file in base.files if file.name in names], base.schema)
-    return affected, [file for file in base.files if file.name not in names]
+    if draft.base.size <= SMALL_TABLE_BYTES.of(draft.table.spark):
+        return draft.table.read(draft.base), []
+    return _split_files(draft, select(_with_file_names(draft)))
+
+
+def _with_file_names(draft: Draft) -> DataFrame:
+    return draft.table.read(draft.base).withColumn(FILE_NAME, F.col("_metadata.file_name"))
+
+
+def _split_files(draft: Draft, found: DataFrame) -> tuple[DataFrame, list[DataFile]]:
+    names = {name for (name,) in found.select(FILE_NAME).distinct().collect()}
+    affected = draft.table.read_files([file for file in draft.base.files if file.name in names], draft.base.schema)
+    return affected, [file for file in draft.base.files if file.name not in names]

@@ -17,7 +17,7 @@ from tidemark.operators.merge import MergeRule
 from tidemark.runtime.database import Database, Transaction, identifier, table_identifier
 from tidemark.runtime.folders import Folder
 from tidemark.sinks import lake_edits
-from tidemark.sinks.lake import LakeTable
+from tidemark.sinks.lake import LakeTable, Operation
 
 log = logging.getLogger(__name__)
 
@@ -49,8 +49,9 @@ class LoadCounts:
 class Warehouse(Protocol):
     """Each write takes effect whole or not at all, and may be repeated."""
 
-    def count(self, table: str) -> int | None:
-        """The table's rows, or None if it does not exist."""
+    def exists(self, table: str) -> bool: ...
+
+    def count(self, table: str) -> int: ...
 
     def read(self, table: str, row_key: str | None = None) -> DataFrame:
         """The table's rows. Naming its row key column allows a parallel read."""
@@ -72,9 +73,13 @@ class JdbcWarehouse:
     def __init__(self, database: Database):
         self.database = database
 
-    def count(self, table: str) -> int | None:
+    def exists(self, table: str) -> bool:
+        with self.database.transaction() as transaction:
+            return transaction.table_exists(table)
+
+    def count(self, table: str) -> int:
         with self.database.transaction() as transaction:
-            return transaction.count(table) if transaction.table_exists(table) else None
+            return transaction.count(table)
 
     def read(self, table: str, row_key: str | None = None) -> DataFrame:
         slices = None
@@ -202,9 +207,11 @@ class ParquetWarehouse:
     def __init__(self, spark: SparkSession, root: str):
         self._root = Folder(spark, root)
 
-    def count(self, table: str) -> int | None:
-        version = self._table(table).current()
-        return version.rows if version else None
+    def exists(self, table: str) -> bool:
+        return self._table(table).current() is not None
+
+    def count(self, table: str) -> int:
+        return self._table(table).current().rows
 
     def read(self, table: str, row_key: str | None = None) -> DataFrame:
         return self._table(table).read()
@@ -213,13 +220,13 @@ class ParquetWarehouse:
         with self._table(table).draft() as draft:
             written = draft.write(load.rows)
             require_count(f"warehouse table {table}", written.rows, load.row_count)
-            rows = draft.publish("load", written).rows
+            rows = draft.publish(Operation.LOAD, written).rows
             return LoadCounts(rows, 0, draft.base.rows if draft.base else 0, rows)
 
     def merge(self, table: str, load: Load, delete_missing: bool) -> LoadCounts:
-        before = self.count(table)
-        if before is None:
+        if not self.exists(table):
             return self.overwrite(table, load)
+        before = self.count(table)
         if delete_missing:
             churn = count_churn(self.read(table), load.rows, load.keys)
             return LoadCounts(churn.inserted, churn.matched, before - churn.matched, self.overwrite(table, load).rows)

@@ -96,7 +96,7 @@ class TableSpec:
     @property
     def merge_rule(self) -> MergeRule:
         keep = (CREATED_DATE,) if self.keep_created_date else ()
-        return MergeRule(self.keys, self.version_order, self.protect_newer, keep)
+        return MergeRule(self.keys, self.version_order, self.protect_newer, self.key_column, keep)
 
 
 def specs_from_config(config: DataFrame) -> list[TableSpec]:

@@ -13,7 +13,7 @@ from tidemark.functions.names import columns_except, packed
 from tidemark.jobs.landing import prepare
 from tidemark.runtime.folders import literal_glob
 from tidemark.sinks.journal import Journal
-from tidemark.sinks.lake import Lake
+from tidemark.sinks.lake import Lake, Operation
 from tidemark.spec import TableSpec
 
 
@@ -86,7 +86,8 @@ class SnapshotMirror:
                 if draft.base:
                     stored = self._table.read(draft.base).select(*keys, "since_snapshot")
                     rows, since = rows.join(stored.hint("merge"), keys, "left"), F.coalesce("since_snapshot", since)
-                draft.publish("mirror", draft.write(rows.withColumn("since_snapshot", since)), snapshot_no=number)
+                merged = draft.write(rows.withColumn("since_snapshot", since))
+                draft.publish(Operation.MIRROR, merged, snapshot_no=number)
 
     def _extract(self, number: int, folders: list[str]) -> DataFrame:
         """A complete extract with one row per key."""
