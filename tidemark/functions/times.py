@@ -23,8 +23,11 @@ def time_text(moment: datetime) -> str:
 
 
 def parse_time(text: str | None) -> datetime | None:
-    """The inverse of ``time_text``; None stays None."""
-    return None if text is None else datetime.fromisoformat(text)
+    """The inverse of ``time_text``. A time with an offset is turned into UTC, and None stays None."""
+    if text is None:
+        return None
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
 def time_literal(moment: datetime | None, like: DataType | None = None) -> Column:

@@ -91,3 +91,16 @@ def changes_between(
     shared = set(old.files) & set(new.files)
     before, after = (table.read_files(sorted(set(version.files) - shared), new.schema) for version in (old, new))
     return change_feed(before, after, keys, ignore)
+
+
+def expired_files(table: LakeTable, keep_versions: int) -> list[str]:
+    """The paths of the files that only versions before the last ``keep_versions`` use.
+
+    Nothing here deletes them: that is left to the storage's retention job, and ends restoring those versions.
+    """
+    if keep_versions < 1:
+        raise ValueError("the current version must be kept")
+    history = table.history()
+    in_use = {file for version in history[-keep_versions:] for file in version.files}
+    expired = {file for version in history[:-keep_versions] for file in version.files} - in_use
+    return sorted(map(table.path_of, expired))

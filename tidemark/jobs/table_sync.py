@@ -255,9 +255,13 @@ def adopt_table(
 ) -> None:
     """Take a table over from another job: store its watermark and load the rows that it had loaded by then.
 
-    The next incremental run then carries on exactly where that job stopped.
+    The next incremental run then carries on exactly where that job stopped. A table that already has a watermark
+    is left alone.
     """
-    if spec.keys and not spec.is_excluded:
+    stored = targets.lake.watermark(spec.name)
+    if spec.is_excluded or stored.read():
+        return
+    if spec.keys:
         TableSync(source, spec, targets, Mode.SNAPSHOT, run_time, until=watermark).seed()
     if watermark:
-        targets.lake.watermark(spec.name).store(0, watermark)
+        stored.store(0, watermark)

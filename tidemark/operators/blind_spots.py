@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import columns_except, packed
@@ -72,3 +72,28 @@ def missed_versions(
         micros_between(stamped, watermark).alias("behind_micros"),
         (F.col("_last_read") > packed(commit_order)).eqNullSafe(True).alias("superseded"),
     )
+
+
+def overlap_tradeoff(
+    loaded: DataFrame, changes: DataFrame, batch: str, stamp: str, margin_hours: Sequence[int]
+) -> DataFrame:
+    """Per overlap margin: the rows that the runs would recover, still miss, and read once more than needed.
+
+    Each row is held against the watermarks of its own and all later runs. Tasks total the outcome per margin,
+    so nothing but those totals is shuffled.
+    """
+    marks = batch_watermarks(loaded, changes, batch, stamp)
+    later_runs = Window.orderBy(batch).rowsBetween(1, Window.unboundedFollowing)
+    runs = collected(marks.withColumn("_later", F.collect_list(F.struct("watermark")).over(later_runs)))
+    rows = changes.select(batch, stamp).join(F.broadcast(runs), batch)
+    rows = rows.withColumn("margin_hours", F.explode(F.lit(list(margin_hours))))
+
+    def is_read(watermark: Column, hours: Column) -> Column:
+        return watermark.isNull() | (F.col(stamp) > watermark - F.make_dt_interval(hours=hours)).eqNullSafe(True)
+
+    margin, own_mark = F.col("margin_hours"), F.col("watermark")
+    return rows.groupBy("margin_hours").agg(
+        F.count_if(is_read(own_mark, margin) & ~is_read(own_mark, F.lit(0))).alias("recovered_rows"),
+        F.count_if(~is_read(own_mark, margin)).alias("missed_rows"),
+        F.sum(F.size(F.filter("_later", lambda run: is_read(run["watermark"], margin)))).alias("reread_rows"),
+    )

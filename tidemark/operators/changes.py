@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.names import columns_except, quoted
+from tidemark.errors import NullKeys
+from tidemark.functions.names import all_filled, columns_except, quoted
 from tidemark.operators.merge import MERGE_ACTION, pair_rows, side_sql
 
 ACTION = "action"
@@ -55,6 +56,13 @@ def change_feed(
     )
 
 
+def changes_per_column(feed: DataFrame) -> DataFrame:
+    """Per column that a ``change_feed`` names: its ``updates``, and the ``sole_updates`` in which nothing else changed."""
+    changed = feed.where(F.col(ACTION) == "update").select(F.split(CHANGED_COLUMNS, ",").alias("_names"))
+    named = changed.select(F.explode("_names").alias("column_name"), (F.size("_names") == 1).alias("_alone"))
+    return named.groupBy("column_name").agg(F.count("*").alias("updates"), F.count_if("_alone").alias("sole_updates"))
+
+
 def key_actions(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key on either side, with the ``action`` of a full sync: insert, match or delete."""
     action = "CASE WHEN target_rows = 0 THEN 'insert' WHEN source_rows = 0 THEN 'delete' ELSE 'match' END"
@@ -68,14 +76,18 @@ def with_merge_action(mirrored: DataFrame, before: DataFrame, keys: Sequence[str
 
 
 def count_churn(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Churn:
-    """The totals of ``key_actions``. Only the key columns are read and shuffled."""
-    totals = _rows_per_key(target, source, keys).selectExpr(
+    """The totals of ``key_actions``. Only the key columns are read and shuffled; the source may have no null key."""
+    per_key = _rows_per_key(target, source, keys).withColumn("_has_key", all_filled(keys))
+    null_rows, *totals = per_key.selectExpr(
+        "sum(source_rows) FILTER (WHERE NOT _has_key)",
         "count_if(target_rows = 0)",
         "count_if(target_rows > 0 AND source_rows > 0)",
         "coalesce(sum(target_rows) FILTER (WHERE source_rows = 0), 0)",
         "coalesce(sum(target_rows), 0)",
-    )
-    return Churn(*totals.first())
+    ).first()
+    if null_rows:
+        raise NullKeys(f"{null_rows} rows have a null in the key {list(keys)}")
+    return Churn(*totals)
 
 
 def judge_candidates(

@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.names import columns_except
 from tidemark.functions.row_keys import ROW_KEY, key_checksum
-from tidemark.jobs.maintenance import restore
+from tidemark.jobs.maintenance import changes_between, restore
 from tidemark.jobs.targets import Targets
 from tidemark.operators.history import version_history
+from tidemark.operators.merge import MergeRule
 from tidemark.operators.snapshots import lifetimes, recover_updates
 from tidemark.plans.lead_db import (
     ALLOCATION_COLUMNS,
     ALLOCATIONS,
     CHECKSUM_SQL,
     COMMIT_ORDER,
+    FED_MIRROR_SQL,
     FEED_COLUMNS,
     KEYED_ALLOCATIONS_SQL,
     LEAD_COLUMNS,
@@ -21,11 +23,13 @@ from tidemark.plans.lead_db import (
     SNAPSHOT_ORDER_SQL,
     STAMP,
     keyed,
+    lead_changes_sql,
     new_lake,
     read_tables,
     union_all,
 )
 from tidemark.runtime.frames import ordered_values, small_frame
+from tidemark.sinks import lake_edits
 from tidemark.sources.parquet import read_table
 
 VERSION_REPORT = (
@@ -129,3 +133,16 @@ SELECT * FROM loads
 UNION ALL SELECT * REPLACE ((FROM bad) + 1 AS version_no, 'restore' AS operation, true AS is_current)
 FROM (FROM loads WHERE version_no = greatest((FROM bad) - 1, 1))
 """
+
+
+def changes_since_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the change feed into a stored first load, and give a consumer the net changes between the two versions."""
+    first_load, changes = read_tables(spark, data_dir, "lead_intake_prior", "lead_intake_changes")
+    table = new_lake(spark).table("lead_intake")
+    processed = table.overwrite(first_load)
+    with table.draft() as draft:
+        latest = lake_edits.upsert(draft, changes, MergeRule(["lead_id"], COMMIT_ORDER))
+    return changes_between(table, processed, latest, ["lead_id"], ignore=[STAMP, *FEED_COLUMNS]).drop(*FEED_COLUMNS)
+
+
+NET_CHANGES_SQL = lead_changes_sql("lead_intake_prior", f"({FED_MIRROR_SQL})")

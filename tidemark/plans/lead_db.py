@@ -177,3 +177,14 @@ JULY_AUDIT_SQL = """
 TIMESTAMP '2024-07-01' AS etl_created_date, TIMESTAMP '2024-07-01' AS etl_last_update_date,
 'ETL_PROCESS' AS created_by, true AS to_process, 'source_db' AS edw_external_source_system
 """
+
+
+def lead_changes_sql(old: str, new: str) -> str:
+    """The change feed between two states of the lead table."""
+    differing = ", ".join(f"if(o.{column} IS DISTINCT FROM n.{column}, '{column}', NULL)" for column in LEAD_COLUMNS)
+    return f"""
+    SELECT n.*, 'update' AS action, concat_ws(',', {differing}) AS changed_columns
+    FROM {new} n JOIN {old} o USING (lead_id) WHERE changed_columns <> ''
+    UNION ALL SELECT *, 'insert', NULL FROM {new} ANTI JOIN {old} USING (lead_id)
+    UNION ALL SELECT *, 'delete', NULL FROM {old} ANTI JOIN {new} USING (lead_id)
+    """

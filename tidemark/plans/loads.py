@@ -27,6 +27,8 @@ from tidemark.plans.lead_db import (
 from tidemark.sources.parquet import read_table
 from tidemark.spec import Mode, TableSpec
 
+CHANGED_LEADS = TableSpec("lead_intake", business_keys=("lead_id",), changed_only=True, allow_empty=True)
+
 
 def historical_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the lead table in full over an earlier load, whatever watermark that has stored."""
@@ -95,8 +97,7 @@ def sync_changed_rows_only(spark: SparkSession, data_dir: str) -> DataFrame:
     Unchanged leads keep all their audit values, and changed ones their creation date.
     """
     earlier, current = read_tables(spark, data_dir, "lead_intake_prior", "lead_intake")
-    spec = TableSpec("lead_intake", business_keys=("lead_id",), changed_only=True, allow_empty=True)
-    targets = Targets(new_lake(spark))
+    targets, spec = Targets(new_lake(spark)), CHANGED_LEADS
     table = targets.lake.table(spec.name)
     sync_table(source_of(spec, earlier), spec, targets, run_time=JUNE_RUN)
     if first_load := table.current():

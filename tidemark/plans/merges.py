@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.row_keys import ROW_KEY
 from tidemark.jobs.quarantine import set_aside
-from tidemark.operators.changes import change_feed, judge_candidates, key_actions
+from tidemark.operators.changes import change_feed, changes_per_column, judge_candidates, key_actions
 from tidemark.operators.merge import MergeRule, delete_missing, fold_extracts, latest_with_version_count, upsert
-from tidemark.plans.lead_db import KEYED_LEAD_SQL, LEAD_COLUMNS, STAMP, keyed, new_lake, read_tables
+from tidemark.plans.lead_db import KEYED_LEAD_SQL, STAMP, keyed, lead_changes_sql, new_lake, read_tables
 from tidemark.sinks import lake_edits
 from tidemark.sources.parquet import read_table
 
@@ -131,13 +131,18 @@ def change_log_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_feed(old, new, ["lead_id"], ignore=[STAMP])
 
 
-LEAD_CHANGE_FEED_SQL = f"""
-SELECT n.*, 'update' AS action,
-       concat_ws(',', {", ".join(f"if(o.{c} IS DISTINCT FROM n.{c}, '{c}', NULL)" for c in LEAD_COLUMNS)})
-           AS changed_columns
-FROM lead_intake n JOIN lead_intake_prior o USING (lead_id) WHERE changed_columns <> ''
-UNION ALL SELECT *, 'insert', NULL FROM lead_intake ANTI JOIN lead_intake_prior USING (lead_id)
-UNION ALL SELECT *, 'delete', NULL FROM lead_intake_prior ANTI JOIN lead_intake USING (lead_id)
+LEAD_CHANGE_FEED_SQL = lead_changes_sql("lead_intake_prior", "lead_intake")
+
+
+def column_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lead columns cause the churn: per column, the updates that touch it and those that touch nothing else."""
+    return changes_per_column(change_log_by_lead(spark, data_dir))
+
+
+COLUMN_CHANGE_COUNTS_SQL = f"""
+SELECT column_name, count(*) AS updates, count(*) FILTER (changed_columns = column_name) AS sole_updates
+FROM (SELECT changed_columns, unnest(string_split(changed_columns, ',')) AS column_name FROM ({LEAD_CHANGE_FEED_SQL}))
+GROUP BY ALL
 """
 
 

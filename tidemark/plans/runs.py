@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.jobs.run import sync_all
-from tidemark.jobs.table_sync import adopt_table
+from tidemark.jobs.run import adopt_all, sync_all
 from tidemark.plans.catalog import SYNCED_TABLES_SQL
 from tidemark.plans.lead_db import DATA_TABLES, JULY_RUN, JUNE_RUN, new_lake_and_warehouse, read_catalog
 from tidemark.plans.watermarks import DATA_TABLES_SQL, PARSED_WATERMARKS_SQL, SOURCE_ROWS_SQL
-from tidemark.runtime.threads import in_parallel
 from tidemark.sources.parquet import ParquetSource, read_table
 from tidemark.sources.watermark_files import valid_watermarks
-from tidemark.spec import Mode, TableSpec, specs_from_config
+from tidemark.spec import Mode, specs_from_config
 
 
 def run_all_tables_historical(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,14 +48,10 @@ def run_all_tables_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     catalog, config = read_catalog(spark, data_dir)
     source, targets = ParquetSource(spark, data_dir, catalog), new_lake_and_warehouse(spark)
-    specs = {spec.name: spec for spec in specs_from_config(config)}
+    specs = specs_from_config(config)
     marks = valid_watermarks(read_table(spark, data_dir, "watermark_files"))
-
-    def adopt(name: str) -> None:
-        adopt_table(source, specs.get(name, TableSpec(name)), targets, marks.get(name), JUNE_RUN)
-
-    in_parallel(spark, adopt, DATA_TABLES)
-    report = sync_all(source, specs.values(), targets, run_time=JULY_RUN).to_frame(spark)
+    adopt_all(source, specs, targets, marks, JUNE_RUN)
+    report = sync_all(source, specs, targets, run_time=JULY_RUN).to_frame(spark)
     return report.where(F.col("table_name").isin(*DATA_TABLES) & (F.col("outcome") != "excluded")).selectExpr(
         "table_name",
         "action",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.names import find_column
 from tidemark.functions.row_keys import content_columns
-from tidemark.operators.blind_spots import hidden_changes, missed_versions
+from tidemark.operators.blind_spots import hidden_changes, missed_versions, overlap_tradeoff
 from tidemark.operators.profile import pending_rows
 from tidemark.plans.lead_db import (
     BATCH_WATERMARKS_SQL,
@@ -21,6 +21,8 @@ from tidemark.plans.lead_db import (
 from tidemark.sources.parquet import read_table
 from tidemark.sources.watermark_files import parse_watermarks, valid_watermarks
 
+OVERLAP_MARGIN_HOURS = (0, 1, 6, 24, 72, 168)
+
 # The names of the tables with data, and all their rows as name, hashed text and stamp.
 DATA_TABLES_SQL = f"SELECT unnest({list(DATA_TABLES)}) AS table_name"
 SOURCE_ROWS_SQL = " UNION ALL ".join(
@@ -110,3 +112,24 @@ SELECT change_id, batch_no, lead_id, watermark,
                AND (later.committed_at, later.change_id) > (missed.committed_at, missed.change_id)) AS superseded
 FROM versions missed WHERE NOT is_read
 """
+
+
+def compare_overlap_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each overlap margin would gain and cost on the change feed: late rows recovered against rows read again."""
+    loaded, changes = read_tables(spark, data_dir, "lead_intake_prior", "lead_intake_changes")
+    return overlap_tradeoff(loaded, changes, "batch_no", STAMP, OVERLAP_MARGIN_HOURS)
+
+
+OVERLAP_TRADEOFF_SQL = f"""
+WITH chances AS (
+    SELECT unnest({list(OVERLAP_MARGIN_HOURS)}) AS margin_hours, run.batch_no = c.batch_no AS is_own_run,
+           etl_last_update_date AS stamp, watermark
+    FROM lead_intake_changes c JOIN ({BATCH_WATERMARKS_SQL}) run ON run.batch_no >= c.batch_no
+), judged AS (
+    SELECT *, watermark IS NULL OR coalesce(stamp > watermark - to_hours(margin_hours), false) AS is_read FROM chances
+)
+SELECT margin_hours, count(*) FILTER (is_own_run AND is_read AND stamp <= watermark) AS recovered_rows,
+       count(*) FILTER (is_own_run AND NOT is_read) AS missed_rows,
+       count(*) FILTER (NOT is_own_run AND is_read) AS reread_rows
+FROM judged GROUP BY ALL
+"""

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from tidemark.errors import ConcurrentUpdate, LakeUnwritable
 from tidemark.functions.audit import DEFAULT_SOURCE_SYSTEM
 from tidemark.runtime.folders import Folder, OwnFolder, literal_glob
+from tidemark.runtime.threads import in_parallel
 from tidemark.sinks.journal import Journal
 from tidemark.sinks.watermarks import Watermark
 
@@ -137,8 +138,10 @@ class LakeTable:
 
     def read_files(self, files: Iterable[DataFile], schema: StructType) -> DataFrame:
         """Some of the table's files. Columns that were added after a file was written read as null."""
-        paths = [literal_glob(f"{self.data.path}/{file.folder}/{file.name}") for file in files]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*(literal_glob(self.path_of(file)) for file in files))
+
+    def path_of(self, file: DataFile) -> str:
+        return f"{self.data.path}/{file.folder}/{file.name}"
 
     def draft(self, base: Version | None = None) -> Draft:
         """Begin a change to the table, by default as it is now."""
@@ -197,9 +200,14 @@ class Draft:
             raise LakeUnwritable(f"cannot write under {self.table.path}") from error
         written = Written(folder, rows.schema)
         self._unpublished[written] = folder
-        rows.write.mode("append").parquet(folder.path)
+        # The version record says when files are complete, so Spark's own marker file is left out.
+        rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.path)
         return written
 
+    def write_all(self, *frames: DataFrame) -> list[Written]:
+        """Write several independent results side by side."""
+        return in_parallel(self.table.spark, self.write, frames)
+
     def publish(
         self,
         operation: Operation,

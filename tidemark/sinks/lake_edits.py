@@ -30,9 +30,15 @@ def upsert(draft: Draft, batch: DataFrame, rule: MergeRule) -> Version:
     stored = widened(draft.table.read(draft.base), batch)
     if rule.consulted:
         incoming = winning_rows(keys.matching(stored.select(*rule.keys, *rule.consulted)), incoming, rule)
-    winners = draft.write(incoming)
-    others, kept = _without_keys(draft, keys.narrowed_to(winners.read()))
-    return draft.publish(Operation.UPSERT, winners, draft.write(others), kept=kept, upserted=winners.files)
+    if rule.protect_newer:
+        # Only the winners tell which stored rows go. A batch that was applied before rewrites no file.
+        winners = draft.write(incoming)
+        remaining, kept = _without_keys(draft, keys.narrowed_to(winners.read()))
+        others = draft.write(remaining)
+    else:
+        remaining, kept = _without_keys(draft, keys)
+        winners, others = draft.write_all(incoming, remaining)
+    return draft.publish(Operation.UPSERT, winners, others, kept=kept, upserted=winners.files)
 
 
 def append_new(draft: Draft, batch: DataFrame, keys: Sequence[str]) -> Version:
@@ -68,8 +74,8 @@ def update_keys(draft: Draft, chosen: DataFrame, values: Mapping[str, Column]) -
     """Set columns in the rows whose key is in ``chosen``, a table of nothing but key columns."""
     keys = KeySet(chosen, chosen.columns)
     stored, kept = _affected(draft, keys.matching)
-    updated = draft.write(keys.matching(stored).withColumns(dict(values)).select(*stored.columns))
-    others = draft.write(keys.not_matching(stored))
+    changed = keys.matching(stored).withColumns(dict(values)).select(*stored.columns)
+    updated, others = draft.write_all(changed, keys.not_matching(stored))
     return draft.publish(Operation.UPDATE, updated, others, kept=kept, upserted=updated.files)
 
 

@@ -204,8 +204,8 @@ def _aligned_columns(transaction: Transaction, table: str, stage: str) -> dict[s
 class ParquetWarehouse:
     """A warehouse that is a second set of lake tables, for teams that query with Spark and have no database."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._root = Folder(spark, root)
+    def __init__(self, spark: SparkSession, folder: str):
+        self._root = Folder(spark, folder)
 
     def exists(self, table: str) -> bool:
         return self._table(table).current() is not None
