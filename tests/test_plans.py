@@ -5,6 +5,7 @@ import pytest
 from tests.sql_comparison import assert_matches_sql
 from tidemark.plans import (
     catalog,
+    copies,
     history,
     incremental,
     loads,
@@ -65,6 +66,8 @@ SQL_OF_JOB = {
     repairs.sweep_hard_deletes: repairs.SWEPT_MIRROR_SQL,
     repairs.resync_date_range: repairs.RESYNCED_LEADS_SQL,
     repairs.orphan_references: repairs.ORPHANS_SQL,
+    copies.audit_mirror_copies: copies.COPY_VERDICTS_SQL,
+    copies.warehouse_catch_up: copies.CAUGHT_UP_TOTALS_SQL,
     sizing.profile_source_columns: sizing.COLUMN_PROFILES_SQL,
 }
 

@@ -1,13 +1,19 @@
 """Tidemark keeps copies of relational tables, in a lake and a warehouse, in step with their source."""
 
+from tidemark.functions.times import Period
 from tidemark.jobs.backfill import MonthlyBackfill
-from tidemark.jobs.run import RunReport, sync_all
-from tidemark.jobs.table_sync import Action, Outcome, TableReport, adopt_table, sync_table
+from tidemark.jobs.maintenance import restore
+from tidemark.jobs.read_plan import Action
+from tidemark.jobs.repair import resync_table, sweep_table, verify_table
+from tidemark.jobs.reports import Outcome, RunReport, TableReport
+from tidemark.jobs.run import preview_all, sync_all
+from tidemark.jobs.table_sync import adopt_table, sync_table
 from tidemark.jobs.targets import Targets
-from tidemark.runtime.database import Database
+from tidemark.runtime.database import BulkConnector, Database
 from tidemark.runtime.retry import RetryPolicy
+from tidemark.sinks.jdbc import JdbcWarehouse
 from tidemark.sinks.lake import Lake
-from tidemark.sinks.warehouse import JdbcWarehouse, ParquetWarehouse
+from tidemark.sinks.warehouse import ParquetWarehouse
 from tidemark.sources.base import FrameSource
 from tidemark.sources.jdbc import JdbcSource
 from tidemark.sources.parquet import ParquetSource
@@ -15,6 +21,7 @@ from tidemark.spec import Mode, TableSpec
 
 __all__ = [
     "Action",
+    "BulkConnector",
     "Database",
     "FrameSource",
     "JdbcSource",
@@ -25,12 +32,18 @@ __all__ = [
     "Outcome",
     "ParquetSource",
     "ParquetWarehouse",
+    "Period",
     "RetryPolicy",
     "RunReport",
     "TableReport",
     "TableSpec",
     "Targets",
     "adopt_table",
+    "preview_all",
+    "restore",
+    "resync_table",
+    "sweep_table",
     "sync_all",
     "sync_table",
+    "verify_table",
 ]

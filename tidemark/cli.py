@@ -3,32 +3,47 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.errors import SyncError
+from tidemark.errors import CopiesDiffer, NoSuchTable, SyncError
+from tidemark.functions.times import Period, parse_time
 from tidemark.jobs import maintenance
 from tidemark.jobs.backfill import MonthlyBackfill
-from tidemark.jobs.run import adopt_all, sync_all
+from tidemark.jobs.repair import resync_table, sweep_table, verify_table
+from tidemark.jobs.reports import RunReport
+from tidemark.jobs.run import adopt_all, preview_all, sync_all
 from tidemark.jobs.table_sync import sync_table
+from tidemark.operators.profile import profile_columns
+from tidemark.runtime.frames import MAX_SMALL_ROWS, collected
 from tidemark.settings import Settings, load_settings
 from tidemark.sinks import lake_edits
+from tidemark.sources.extract import extract
 from tidemark.sources.watermark_files import read_watermark_files, valid_watermarks
 from tidemark.spec import Mode
 
 log = logging.getLogger(__name__)
 
 
-def run(settings: Settings, mode: Mode) -> None:
+def plan(settings: Settings, mode: Mode) -> None:
+    """Show what a run would do with each table."""
+    _show(preview_all(settings.source, settings.specs.values(), settings.targets, mode))
+
+
+def run(settings: Settings, mode: Mode, parallel_tables: int) -> None:
     """Sync every table of the source."""
-    report = sync_all(settings.source, settings.specs.values(), settings.targets, mode)
-    report.to_frame(settings.targets.lake.spark).drop("error_text").show(len(report.tables), truncate=False)
+    report = sync_all(settings.source, settings.specs.values(), settings.targets, mode, parallel_tables=parallel_tables)
+    _show(report.to_frame(settings.targets.lake.spark).drop("error_text"))
     report.raise_if_failed()
 
 
-def sync(settings: Settings, table: str, mode: Mode) -> None:
+def sync(settings: Settings, table: str, mode: Mode, until: datetime | None) -> None:
     """Sync one table."""
-    print(sync_table(settings.source, settings.spec(table), settings.targets, mode))
+    if table not in settings.source.table_names():
+        raise NoSuchTable(f"the source has no table {table}")
+    report = sync_table(settings.source, settings.spec(table), settings.targets, mode, until=until)
+    _show(RunReport([report], {}).to_frame(settings.targets.lake.spark).drop("error_text"))
 
 
 def adopt(settings: Settings, folder: str, file_name: str) -> None:
@@ -42,6 +57,29 @@ def backfill(settings: Settings, table: str, month_column: str, name: str) -> No
     MonthlyBackfill(settings.source, settings.spec(table), settings.targets, month_column, name).run()
 
 
+def sweep(settings: Settings, table: str) -> None:
+    """Carry over the deletes that incremental runs cannot see."""
+    sweep_table(settings.source, settings.spec(table), settings.targets)
+
+
+def resync(settings: Settings, table: str, column: str, start: datetime, end: datetime) -> None:
+    """Reload the rows whose column lies from start up to but excluding end."""
+    resync_table(settings.source, settings.spec(table), settings.targets, Period(column, start, end))
+
+
+def verify(settings: Settings, table: str) -> None:
+    """Compare a table's lake and warehouse copies with the source, and fail if one differs."""
+    verdicts = collected(verify_table(settings.source, settings.spec(table), settings.targets))
+    _show(verdicts)
+    if not verdicts.where("NOT is_match").isEmpty():
+        raise CopiesDiffer(f"a copy of {table} differs from the source")
+
+
+def profile(settings: Settings, table: str) -> None:
+    """Count the nulls, distinct values and text widths of each column of a table, as it would be extracted."""
+    _show(profile_columns(extract(settings.source, settings.spec(table))).drop("lost_rows"))
+
+
 def history(settings: Settings, table: str) -> None:
     """List the versions of a lake table."""
     for version in settings.targets.lake.table(table).history():
@@ -53,10 +91,11 @@ def restore(settings: Settings, table: str, version: int) -> None:
     maintenance.restore(settings.targets, settings.spec(table), version)
 
 
-def compact(settings: Settings, table: str) -> None:
+def compact(settings: Settings, table: str, everything: bool) -> None:
     """Join a lake table's small files, clustered by its business keys."""
-    with settings.targets.lake.table(table).draft() as draft:
-        lake_edits.compact(draft, settings.spec(table).business_keys)
+    stored = settings.targets.lake.table(table)
+    with stored.draft(stored.version()) as draft:
+        lake_edits.compact(draft, settings.spec(table).business_keys, everything)
 
 
 def expired(settings: Settings, table: str, keep_versions: int) -> None:
@@ -69,21 +108,31 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidemark", description="Keep lake and warehouse in step with a database.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(command: Callable[..., None], *positionals: str) -> argparse.ArgumentParser:
+    def add(command: Callable[..., None], **positionals: Callable[[str], object]) -> argparse.ArgumentParser:
         arguments = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         arguments.set_defaults(command=command)
-        for name in ("settings", *positionals):
-            arguments.add_argument(name)
+        arguments.add_argument("settings", help="the settings file, in TOML")
+        for name, parse in positionals.items():
+            arguments.add_argument(name, type=parse)
         return arguments
 
-    for arguments in (add(run), add(sync, "table")):
+    def with_mode(arguments: argparse.ArgumentParser) -> argparse.ArgumentParser:
         arguments.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.INCREMENTAL)
-    add(adopt, "folder").add_argument("--file-name", default="{table}.txt", help="name of a table's watermark file")
-    add(backfill, "table", "month_column").add_argument("--name", default="initial", help="a new name starts afresh")
-    add(history, "table")
-    add(restore, "table").add_argument("version", type=int)
-    add(compact, "table")
-    add(expired, "table").add_argument("--keep-versions", type=int, default=30)
+        return arguments
+
+    with_mode(add(plan))
+    with_mode(add(run)).add_argument("--parallel-tables", type=int, default=8, help="tables to work on at once")
+    with_mode(add(sync, table=str)).add_argument("--until", type=parse_time, help="leave later changes to a later run")
+    add(adopt, folder=str).add_argument("--file-name", default="{table}.txt", help="name of a table's watermark file")
+    add(backfill, table=str, month_column=str).add_argument("--name", default="initial", help="a new name starts anew")
+    add(sweep, table=str)
+    add(resync, table=str, column=str, start=parse_time, end=parse_time)
+    add(verify, table=str)
+    add(profile, table=str)
+    add(history, table=str)
+    add(restore, table=str, version=int)
+    add(compact, table=str).add_argument("--everything", action="store_true", help="rewrite the large files too")
+    add(expired, table=str).add_argument("--keep-versions", type=int, default=30)
     return parser
 
 
@@ -100,3 +149,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.error("%s", error)
         return 1
     return 0
+
+
+def _show(report: DataFrame) -> None:
+    report.show(MAX_SMALL_ROWS, truncate=False)

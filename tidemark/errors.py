@@ -22,7 +22,11 @@ class NullKeys(SyncError):
 
 
 class DeleteRefused(SyncError):
-    """A full sync would delete more of the mirror than it is allowed to."""
+    """A full sync or a sweep would delete more of the mirror than it is allowed to."""
+
+
+class NoSuchTable(SyncError):
+    """A table, or a version of one, that a job needs does not exist."""
 
 
 class LakeUnwritable(SyncError):
@@ -45,6 +49,10 @@ class RunFailed(SyncError):
     """At least one table of a run failed."""
 
 
+class CopiesDiffer(SyncError):
+    """A copy of a table does not hold what its source holds."""
+
+
 class CountMismatch(Exception):
     """Rows were lost or doubled between two places. Repeating the transfer may cure it."""
 
@@ -53,3 +61,9 @@ def require_count(place: str, found: int, expected: int) -> None:
     """Raise ``CountMismatch`` unless ``place`` holds the expected number of rows."""
     if found != expected:
         raise CountMismatch(f"{place} holds {found} rows where {expected} were expected")
+
+
+def require_delete_share(table: str, deleted: int, stored: int, max_share: float) -> None:
+    """Raise ``DeleteRefused`` if more than the given share of a table's rows is about to be deleted."""
+    if deleted > max_share * stored:
+        raise DeleteRefused(f"{table}: deleting {deleted} of {stored} rows would exceed the limit of {max_share:.0%}")

@@ -3,15 +3,42 @@
 Python ``datetime`` values in this library carry no zone. Where they meet a zoned column they mean UTC.
 """
 
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, TimestampType
 
 from tidemark.functions.names import quoted
 
 
+@dataclass(frozen=True)
+class Period:
+    """The rows whose ``column`` lies from ``start`` up to but excluding ``end``.
+
+    Either end may be open. With neither end it is the unknown period: the rows in which the column is null.
+    """
+
+    column: str
+    start: datetime | None = None
+    end: datetime | None = None
+
+    @property
+    def is_unknown(self) -> bool:
+        return self.start is None and self.end is None
+
+    def condition(self, rows: DataFrame) -> Column:
+        """Plain comparisons, which reach the scan."""
+        column, kind = F.col(quoted(self.column)), rows.schema[self.column].dataType
+        inside = column.isNull() if self.is_unknown else column.isNotNull()
+        if self.start:
+            inside &= column >= time_literal(self.start, kind)
+        if self.end:
+            inside &= column < time_literal(self.end, kind)
+        return inside
+
+
 def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 

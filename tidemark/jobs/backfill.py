@@ -1,23 +1,22 @@
 """The historical load of a table too large to risk in one piece: month by month, and resumable."""
 
-import calendar
 import json
 import logging
 from dataclasses import asdict, dataclass, field
-from datetime import datetime, time
+from datetime import MAXYEAR, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tidemark.errors import ConcurrentUpdate, require_count
+from tidemark.errors import ConcurrentUpdate, SchemaMismatch, require_count
 from tidemark.functions.audit import Audit
-from tidemark.functions.names import quoted
-from tidemark.functions.times import parse_time, time_literal, time_text, utc_now, zone_free_sql
-from tidemark.jobs.landing import justified_watermark, land, newest_stamp_sql, prepare
+from tidemark.functions.times import Period, parse_time, time_text, utc_now, zone_free_sql
+from tidemark.jobs.landing import justified_watermark, land, newest_stamp_sql
 from tidemark.jobs.targets import Targets
 from tidemark.sinks.journal import Journal
-from tidemark.sinks.lake import DataFile, Operation, Version
-from tidemark.sources.base import ChangeWindow, Scan, Source, change_column_of
+from tidemark.sinks.versions import DataFile, Operation, Version
+from tidemark.sources.base import Selection, Source, SourceTable, change_column_of, open_table
 from tidemark.spec import TableSpec
 
 log = logging.getLogger(__name__)
@@ -37,6 +36,7 @@ class Progress:
         attempt_no: The number of attempts begun.
         loaded_in: For each finished chunk, the attempt that loaded it.
         files: The files of the finished chunks.
+        schema: Their schema, as Spark writes it in JSON.
         version_no: The lake version that the backfill became, once everything is done.
     """
 
@@ -46,6 +46,7 @@ class Progress:
     attempt_no: int = 0
     loaded_in: dict[str, int] = field(default_factory=dict)
     files: list[DataFile] = field(default_factory=list)
+    schema: dict | None = None
     version_no: int | None = None
 
 
@@ -55,6 +56,15 @@ def month_of(rows: DataFrame, column: str) -> Column:
     return F.expr(f"coalesce(left(CAST({day} AS STRING), 7), '{UNKNOWN_MONTH}')")
 
 
+def period_of(chunk: str, column: str) -> Period:
+    """The rows of a chunk, in a form that a source can filter by."""
+    if chunk == UNKNOWN_MONTH:
+        return Period(column)
+    start = datetime.fromisoformat(f"{chunk}-01")
+    year, month = start.year + start.month // 12, start.month % 12 + 1
+    return Period(column, start, datetime(year, month, 1) if year <= MAXYEAR else None)
+
+
 class MonthlyBackfill:
     """Load a table in chunks by the month of a column that never changes, such as a creation time.
 
@@ -87,49 +97,50 @@ class MonthlyBackfill:
 
     def run(self, run_time: datetime | None = None) -> Version | None:
         """Load the chunks that are left and publish the table. An empty source changes nothing."""
-        spec, progress = self._spec, self.progress()
+        progress = self.progress()
         if progress and progress.version_no:
             return self._table.version(progress.version_no)
-        table = self._source.open(spec)
-        scan = table and table.scan(ChangeWindow(change_column_of(table.column_types, spec)))
-        progress = scan and (progress or self._plan(scan, run_time or utc_now()))
-        if not progress or not progress.chunks:
-            log.warning("the extract of %s is empty", spec.name)
+        table = open_table(self._source, self._spec)
+        progress = progress or self._plan(table, run_time or utc_now())
+        if not progress.chunks:
+            log.warning("the extract of %s is empty", self._spec.name)
             return None
         progress.attempt_no += 1
         self.record(progress)
-        audit = Audit(parse_time(progress.run_time), self._targets.lake.source_system)
-
-        for chunk in [chunk for chunk in progress.chunks if chunk not in progress.loaded_in]:
-            part = Scan(scan.rows.where(self._in_chunk(scan.rows, chunk)))
-            landed = self._targets.retry.call(
-                f"reading {spec.name} for {chunk}", lambda: land(part, spec, table.column_types, audit, self._table.write)
-            )
-            require_count(f"chunk {chunk} of {spec.name}", landed.written.rows, landed.rows_read)
-            progress.files.extend(landed.written.files)
-            progress.loaded_in[chunk] = progress.attempt_no
-            self.record(progress)
-
-        schema = prepare(scan.rows, spec, table.column_types, audit).schema.toNullable()
-        version = self._table.publish(self._table.current(), Operation.LOAD, schema, progress.files)
-        self._targets.update_warehouse(spec)
-        self._targets.lake.watermark(spec.name).store(version.number, parse_time(progress.watermark))
-        progress.version_no = version.number
-        self.record(progress)
-        return version
+        for chunk in progress.chunks:
+            if chunk not in progress.loaded_in:
+                self._load(table, chunk, progress)
+                self.record(progress)
+        return self._publish(progress)
 
-    def _plan(self, scan: Scan, run_time: datetime) -> Progress:
+    def _plan(self, table: SourceTable, run_time: datetime) -> Progress:
         """Find the chunks and the watermark in one pass over two columns."""
+        scan = table.scan(Selection(change_column_of(table.column_types, self._spec)))
         newest = F.expr(newest_stamp_sql(scan.rows, self._spec))
         months = dict(scan.rows.groupBy(month_of(scan.rows, self._month_column)).agg(newest).collect())
         mark = justified_watermark(scan, max(filter(None, months.values()), default=None))
-        return Progress(time_text(run_time), mark and time_text(mark), sorted(months))
-
-    def _in_chunk(self, rows: DataFrame, chunk: str) -> Column:
-        """A plain range, unlike ``month_of``, is pushed down to the source."""
-        column, kind = F.col(quoted(self._month_column)), rows.schema[self._month_column].dataType
-        if chunk == UNKNOWN_MONTH:
-            return column.isNull()
-        first = datetime.fromisoformat(f"{chunk}-01")
-        last = datetime.combine(first.replace(day=calendar.monthrange(first.year, first.month)[1]), time.max)
-        return column.between(time_literal(first, kind), time_literal(last, kind))
+        return Progress(time_text(run_time), time_text(mark) if mark else None, sorted(months))
+
+    def _load(self, table: SourceTable, chunk: str, progress: Progress) -> None:
+        spec, selection = self._spec, Selection(period=period_of(chunk, self._month_column))
+        audit = Audit(parse_time(progress.run_time), self._targets.lake.source_system)
+        landed = self._targets.retry.call(
+            f"reading {spec.name} for {chunk}",
+            lambda: land(table.scan(selection), spec, table.column_types, audit, self._table.write),
+        )
+        require_count(f"chunk {chunk} of {spec.name}", landed.written.rows, landed.rows_read)
+        schema = landed.written.schema.jsonValue()
+        if progress.schema not in (None, schema):
+            raise SchemaMismatch(f"the columns of {spec.name} changed between chunks; backfill it under a new name")
+        progress.schema = schema
+        progress.files.extend(landed.written.files)
+        progress.loaded_in[chunk] = progress.attempt_no
+
+    def _publish(self, progress: Progress) -> Version:
+        schema = StructType.fromJson(progress.schema)
+        version = self._table.publish(self._table.current(), Operation.LOAD, schema, progress.files)
+        self._targets.update_warehouse(self._spec)
+        self._targets.lake.watermark(self._spec.name).store(version.number, parse_time(progress.watermark))
+        progress.version_no = version.number
+        self.record(progress)
+        return version

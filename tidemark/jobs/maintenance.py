@@ -1,79 +1,32 @@
-"""Work on a stored mirror between syncs: repair it, sweep it, undo a load, and hand rows downstream."""
+"""Work on the versions of a lake table: undo a load, hand changes to a consumer, and find what may be dropped."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tidemark.errors import CountMismatch, SchemaMismatch
-from tidemark.functions.audit import DELETED_AT, IS_DELETED, TO_PROCESS
-from tidemark.functions.times import time_literal
+from tidemark.errors import require_count
+from tidemark.functions.audit import TO_PROCESS
 from tidemark.jobs.targets import Targets
 from tidemark.operators.changes import change_feed
-from tidemark.operators.reconcile import same_content
-from tidemark.runtime.folders import materialize
+from tidemark.operators.merge import widened
 from tidemark.sinks import lake_edits
-from tidemark.sinks.lake import LakeTable, Operation, Version
+from tidemark.sinks.lake import LakeTable
+from tidemark.sinks.versions import DataFile, Operation, Version
 from tidemark.spec import TableSpec
 
 
-def repair_drift(table: LakeTable, source: DataFrame, keys: Sequence[str], ignore: Sequence[str] = ()) -> DataFrame:
-    """Make the table equal a complete extract by changing only the rows that differ, and return those changes.
-
-    Columns in ``ignore``, such as the audit columns, make no row differ.
-    """
-    with table.draft() as draft:
-        repairs = materialize(change_feed(table.read(draft.base), source, keys, ignore), "repairs")
-        version = lake_edits.apply_changes(draft, repairs, keys)
-    if not same_content(table.read(version).drop(*ignore), source.drop(*ignore)):
-        raise CountMismatch(f"{table.path} still differs from its source after the repair")
-    return repairs
-
-
-def sweep_deletes(table: LakeTable, source: DataFrame, keys: Sequence[str], swept_at: datetime) -> Version:
-    """Mark the rows whose key the source no longer has, and unmark those whose key is back.
-
-    Only the source's key columns are read. A row that is already marked keeps its time.
-    """
-    with table.draft() as draft:
-        stored = table.read(draft.base)
-        if IS_DELETED not in stored.columns:
-            raise SchemaMismatch(f"{table.path} has no delete marks; load it with soft_deletes")
-        is_marked = F.col(IS_DELETED).eqNullSafe(True)
-        alive = source.select(*keys).distinct().withColumn("_alive", F.lit(True))
-        states = stored.select(*keys, IS_DELETED).join(alive, list(keys), "left")
-        wrongly_marked = states.where(is_marked == F.col("_alive").isNotNull()).select(*keys)
-        flip = {IS_DELETED: ~is_marked, DELETED_AT: F.when(~is_marked, time_literal(swept_at))}
-        return lake_edits.update_keys(draft, draft.write(wrongly_marked).read(), flip)
-
-
-def in_time_range(rows: DataFrame, column: str, start: datetime, end: datetime) -> Column:
-    """``start <= column < end``, in a form that reaches the scan."""
-    kind = rows.schema[column].dataType
-    return (F.col(column) >= time_literal(start, kind)) & (F.col(column) < time_literal(end, kind))
-
-
-def resync_range(
-    table: LakeTable, source: DataFrame, keys: Sequence[str], column: str, start: datetime, end: datetime
-) -> Version:
-    """Reload the rows with ``start <= column < end`` from the source, deletes included, and leave all others."""
-    in_range = in_time_range(source, column, start, end)
-    with table.draft() as draft:
-        return lake_edits.replace_where(draft, in_range, draft.write(source.where(in_range)).read(), keys)
-
-
 def restore(targets: Targets, spec: TableSpec, version_no: int) -> Version:
     """Undo the loads after a version by publishing its files again; no lake row is copied.
 
     The warehouse and the watermark go back too, so the next incremental run reads the undone changes again.
     """
     table, watermark = targets.lake.table(spec.name), targets.lake.watermark(spec.name)
-    earlier = table.version(version_no)
+    earlier, current = table.version(version_no), table.version()
+    require_count(f"version {version_no} of {spec.name}", table.read_version(earlier).count(), earlier.rows)
+    # An earlier mark is safe at any moment, and a later one is not safe with earlier rows. So it comes first.
+    watermark.store(current.number + 1, watermark.as_of(version_no))
     properties = {**earlier.properties, "restored_from": version_no}
-    version = table.publish(table.current(), Operation.RESTORE, earlier.schema, earlier.files, **properties)
-    # Going back is safe at any moment, so here the watermark comes first.
-    watermark.store(version.number, watermark.as_of(version_no))
+    version = table.publish(current, Operation.RESTORE, earlier.schema, earlier.files, **properties)
     targets.update_warehouse(spec)
     return version
 
@@ -88,9 +41,8 @@ def changes_between(
     table: LakeTable, old: Version, new: Version, keys: Sequence[str], ignore: Sequence[str] = ()
 ) -> DataFrame:
     """The ``change_feed`` from one version to a later one. Files that both share are not read."""
-    shared = set(old.files) & set(new.files)
-    before, after = (table.read_files(sorted(set(version.files) - shared), new.schema) for version in (old, new))
-    return change_feed(before, after, keys, ignore)
+    before, after = table.read_version(old.without(new.files)), table.read_version(new.without(old.files))
+    return change_feed(widened(before, after), after, keys, ignore)
 
 
 def expired_files(table: LakeTable, keep_versions: int) -> list[str]:
@@ -101,6 +53,8 @@ def expired_files(table: LakeTable, keep_versions: int) -> list[str]:
     if keep_versions < 1:
         raise ValueError("the current version must be kept")
     history = table.history()
-    in_use = {file for version in history[-keep_versions:] for file in version.files}
-    expired = {file for version in history[:-keep_versions] for file in version.files} - in_use
-    return sorted(map(table.path_of, expired))
+    return sorted(map(table.path_of, _used_files(history[:-keep_versions]) - _used_files(history[-keep_versions:])))
+
+
+def _used_files(versions: Sequence[Version]) -> set[DataFile]:
+    return {file for version in versions for file in (*version.files, *(version.patch.deleted if version.patch else ()))}

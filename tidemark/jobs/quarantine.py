@@ -15,7 +15,7 @@ def set_aside(batch: DataFrame, keys: Sequence[str], quarantine: LakeTable) -> D
     The two are checked to add up to the batch.
     """
     verdict = judge_batch(batch, keys)
-    rejected = quarantine.read(quarantine.overwrite(verdict.quarantined))
-    accounted = rejected.selectExpr("quarantined_rows AS n").union(verdict.accepted.selectExpr("1"))
+    quarantine.overwrite(verdict.quarantined)
+    accounted = quarantine.read().selectExpr("quarantined_rows AS n").union(verdict.accepted.selectExpr("1"))
     require_count("the validated batch", accounted.selectExpr("coalesce(sum(n), 0)").first()[0], batch.count())
     return verdict.accepted

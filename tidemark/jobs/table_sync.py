@@ -5,89 +5,27 @@ reads the same rows again and completes the work.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import replace
 from datetime import datetime
-from enum import StrEnum
 
-from tidemark.errors import ConcurrentUpdate, DeleteRefused, LakeUnwritable, NameClash, require_count
+from tidemark.errors import DeleteRefused, LakeUnwritable, NameClash, require_count, require_delete_share
 from tidemark.functions.audit import AUDIT_COLUMNS, CREATED_DATE, Audit
 from tidemark.functions.times import utc_now
 from tidemark.jobs.landing import Landed, land
+from tidemark.jobs.read_plan import Action, plan_read
+from tidemark.jobs.reports import Outcome, TableReport
 from tidemark.jobs.targets import Targets
-from tidemark.operators.changes import Churn, change_feed, count_churn
+from tidemark.operators.changes import change_feed, count_churn
 from tidemark.operators.merge import latest_per_key, widened
-from tidemark.runtime.retry import summarize
+from tidemark.runtime.retry import summarize, until_unraced
 from tidemark.sinks import lake_edits
-from tidemark.sinks.lake import Draft, Operation, Version
-from tidemark.sinks.warehouse import LoadCounts
-from tidemark.sources.base import ChangeWindow, Source, change_column_of
+from tidemark.sinks.lake import Draft
+from tidemark.sinks.versions import Operation, Version
+from tidemark.sources.base import Source
 from tidemark.spec import SOURCE_STAMP, Mode, TableSpec
 
 log = logging.getLogger(__name__)
 
-MAX_RACES = 5
-
-
-class Action(StrEnum):
-    """What a run does with a table's extract."""
-
-    OVERWRITE = "overwrite"
-    """The whole extract replaces the table, repeated rows included."""
-
-    MIRROR = "mirror"
-    """The whole extract is merged by key: one row per key, and absent keys are deleted."""
-
-    UPSERT = "upsert"
-    """The rows since the watermark are merged by key, and nothing is deleted."""
-
-
-class Outcome(StrEnum):
-    """How a run ended for a table."""
-
-    LOADED = "loaded"
-    EMPTY = "empty"
-    EXCLUDED = "excluded"
-    REFUSED = "refused"
-    NAME_CLASH = "name_clash"
-    READ_FAILED = "read_failed"
-    WRITE_FAILED = "write_failed"
-
-
-@dataclass
-class TableReport:
-    """What a run did to one table. A field stays None if the run did not get that far."""
-
-    table_name: str
-    outcome: Outcome | None = None
-    action: Action | None = None
-    read_attempts: int = 0
-    rows_read: int | None = None
-    churn: Churn | None = None
-    lake_version: int | None = None
-    lake_rows: int | None = None
-    warehouse: LoadCounts | None = None
-    has_row_key: bool = False
-    old_watermark: datetime | None = None
-    new_watermark: datetime | None = None
-    error_text: str | None = None
-
-    @property
-    def warehouse_rows(self) -> int | None:
-        return self.warehouse.rows if self.warehouse else None
-
-
-def choose_action(spec: TableSpec, mode: Mode, table_exists: bool, can_resume: bool) -> Action:
-    """Deleting is right only after a complete read, and upserting only into a table that holds the earlier rows."""
-    if spec.is_feed:
-        return Action.UPSERT
-    if mode == Mode.HISTORICAL or not spec.keys:
-        return Action.OVERWRITE
-    if mode == Mode.SNAPSHOT:
-        return Action.MIRROR
-    if not table_exists:
-        return Action.OVERWRITE
-    return Action.UPSERT if can_resume else Action.MIRROR
-
 
 class TableSync:
     """One run for one table. ``report`` tells how far it got, also after it has raised.
@@ -118,16 +56,13 @@ class TableSync:
             self.report.outcome = Outcome.EXCLUDED
             return self.report
         try:
-            for _ in range(MAX_RACES - 1):
-                try:
-                    return self._sync()
-                except ConcurrentUpdate as race:
-                    log.warning("%s; extracting again", race)
-            return self._sync()
+            self.report.outcome = until_unraced(self._sync)
         except Exception as error:
             self.report.outcome = self._failure(error)
             self.report.error_text = summarize(error)
             raise
+        log.info("%s", self.report)
+        return self.report
 
     def seed(self) -> None:
         """Fill the targets, even with no rows, and leave the watermark alone."""
@@ -136,7 +71,7 @@ class TableSync:
             if landed:
                 self._write(draft, landed)
 
-    def _sync(self) -> TableReport:
+    def _sync(self) -> Outcome:
         report = self.report
         watermark = self._targets.lake.watermark(self._spec.name)
         # The draft is opened before anything is read, so an extract is only published on the state it started from.
@@ -145,8 +80,7 @@ class TableSync:
             landed = self._extract(draft)
             if report.rows_read == 0:
                 self._handle_empty(draft)
-                report.outcome = Outcome.EMPTY
-                return report
+                return Outcome.EMPTY
             version = self._write(draft, landed)
         mark = landed.watermark
         if mark and report.old_watermark and report.action == Action.UPSERT:
@@ -154,9 +88,8 @@ class TableSync:
         if mark:
             watermark.store(version.number, mark)
             report.new_watermark = mark
-        report.outcome, report.has_row_key = Outcome.LOADED, bool(self._spec.key_column)
-        log.info("%s", report)
-        return report
+        report.has_row_key = bool(self._spec.key_column)
+        return Outcome.LOADED
 
     def _extract(self, draft: Draft) -> Landed | None:
         self.report.rows_read = None
@@ -168,14 +101,12 @@ class TableSync:
         spec, report = self._spec, self.report
         report.read_attempts += 1
         table = self._source.open(spec)
-        column = change_column_of(table.column_types, spec) if table else None
-        can_resume = bool(self._mode == Mode.INCREMENTAL and draft.base and column and report.old_watermark)
-        report.action = choose_action(spec, self._mode, draft.base is not None, can_resume)
+        columns = table.column_types if table else None
+        plan = plan_read(spec, self._mode, columns, draft.base is not None, report.old_watermark)
+        report.action = plan.action
         if table is None:
             return None
-        since = report.old_watermark - spec.overlap if can_resume and report.action == Action.UPSERT else None
-        scan = table.scan(ChangeWindow(column, since, self._until))
-        return land(scan, spec, table.column_types, self._audit, draft.write)
+        return land(table.scan(replace(plan.selection, until=self._until)), spec, columns, self._audit, draft.write)
 
     def _write(self, draft: Draft, landed: Landed) -> Version:
         spec = self._spec
@@ -186,8 +117,7 @@ class TableSync:
         else:
             require_count(f"the lake copy of {spec.name}", landed.written.rows, landed.rows_read)
             version = draft.publish(Operation.LOAD, landed.written)
-        self._note(version)
-        self.report.warehouse = self._targets.update_warehouse(spec)
+        self._pass_on(version)
         return version
 
     def _mirror(self, draft: Draft, landed: Landed) -> Version:
@@ -197,10 +127,9 @@ class TableSync:
         the merged table is the extract with one row per key, and no stored row has to be read or moved.
         """
         spec, rows = self._spec, landed.written.read()
-        stored = draft.table.read(draft.base) if draft.base else rows.limit(0)
+        stored = draft.stored() if draft.base else rows.limit(0)
         churn = self.report.churn = count_churn(stored, rows, spec.keys)
-        if churn.deletes_more_than(spec.max_delete_share):
-            raise DeleteRefused(f"{spec.name}: the extract would delete {churn.deleted} of {churn.target_rows} rows")
+        require_delete_share(spec.name, churn.deleted, churn.target_rows, spec.max_delete_share)
         has_repeats = churn.source_keys < landed.rows_read
         if has_repeats:
             rows = latest_per_key(rows, spec.keys, spec.version_order)
@@ -214,19 +143,19 @@ class TableSync:
 
     def _handle_empty(self, draft: Draft) -> None:
         """An empty source is more often an accident than a fact, so emptying the mirror needs permission."""
-        spec, base = self._spec, draft.base
+        spec, version = self._spec, draft.base
         log.warning("the extract of %s is empty", spec.name)
-        if base is None:
+        if version is None:
             return
-        self._note(base)
         if self.report.action == Action.MIRROR and spec.allow_empty:
-            self._note(draft.table.publish(base, Operation.MIRROR, base.schema, files=()))
+            version = draft.table.publish(version, Operation.MIRROR, version.schema, files=())
         elif self.report.action == Action.MIRROR and self._mode == Mode.SNAPSHOT:
             raise DeleteRefused(f"{spec.name}: the extract is empty, and allow_empty is not set")
-        self.report.warehouse = self._targets.update_warehouse(spec)
+        self._pass_on(version)
 
-    def _note(self, version: Version) -> None:
+    def _pass_on(self, version: Version) -> None:
         self.report.lake_version, self.report.lake_rows = version.number, version.rows
+        self.report.warehouse = self._targets.update_warehouse(self._spec)
 
     def _failure(self, error: Exception) -> Outcome:
         if isinstance(error, NameClash):

@@ -3,22 +3,24 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.errors import require_count
 from tidemark.operators.merge import latest_per_key
+from tidemark.runtime.folders import folder_name
+from tidemark.runtime.frames import union_all
 from tidemark.runtime.retry import RetryPolicy
 from tidemark.sinks.journal import Journal
-from tidemark.sinks.lake import Lake, LakeTable, Operation, Version
+from tidemark.sinks.lake import Draft, Lake, LakeTable
+from tidemark.sinks.versions import Operation, Version, row_count
 from tidemark.sinks.warehouse import Load, LoadCounts, Warehouse
 from tidemark.spec import TableSpec
 
 log = logging.getLogger(__name__)
 
-# A warehouse table that is further behind than this is reloaded, not brought up to date version by version.
+# A warehouse table that is further behind than this is reloaded, not patched.
 MAX_VERSIONS_BEHIND = 200
 
 
@@ -34,52 +36,62 @@ class Targets:
     warehouse: Warehouse | None = None
     retry: RetryPolicy = RetryPolicy()
 
+    def has_warehouse_table(self, spec: TableSpec) -> bool:
+        return self.warehouse is not None and spec.target_table is not None
+
     def update_warehouse(self, spec: TableSpec) -> LoadCounts | None:
         """Bring the table's warehouse copy up to the lake's current version, and check its count.
 
         The last version that arrived there is on record, so this also makes up for failed loads, and for
-        streams and repairs that wrote to the lake alone. Returns None if there was nothing to do.
+        jobs that wrote to the lake alone. Returns None if there was nothing to do.
         """
-        if self.warehouse is None or spec.target_table is None:
+        if not self.has_warehouse_table(spec):
             log.info("%s has no warehouse table", spec.name)
             return None
-        table = self.lake.table(spec.name)
-        deliveries = Journal(self.lake.state(spec.name).child("warehouse").child(spec.target_table), "rows.txt")
-        exists = self.retry.call(f"finding {spec.target_table}", lambda: self.warehouse.exists(spec.target_table))
+        table, target = self.lake.table(spec.name), spec.target_table
+        deliveries = Journal(self.lake.state(spec.name).child("warehouse").child(folder_name(target)), "rows.txt")
+        exists = self.retry.call(f"finding {target}", lambda: self.warehouse.exists(target))
         delivered = deliveries.last_number() if exists else None
         counts = None
         # If another run publishes meanwhile, this one may have overwritten its rows, and so sends those too.
         while (version := table.current()) and version.number != delivered:
-            send = partial(self._send, spec, table, delivered, version)
-            counts, delivered = self.retry.call(f"loading {spec.target_table}", send), version.number
+            counts = self.retry.call(f"loading {target}", partial(self._send, spec, table, delivered, version))
+            delivered = version.number
         if counts:
-            require_count(f"warehouse table {spec.target_table}", counts.rows, version.rows)
+            require_count(f"warehouse table {target}", counts.rows, version.rows)
             deliveries.claim(version.number, f"{counts.rows}\n")
         return counts
 
     def _send(self, spec: TableSpec, table: LakeTable, delivered: int | None, version: Version) -> LoadCounts:
-        """Send only the upserted rows if those are all that has changed, and otherwise the whole table."""
-        can_merge = spec.keys and delivered and version.number - delivered <= MAX_VERSIONS_BEHIND
-        pending = [*map(table.version, range(delivered + 1, version.number)), version] if can_merge else []
-        if pending and all(step.upserted is not None for step in pending):
-            return self.warehouse.merge(spec.target_table, _upserted(table, pending, spec.keys), delete_missing=False)
-        whole = Load(table.read(version), spec.keys, version.rows)
-        if pending and version.operation == Operation.MIRROR and _extends(version, table.version(delivered)):
-            return self.warehouse.merge(spec.target_table, whole, delete_missing=True)
+        """Send only what has changed if every version since the delivered one says so, and otherwise all rows."""
+        pending = []
+        if spec.keys and delivered and version.number - delivered <= MAX_VERSIONS_BEHIND:
+            pending = [table.version(number) for number in range(delivered + 1, version.number + 1)]
+        if pending and all(step.patch is not None for step in pending):
+            with table.draft(version) as scratch:
+                counts = self.warehouse.patch(spec.target_table, *_net_patch(scratch, pending, spec.keys))
+            if counts.rows == version.rows:
+                return counts
+            log.warning("%s has %d rows and the lake %d; reloading it", spec.target_table, counts.rows, version.rows)
+        whole = Load(table.read_files(version.files, version.schema), spec.keys, version.rows)
+        is_full_mirror = version.operation == Operation.MIRROR and version.patch is None
+        if pending and is_full_mirror and set(table.version(delivered).schema) <= set(version.schema):
+            return self.warehouse.mirror(spec.target_table, whole)
         return self.warehouse.overwrite(spec.target_table, whole)
 
 
-def _upserted(table: LakeTable, versions: Sequence[Version], keys: Sequence[str]) -> Load:
-    """The last row of each key that some successive versions have upserted."""
-    schema = versions[-1].schema
-    if len(versions) == 1:
-        files = versions[0].upserted
-        return Load(table.read_files(files, schema), keys, sum(file.rows for file in files))
-    steps = (table.read_files(step.upserted, schema).withColumn("_version", F.lit(step.number)) for step in versions)
-    rows = latest_per_key(reduce(DataFrame.union, steps), keys, ["_version"]).drop("_version")
-    return Load(rows, keys, rows.count())
-
-
-def _extends(version: Version, earlier: Version) -> bool:
-    """Whether a version still has every column of an earlier one, with the same type."""
-    return set(earlier.schema) <= set(version.schema)
+def _net_patch(scratch: Draft, versions: Sequence[Version], keys: Sequence[str]) -> tuple[Load, Load | None]:
+    """The rows to upsert and the keys to delete that stand for the patches of successive versions."""
+    table, last = scratch.table, versions[-1]
+    if len(versions) == 1 and last.operation in (Operation.UPSERT, Operation.APPEND):
+        return Load(table.read_files(last.patch.upserted, last.schema), keys, row_count(last.patch.upserted)), None
+    steps = union_all(
+        table.read_files(files, last.schema).withColumns({"_version": F.lit(step.number), "_deleted": F.lit(deleted)})
+        for step in versions
+        for files, deleted in ((step.patch.upserted, False), (step.patch.deleted, True))
+        if files or not deleted
+    )
+    net = scratch.write(latest_per_key(steps, keys, ["_version"]).drop("_version")).read()
+    upserts, deletes = net.selectExpr("count_if(NOT _deleted)", "count_if(_deleted)").first()
+    upserted = Load(net.where("NOT _deleted").drop("_deleted"), keys, upserts)
+    return upserted, Load(net.where("_deleted").select(*keys), keys, deletes) if deletes else None

@@ -10,8 +10,9 @@ from tidemark.errors import NullKeys
 from tidemark.functions.names import all_filled, columns_except, quoted
 from tidemark.operators.merge import MERGE_ACTION, pair_rows, side_sql
 
-ACTION = "action"
-CHANGED_COLUMNS = "changed_columns"
+# The columns that a change feed adds. The underscore keeps them apart from a table's own ``action``.
+ACTION = "_action"
+CHANGED_COLUMNS = "_changed_columns"
 
 
 @dataclass(frozen=True)
@@ -27,17 +28,14 @@ class Churn:
     def source_keys(self) -> int:
         return self.inserted + self.matched
 
-    def deletes_more_than(self, share: float) -> bool:
-        return self.deleted > share * self.target_rows
-
 
 def change_feed(
     old: DataFrame, new: DataFrame, keys: Sequence[str], ignore: Sequence[str] = (), keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per key that differs between two tables with unique keys.
 
-    It holds the new row (the old one for a delete), ``action`` (insert, update or delete) and, for an update,
-    ``changed_columns``. Values compare exactly, null equals only null, and columns in ``ignore`` do not count.
+    It holds the new row (the old one for a delete), ``ACTION`` (insert, update or delete) and, for an update,
+    ``CHANGED_COLUMNS``. Values compare exactly, null equals only null, and columns in ``ignore`` do not count.
     An updated row takes the columns in ``keep`` from the old row.
     """
     compared = columns_except(new, *keys, *ignore)
@@ -56,15 +54,20 @@ def change_feed(
     )
 
 
+def with_plain_labels(feed: DataFrame) -> DataFrame:
+    """A feed for consumers, with the added columns named ``action`` and ``changed_columns``."""
+    return feed.withColumnsRenamed({ACTION: "action", CHANGED_COLUMNS: "changed_columns"})
+
+
 def changes_per_column(feed: DataFrame) -> DataFrame:
-    """Per column that a ``change_feed`` names: its ``updates``, and the ``sole_updates`` in which nothing else changed."""
+    """Per column that a ``change_feed`` names: its ``updates``, and the ``sole_updates`` that changed nothing else."""
     changed = feed.where(F.col(ACTION) == "update").select(F.split(CHANGED_COLUMNS, ",").alias("_names"))
     named = changed.select(F.explode("_names").alias("column_name"), (F.size("_names") == 1).alias("_alone"))
     return named.groupBy("column_name").agg(F.count("*").alias("updates"), F.count_if("_alone").alias("sole_updates"))
 
 
 def key_actions(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key on either side, with the ``action`` of a full sync: insert, match or delete."""
+    """One row per key on either side, with the ``ACTION`` of a full sync: insert, match or delete."""
     action = "CASE WHEN target_rows = 0 THEN 'insert' WHEN source_rows = 0 THEN 'delete' ELSE 'match' END"
     return _rows_per_key(target, source, keys).select(*keys, F.expr(action).alias(ACTION))
 

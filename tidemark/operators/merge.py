@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.errors import SchemaMismatch
-from tidemark.functions.audit import AUDIT_COLUMNS
 from tidemark.functions.names import all_filled, columns_except, packed, quoted
 from tidemark.operators.skew import lookup_join
 

@@ -1,13 +1,14 @@
 """Check a mirror against its source, and tables against each other, without joining their rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import quoted
-from tidemark.functions.row_keys import ROW_KEY, key_number
+from tidemark.functions.row_keys import ROW_KEY, key_number, null_safe_row_key
+from tidemark.runtime.frames import union_all
 
 
 def compare_groups(source: DataFrame, mirror: DataFrame, group: Column, key: str = ROW_KEY) -> DataFrame:
@@ -34,6 +35,35 @@ def same_content(source: DataFrame, mirror: DataFrame) -> bool:
     return not _balance(source, mirror).select("_differs").first()[0]
 
 
+def compare_copies(source: DataFrame, copies: Mapping[str, DataFrame]) -> DataFrame:
+    """Per named ``copy``: its ``stored_rows``, and the distinct rows that it lacks or has beyond the source's.
+
+    Rows are compared as text on the source's columns, so a copy may have further columns and wider types.
+    Only a digest of each row is shuffled, once for all copies.
+    """
+
+    def digests(rows: DataFrame, side: int) -> DataFrame:
+        values = rows.select(*source.columns).toDF(*source.columns)
+        digest = F.unhex(null_safe_row_key(values, values.columns))
+        return values.select(digest.alias("_digest"), F.lit(side).alias("_side"))
+
+    sides = [source, *copies.values()]
+    per_row = union_all(digests(rows, side) for side, rows in enumerate(sides)).groupBy("_digest").agg(
+        *[F.count_if(F.col("_side") == side).alias(f"_rows{side}") for side in range(len(sides))]
+    )
+
+    def totals(name: str, side: int) -> Column:
+        return F.struct(
+            F.lit(name).alias("copy"),
+            F.expr(f"coalesce(sum(_rows{side}), 0) AS stored_rows"),
+            F.expr(f"count_if(_rows0 > 0 AND _rows{side} = 0) AS missing_rows"),
+            F.expr(f"count_if(_rows0 = 0 AND _rows{side} > 0) AS extra_rows"),
+        )
+
+    verdicts = per_row.agg(F.array(*[totals(name, side) for side, name in enumerate(copies, 1)]).alias("_copies"))
+    return verdicts.selectExpr("inline(_copies)").withColumn("is_match", F.expr("missing_rows + extra_rows = 0"))
+
+
 def drift_ranges(source: DataFrame, mirror: DataFrame, key: str, widths: Sequence[int]) -> DataFrame:
     """For each width, the ranges of an integer key in which the two sides differ, with the rows of each side.
 

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import quoted
@@ -15,8 +15,8 @@ MERGE_GROUPS = 64
 # 2^14 entries give a standard error of 0.8% of the distinct keys.
 THETA_LOG_ENTRIES = 14
 
-# A quantile's rank is off by at most 1/5000 of the rows.
-QUANTILE_ACCURACY = 5000
+# With 8192 items per level, a quantile's rank is off by well under 0.1% of the rows.
+QUANTILE_SKETCH_ITEMS = 8192
 
 # One bit in each of a block's eight words, at 24 bits per key, lets about 1 absent key in 10,000 pass.
 BLOOM_WORDS = 8
@@ -47,13 +47,16 @@ def churn_estimates(rows: DataFrame, snapshot: str, key: Column) -> DataFrame:
 
 
 def quantiles(rows: DataFrame, group: Sequence[str], value: str, shares: Mapping[int, float]) -> DataFrame:
-    """Per group that has values and per ``label`` in ``shares``: the exact ``count`` and an occurring ``value``."""
-    summary = rows.groupBy(*group).agg(
-        F.count(value).alias("count"),
-        F.percentile_approx(value, list(shares.values()), QUANTILE_ACCURACY).alias("value"),
-        F.lit(list(shares)).alias("label"),
-    )
-    return summary.select(*group, "count", F.inline(F.arrays_zip("label", "value")))
+    """Quantiles of an integer column, from KLL sketches.
+
+    One row per group that has values and per ``label`` in ``shares``: the exact ``count`` and an occurring ``value``.
+    """
+    values = rows.select(*group, value).where(F.col(value).isNotNull())
+    partial = _by_merge_group(values, *group).agg(F.kll_sketch_agg_bigint(value, QUANTILE_SKETCH_ITEMS).alias("_kll"))
+    merged = partial.groupBy(*group).agg(F.kll_merge_agg_bigint("_kll").alias("_kll"))
+    found = F.kll_sketch_get_quantile_bigint("_kll", F.lit(list(shares.values()))).alias("value")
+    labelled = F.arrays_zip(F.lit(list(shares)).alias("label"), found)
+    return merged.select(*group, F.kll_sketch_get_n_bigint("_kll").alias("count"), F.inline(labelled))
 
 
 def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -100,5 +103,5 @@ def surely_absent(rows: DataFrame, source: DataFrame, keys: Sequence[str]) -> Da
     return probed.where(" OR ".join(f"coalesce({w}, 0) & {bit[w]} = 0" for w in bit)).select(*rows.columns)
 
 
-def _by_merge_group(rows: DataFrame, *group: str):
+def _by_merge_group(rows: DataFrame, *group: str) -> GroupedData:
     return rows.withColumn("_merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy(*group, "_merge_group")

@@ -15,17 +15,22 @@ from tidemark.runtime.tuning import HOT_KEY_ROWS
 # Bounds what is collected and broadcast. A key beyond it holds under 1/10,000 of the rows and takes the usual path.
 MAX_HOT_KEYS = 10_000
 
+# A key on the verge of being hot has this many rows in the sample, which tells its size to about 10%.
+SAMPLED_ROWS_PER_HOT_KEY = 100
+
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that is true for the keys with very many rows, or None if there are no such keys.
 
-    Keys are counted by a 64-bit hash, which keeps the shuffle narrow and covers null and nested keys.
-    A collision merely treats an ordinary key as hot.
+    It is judged from a sample of the key columns, and keys are told apart by a 64-bit hash, which also covers
+    null and nested keys. A wrong guess changes how a key's rows are processed, and never the result.
     """
     typed = [f"CAST({quoted(key)} AS {rows.schema[key].dataType.simpleString()})" for key in keys]
     key_hash = f"xxhash64({', '.join(typed)})"
-    counts = rows.groupBy(F.expr(key_hash).alias("key_hash")).count()
-    hot = counts.where(F.col("count") > HOT_KEY_ROWS.of(rows.sparkSession))
+    hot_rows = HOT_KEY_ROWS.of(rows.sparkSession)
+    share = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    counts = rows.selectExpr(f"{key_hash} AS key_hash").sample(share, seed=0).groupBy("key_hash").count()
+    hot = counts.where(F.col("count") > hot_rows * share)
     hashes = [str(row.key_hash) for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
     return F.expr(f"{key_hash} IN ({', '.join(hashes)})") if hashes else None
 

@@ -7,28 +7,31 @@ from tidemark.functions.names import columns_except
 from tidemark.functions.row_keys import ROW_KEY, key_checksum
 from tidemark.jobs.maintenance import changes_between, restore
 from tidemark.jobs.targets import Targets
+from tidemark.operators.changes import with_plain_labels
 from tidemark.operators.history import version_history
 from tidemark.operators.merge import MergeRule
 from tidemark.operators.snapshots import lifetimes, recover_updates
 from tidemark.plans.lead_db import (
     ALLOCATION_COLUMNS,
     ALLOCATIONS,
-    CHECKSUM_SQL,
     COMMIT_ORDER,
-    FED_MIRROR_SQL,
     FEED_COLUMNS,
-    KEYED_ALLOCATIONS_SQL,
     LEAD_COLUMNS,
-    LEAD_VERSIONS_SQL,
-    SNAPSHOT_ORDER_SQL,
     STAMP,
     keyed,
-    lead_changes_sql,
     new_lake,
+    new_table,
     read_tables,
-    union_all,
 )
-from tidemark.runtime.frames import ordered_values, small_frame
+from tidemark.plans.lead_db_sql import (
+    CHECKSUM_SQL,
+    FED_MIRROR_SQL,
+    KEYED_ALLOCATIONS_SQL,
+    LEAD_VERSIONS_SQL,
+    SNAPSHOT_ORDER_SQL,
+    lead_changes_sql,
+)
+from tidemark.runtime.frames import ordered_values, small_frame, union_all
 from tidemark.sinks import lake_edits
 from tidemark.sources.parquet import read_table
 
@@ -42,14 +45,15 @@ def lead_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     first_load, changes = read_tables(spark, data_dir, "lead_intake_prior", "lead_intake_changes")
     versions = first_load.unionByName(changes, allowMissingColumns=True)
     history = version_history(versions, ["lead_id"], COMMIT_ORDER, tracked=columns_except(first_load, STAMP))
-    table = new_lake(spark).table("lead_intake_history")
-    return table.read(table.overwrite(history.drop(*FEED_COLUMNS)))
+    return new_table("lead_intake_history", history.drop(*FEED_COLUMNS)).read()
 
 
 LEAD_HISTORY_SQL = f"""
 WITH changed AS (
-    SELECT * EXCLUDE (content) FROM (SELECT *, struct_pack({", ".join(LEAD_COLUMNS)}) AS content FROM ({LEAD_VERSIONS_SQL}))
-    QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY lead_id ORDER BY committed_at NULLS FIRST, change_id)
+    SELECT * EXCLUDE (content)
+    FROM (SELECT *, struct_pack({", ".join(LEAD_COLUMNS)}) AS content FROM ({LEAD_VERSIONS_SQL}))
+    QUALIFY content IS DISTINCT FROM lag(content) OVER (
+        PARTITION BY lead_id ORDER BY committed_at NULLS FIRST, change_id)
 )
 SELECT * EXCLUDE (change_id, batch_no, committed_at), row_number() OVER timeline AS version_no,
        committed_at AS valid_from, lead(committed_at) OVER timeline AS valid_to, valid_to IS NULL AS is_current
@@ -111,7 +115,7 @@ def restore_earlier_version(spark: SparkSession, data_dir: str) -> DataFrame:
     restore(targets, ALLOCATIONS, max(bad_load.number - 1, 1))
     versions = table.history()
     return union_all(
-        table.read(version).agg(
+        table.read_version(version).agg(
             F.lit(version.number).alias("version_no"),
             F.lit(version.operation.value).alias("operation"),
             F.lit(version.properties["snapshot_no"]).alias("snapshot_no"),
@@ -138,11 +142,11 @@ FROM (FROM loads WHERE version_no = greatest((FROM bad) - 1, 1))
 def changes_since_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the change feed into a stored first load, and give a consumer the net changes between the two versions."""
     first_load, changes = read_tables(spark, data_dir, "lead_intake_prior", "lead_intake_changes")
-    table = new_lake(spark).table("lead_intake")
-    processed = table.overwrite(first_load)
+    table = new_table("lead_intake", first_load)
     with table.draft() as draft:
         latest = lake_edits.upsert(draft, changes, MergeRule(["lead_id"], COMMIT_ORDER))
-    return changes_between(table, processed, latest, ["lead_id"], ignore=[STAMP, *FEED_COLUMNS]).drop(*FEED_COLUMNS)
+    feed = changes_between(table, draft.base, latest, ["lead_id"], ignore=[STAMP, *FEED_COLUMNS])
+    return with_plain_labels(feed.drop(*FEED_COLUMNS))
 
 
 NET_CHANGES_SQL = lead_changes_sql("lead_intake_prior", f"({FED_MIRROR_SQL})")

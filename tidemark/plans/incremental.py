@@ -14,20 +14,17 @@ from tidemark.jobs.table_sync import sync_table
 from tidemark.jobs.targets import Targets
 from tidemark.operators.merge import widened
 from tidemark.plans.lead_db import (
-    BATCH_WATERMARKS_SQL,
     JULY_RUN,
     JUNE_RUN,
-    KEYED_LEAD_SQL,
-    LEAD_VERSIONS_SQL,
     LEADS_BY_ID,
     RESPONSES,
-    ROW_KEY_SQL,
     STAMP,
     new_lake,
     read_back,
     read_tables,
     source_of,
 )
+from tidemark.plans.lead_db_sql import BATCH_WATERMARKS_SQL, KEYED_LEAD_SQL, LEAD_VERSIONS_SQL, ROW_KEY_SQL
 from tidemark.runtime.frames import ordered_values, small_frame
 from tidemark.sources.base import FrameSource
 from tidemark.sources.parquet import read_table

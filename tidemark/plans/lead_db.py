@@ -1,10 +1,9 @@
 """What the ready-made jobs know about the lead database, and where they write."""
 
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +15,9 @@ from tidemark.operators.merge import latest_per_key
 from tidemark.runtime.database import Database, EmbeddedDatabase
 from tidemark.runtime.folders import scratch_folder
 from tidemark.runtime.threads import in_parallel
-from tidemark.sinks.lake import Lake
-from tidemark.sinks.warehouse import JdbcWarehouse, ParquetWarehouse
+from tidemark.sinks.jdbc import JdbcWarehouse
+from tidemark.sinks.lake import Lake, LakeTable
+from tidemark.sinks.warehouse import ParquetWarehouse
 from tidemark.sources.base import FrameSource
 from tidemark.sources.catalog import Catalog
 from tidemark.sources.extract import normalize
@@ -49,9 +49,11 @@ JUNE_RUN = datetime(2024, 6, 1)
 JULY_RUN = datetime(2024, 7, 1)
 
 LEADS = TableSpec("lead_intake", ROW_KEY, "stg_lead_intake")
-RESPONSES = TableSpec("delivery_responses", ROW_KEY, "stg_delivery_responses")
 ALLOCATIONS = TableSpec("lead_allocations", ROW_KEY, "stg_lead_allocations")
 
+# Replies with one row key have one id. Matching on both finds the same rows, and lets a merge skip other ids' files.
+RESPONSES = TableSpec("delivery_responses", ROW_KEY, "stg_delivery_responses", business_keys=("response_id", ROW_KEY))
+
 # The lead table with one row per lead, as it is kept when versions arrive through the change feed.
 LEADS_BY_ID = TableSpec(
     "lead_intake",
@@ -92,10 +94,6 @@ def fed_mirror(first_load: DataFrame, changes: DataFrame) -> DataFrame:
     return first_load.join(changes.select("lead_id").distinct(), "lead_id", "left_anti").unionByName(latest)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 def new_lake(spark: SparkSession) -> Lake:
     """An empty lake in the cluster's shared folder."""
     return Lake(spark, scratch_folder(spark, "lake").path)
@@ -109,11 +107,17 @@ def new_lake_and_warehouse(spark: SparkSession) -> Targets:
     return Targets(new_lake(spark), ParquetWarehouse(spark, scratch_folder(spark, "warehouse").path))
 
 
+def new_table(name: str, rows: DataFrame) -> LakeTable:
+    """A table of a new lake that holds the rows as they are."""
+    table = new_lake(rows.sparkSession).table(name)
+    table.overwrite(rows)
+    return table
+
+
 def read_back(lake: Lake, spec: TableSpec, raw: DataFrame, source_types: Mapping[str, str] = SOURCE_TYPES) -> DataFrame:
-    """A synced lake table. Empty extracts create none; then it is no rows, in the shape that ``raw`` would be stored in."""
+    """A synced lake table. Empty extracts create none; then it is no rows, in the shape that ``raw`` is stored in."""
     table = lake.table(spec.name)
-    version = table.current()
-    return table.read(version) if version else prepare(raw.limit(0), spec, source_types, Audit())
+    return table.read() if table.current() else prepare(raw.limit(0), spec, source_types, Audit())
 
 
 def new_table_name(prefix: str) -> str:
@@ -130,61 +134,3 @@ def open_database(spark: SparkSession) -> Iterator[Database]:
     else:
         with closing(EmbeddedDatabase(spark)) as database:
             yield database
-
-
-def _row_text_sql(columns: Iterable[str]) -> str:
-    return f"concat_ws('||', {', '.join(f'CAST({column} AS VARCHAR)' for column in columns)})"
-
-
-# Pieces of the jobs' SQL statements: the text that each table's row key hashes, and what is built on it.
-ROW_TEXT_SQL = {
-    "lead_intake": _row_text_sql(column for column in LEAD_COLUMNS if column not in SOURCE_TYPES),
-    "delivery_responses": _row_text_sql(
-        "response_id delivery_id lead_id response_type http_status latency_ms response_body sent_at".split()
-    ),
-    "phone_blacklist": _row_text_sql("phone alt_phone reason remark added_on".split()),
-    "intake_logs": _row_text_sql("log_id lead_id log_level log_text elapsed_seconds logged_at".split()),
-    "counties": _row_text_sql("county_id county_name state_code utc_offset is_active".split()),
-    "allocation_snapshots": _row_text_sql(ALLOCATION_COLUMNS),
-}
-ROW_KEY_SQL = {table: f"sha256({text})" for table, text in ROW_TEXT_SQL.items()}
-KEYED_LEAD_SQL = f"{ROW_KEY_SQL['lead_intake']} AS row_key, * REPLACE (CAST(NULL AS VARCHAR) AS mortgage_amount)"
-KEYED_ALLOCATIONS_SQL = f"SELECT {ROW_KEY_SQL['allocation_snapshots']} AS row_key, * FROM allocation_snapshots"
-CHECKSUM_SQL = "CAST(coalesce(sum(CAST('0x' || row_key[:6] AS BIGINT)), 0) AS BIGINT)"
-
-SNAPSHOT_ORDER_SQL = """
-SELECT snapshot_no, row_number() OVER w AS place, lag(snapshot_no) OVER w AS earlier, lead(snapshot_no) OVER w AS later
-FROM (SELECT DISTINCT snapshot_no FROM allocation_snapshots) WINDOW w AS (ORDER BY snapshot_no)
-"""
-
-LEAD_VERSIONS_SQL = "SELECT * FROM lead_intake_prior UNION ALL BY NAME SELECT DISTINCT * FROM lead_intake_changes"
-
-LATEST_LEADS_SQL = f"""
-SELECT * FROM ({LEAD_VERSIONS_SQL})
-QUALIFY row_number() OVER (PARTITION BY lead_id ORDER BY committed_at DESC NULLS LAST, change_id DESC) = 1
-"""
-
-FED_MIRROR_SQL = f"SELECT * EXCLUDE (change_id, batch_no, committed_at) FROM ({LATEST_LEADS_SQL})"
-
-BATCH_WATERMARKS_SQL = f"""
-SELECT batch_no,
-       (SELECT max(etl_last_update_date) FROM ({LEAD_VERSIONS_SQL}) v
-        WHERE v.batch_no IS NULL OR v.batch_no < b.batch_no) AS watermark
-FROM (SELECT DISTINCT batch_no FROM lead_intake_changes) b
-"""
-
-JULY_AUDIT_SQL = """
-TIMESTAMP '2024-07-01' AS etl_created_date, TIMESTAMP '2024-07-01' AS etl_last_update_date,
-'ETL_PROCESS' AS created_by, true AS to_process, 'source_db' AS edw_external_source_system
-"""
-
-
-def lead_changes_sql(old: str, new: str) -> str:
-    """The change feed between two states of the lead table."""
-    differing = ", ".join(f"if(o.{column} IS DISTINCT FROM n.{column}, '{column}', NULL)" for column in LEAD_COLUMNS)
-    return f"""
-    SELECT n.*, 'update' AS action, concat_ws(',', {differing}) AS changed_columns
-    FROM {new} n JOIN {old} o USING (lead_id) WHERE changed_columns <> ''
-    UNION ALL SELECT *, 'insert', NULL FROM {new} ANTI JOIN {old} USING (lead_id)
-    UNION ALL SELECT *, 'delete', NULL FROM {old} ANTI JOIN {new} USING (lead_id)
-    """

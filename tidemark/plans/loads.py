@@ -11,19 +11,8 @@ from tidemark.jobs.maintenance import mark_processed
 from tidemark.jobs.table_sync import sync_table
 from tidemark.jobs.targets import Targets
 from tidemark.operators.changes import with_merge_action
-from tidemark.plans.lead_db import (
-    JULY_AUDIT_SQL,
-    JULY_RUN,
-    JUNE_RUN,
-    KEYED_LEAD_SQL,
-    LEADS,
-    RESPONSES,
-    ROW_KEY_SQL,
-    new_lake,
-    read_back,
-    read_tables,
-    source_of,
-)
+from tidemark.plans.lead_db import JULY_RUN, JUNE_RUN, LEADS, RESPONSES, new_lake, read_back, read_tables, source_of
+from tidemark.plans.lead_db_sql import JULY_AUDIT_SQL, KEYED_LEAD_SQL, ROW_KEY_SQL
 from tidemark.sources.parquet import read_table
 from tidemark.spec import Mode, TableSpec
 

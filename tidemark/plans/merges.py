@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.row_keys import ROW_KEY
 from tidemark.jobs.quarantine import set_aside
-from tidemark.operators.changes import change_feed, changes_per_column, judge_candidates, key_actions
+from tidemark.operators.changes import change_feed, changes_per_column, judge_candidates, key_actions, with_plain_labels
 from tidemark.operators.merge import MergeRule, delete_missing, fold_extracts, latest_with_version_count, upsert
-from tidemark.plans.lead_db import KEYED_LEAD_SQL, STAMP, keyed, lead_changes_sql, new_lake, read_tables
+from tidemark.plans.lead_db import STAMP, keyed, new_lake, read_tables
+from tidemark.plans.lead_db_sql import KEYED_LEAD_SQL, lead_changes_sql
 from tidemark.sinks import lake_edits
 from tidemark.sources.parquet import read_table
 
@@ -80,7 +81,8 @@ def upsert_by_business_key(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = fold_extracts(accepted, ALLOCATION_KEYS, "snapshot_no")
     table = lake.table("lead_allocations")
     with table.draft() as draft:
-        return table.read(lake_edits.upsert(draft, batch, MergeRule(ALLOCATION_KEYS, keep=["first_snapshot"])))
+        lake_edits.upsert(draft, batch, MergeRule(ALLOCATION_KEYS, keep=["first_snapshot"]))
+    return table.read()
 
 
 BUSINESS_KEY_UPSERT_SQL = f"""
@@ -114,21 +116,21 @@ WHERE snapshot_no = (SELECT min(snapshot_no) FROM allocation_snapshots)
 def change_log_by_row_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a full sync of the lead table without writing: the row keys that it would insert, match and delete."""
     target, source = read_tables(spark, data_dir, "lead_intake_prior", "lead_intake")
-    return key_actions(keyed(target), keyed(source), [ROW_KEY, "lead_id"])
+    return with_plain_labels(key_actions(keyed(target), keyed(source), [ROW_KEY, "lead_id"]))
 
 
 ROW_KEY_ACTIONS_SQL = f"""
 WITH {KEYED_EXTRACTS_SQL}
 SELECT row_key, coalesce(batch.lead_id, target.lead_id) AS lead_id,
-       CASE WHEN target.lead_id IS NULL THEN 'insert' WHEN batch.lead_id IS NULL THEN 'delete' ELSE 'match' END AS action
+       CASE WHEN target.lead_id IS NULL THEN 'insert' WHEN batch.lead_id IS NULL THEN 'delete'
+            ELSE 'match' END AS action
 FROM target FULL JOIN batch USING (row_key)
 """
 
 
 def change_log_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the two full lead extracts into a change feed that names the columns which changed."""
-    old, new = read_tables(spark, data_dir, "lead_intake_prior", "lead_intake")
-    return change_feed(old, new, ["lead_id"], ignore=[STAMP])
+    return with_plain_labels(_lead_changes(spark, data_dir))
 
 
 LEAD_CHANGE_FEED_SQL = lead_changes_sql("lead_intake_prior", "lead_intake")
@@ -136,7 +138,7 @@ LEAD_CHANGE_FEED_SQL = lead_changes_sql("lead_intake_prior", "lead_intake")
 
 def column_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which lead columns cause the churn: per column, the updates that touch it and those that touch nothing else."""
-    return changes_per_column(change_log_by_lead(spark, data_dir))
+    return changes_per_column(_lead_changes(spark, data_dir))
 
 
 COLUMN_CHANGE_COUNTS_SQL = f"""
@@ -168,3 +170,8 @@ SELECT *, target_rows - would_match AS would_delete,
        if(target_rows = 0, 0, would_delete / target_rows) AS delete_share, 2 * would_delete <= target_rows AS allowed
 FROM counted
 """
+
+
+def _lead_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    old, new = read_tables(spark, data_dir, "lead_intake_prior", "lead_intake")
+    return change_feed(old, new, ["lead_id"], ignore=[STAMP])

@@ -6,24 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.audit import with_delete_marks
-from tidemark.jobs.maintenance import in_time_range, repair_drift, resync_range, sweep_deletes
+from tidemark.functions.times import Period
+from tidemark.jobs.repair import mark_deleted, repair_drift, resync_period
+from tidemark.operators.changes import ACTION
 from tidemark.operators.reconcile import compare_groups, drift_ranges, orphans
-from tidemark.plans.lead_db import (
-    CHECKSUM_SQL,
-    FED_MIRROR_SQL,
-    JULY_RUN,
-    KEYED_LEAD_SQL,
-    STAMP,
-    fed_mirror,
-    keyed,
-    new_lake,
-    read_tables,
-    union_all,
-)
+from tidemark.plans.lead_db import JULY_RUN, STAMP, fed_mirror, keyed, new_table, read_tables
+from tidemark.plans.lead_db_sql import CHECKSUM_SQL, FED_MIRROR_SQL, KEYED_LEAD_SQL
+from tidemark.runtime.frames import union_all
 
 RANGE_WIDTHS = (1_048_576, 65_536, 4_096, 256, 16)
 
-RELOADED_MONTH = (datetime(2024, 3, 1), datetime(2024, 4, 1))
+RELOADED_MONTH = Period("received_at", datetime(2024, 3, 1), datetime(2024, 4, 1))
 
 # Child table, parent table, and the id column that they share.
 FOREIGN_KEYS = (
@@ -76,9 +69,8 @@ GROUP BY ALL HAVING bool_or(differs)
 def repair_mirror_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the missing, stale and extra rows of the stored lead mirror from a full extract, and list them."""
     source, mirror = _source_and_mirror(spark, data_dir)
-    table = new_lake(spark).table("lead_intake")
-    table.overwrite(mirror)
-    drift = "CASE action WHEN 'insert' THEN 'missing' WHEN 'delete' THEN 'extra' ELSE 'stale' END AS drift"
+    table = new_table("lead_intake", mirror)
+    drift = f"CASE {ACTION} WHEN 'insert' THEN 'missing' WHEN 'delete' THEN 'extra' ELSE 'stale' END AS drift"
     return repair_drift(table, source, ["lead_id"]).selectExpr(*source.columns, drift)
 
 
@@ -93,9 +85,9 @@ UNION ALL SELECT *, 'extra' FROM mirror ANTI JOIN lead_intake USING (lead_id)
 def sweep_hard_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the leads of the stored mirror that the source has deleted, reading nothing but the source's ids."""
     source, mirror = _source_and_mirror(spark, data_dir)
-    table = new_lake(spark).table("lead_intake")
-    table.overwrite(with_delete_marks(mirror))
-    return table.read(sweep_deletes(table, source.select("lead_id"), ["lead_id"], JULY_RUN))
+    table = new_table("lead_intake", with_delete_marks(mirror))
+    mark_deleted(table, source.select("lead_id"), ["lead_id"], JULY_RUN)
+    return table.read()
 
 
 SWEPT_MIRROR_SQL = f"""
@@ -107,12 +99,11 @@ FROM (SELECT *, lead_id NOT IN (SELECT lead_id FROM lead_intake) AS is_deleted F
 def resync_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the leads received in March 2024 into a stored load of the earlier extract, and leave the rest."""
     earlier, source = read_tables(spark, data_dir, "lead_intake_prior", "lead_intake")
-    table = new_lake(spark).table("lead_intake")
-    table.overwrite(earlier)
-    rows = table.read(resync_range(table, source, ["lead_id"], "received_at", *RELOADED_MONTH))
-    # Afterwards the range holds the batch and nothing else.
-    from_batch = in_time_range(rows, "received_at", *RELOADED_MONTH)
-    return rows.withColumn("origin", F.when(from_batch, "batch").otherwise("target"))
+    table = new_table("lead_intake", earlier)
+    resync_period(table, source, ["lead_id"], RELOADED_MONTH)
+    rows = table.read()
+    # Afterwards the month holds the batch and nothing else.
+    return rows.withColumn("origin", F.when(RELOADED_MONTH.condition(rows), "batch").otherwise("target"))
 
 
 RESYNCED_LEADS_SQL = """

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.row_keys import ROW_KEY, with_row_key
 from tidemark.operators.key_audit import SAFE_KEY, collisions, key_counts, rekey_map, smallest_keys
 from tidemark.operators.key_discovery import near_keys
-from tidemark.plans.lead_db import ALLOCATION_COLUMNS, ROW_KEY_SQL, keyed, new_lake, read_tables, union_all
+from tidemark.plans.lead_db import ALLOCATION_COLUMNS, keyed, new_lake, read_tables
+from tidemark.plans.lead_db_sql import ROW_KEY_SQL
+from tidemark.runtime.frames import union_all
 from tidemark.sources.parquet import read_table
 
 KEYED_TABLES = ("lead_intake", "delivery_responses", "phone_blacklist", "counties")
@@ -54,13 +56,14 @@ def null_safe_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = new_lake(spark)
     lake.table("phone_blacklist").overwrite(with_row_key(numbers, SAFE_KEY, null_safe=True))
     key_map = lake.table("phone_blacklist_key_map")
-    return key_map.read(key_map.overwrite(rekey_map(numbers)))
+    key_map.overwrite(rekey_map(numbers))
+    return key_map.read()
 
 
 REKEY_MAP_SQL = f"""
 SELECT sha256(array_to_string(
-           [coalesce(length(v) || ':' || v, '-') FOR v IN [phone, alt_phone, reason, remark, CAST(added_on AS VARCHAR)]],
-           '')) AS safe_key,
+           [coalesce(length(v) || ':' || v, '-')
+            FOR v IN [phone, alt_phone, reason, remark, CAST(added_on AS VARCHAR)]], '')) AS safe_key,
        row_key, copies, contents_in_key > 1 AS was_shared
 FROM ({BLACKLIST_CONTENTS_SQL})
 """

@@ -15,7 +15,7 @@ from tidemark.spec import Mode, specs_from_config
 def run_all_tables_historical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover every source table, reload it into lake and warehouse, store its watermark, and report on each."""
     catalog, config = read_catalog(spark, data_dir)
-    source = ParquetSource(spark, data_dir, catalog)
+    source = ParquetSource(spark, data_dir, catalog, DATA_TABLES)
     report = sync_all(source, specs_from_config(config), new_lake_and_warehouse(spark), Mode.HISTORICAL, JULY_RUN)
     return report.to_frame(spark).selectExpr(
         "table_name",
@@ -47,7 +47,7 @@ def run_all_tables_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     The report covers the tables that have data.
     """
     catalog, config = read_catalog(spark, data_dir)
-    source, targets = ParquetSource(spark, data_dir, catalog), new_lake_and_warehouse(spark)
+    source, targets = ParquetSource(spark, data_dir, catalog, DATA_TABLES), new_lake_and_warehouse(spark)
     specs = specs_from_config(config)
     marks = valid_watermarks(read_table(spark, data_dir, "watermark_files"))
     adopt_all(source, specs, targets, marks, JUNE_RUN)

@@ -10,7 +10,8 @@ from tidemark.functions.times import micros_between
 from tidemark.operators.profile import profile_columns
 from tidemark.operators.sketches import churn_estimates, heavy_hitters, quantiles, surely_absent
 from tidemark.operators.volume import Days, flag_unusual_days
-from tidemark.plans.lead_db import DATA_TABLES, SOURCE_TYPES, STAMP, read_tables, union_all
+from tidemark.plans.lead_db import DATA_TABLES, SOURCE_TYPES, STAMP, read_tables
+from tidemark.runtime.frames import union_all
 from tidemark.sources.parquet import read_table
 
 SPLIT_COLUMNS = {"lead_intake": "lead_id", "delivery_responses": "response_id", "intake_logs": "log_id"}

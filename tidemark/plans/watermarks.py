@@ -7,17 +7,9 @@ from tidemark.functions.names import find_column
 from tidemark.functions.row_keys import content_columns
 from tidemark.operators.blind_spots import hidden_changes, missed_versions, overlap_tradeoff
 from tidemark.operators.profile import pending_rows
-from tidemark.plans.lead_db import (
-    BATCH_WATERMARKS_SQL,
-    COMMIT_ORDER,
-    DATA_TABLES,
-    ROW_KEY_SQL,
-    ROW_TEXT_SQL,
-    SOURCE_TYPES,
-    STAMP,
-    read_tables,
-    union_all,
-)
+from tidemark.plans.lead_db import COMMIT_ORDER, DATA_TABLES, SOURCE_TYPES, STAMP, read_tables
+from tidemark.plans.lead_db_sql import BATCH_WATERMARKS_SQL, ROW_KEY_SQL, ROW_TEXT_SQL
+from tidemark.runtime.frames import union_all
 from tidemark.sources.parquet import read_table
 from tidemark.sources.watermark_files import parse_watermarks, valid_watermarks
 

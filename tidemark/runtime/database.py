@@ -6,12 +6,13 @@ import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.names import quoted
+from tidemark.runtime.dialects import dialect_of, table_identifier
 from tidemark.runtime.folders import runs_in_one_process
 
 log = logging.getLogger(__name__)
@@ -19,52 +20,19 @@ log = logging.getLogger(__name__)
 SIZED_TYPES = ("CHAR", "VARCHAR", "NVARCHAR")
 SCALED_TYPES = ("DECIMAL", "NUMERIC", "NUMBER")
 
+# COUNT(*) is a 32-bit number in some databases.
+ROW_COUNT_SQL = "COALESCE(SUM(CAST(1 AS BIGINT)), 0)"
 
-@dataclass(frozen=True)
-class Dialect:
-    """The few statements that differ between databases.
-
-    Attributes:
-        tables_sql: Lists schema and name of every table and view.
-        columns_sql: Lists schema, table, name, position and type of every column.
-        rename_sql: Renames ``{old}`` to ``{new}``, or to ``{bare_new}``, which is that name without its schema.
-        needs_key_index: Whether joins are slow without an index on the key.
-    """
-
-    tables_sql: str
-    columns_sql: str
-    rename_sql: str
-    needs_key_index: bool
-
-
-STANDARD = Dialect(
-    tables_sql="SELECT TABLE_SCHEMA, TABLE_NAME FROM INFORMATION_SCHEMA.TABLES",
-    columns_sql="""SELECT TABLE_SCHEMA, TABLE_NAME, COLUMN_NAME, ORDINAL_POSITION, DATA_TYPE
-                   FROM INFORMATION_SCHEMA.COLUMNS""",
-    rename_sql="ALTER TABLE {old} RENAME TO {bare_new}",
-    needs_key_index=True,
-)
-SNOWFLAKE = replace(STANDARD, rename_sql="ALTER TABLE {old} RENAME TO {new}", needs_key_index=False)
-DERBY = Dialect(
-    tables_sql="SELECT SCHEMANAME, TABLENAME FROM SYS.SYSTABLES JOIN SYS.SYSSCHEMAS USING (SCHEMAID)",
-    columns_sql="""SELECT SCHEMANAME, TABLENAME, COLUMNNAME, COLUMNNUMBER,
-                          LOWER(CAST(COLUMNDATATYPE AS VARCHAR(128))) AS DATA_TYPE
-                   FROM SYS.SYSTABLES JOIN SYS.SYSSCHEMAS USING (SCHEMAID)
-                   JOIN SYS.SYSCOLUMNS ON REFERENCEID = TABLEID""",
-    rename_sql="RENAME TABLE {old} TO {bare_new}",
-    needs_key_index=True,
-)
-DIALECTS = {"derby": DERBY, "snowflake": SNOWFLAKE}
 
+@dataclass(frozen=True)
+class BulkConnector:
+    """A Spark data source that loads a database from staged files, far faster than JDBC inserts can.
 
-def identifier(*parts: str) -> str:
-    """A quoted, possibly qualified name in standard SQL."""
-    return ".".join('"' + part.replace('"', '""') + '"' for part in parts)
-
+    It is given ``options`` and, as ``dbtable``, the quoted name of the table to create.
+    """
 
-def table_identifier(table: str) -> str:
-    """A configured name such as ``database.schema.table``, quoted part by part."""
-    return identifier(*table.split("."))
+    format: str
+    options: Mapping[str, str]
 
 
 class Transaction:
@@ -87,7 +55,7 @@ class Transaction:
         return row
 
     def count(self, table: str) -> int:
-        return int(self.first_row(f"SELECT COUNT(*) FROM {table_identifier(table)}")[0])
+        return int(self.first_row(f"SELECT {ROW_COUNT_SQL} FROM {table_identifier(table)}")[0])
 
     def table_exists(self, table: str) -> bool:
         catalog, schema, name = [None, None, *table.split(".")][-3:]
@@ -118,28 +86,42 @@ class Transaction:
 
 
 class Database:
-    """A JDBC URL with the options that Spark's JDBC source takes, such as ``user`` and ``password``."""
+    """A JDBC URL with the options that Spark's JDBC source takes, such as ``user`` and ``password``.
+
+    Rows are written over at most ``connections`` connections, or by the ``bulk`` connector if there is one.
+    """
 
-    def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None, connections: int = 8):
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        options: Mapping[str, str] | None = None,
+        connections: int = 8,
+        bulk: BulkConnector | None = None,
+    ):
         self.spark = spark
         self.url = url
         self.connections = connections
-        self.dialect = DIALECTS.get(url.split(":")[1], STANDARD)
+        self.dialect = dialect_of(url)
         self._options = dict(options or {})
+        self._bulk = bulk
         if self._java("java.time.ZoneId").systemDefault().normalized().getId() != "Z":
             log.warning("the JVM does not run in UTC, so JDBC will shift times that have no zone")
 
     def read(self, sql: str, slices: Sequence[str] | None = None) -> DataFrame:
-        """The rows of a query, read by one task per condition in ``slices``. Filters and projections are pushed down."""
+        """The rows of a query, read by one task per condition in ``slices``. Filters and columns are pushed down."""
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self._options}
         return self.spark.read.jdbc(self.url, f"({sql}) q", predicates=slices and list(slices), properties=options)
 
     def create_table(self, table: str, rows: DataFrame, column_types: Mapping[str, str] | None = None) -> None:
-        """Create a table and fill it from the executors, over at most ``connections`` connections."""
-        options = {"batchsize": "10000", "numPartitions": str(self.connections), **self._options}
+        """Create a table and fill it from the executors. ``column_types`` overrides the types that Spark picks."""
+        jdbc = {"url": self.url, "batchsize": "10000", "numPartitions": str(self.connections), **self._options}
+        connector = self._bulk or BulkConnector("jdbc", jdbc)
+        writer = rows.write.format(connector.format).options(**connector.options, dbtable=table_identifier(table))
         if column_types:
-            options["createTableColumnTypes"] = ", ".join(f"{quoted(name)} {kind}" for name, kind in column_types.items())
-        rows.write.jdbc(self.url, table_identifier(table), properties=options)
+            definitions = ", ".join(f"{quoted(name)} {kind}" for name, kind in column_types.items())
+            writer = writer.option("createTableColumnTypes", definitions)
+        writer.save()
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:

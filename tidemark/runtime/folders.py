@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,35 +16,51 @@ def literal_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def folder_name(name: str) -> str:
+    """A folder name for any table name. Only what a path cannot hold is percent-encoded."""
+    if name in ("", ".", ".."):
+        return f"%{name}"
+    return re.sub(r"[%/:]", lambda sign: f"%{ord(sign[0]):X}", name)
+
+
+class _Hadoop:
+    """The file system that a path lies on, with the session's settings and credentials."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self.files = self.path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
 class Folder:
     """A folder reached through Hadoop's file system API. It need not exist yet."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, hadoop: _Hadoop | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._hadoop = hadoop or _Hadoop(spark, self.path)
 
     @property
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
     def child(self, name: str) -> Folder:
-        """The folder directly inside this one. Names come from catalogs, so none may lead elsewhere."""
+        """The folder directly inside this one. A name that would lead elsewhere is refused."""
         if "/" in name or name in ("", ".", ".."):
             raise ValueError(f"{name!r} cannot be the name of a folder")
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", self._hadoop)
 
     def unique_child(self, prefix: str) -> Folder:
         return self.child(f"{prefix}-{uuid.uuid4().hex}")
 
     def exists(self) -> bool:
-        return self._file_system.exists(self._hadoop_path(self.path))
+        return self._hadoop.files.exists(self._hadoop.path(self.path))
 
     def create(self) -> None:
-        if not self._file_system.mkdirs(self._hadoop_path(self.path)):
+        if not self._hadoop.files.mkdirs(self._hadoop.path(self.path)):
             raise OSError(f"cannot create {self.path}")
 
     def rename_to(self, other: Folder) -> bool:
-        return self._file_system.rename(self._hadoop_path(self.path), self._hadoop_path(other.path))
+        return self._hadoop.files.rename(self._hadoop.path(self.path), self._hadoop.path(other.path))
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob."""
@@ -57,7 +72,7 @@ class Folder:
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
     def read_text(self, name: str) -> str:
-        stream = self._file_system.open(self._hadoop_path(f"{self.path}/{name}"))
+        stream = self._hadoop.files.open(self._hadoop.path(f"{self.path}/{name}"))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -65,32 +80,25 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Write a new file; fail if one of that name exists."""
-        stream = self._file_system.create(self._hadoop_path(f"{self.path}/{name}"), False)
+        stream = self._hadoop.files.create(self._hadoop.path(f"{self.path}/{name}"), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
 
     def _entries(self, pattern: str):
-        return self._file_system.globStatus(self._hadoop_path(f"{literal_glob(self.path)}/{pattern}")) or []
-
-    def _hadoop_path(self, path: str):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
-
-    @cached_property
-    def _file_system(self):
-        return self._hadoop_path(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._hadoop.files.globStatus(self._hadoop.path(f"{literal_glob(self.path)}/{pattern}")) or []
 
 
 class OwnFolder(Folder):
     """A folder that this object creates under a fresh name, and the only kind that is ever removed."""
 
     def __init__(self, parent: Folder, prefix: str):
-        super().__init__(parent.spark, parent.unique_child(prefix).path)
+        super().__init__(parent.spark, parent.unique_child(prefix).path, parent._hadoop)
         self.create()
 
     def remove(self) -> None:
-        self._file_system.delete(self._hadoop_path(self.path), True)
+        self._hadoop.files.delete(self._hadoop.path(self.path), True)
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

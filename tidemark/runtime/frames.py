@@ -1,6 +1,7 @@
-"""Move lists of a known small size, such as reports and batch numbers, between Python and Spark."""
+"""DataFrame helpers, chiefly to move small lists such as reports and batch numbers between Python and Spark."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 from typing import Any
 
 import pyarrow as pa
@@ -11,6 +12,10 @@ from pyspark.sql.types import StructType
 MAX_SMALL_ROWS = 100_000
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of literal rows. Going through Arrow needs no Python worker and gives exact size statistics."""
     struct = StructType.fromDDL(schema)

@@ -6,12 +6,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import TypeVar
 
-from tidemark.errors import SyncError
+from tidemark.errors import ConcurrentUpdate, SyncError
 
 log = logging.getLogger(__name__)
 
 T = TypeVar("T")
 
+MAX_RACES = 5
+
 
 @dataclass(frozen=True)
 class RetryPolicy:
@@ -35,6 +37,16 @@ class RetryPolicy:
         return step()
 
 
+def until_unraced(step: Callable[[], T]) -> T:
+    """Return the result of a step that starts from stored state, and start it over if another writer is faster."""
+    for _ in range(MAX_RACES - 1):
+        try:
+            return step()
+        except ConcurrentUpdate as race:
+            log.warning("%s; starting over", race)
+    return step()
+
+
 def summarize(error: BaseException) -> str:
     """An error's type and message, without the JVM stack trace that Spark appends to it."""
     message = str(error).split("\n\tat ")[0]

@@ -11,10 +11,11 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from tidemark.jobs.targets import Targets
-from tidemark.runtime.database import Database
+from tidemark.runtime.database import BulkConnector, Database
 from tidemark.runtime.retry import RetryPolicy
+from tidemark.sinks.jdbc import JdbcWarehouse
 from tidemark.sinks.lake import Lake
-from tidemark.sinks.warehouse import JdbcWarehouse, ParquetWarehouse, Warehouse
+from tidemark.sinks.warehouse import ParquetWarehouse, Warehouse
 from tidemark.sources.base import Source
 from tidemark.sources.catalog import DEFAULT_SCHEMA
 from tidemark.sources.jdbc import JdbcSource
@@ -60,10 +61,21 @@ def _database(
     options: Mapping[str, str] | None = None,
     options_from_env: Mapping[str, str] | None = None,
     connections: int = 8,
+    bulk: Mapping[str, Any] | None = None,
 ) -> Database:
+    return Database(spark, url, _options(options, options_from_env), connections, _connector(**bulk) if bulk else None)
+
+
+def _connector(
+    format: str, options: Mapping[str, str] | None = None, options_from_env: Mapping[str, str] | None = None
+) -> BulkConnector:
+    return BulkConnector(format, _options(options, options_from_env))
+
+
+def _options(plain: Mapping[str, str] | None, from_env: Mapping[str, str] | None) -> dict[str, str]:
     """Secrets stay out of the file: ``options_from_env`` names the environment variable that holds each."""
-    secrets = {option: os.environ[variable] for option, variable in (options_from_env or {}).items()}
-    return Database(spark, url, {**(options or {}), **secrets}, connections)
+    secrets = {option: os.environ[variable] for option, variable in (from_env or {}).items()}
+    return {option: str(value) for option, value in (plain or {}).items()} | secrets
 
 
 def _spec(name: str, overlap_hours: float = 0, **fields: Any) -> TableSpec:

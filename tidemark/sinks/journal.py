@@ -23,18 +23,20 @@ class Journal:
         name = self._folder.last_name(NUMBERED)
         return None if name is None else int(name)
 
+    def has(self, number: int) -> bool:
+        return self._slot(number).exists()
+
     def read(self, number: int) -> str:
         return self._slot(number).read_text(self._file_name)
 
     def claim(self, number: int, text: str) -> bool:
         """Store ``text`` under ``number``. False if another writer has taken that number."""
-        slot = self._slot(number)
-        if slot.exists():
+        if self.has(number):
             return False
         # A renamed file may replace another, but a folder never replaces one that has content.
         pending = self._folder.unique_child("_pending")
         pending.write_text(self._file_name, text)
-        pending.rename_to(slot)
+        pending.rename_to(self._slot(number))
         return self.read(number) == text
 
     def _slot(self, number: int) -> Folder:

@@ -6,88 +6,26 @@ the table as it was, readers never see half a load, and earlier versions stay re
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
-from enum import StrEnum
+from collections import Counter
+from collections.abc import Collection, Iterable
 from functools import cached_property
-from typing import Any, NamedTuple
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidemark.errors import ConcurrentUpdate, LakeUnwritable
+from tidemark.errors import ConcurrentUpdate, LakeUnwritable, NoSuchTable
 from tidemark.functions.audit import DEFAULT_SOURCE_SYSTEM
-from tidemark.runtime.folders import Folder, OwnFolder, literal_glob
+from tidemark.runtime.folders import Folder, OwnFolder, folder_name, literal_glob
 from tidemark.runtime.threads import in_parallel
 from tidemark.sinks.journal import Journal
+from tidemark.sinks.versions import DataFile, Files, Operation, Patch, Version, row_count
 from tidemark.sinks.watermarks import Watermark
 
 RAW_STAGE = "RAW"
 
 
-class Operation(StrEnum):
-    """What made a version."""
-
-    LOAD = "load"
-    RESTORE = "restore"
-    MIRROR = "mirror"
-    REPLACE = "replace"
-    UPSERT = "upsert"
-    APPEND = "append"
-    UPDATE = "update"
-    COMPACT = "compact"
-
-
-class DataFile(NamedTuple):
-    """A Parquet file in one of a table's data folders. Spark gives each file a name that no other has."""
-
-    folder: str
-    name: str
-    size: int
-    rows: int
-
-
-@dataclass(frozen=True)
-class Version:
-    """One published state of a table.
-
-    Attributes:
-        upserted: For a version that deleted no key: the files with the rows that it added or replaced,
-            which is all that a copy of the table needs to follow it. Otherwise None.
-        properties: Whatever the writer wants to remember with the version.
-    """
-
-    number: int
-    operation: Operation
-    schema: StructType
-    files: tuple[DataFile, ...]
-    upserted: tuple[DataFile, ...] | None
-    properties: Mapping[str, Any]
-
-    @staticmethod
-    def from_json(text: str) -> Version:
-        record = json.loads(text)
-        files, upserted = (
-            None if record[name] is None else tuple(DataFile(*file) for file in record[name])
-            for name in ("files", "upserted")
-        )
-        schema = StructType.fromJson(record["schema"])
-        return Version(record["number"], Operation(record["operation"]), schema, files, upserted, record["properties"])
-
-    def to_json(self) -> str:
-        return json.dumps(vars(self) | {"schema": self.schema.jsonValue()})
-
-    @property
-    def rows(self) -> int:
-        return sum(file.rows for file in self.files)
-
-    @property
-    def size(self) -> int:
-        return sum(file.size for file in self.files)
-
-
 class Written:
     """Rows that have been written under a table but are not part of it yet."""
 
@@ -99,14 +37,14 @@ class Written:
         return self._folder.spark.read.schema(self.schema).parquet(literal_glob(self._folder.path))
 
     @cached_property
-    def files(self) -> tuple[DataFile, ...]:
+    def files(self) -> Files:
         """The files with their rows, counted by reading them back without touching a column."""
-        counts = self.read().groupBy("_metadata.file_name", "_metadata.file_size").count()
-        return tuple(sorted(DataFile(self._folder.name, *row) for row in counts.collect()))
+        counts = self.read().groupBy("_metadata.file_name", "_metadata.file_size").count().collect()
+        return tuple(sorted(DataFile(self._folder.name, len(counts), *file) for file in counts))
 
     @property
     def rows(self) -> int:
-        return sum(file.rows for file in self.files)
+        return row_count(self.files)
 
 
 class LakeTable:
@@ -121,24 +59,38 @@ class LakeTable:
     def current(self) -> Version | None:
         """The latest version, or None if the table does not exist."""
         number = self._versions.last_number()
-        return None if number is None else self.version(number)
+        return None if number is None else Version.from_json(self._versions.read(number))
 
-    def version(self, number: int) -> Version:
+    def version(self, number: int | None = None) -> Version:
+        """A version that must exist, by default the latest."""
+        number = self._versions.last_number() if number is None else number
+        if number is None or not self._versions.has(number):
+            raise NoSuchTable(f"{self.path} has no version {number or 'at all'}")
         return Version.from_json(self._versions.read(number))
 
     def history(self) -> list[Version]:
         return [self.version(number) for number in self._versions.numbers()]
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the current one. Later writes do not change the result."""
-        version = version or self.current()
-        if version is None:
-            raise FileNotFoundError(f"there is no lake table in {self.path}")
+    def read(self) -> DataFrame:
+        """The table's rows as they are now. Later writes do not change the result."""
+        version = self.version()
         return self.read_files(version.files, version.schema)
 
-    def read_files(self, files: Iterable[DataFile], schema: StructType) -> DataFrame:
-        """Some of the table's files. Columns that were added after a file was written read as null."""
-        return self.spark.read.schema(schema).parquet(*(literal_glob(self.path_of(file)) for file in files))
+    def read_version(self, version: Version) -> DataFrame:
+        """The rows of any version. Each file is named, so that one which has since expired is an error."""
+        return self._read_paths(map(self.path_of, version.files), version.schema)
+
+    def read_files(self, files: Collection[DataFile], schema: StructType) -> DataFrame:
+        """Files of a recent version. Columns that were added after a file was written read as null.
+
+        A folder that is wanted whole is listed in one call, where naming its files would take one call each.
+        """
+        wanted = Counter(file.folder for file in files)
+        paths = (
+            f"{self.data.path}/{file.folder}" if wanted[file.folder] == file.folder_files else self.path_of(file)
+            for file in files
+        )
+        return self._read_paths(dict.fromkeys(paths), schema)
 
     def path_of(self, file: DataFile) -> str:
         return f"{self.data.path}/{file.folder}/{file.name}"
@@ -164,15 +116,18 @@ class LakeTable:
         operation: Operation,
         schema: StructType,
         files: Iterable[DataFile],
-        upserted: tuple[DataFile, ...] | None = None,
+        patch: Patch | None = None,
         **properties: Any,
     ) -> Version:
         """Make ``files`` the version after ``base``, unless another writer has got there first."""
-        version = Version(base.number + 1 if base else 1, operation, schema, tuple(files), upserted, properties)
+        version = Version(base.number + 1 if base else 1, operation, schema, tuple(files), patch, properties)
         if not self._versions.claim(version.number, version.to_json()):
             raise ConcurrentUpdate(f"another writer published version {version.number} of {self.path}")
         return version
 
+    def _read_paths(self, paths: Iterable[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(literal_glob, paths))
+
 
 class Draft:
     """A change in the making, to be published only if ``base`` is still the current version.
@@ -183,14 +138,22 @@ class Draft:
     def __init__(self, table: LakeTable, base: Version | None):
         self.table = table
         self.base = base
-        self._unpublished: dict[Written, OwnFolder] = {}
+        self._folders: list[OwnFolder] = []
+        self._in_use: set[str] = set()
 
     def __enter__(self) -> Draft:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        for folder in self._unpublished.values():
-            folder.remove()
+        for folder in self._folders:
+            if folder.name not in self._in_use:
+                folder.remove()
+
+    def stored(self) -> DataFrame:
+        """The rows that the change starts from."""
+        if self.base is None:
+            raise NoSuchTable(f"there is no lake table in {self.table.path}")
+        return self.table.read_files(self.base.files, self.base.schema)
 
     def write(self, rows: DataFrame) -> Written:
         """Write rows to a new data folder of the table."""
@@ -198,50 +161,58 @@ class Draft:
             folder = OwnFolder(self.table.data, "write")
         except (OSError, Py4JJavaError) as error:
             raise LakeUnwritable(f"cannot write under {self.table.path}") from error
-        written = Written(folder, rows.schema)
-        self._unpublished[written] = folder
+        self._folders.append(folder)
         # The version record says when files are complete, so Spark's own marker file is left out.
         rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.path)
-        return written
+        return Written(folder, rows.schema)
 
     def write_all(self, *frames: DataFrame) -> list[Written]:
-        """Write several independent results side by side."""
-        return in_parallel(self.table.spark, self.write, frames)
+        """Write and count several independent results side by side."""
+
+        def write_and_count(rows: DataFrame) -> tuple[Written, int]:
+            written = self.write(rows)
+            return written, written.rows
+
+        return [written for written, _ in in_parallel(self.table.spark, write_and_count, frames)]
 
     def publish(
         self,
         operation: Operation,
         *written: Written,
         kept: Iterable[DataFile] = (),
-        upserted: tuple[DataFile, ...] | None = None,
+        patch: Patch | None = None,
         **properties: Any,
     ) -> Version:
         """Publish the written rows, in the schema of the first, with the ``kept`` files of the base version."""
         files = (*kept, *(file for part in written for file in part.files))
-        # Let go of the folders first: if publishing ends in doubt, the table may be using their files.
-        released = {part: self._unpublished.pop(part) for part in written if part.files}
+        # Marked first: if publishing ends in doubt, the table may be using these folders.
+        offered = {file.folder for file in (*files, *(patch.deleted if patch else ()))} - self._in_use
+        self._in_use |= offered
         try:
-            return self.table.publish(self.base, operation, written[0].schema, files, upserted, **properties)
+            return self.table.publish(self.base, operation, written[0].schema, files, patch, **properties)
         except ConcurrentUpdate:
-            self._unpublished |= released
+            self._in_use -= offered
             raise
 
 
 class Lake:
     """The tables of one source system in ``<root>/<stage>/<source system>/<table>``, and their sync state."""
 
-    def __init__(self, spark: SparkSession, root: str, source_system: str = DEFAULT_SOURCE_SYSTEM, stage: str = RAW_STAGE):
+    def __init__(
+        self, spark: SparkSession, root: str, source_system: str = DEFAULT_SOURCE_SYSTEM, stage: str = RAW_STAGE
+    ):
         self.spark = spark
         self.source_system = source_system
-        self._tables = Folder(spark, root).child(stage).child(source_system)
-        self._state = Folder(spark, root).child("STATE").child(stage).child(source_system)
+        folder = Folder(spark, root)
+        self._tables = folder.child(stage).child(source_system)
+        self._state = folder.child("STATE").child(stage).child(source_system)
 
     def table(self, name: str) -> LakeTable:
-        return LakeTable(self._tables.child(name))
+        return LakeTable(self._tables.child(folder_name(name)))
 
     def state(self, name: str) -> Folder:
         """Where jobs keep their progress on a table."""
-        return self._state.child(name)
+        return self._state.child(folder_name(name))
 
     def watermark(self, name: str) -> Watermark:
         return Watermark(self.state(name).child("watermark"))

@@ -5,128 +5,173 @@ those and carries the others over untouched, so its cost follows the change and
 Batches are read more than once and must be stable, as landed files are.
 """
 
+from __future__ import annotations
+
 import math
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.names import all_filled
 from tidemark.operators.changes import ACTION, CHANGED_COLUMNS
 from tidemark.operators.key_set import KeySet
 from tidemark.operators.merge import MergeRule, latest_per_key, widened, winning_rows
 from tidemark.runtime.tuning import SMALL_TABLE_BYTES, TARGET_FILE_BYTES
-from tidemark.sinks.lake import DataFile, Draft, Operation, Version
+from tidemark.sinks.lake import Draft, Written
+from tidemark.sinks.versions import Files, Operation, Patch, Version, byte_count
 
 FILE_NAME = "_file_name"
 
 
+@dataclass(frozen=True)
+class _Touched:
+    """The stored files that an edit may have to rewrite."""
+
+    draft: Draft
+    files: Files
+
+    @staticmethod
+    def all_of(draft: Draft) -> _Touched:
+        return _Touched(draft, draft.base.files)
+
+    def rows(self) -> DataFrame:
+        return self.draft.table.read_files(self.files, self.draft.base.schema)
+
+    def other_files(self) -> Files:
+        touched = set(self.files)
+        return tuple(file for file in self.draft.base.files if file not in touched)
+
+    def holding(self, select: Callable[[DataFrame], DataFrame]) -> _Touched:
+        """The files in which ``select`` finds a row, or all of them if they are too small to be worth a search."""
+        if byte_count(self.files) <= SMALL_TABLE_BYTES.of(self.draft.table.spark):
+            return self
+        return self._named_in(select(self._rows_with_file_name()))
+
+    def holding_keys(self, keys: KeySet) -> tuple[_Touched, KeySet]:
+        """The files that hold one of the keys, and the cheapest key set that selects the same stored rows."""
+        if keys.is_small:
+            return self.holding(keys.matching), keys
+        # Most keys of a large batch are new. If the stored ones are few enough, whole rows still need no shuffle.
+        found = self.draft.write(keys.matching(self._rows_with_file_name().select(*keys.keys, FILE_NAME))).read()
+        return self._named_in(found), KeySet(found, keys.keys)
+
+    def _rows_with_file_name(self) -> DataFrame:
+        return self.rows().withColumn(FILE_NAME, F.col("_metadata.file_name"))
+
+    def _named_in(self, found: DataFrame) -> _Touched:
+        names = {name for (name,) in found.select(FILE_NAME).distinct().collect()}
+        return _Touched(self.draft, tuple(file for file in self.files if file.name in names))
+
+
 def upsert(draft: Draft, batch: DataFrame, rule: MergeRule) -> Version:
     """Replace or add one row per key of the batch, creating the table or new columns as needed."""
     keys = KeySet(batch, rule.keys)
     incoming = latest_per_key(batch, rule.keys, rule.version_order)
     if draft.base is None:
         winners = draft.write(incoming)
-        return draft.publish(Operation.UPSERT, winners, upserted=winners.files)
-    stored = widened(draft.table.read(draft.base), batch)
+        return draft.publish(Operation.UPSERT, winners, patch=Patch(winners.files))
+
+    touched, matched = _Touched.all_of(draft).holding_keys(keys)
+    stored = widened(touched.rows(), batch)
     if rule.consulted:
-        incoming = winning_rows(keys.matching(stored.select(*rule.keys, *rule.consulted)), incoming, rule)
+        incoming = winning_rows(matched.matching(stored.select(*rule.keys, *rule.consulted)), incoming, rule)
     if rule.protect_newer:
         # Only the winners tell which stored rows go. A batch that was applied before rewrites no file.
         winners = draft.write(incoming)
-        remaining, kept = _without_keys(draft, keys.narrowed_to(winners.read()))
-        others = draft.write(remaining)
+        touched, beaten = touched.holding_keys(keys.narrowed_to(winners.read()))
+        others = draft.write(beaten.not_matching(touched.rows()))
     else:
-        remaining, kept = _without_keys(draft, keys)
-        winners, others = draft.write_all(incoming, remaining)
-    return draft.publish(Operation.UPSERT, winners, others, kept=kept, upserted=winners.files)
+        winners, others = draft.write_all(incoming, matched.not_matching(stored))
+    return draft.publish(Operation.UPSERT, winners, others, kept=touched.other_files(), patch=Patch(winners.files))
+
 
+def append_new(draft: Draft, batch: DataFrame, rule: MergeRule) -> Version:
+    """Add one row for each key of the batch that the table lacks. No stored file is rewritten.
 
-def append_new(draft: Draft, batch: DataFrame, keys: Sequence[str]) -> Version:
-    """Add one row for each key of the batch that the table lacks. No stored file is rewritten."""
-    batch_keys = KeySet(batch, keys)
-    fresh = latest_per_key(batch, keys)
+    Where the key has columns besides the row key, those alone pick the stored keys to compare with,
+    so the batch is hashed just once.
+    """
+    probe = KeySet(batch, [key for key in rule.keys if key != rule.fingerprint] or rule.keys)
+    fresh = latest_per_key(batch, rule.keys, rule.version_order)
     if draft.base:
-        known = batch_keys.matching(widened(draft.table.read(draft.base), batch).select(*keys)).distinct()
-        fresh = fresh.join(known.hint("merge"), list(keys), "left_anti").select(*batch.columns)
+        known = probe.matching(widened(draft.stored(), batch).select(*rule.keys)).select(*rule.keys).distinct()
+        fresh = fresh.join(known.hint("merge"), list(rule.keys), "left_anti").select(*batch.columns)
     added = draft.write(fresh)
-    return draft.publish(Operation.APPEND, added, kept=draft.base.files if draft.base else (), upserted=added.files)
+    return draft.publish(Operation.APPEND, added, kept=draft.base.files if draft.base else (), patch=Patch(added.files))
+
+
+def apply_patch(draft: Draft, upserted: DataFrame, deleted: DataFrame, operation: Operation) -> Version:
+    """Replace or add the ``upserted`` rows and remove the keys in ``deleted``, a table of nothing but key columns.
+
+    No key may come twice in the two together.
+    """
+    keys = KeySet(upserted.select(*deleted.columns).union(deleted), deleted.columns)
+    touched, matched = _Touched.all_of(draft).holding_keys(keys)
+    added, others, gone = draft.write_all(upserted, matched.not_matching(widened(touched.rows(), upserted)), deleted)
+    return draft.publish(operation, added, others, kept=touched.other_files(), patch=Patch(added.files, gone.files))
 
 
 def apply_changes(draft: Draft, changes: DataFrame, keys: Sequence[str]) -> Version:
     """Carry out the inserts, updates and deletes of a ``change_feed``."""
-    incoming = changes.where(F.col(ACTION) != "delete").drop(ACTION, CHANGED_COLUMNS)
-    others, kept = _without_keys(draft, KeySet(changes, keys))
-    return draft.publish(Operation.MIRROR, draft.write(incoming.unionByName(widened(others, incoming))), kept=kept)
+    is_delete = F.col(ACTION) == "delete"
+    upserted = changes.where(~is_delete).drop(ACTION, CHANGED_COLUMNS)
+    return apply_patch(draft, upserted, changes.where(is_delete).select(*keys), Operation.MIRROR)
 
 
-def replace_where(draft: Draft, condition: Column, batch: DataFrame, keys: Sequence[str]) -> Version:
-    """Replace the rows that meet a condition by a batch with unique keys.
+def delete_keys(draft: Draft, chosen: DataFrame) -> Version:
+    """Remove the rows whose key is in ``chosen``, a table of nothing but key columns that has each key once."""
+    return apply_patch(draft, draft.stored().limit(0), chosen, Operation.DELETE)
+
+
+def replace_where(draft: Draft, condition: Column, batch: Written, keys: Sequence[str]) -> Version:
+    """Replace the rows that meet a condition by a landed batch with unique keys.
 
     Stored rows with a key of the batch go too, wherever they lie: a row may have moved into the range.
     """
-    batch_keys = KeySet(batch, keys)
-    stored, kept = _affected(draft, lambda rows: rows.where(condition).unionByName(batch_keys.matching(rows)))
-    others = batch_keys.not_matching(widened(stored, batch).where(~condition.eqNullSafe(True)))
-    return draft.publish(Operation.REPLACE, draft.write(batch.unionByName(others)), kept=kept)
+    batch_keys = KeySet(batch.read(), keys)
+    touched = _Touched.all_of(draft).holding(lambda rows: rows.where(condition).unionByName(batch_keys.matching(rows)))
+    stored = widened(touched.rows(), batch.read())
+    others, gone = draft.write_all(
+        batch_keys.not_matching(stored.where(~condition.eqNullSafe(True))),
+        batch_keys.not_matching(stored.where(condition & all_filled(keys)).select(*keys)).distinct(),
+    )
+    patch = Patch(batch.files, gone.files)
+    return draft.publish(Operation.REPLACE, batch, others, kept=touched.other_files(), patch=patch)
 
 
 def update_keys(draft: Draft, chosen: DataFrame, values: Mapping[str, Column]) -> Version:
     """Set columns in the rows whose key is in ``chosen``, a table of nothing but key columns."""
-    keys = KeySet(chosen, chosen.columns)
-    stored, kept = _affected(draft, keys.matching)
-    changed = keys.matching(stored).withColumns(dict(values)).select(*stored.columns)
-    updated, others = draft.write_all(changed, keys.not_matching(stored))
-    return draft.publish(Operation.UPDATE, updated, others, kept=kept, upserted=updated.files)
+    touched, matched = _Touched.all_of(draft).holding_keys(KeySet(chosen, chosen.columns))
+    stored = touched.rows()
+    changed = matched.matching(stored).withColumns(dict(values)).select(*stored.columns)
+    updated, others = draft.write_all(changed, matched.not_matching(stored))
+    return draft.publish(Operation.UPDATE, updated, others, kept=touched.other_files(), patch=Patch(updated.files))
 
 
 def clear_flag(draft: Draft, flag: str) -> Version:
     """Set a boolean column to false in every row. It is this copy's own bookkeeping, and no other copy follows."""
-    stored, kept = _affected(draft, lambda rows: rows.where(F.col(flag)))
-    return draft.publish(Operation.UPDATE, draft.write(stored.withColumn(flag, F.lit(False))), kept=kept, upserted=())
+    touched = _Touched.all_of(draft).holding(lambda rows: rows.where(F.col(flag)))
+    cleared = draft.write(touched.rows().withColumn(flag, F.lit(False)))
+    return draft.publish(Operation.UPDATE, cleared, kept=touched.other_files(), patch=Patch(), **draft.base.properties)
 
 
-def compact(draft: Draft, cluster_by: Sequence[str] = ()) -> Version:
-    """Join the small files that many incremental runs leave behind.
+def compact(draft: Draft, cluster_by: Sequence[str] = (), everything: bool = False) -> Version:
+    """Join the small files that many incremental runs leave behind, or rewrite ``everything``.
 
-    Clustering them by an id that grows with time gathers the rows that still change into few files.
+    Clustering the rows by an id that grows with time gathers those that still change into few files.
     """
     target_size = TARGET_FILE_BYTES.of(draft.table.spark)
-    small = [file for file in draft.base.files if file.size < target_size // 2]
-    kept = [file for file in draft.base.files if file.size >= target_size // 2]
-    if len(small) < 2:
+    touched = _Touched(draft, tuple(file for file in draft.base.files if everything or file.size < target_size // 2))
+    if len(touched.files) < (1 if everything else 2):
         return draft.base
-    rows = draft.table.read_files(small, draft.base.schema)
-    file_count = math.ceil(sum(file.size for file in small) / target_size)
+    rows, file_count = touched.rows(), math.ceil(byte_count(touched.files) / target_size)
     if cluster_by:
-        rows = rows.repartitionByRange(file_count, *cluster_by).sortWithinPartitions(*cluster_by)
+        # The row's place in its file breaks ties, so that a hot key is spread over several files.
+        placed = rows.withColumn("_place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        rows = placed.repartitionByRange(file_count, *cluster_by, "_place").sortWithinPartitions(*cluster_by)
     else:
         rows = rows.coalesce(file_count)
-    return draft.publish(Operation.COMPACT, draft.write(rows), kept=kept, upserted=(), **draft.base.properties)
-
-
-def _without_keys(draft: Draft, keys: KeySet) -> tuple[DataFrame, list[DataFile]]:
-    """The other rows of the files that hold one of the keys, and the list of the files that hold none."""
-    if keys.is_small:
-        stored, kept = _affected(draft, keys.matching)
-        return keys.not_matching(stored), kept
-    # Most keys of a large batch are new. If the stored ones are few enough, whole rows still need no shuffle.
-    found = draft.write(keys.matching(_with_file_names(draft).select(*keys.keys, FILE_NAME))).read()
-    stored, kept = _split_files(draft, found)
-    return KeySet(found, keys.keys).not_matching(stored), kept
-
-
-def _affected(draft: Draft, select: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, list[DataFile]]:
-    """All rows of the files in which ``select`` finds a row, and the list of the other files."""
-    if draft.base.size <= SMALL_TABLE_BYTES.of(draft.table.spark):
-        return draft.table.read(draft.base), []
-    return _split_files(draft, select(_with_file_names(draft)))
-
-
-def _with_file_names(draft: Draft) -> DataFrame:
-    return draft.table.read(draft.base).withColumn(FILE_NAME, F.col("_metadata.file_name"))
-
-
-def _split_files(draft: Draft, found: DataFrame) -> tuple[DataFrame, list[DataFile]]:
-    names = {name for (name,) in found.select(FILE_NAME).distinct().collect()}
-    affected = draft.table.read_files([file for file in draft.base.files if file.name in names], draft.base.schema)
-    return affected, [file for file in draft.base.files if file.name not in names]
+    joined = draft.write(rows.drop("_place"))
+    return draft.publish(Operation.COMPACT, joined, kept=touched.other_files(), patch=Patch(), **draft.base.properties)

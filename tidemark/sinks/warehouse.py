@@ -1,30 +1,18 @@
 """The warehouse: the copy of each configured table that analysts query."""
 
-import logging
-import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.errors import SchemaMismatch, require_count
-from tidemark.functions.names import find_column
+from tidemark.errors import require_count
 from tidemark.operators.changes import count_churn
-from tidemark.operators.merge import MergeRule
-from tidemark.runtime.database import Database, Transaction, identifier, table_identifier
-from tidemark.runtime.folders import Folder
+from tidemark.operators.key_set import KeySet
+from tidemark.runtime.folders import Folder, folder_name
 from tidemark.sinks import lake_edits
-from tidemark.sinks.lake import LakeTable, Operation
-
-log = logging.getLogger(__name__)
-
-STAGE_SUFFIX = "_STAGE"
-
-# Text keys get a bounded type, since the unbounded one cannot be compared or indexed in every database.
-TEXT_KEY_TYPE = "VARCHAR(255)"
+from tidemark.sinks.lake import LakeTable
+from tidemark.sinks.versions import Operation
 
 
 @dataclass(frozen=True)
@@ -59,146 +47,11 @@ class Warehouse(Protocol):
     def overwrite(self, table: str, load: Load) -> LoadCounts:
         """Replace rows and schema."""
 
-    def merge(self, table: str, load: Load, delete_missing: bool) -> LoadCounts:
-        """Upsert rows with unique keys and, if they are a complete extract, delete all others."""
-
+    def mirror(self, table: str, load: Load) -> LoadCounts:
+        """Upsert a complete extract with unique keys, and delete all other rows."""
 
-class JdbcWarehouse:
-    """A warehouse database. Executors fill ``<table>_STAGE``; the table itself changes in one transaction.
-
-    A task that is repeated after an executor was lost can insert its rows twice. The stage is therefore
-    counted before it is used, and a wrong count fails the load so that it is tried again from scratch.
-    """
-
-    def __init__(self, database: Database):
-        self.database = database
-
-    def exists(self, table: str) -> bool:
-        with self.database.transaction() as transaction:
-            return transaction.table_exists(table)
-
-    def count(self, table: str) -> int:
-        with self.database.transaction() as transaction:
-            return transaction.count(table)
-
-    def read(self, table: str, row_key: str | None = None) -> DataFrame:
-        slices = None
-        if row_key:
-            # Hashes are spread evenly, so equal ranges of their first two hex digits are equal slices.
-            key, parts = identifier(row_key), min(self.database.connections, 256)
-            bounds = [f"{256 * part // parts:02x}" for part in range(parts)]
-            slices = [f"{key} >= '{low}' AND {key} < '{high}'" for low, high in pairwise(bounds)]
-            slices.append(f"({key} >= '{bounds[-1]}' OR {key} < '{bounds[0]}' OR {key} IS NULL)")
-        return self.database.read(f"SELECT * FROM {table_identifier(table)}", slices)
-
-    def overwrite(self, table: str, load: Load) -> LoadCounts:
-        with self._staged(table, load) as (stage, transaction):
-            return self._swap_in(transaction, stage, table)
-
-    def merge(self, table: str, load: Load, delete_missing: bool) -> LoadCounts:
-        with self._staged(table, load) as (stage, transaction):
-            if not transaction.table_exists(table):
-                return self._swap_in(transaction, stage, table)
-            statements = MergeStatements(table, stage, _aligned_columns(transaction, table, stage), load.keys)
-            before = transaction.count(table)
-            deleted = 0
-            if transaction.execute(statements.merge()) > load.row_count:
-                # Some key matched several rows, left by a load that kept repeats. They become one, as in the lake.
-                deleted += transaction.execute(statements.delete_repeated())
-                deleted -= transaction.execute(statements.insert_absent())
-            if delete_missing:
-                deleted += transaction.execute(statements.delete_missing())
-            after = transaction.count(table)
-            if delete_missing:
-                require_count(f"warehouse table {table}", after, load.row_count)
-            inserted = after - before + deleted
-            return LoadCounts(inserted, load.row_count - inserted, deleted, after)
-
-    @contextmanager
-    def _staged(self, table: str, load: Load) -> Iterator[tuple[str, Transaction]]:
-        """A filled and counted stage table with an open transaction. The stage is dropped whatever happens."""
-        stage = table + STAGE_SUFFIX
-        text_keys = {name: TEXT_KEY_TYPE for name, kind in load.rows.dtypes if name in load.keys and kind == "string"}
-        self._drop(stage)
-        try:
-            self.database.create_table(stage, load.rows, text_keys)
-            with self.database.transaction() as transaction:
-                require_count(f"stage table {stage}", transaction.count(stage), load.row_count)
-                if load.keys and self.database.dialect.needs_key_index:
-                    keys = ", ".join(map(identifier, load.keys))
-                    transaction.execute(f"CREATE INDEX ix_{uuid.uuid4().hex} ON {table_identifier(stage)} ({keys})")
-                yield stage, transaction
-        finally:
-            self._drop(stage)
-
-    def _drop(self, stage: str) -> None:
-        with self.database.transaction() as transaction:
-            if transaction.table_exists(stage):
-                transaction.execute(f"DROP TABLE {table_identifier(stage)}")
-
-    def _swap_in(self, transaction: Transaction, stage: str, table: str) -> LoadCounts:
-        """Let the stage take the table's place, which copies no row."""
-        old, new, bare_new = table_identifier(stage), table_identifier(table), identifier(table.split(".")[-1])
-        deleted = 0
-        if transaction.table_exists(table):
-            deleted = transaction.count(table)
-            transaction.execute(f"DROP TABLE {new}")
-        transaction.execute(self.database.dialect.rename_sql.format(old=old, new=new, bare_new=bare_new))
-        rows = transaction.count(table)
-        return LoadCounts(rows, 0, deleted, rows)
-
-
-class MergeStatements:
-    """The SQL that merges a stage into its table. ``columns`` maps the stage's column names to the table's."""
-
-    def __init__(self, table: str, stage: str, columns: dict[str, str], keys: Sequence[str]):
-        self._table = table_identifier(table)
-        self._stage = table_identifier(stage)
-        self._columns = [(identifier(stored), identifier(staged)) for staged, stored in columns.items()]
-        self._keys = [(identifier(columns[key]), identifier(key)) for key in keys]
-        self._names = ", ".join(stored for stored, _ in self._columns)
-        self._values = ", ".join(f"s.{staged}" for _, staged in self._columns)
-
-    def merge(self) -> str:
-        updates = [f"{stored} = s.{staged}" for stored, staged in self._columns if (stored, staged) not in self._keys]
-        return (
-            f"MERGE INTO {self._table} t USING {self._stage} s ON {self._same_key('t')}"
-            + (f" WHEN MATCHED THEN UPDATE SET {', '.join(updates)}" if updates else "")
-            + f" WHEN NOT MATCHED THEN INSERT ({self._names}) VALUES ({self._values})"
-        )
-
-    def delete_missing(self) -> str:
-        return f"DELETE FROM {self._table} WHERE NOT {self._is_staged()}"
-
-    def delete_repeated(self) -> str:
-        twin = " AND ".join(f"t.{stored} = {self._table}.{stored}" for stored, _ in self._keys)
-        copies = f"(SELECT COUNT(*) FROM {self._table} t WHERE {twin})"
-        return f"DELETE FROM {self._table} WHERE {self._is_staged()} AND {copies} > 1"
-
-    def insert_absent(self) -> str:
-        return (
-            f"INSERT INTO {self._table} ({self._names}) SELECT {self._values} FROM {self._stage} s"
-            f" WHERE NOT EXISTS (SELECT 1 FROM {self._table} t WHERE {self._same_key('t')})"
-        )
-
-    def _is_staged(self) -> str:
-        return f"EXISTS (SELECT 1 FROM {self._stage} s WHERE {self._same_key(self._table)})"
-
-    def _same_key(self, table: str) -> str:
-        return " AND ".join(f"{table}.{stored} = s.{staged}" for stored, staged in self._keys)
-
-
-def _aligned_columns(transaction: Transaction, table: str, stage: str) -> dict[str, str]:
-    """The table's spelling of each staged column, after adding those that it lacks."""
-    stored, staged = transaction.column_types(table), transaction.column_types(stage)
-    unmet = [name for name in stored if find_column(staged, name) is None]
-    if unmet:
-        raise SchemaMismatch(f"the batch lacks the columns {unmet} of {table}; reload it in historical mode")
-    for name, kind in staged.items():
-        if find_column(stored, name) is None:
-            log.info("adding column %s to warehouse table %s", name, table)
-            transaction.execute(f"ALTER TABLE {table_identifier(table)} ADD {identifier(name)} {kind}")
-    return {name: find_column(stored, name) or name for name in staged}
+    def patch(self, table: str, upserted: Load, deleted: Load | None = None) -> LoadCounts:
+        """Upsert rows with unique keys into an existing table, and delete the rows with the ``deleted`` keys."""
 
 
 class ParquetWarehouse:
@@ -211,7 +64,7 @@ class ParquetWarehouse:
         return self._table(table).current() is not None
 
     def count(self, table: str) -> int:
-        return self._table(table).current().rows
+        return self._table(table).version().rows
 
     def read(self, table: str, row_key: str | None = None) -> DataFrame:
         return self._table(table).read()
@@ -223,17 +76,23 @@ class ParquetWarehouse:
             rows = draft.publish(Operation.LOAD, written).rows
             return LoadCounts(rows, 0, draft.base.rows if draft.base else 0, rows)
 
-    def merge(self, table: str, load: Load, delete_missing: bool) -> LoadCounts:
+    def mirror(self, table: str, load: Load) -> LoadCounts:
         if not self.exists(table):
             return self.overwrite(table, load)
-        before = self.count(table)
-        if delete_missing:
-            churn = count_churn(self.read(table), load.rows, load.keys)
-            return LoadCounts(churn.inserted, churn.matched, before - churn.matched, self.overwrite(table, load).rows)
+        churn = count_churn(self.read(table), load.rows, load.keys)
+        rows = self.overwrite(table, load).rows
+        return LoadCounts(churn.inserted, churn.matched, churn.target_rows - churn.matched, rows)
+
+    def patch(self, table: str, upserted: Load, deleted: Load | None = None) -> LoadCounts:
         with self._table(table).draft() as draft:
-            after = lake_edits.upsert(draft, load.rows, MergeRule(load.keys)).rows
-        grown = after - before
-        return LoadCounts(max(grown, 0), load.row_count - max(grown, 0), max(-grown, 0), after)
+            stored = draft.stored()
+            gone = deleted.rows if deleted else upserted.rows.select(*upserted.keys).limit(0)
+            removed = KeySet(gone, upserted.keys).matching(stored).count() if deleted else 0
+            rows = lake_edits.apply_patch(draft, upserted.rows, gone, Operation.UPSERT).rows
+            grown = rows - draft.base.rows + removed
+        # Stored repeats of an upserted key become one row, so the table can also shrink.
+        inserted = max(grown, 0)
+        return LoadCounts(inserted, upserted.row_count - inserted, removed + inserted - grown, rows)
 
     def _table(self, name: str) -> LakeTable:
-        return LakeTable(self._root.child(name))
+        return LakeTable(self._root.child(folder_name(name)))

@@ -29,9 +29,13 @@ class Watermark:
         return self._read(max((number for number in self._journal.numbers() if number <= version_no), default=None))
 
     def store(self, version_no: int, mark: datetime | None) -> None:
-        """Record the mark that goes with a lake version. Version 0 is for a mark from before the first load."""
+        """Record the mark that goes with a lake version. Version 0 is for a mark from before the first load.
+
+        A version keeps its first mark. It can only have one from a restore that lost the race for the version,
+        and that earlier mark just makes the next run read more.
+        """
         if not self._journal.claim(version_no, f"{time_text(mark) if mark else ''}\n"):
-            raise FileExistsError(f"{self._path} already has a watermark for version {version_no}")
+            log.warning("%s keeps the watermark that it already has for version %d", self._path, version_no)
 
     def _read(self, number: int | None) -> datetime | None:
         if number is None:

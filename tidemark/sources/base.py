@@ -8,22 +8,27 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.errors import MissingChangeColumn
+from tidemark.errors import MissingChangeColumn, NoSuchTable
 from tidemark.functions.names import find_column, quoted
-from tidemark.functions.times import time_literal
+from tidemark.functions.times import Period, time_literal
 from tidemark.spec import DEFAULT_CHANGE_COLUMN, TableSpec
 
 
 @dataclass(frozen=True)
-class ChangeWindow:
-    """The rows to read: stamped strictly after ``since`` and not after ``until``, where each is given.
+class Selection:
+    """The rows to read. With nothing given, that is the whole table.
 
-    Unstamped rows are read only while there is no ``since``. A table without change column is read whole.
+    Attributes:
+        stamp: The table's change column. Without one, ``since`` and ``until`` leave out no row.
+        since: Only rows stamped strictly later, which leaves out unstamped rows.
+        until: No rows stamped later.
+        period: Only rows in this period of another time column.
     """
 
-    column: str | None = None
+    stamp: str | None = None
     since: datetime | None = None
     until: datetime | None = None
+    period: Period | None = None
 
 
 @dataclass(frozen=True)
@@ -46,7 +51,7 @@ class SourceTable(Protocol):
     column_types: Mapping[str, str]
     """The source's own type of each column, by raw name and in table order."""
 
-    def scan(self, window: ChangeWindow) -> Scan: ...
+    def scan(self, selection: Selection) -> Scan: ...
 
 
 class Source(Protocol):
@@ -57,6 +62,14 @@ class Source(Protocol):
         """The table as it is now, or None if there is nothing to read."""
 
 
+def open_table(source: Source, spec: TableSpec) -> SourceTable:
+    """A table that the source must have."""
+    table = source.open(spec)
+    if table is None:
+        raise NoSuchTable(f"the source has no table {spec.name}")
+    return table
+
+
 def change_column_of(columns: Iterable[str], spec: TableSpec) -> str | None:
     """Which of a table's raw columns is its change column. One that the spec names must exist."""
     found = find_column(columns, spec.change_column or DEFAULT_CHANGE_COLUMN)
@@ -72,14 +85,16 @@ class FrameTable:
         self._rows = rows
         self.column_types = {name: source_types.get(name, kind) for name, kind in rows.dtypes}
 
-    def scan(self, window: ChangeWindow) -> Scan:
+    def scan(self, selection: Selection) -> Scan:
         rows = self._rows
-        if window.column:
-            stamp, kind = F.col(quoted(window.column)), rows.schema[window.column].dataType
-            if window.since:
-                rows = rows.where(stamp > time_literal(window.since, kind))
-            if window.until:
-                rows = rows.where(stamp.isNull() | (stamp <= time_literal(window.until, kind)))
+        if selection.period:
+            rows = rows.where(selection.period.condition(rows))
+        if selection.stamp:
+            stamp, kind = F.col(quoted(selection.stamp)), rows.schema[selection.stamp].dataType
+            if selection.since:
+                rows = rows.where(stamp > time_literal(selection.since, kind))
+            if selection.until:
+                rows = rows.where(stamp.isNull() | (stamp <= time_literal(selection.until, kind)))
         return Scan(rows)
 
 
@@ -93,5 +108,5 @@ class FrameSource:
     def table_names(self) -> list[str]:
         return sorted(self._tables)
 
-    def open(self, spec: TableSpec) -> FrameTable:
-        return FrameTable(self._tables[spec.name], self._source_types)
+    def open(self, spec: TableSpec) -> FrameTable | None:
+        return FrameTable(self._tables[spec.name], self._source_types) if spec.name in self._tables else None

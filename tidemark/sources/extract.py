@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.errors import MissingChangeColumn
 from tidemark.functions.names import clean_name, with_clean_names
 from tidemark.runtime.folders import literal_glob
-from tidemark.sources.base import ChangeWindow, Scan, Source, SourceTable, change_column_of
+from tidemark.sources.base import Scan, Selection, Source, SourceTable, change_column_of, open_table
 from tidemark.spec import TableSpec
 
 log = logging.getLogger(__name__)
@@ -30,19 +30,15 @@ def normalize(rows: DataFrame, column_types: Mapping[str, str]) -> DataFrame:
     return rows.withColumns(dict.fromkeys(map(clean_name, nulled), F.expr("CAST(NULL AS STRING)")))
 
 
-def extract(source: Source, spec: TableSpec, since: datetime | None = None) -> DataFrame | None:
-    """A table's normalized rows, only those stamped after ``since`` if given; None if there is nothing to read."""
-    table = source.open(spec)
-    if table is None:
-        return None
+def extract(source: Source, spec: TableSpec, since: datetime | None = None) -> DataFrame:
+    """A table's normalized rows, only those stamped after ``since`` if given."""
+    table = open_table(source, spec)
     return normalize(_scan(table, spec, since).rows, table.column_types)
 
 
-def extract_to_files(source: Source, spec: TableSpec, folder: str, since: datetime | None = None) -> DataFrame | None:
+def extract_to_files(source: Source, spec: TableSpec, folder: str, since: datetime | None = None) -> DataFrame:
     """Land an ``extract`` in a new folder, check the landed count with the source, and return the landed rows."""
-    table = source.open(spec)
-    if table is None:
-        return None
+    table = open_table(source, spec)
     scan = _scan(table, spec, since)
     rows = normalize(scan.rows, table.column_types)
     rows.write.parquet(folder)
@@ -52,7 +48,7 @@ def extract_to_files(source: Source, spec: TableSpec, folder: str, since: dateti
 
 
 def _scan(table: SourceTable, spec: TableSpec, since: datetime | None) -> Scan:
-    column = change_column_of(table.column_types, spec)
-    if since and column is None:
+    stamp = change_column_of(table.column_types, spec)
+    if since and stamp is None:
         raise MissingChangeColumn(f"{spec.name} has no change column to compare with {since}")
-    return table.scan(ChangeWindow(column, since))
+    return table.scan(Selection(stamp, since))

@@ -1,14 +1,12 @@
 """A folder of raw extracts, one ``<table>.parquet`` per table."""
 
-from collections import defaultdict
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.runtime.folders import Folder, literal_glob
 from tidemark.sources.base import FrameTable
 from tidemark.sources.catalog import Catalog
-from tidemark.sources.extract import UNREADABLE_TYPES
 from tidemark.spec import TableSpec
 
 SUFFIX = ".parquet"
@@ -16,28 +14,30 @@ SUFFIX = ".parquet"
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a folder of extracts."""
-    return spark.read.parquet(literal_glob(Folder(spark, folder).child(name + SUFFIX).path))
+    return spark.read.parquet(literal_glob(f"{folder}/{name}{SUFFIX}"))
 
 
 class ParquetSource:
-    """The extracts in a folder. The catalog of the database that they came from, if given, says which tables
-    to sync and which columns are unreadable; a listed table without an extract is empty.
+    """The extracts that a folder holds when this object is made, or only those named in ``extracts``.
+
+    The catalog of the database that they came from, if given, says which tables to sync and which columns
+    are unreadable. A table that it lists and that has no extract is empty.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, catalog: Catalog | None = None):
-        self._folder = Folder(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, catalog: Catalog | None = None, extracts: Collection[str] | None = None
+    ):
+        self._spark = spark
+        self._folder = folder
         self._catalog = catalog
-        self._unreadable: dict[str, dict[str, str]] = defaultdict(dict)
-        if catalog:
-            for column in catalog.synced_columns().where(F.col("data_type").isin(*UNREADABLE_TYPES)).collect():
-                self._unreadable[column.table_name][column.column_name] = column.data_type
+        found = [name.removesuffix(SUFFIX) for name in Folder(spark, folder).names(f"*{SUFFIX}")]
+        self._extracts = [name for name in found if extracts is None or name in extracts]
+        self._unreadable: Mapping[str, Mapping[str, str]] = catalog.unreadable_columns() if catalog else {}
 
     def table_names(self) -> list[str]:
-        if self._catalog:
-            return self._catalog.table_names()
-        return [name.removesuffix(SUFFIX) for name in self._folder.names(f"*{SUFFIX}")]
+        return self._catalog.table_names() if self._catalog else self._extracts
 
     def open(self, spec: TableSpec) -> FrameTable | None:
-        if not self._folder.child(spec.name + SUFFIX).exists():
+        if spec.name not in self._extracts:
             return None
-        return FrameTable(read_table(self._folder.spark, self._folder.path, spec.name), self._unreadable[spec.name])
+        return FrameTable(read_table(self._spark, self._folder, spec.name), self._unreadable.get(spec.name, {}))

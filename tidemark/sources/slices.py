@@ -10,7 +10,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.runtime.database import identifier
+from tidemark.runtime.dialects import identifier
 
 SAMPLE_ROWS_PER_SLICE = 250
 
@@ -48,6 +48,13 @@ def slice_conditions(columns: Sequence[str], bounds: Sequence[Bound]) -> list[st
     ]
 
 
+def hash_slice_conditions(key: str, slices: int) -> list[str]:
+    """The same for the quoted name of a row key. Hashes are spread evenly, so equal ranges are equal slices."""
+    bounds = sorted({f"{0x10000 * step // slices:04x}" for step in range(slices)})
+    ranges = [f"{key} >= '{low}' AND {key} < '{high}'" for low, high in pairwise(bounds)]
+    return [*ranges, f"({key} >= '{bounds[-1]}' OR {key} < '{bounds[0]}' OR {key} IS NULL)"]
+
+
 def _from(names: Sequence[str], bound: Bound) -> str:
     if not bound:
         return "1 = 1"

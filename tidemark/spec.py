@@ -82,8 +82,8 @@ class TableSpec:
     slices: int = 8
 
     def __post_init__(self) -> None:
-        if self.is_feed and not self.keys:
-            raise ValueError(f"{self.name}: a feed needs key_column or business_keys to be merged by")
+        if self.is_feed or self.changed_only:
+            self.required_keys()
         if self.protect_newer and not self.version_order:
             raise ValueError(f"{self.name}: protect_newer needs version_order")
         if SOURCE_STAMP in self.version_order and not self.keep_source_stamp:
@@ -94,10 +94,16 @@ class TableSpec:
         """The columns that merges match on; none for a table that can only be overwritten."""
         return self.business_keys or ((self.key_column,) if self.key_column else ())
 
+    def required_keys(self) -> tuple[str, ...]:
+        """``keys``, for a job that cannot do without."""
+        if not self.keys:
+            raise ValueError(f"{self.name} needs key_column or business_keys to match rows by")
+        return self.keys
+
     @property
     def merge_rule(self) -> MergeRule:
         keep = (CREATED_DATE,) if self.keep_created_date else ()
-        return MergeRule(self.keys, self.version_order, self.protect_newer, self.key_column, keep)
+        return MergeRule(self.required_keys(), self.version_order, self.protect_newer, self.key_column, keep)
 
 
 def specs_from_config(config: DataFrame) -> list[TableSpec]:

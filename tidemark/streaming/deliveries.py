@@ -1,11 +1,15 @@
-"""Read arriving files as a stream."""
+"""Read arriving files as a stream, and run a stream from its stored progress."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tidemark.sinks.lake import Lake
 
-def read_deliveries(spark: SparkSession, inbox: str, schema: StructType | str, max_files: int | None = None) -> DataFrame:
+
+def read_deliveries(
+    spark: SparkSession, inbox: str, schema: StructType | str, max_files: int | None = None
+) -> DataFrame:
     """The Parquet files that arrive anywhere under ``inbox``, at most ``max_files`` per micro-batch."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_files:
@@ -13,6 +17,11 @@ def read_deliveries(spark: SparkSession, inbox: str, schema: StructType | str, m
     return reader.parquet(inbox)
 
 
+def resumable(writer: DataStreamWriter, lake: Lake, table: str) -> DataStreamWriter:
+    """Keep the stream's checkpoint with the rest of its table's state."""
+    return writer.option("checkpointLocation", lake.state(table).child("stream").path)
+
+
 def drain(writer: DataStreamWriter) -> None:
     """Resume from the stored progress, work off everything that has arrived, and stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

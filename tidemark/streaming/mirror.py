@@ -1,4 +1,4 @@
-"""Keep a lake table current from a stream of row versions or log rows.
+"""Keep a table current from a stream of row versions or log rows.
 
 The table itself remembers what it has seen. So no row is ever too late, no state store grows without bound,
 and a micro-batch that is replayed after a failure changes no row.
@@ -11,37 +11,46 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.functions.audit import Audit
 from tidemark.jobs.landing import prepare
+from tidemark.jobs.targets import Targets
+from tidemark.operators.merge import MergeRule
+from tidemark.runtime.retry import until_unraced
 from tidemark.sinks import lake_edits
-from tidemark.sinks.lake import Draft, Lake, Version
+from tidemark.sinks.lake import Draft
+from tidemark.sinks.versions import Version
 from tidemark.spec import TableSpec
+from tidemark.streaming.deliveries import resumable
 
+Edit = Callable[[Draft, DataFrame, MergeRule], Version]
 
-def upsert_stream(stream: DataFrame, spec: TableSpec, lake: Lake, source_types: Mapping[str, str]) -> DataStreamWriter:
+
+def upsert_stream(
+    stream: DataFrame, spec: TableSpec, targets: Targets, source_types: Mapping[str, str] | None = None
+) -> DataStreamWriter:
     """Keep the latest version of each key, whether versions arrive late, twice or out of order."""
     if not spec.protect_newer:
         raise ValueError(f"{spec.name}: a stream has no order, so it needs version_order and protect_newer")
-    return _writer(stream, spec, lake, source_types, lambda draft, rows: lake_edits.upsert(draft, rows, spec.merge_rule))
+    return _writer(stream, spec, targets, source_types or {}, lake_edits.upsert)
 
 
-def append_stream(stream: DataFrame, spec: TableSpec, lake: Lake, source_types: Mapping[str, str]) -> DataStreamWriter:
+def append_stream(
+    stream: DataFrame, spec: TableSpec, targets: Targets, source_types: Mapping[str, str] | None = None
+) -> DataStreamWriter:
     """Append each key exactly once, however long after its first row a repeat arrives."""
-
-    def append(draft: Draft, rows: DataFrame) -> Version:
-        # Landed first, so that the row key is hashed once and not by each pass over the batch.
-        return lake_edits.append_new(draft, draft.write(rows).read(), spec.keys)
-
-    return _writer(stream, spec, lake, source_types, append)
+    return _writer(stream, spec, targets, source_types or {}, lake_edits.append_new)
 
 
 def _writer(
-    stream: DataFrame,
-    spec: TableSpec,
-    lake: Lake,
-    source_types: Mapping[str, str],
-    edit: Callable[[Draft, DataFrame], Version],
+    stream: DataFrame, spec: TableSpec, targets: Targets, source_types: Mapping[str, str], edit: Edit
 ) -> DataStreamWriter:
+    table, rule = targets.lake.table(spec.name), spec.merge_rule
+
+    def publish(rows: DataFrame) -> Version:
+        with table.draft() as draft:
+            return edit(draft, rows, rule)
+
     def load(delivery: DataFrame, batch_id: int) -> None:
-        with lake.table(spec.name).draft() as draft:
-            edit(draft, prepare(delivery, spec, source_types, Audit(source_system=lake.source_system)))
+        rows = prepare(delivery, spec, source_types, Audit(source_system=targets.lake.source_system))
+        until_unraced(lambda: publish(rows))
+        targets.update_warehouse(spec)
 
-    return stream.writeStream.foreachBatch(load).option("checkpointLocation", lake.state(spec.name).child("stream").path)
+    return resumable(stream.writeStream.foreachBatch(load), targets.lake, spec.name)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.functions.times import start_of_hour
 from tidemark.sinks.lake import Lake
+from tidemark.streaming.deliveries import resumable
 
 
 def hourly_progress(rows: DataFrame, stamp: str, occurred: str) -> DataFrame:
@@ -33,4 +34,4 @@ def progress_stream(stream: DataFrame, stamp: str, occurred: str, lake: Lake, na
         lake.table(name).overwrite(figures.repartition(1))
 
     writer = hourly_progress(stream, stamp, occurred).writeStream.outputMode("complete").foreachBatch(publish)
-    return writer.option("checkpointLocation", lake.state(name).child("stream").path)
+    return resumable(writer, lake, name)

@@ -11,10 +11,12 @@ from tidemark.errors import ConcurrentUpdate, OutOfOrderSnapshot
 from tidemark.functions.audit import Audit
 from tidemark.functions.names import columns_except, packed
 from tidemark.jobs.landing import prepare
+from tidemark.jobs.targets import Targets
 from tidemark.runtime.folders import literal_glob
 from tidemark.sinks.journal import Journal
-from tidemark.sinks.lake import Lake, Operation
+from tidemark.sinks.versions import Operation
 from tidemark.spec import TableSpec
+from tidemark.streaming.deliveries import resumable
 
 
 class SnapshotMirror:
@@ -26,20 +28,25 @@ class SnapshotMirror:
     """
 
     def __init__(
-        self, stream: DataFrame, snapshot: str, spec: TableSpec, lake: Lake, source_types: Mapping[str, str] | None = None
+        self,
+        stream: DataFrame,
+        snapshot: str,
+        spec: TableSpec,
+        targets: Targets,
+        source_types: Mapping[str, str] | None = None,
     ):
         self._stream = stream
         self._snapshot = snapshot
         self._spec = spec
-        self._lake = lake
+        self._keys = list(spec.required_keys())
+        self._targets = targets
         self._source_types = source_types or {}
-        self._table = lake.table(spec.name)
-        self._state = lake.state(spec.name)
+        self._table = targets.lake.table(spec.name)
+        self._state = targets.lake.state(spec.name)
         self._journal = Journal(self._state.child("held"), "held.json")
 
     def writer(self) -> DataStreamWriter:
-        checkpoint = self._state.child("stream").path
-        return self._stream.writeStream.foreachBatch(self.receive).option("checkpointLocation", checkpoint)
+        return resumable(self._stream.writeStream.foreachBatch(self.receive), self._targets.lake, self._spec.name)
 
     def receive(self, delivery: DataFrame, batch_id: int) -> None:
         """Hold a micro-batch, unless it is a replay, and publish the extracts that it completes."""
@@ -78,22 +85,24 @@ class SnapshotMirror:
         return version.properties.get("snapshot_no") if version else None
 
     def _publish(self, extracts: list[tuple[int, list[str]]]) -> None:
-        keys = list(self._spec.keys)
         for number, folders in extracts:
             since = F.lit(number).cast(self._stream.schema[self._snapshot].dataType)
             rows = self._extract(number, folders)
             with self._table.draft() as draft:
                 if draft.base:
-                    stored = self._table.read(draft.base).select(*keys, "since_snapshot")
-                    rows, since = rows.join(stored.hint("merge"), keys, "left"), F.coalesce("since_snapshot", since)
+                    stored = draft.stored().select(*self._keys, "since_snapshot")
+                    rows = rows.join(stored.hint("merge"), self._keys, "left")
+                    since = F.coalesce("since_snapshot", since)
                 merged = draft.write(rows.withColumn("since_snapshot", since))
                 draft.publish(Operation.MIRROR, merged, snapshot_no=number)
+        self._targets.update_warehouse(self._spec)
 
     def _extract(self, number: int, folders: list[str]) -> DataFrame:
         """A complete extract with one row per key."""
+        lake, keys = self._targets.lake, self._keys
         paths = [literal_glob(self._state.child("deliveries").child(name).path) for name in folders]
-        raw = self._lake.spark.read.schema(self._stream.schema).parquet(*paths).where(F.col(self._snapshot) == number)
-        audit = Audit(source_system=self._lake.source_system)
-        rows, keys = prepare(raw.drop(self._snapshot), self._spec, self._source_types, audit), self._spec.keys
+        raw = lake.spark.read.schema(self._stream.schema).parquet(*paths).where(F.col(self._snapshot) == number)
+        audit = Audit(source_system=lake.source_system)
+        rows = prepare(raw.drop(self._snapshot), self._spec, self._source_types, audit)
         any_row = F.first(packed(columns_except(rows, *keys))).alias("_row")
         return rows.groupBy(*keys).agg(any_row, F.count("*").alias("copies")).select(*keys, "_row.*", "copies")
