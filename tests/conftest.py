@@ -13,7 +13,7 @@ from tidemark import JdbcWarehouse, Lake, ParquetWarehouse, RetryPolicy, Targets
 from tidemark.runtime import tuning
 from tidemark.runtime.database import EmbeddedDatabase
 
-pytest.register_assert_rewrite("tests.sql_comparison")
+pytest.register_assert_rewrite("tests.helpers", "tests.sql_comparison")
 
 # Settings under which a handful of rows takes the paths meant for huge tables, in a zone with daylight saving.
 LARGE_SCALE = {
@@ -41,13 +41,15 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(name, value)
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory) -> SparkSession:
+    """A local session that, like a cluster, runs a failed task again."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "20")

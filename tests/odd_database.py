@@ -76,7 +76,14 @@ LOG = {
     "logged_at": TIME,
     STAMP: TIME,
 }
-COUNTY = {"county_id": ID, "county_name": TEXT, "state_code": TEXT, "utc_offset": NUMBER, "is_active": FLAG, STAMP: TIME}
+COUNTY = {
+    "county_id": ID,
+    "county_name": TEXT,
+    "state_code": TEXT,
+    "utc_offset": NUMBER,
+    "is_active": FLAG,
+    STAMP: TIME,
+}
 
 SOURCE_TYPES = {"mortgage_amount": "money", "bid_amount": "money", "buyer_ref": "sql_variant"}
 
@@ -151,9 +158,7 @@ class _Maker:
             state[lead_id] = self.edited(state[lead_id], LEAD) | {STAMP: stamp}
             changes.append({"change_id": change_id, "batch_no": batch_no, "committed_at": commit, **state[lead_id]})
         current = [
-            self._chance.choice(
-                [lead, self.edited(lead, LEAD), lead | {"home_phone": lead["cell_phone"], "cell_phone": lead["home_phone"]}]
-            )
+            self._chance.choice([lead, self.edited(lead, LEAD), _with_phones_swapped(lead)])
             for lead in list(state.values())[2:]
         ]
         return everyone[: count * 3 // 4], changes + changes[::5] + changes[:1] * 9, current
@@ -173,6 +178,10 @@ class _Maker:
         return self.with_twins(NUMBER_ENTRY, rows)
 
 
+def _with_phones_swapped(lead: dict) -> dict:
+    return lead | {"home_phone": lead["cell_phone"], "cell_phone": lead["home_phone"]}
+
+
 def _catalog(tables: dict) -> dict:
     with_data = ["lead_intake", "delivery_responses", "phone_blacklist", "intake_logs", "counties"]
     listed = [
@@ -204,7 +213,11 @@ def _catalog(tables: dict) -> dict:
     names = {"table_name": TEXT, "table_schema": TEXT}
     return {
         "source_tables": table([(*entry, "VIEW") for entry in listed], **names, table_type=TEXT),
-        "source_columns": table(columns, **names, column_name=TEXT, data_type=TEXT, ordinal_position=NUMBER, is_current=FLAG),
-        "sync_config": table(config, table_name=TEXT, key_column=TEXT, target_table=TEXT, is_excluded=FLAG, is_required=FLAG),
+        "source_columns": table(
+            columns, **names, column_name=TEXT, data_type=TEXT, ordinal_position=NUMBER, is_current=FLAG
+        ),
+        "sync_config": table(
+            config, table_name=TEXT, key_column=TEXT, target_table=TEXT, is_excluded=FLAG, is_required=FLAG
+        ),
         "watermark_files": table(WATERMARK_FILES.items(), table_name=TEXT, file_text=TEXT),
     }

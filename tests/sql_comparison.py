@@ -17,6 +17,10 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    return _tuples(run_sql(sql, data_dir))
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same columns in the same order and of the same types, and the same rows equally often."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
@@ -32,4 +36,8 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 def _rows(table: pa.Table) -> Counter:
     """Rows as text, in which NaN equals itself."""
-    return Counter(map(repr, zip(*(column.to_pylist() for column in table.columns))))
+    return Counter(map(repr, _tuples(table)))
+
+
+def _tuples(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns)))

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.errors import CopiesDiffer, NoSuchTable, SyncError
+from tidemark.errors import BadSettings, CopiesDiffer, NoSuchTable, SyncError
 from tidemark.functions.times import Period, parse_time
 from tidemark.jobs import maintenance
 from tidemark.jobs.backfill import MonthlyBackfill
@@ -137,14 +137,17 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit code is 1 if it failed for any table."""
+    """Run a command. The exit code is 1 if it failed for any table, and 2 if arguments or settings are wrong."""
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tidemark").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("tidemark").getOrCreate()
-    command, settings = arguments.pop("command"), load_settings(spark, arguments.pop("settings"))
+    command, path = arguments.pop("command"), arguments.pop("settings")
     try:
-        command(settings, **arguments)
+        command(load_settings(spark, path), **arguments)
+    except BadSettings as error:
+        log.error("%s", error)
+        return 2
     except SyncError as error:
         log.error("%s", error)
         return 1

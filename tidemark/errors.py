@@ -53,6 +53,10 @@ class CopiesDiffer(SyncError):
     """A copy of a table does not hold what its source holds."""
 
 
+class BadSettings(ValueError):
+    """A settings file cannot be read, or holds something unknown or contradictory."""
+
+
 class CountMismatch(Exception):
     """Rows were lost or doubled between two places. Repeating the transfer may cure it."""
 

@@ -26,15 +26,20 @@ def row_text(rows: DataFrame, columns: Sequence[str]) -> Column:
     return F.expr(f"concat_ws({', '.join([repr(SEPARATOR), *_texts_sql(rows, columns)])})")
 
 
+def key_of_text(text: Column) -> Column:
+    """The key for a row's text: its SHA-256 in lower-case hex."""
+    return F.sha2(text, 256)
+
+
 def row_key(rows: DataFrame, columns: Sequence[str]) -> Column:
     """The plain row key. Nulls are skipped and ``||`` is not escaped, so different rows can share one."""
-    return F.sha2(row_text(rows, columns), 256)
+    return key_of_text(row_text(rows, columns))
 
 
 def null_safe_row_key(rows: DataFrame, columns: Sequence[str]) -> Column:
     """A key that different rows never share: each value is hashed as ``length:text``, and null as ``-``."""
     values = [f"coalesce(concat(length({text}), ':', {text}), '-')" for text in _texts_sql(rows, columns)]
-    return F.expr(f"sha2(concat({', '.join(values)}), 256)")
+    return key_of_text(F.expr(f"concat({', '.join(values)})"))
 
 
 def with_row_key(

@@ -43,6 +43,11 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def latest(*moments: datetime | None) -> datetime | None:
+    """The greatest of the times that are known, or None if none is."""
+    return max(filter(None, moments), default=None)
+
+
 def time_text(moment: datetime) -> str:
     """``YYYY-MM-DD HH:MM:SS`` plus any fraction without trailing zeros."""
     text = moment.isoformat(" ")
@@ -73,6 +78,11 @@ def zone_free_sql(field: StructField) -> str:
     return quoted(field.name)
 
 
+def zone_free(rows: DataFrame, column: str) -> Column:
+    """``zone_free_sql`` as a column of the same name."""
+    return F.expr(zone_free_sql(rows.schema[column])).alias(column)
+
+
 def micros_between(earlier: Column, later: Column) -> Column:
     """``later - earlier`` in microseconds. Unlike ``timestampdiff`` it never passes through the session zone."""
     return ((later - earlier).cast("decimal(20,6)") * 1_000_000).cast("bigint")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.errors import ConcurrentUpdate, SchemaMismatch, require_count
-from tidemark.functions.audit import Audit
 from tidemark.functions.times import Period, parse_time, time_text, utc_now, zone_free_sql
 from tidemark.jobs.landing import justified_watermark, land, newest_stamp_sql
 from tidemark.jobs.targets import Targets
@@ -123,7 +122,7 @@ class MonthlyBackfill:
 
     def _load(self, table: SourceTable, chunk: str, progress: Progress) -> None:
         spec, selection = self._spec, Selection(period=period_of(chunk, self._month_column))
-        audit = Audit(parse_time(progress.run_time), self._targets.lake.source_system)
+        audit = self._targets.audit(parse_time(progress.run_time))
         landed = self._targets.retry.call(
             f"reading {spec.name} for {chunk}",
             lambda: land(table.scan(selection), spec, table.column_types, audit, self._table.write),

@@ -57,4 +57,5 @@ def expired_files(table: LakeTable, keep_versions: int) -> list[str]:
 
 
 def _used_files(versions: Sequence[Version]) -> set[DataFile]:
-    return {file for version in versions for file in (*version.files, *(version.patch.deleted if version.patch else ()))}
+    deleted_keys = {file for version in versions if version.patch for file in version.patch.deleted}
+    return deleted_keys.union(*(version.files for version in versions))

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.errors import CopiesDiffer, DeleteRefused, SchemaMismatch, require_delete_share
-from tidemark.functions.audit import DELETED_AT, IS_DELETED, Audit
+from tidemark.functions.audit import DELETED_AT, IS_DELETED
 from tidemark.functions.names import all_filled, clean_name
 from tidemark.functions.row_keys import content_columns
 from tidemark.functions.times import Period, time_literal, utc_now
-from tidemark.jobs.landing import land, prepare
+from tidemark.jobs.landing import Landed, land, prepare
 from tidemark.jobs.targets import Targets
 from tidemark.operators.changes import change_feed
 from tidemark.operators.merge import latest_per_key
@@ -77,7 +77,7 @@ def sweep_table(source: Source, spec: TableSpec, targets: Targets, run_time: dat
     """Carry the source's deletes over to lake and warehouse: as marks if the table has ``soft_deletes``."""
     table, keys = targets.lake.table(spec.name), spec.required_keys()
     source_table = open_table(source, spec)
-    rows = prepare(source_table.scan(Selection()).rows, spec, source_table.column_types, Audit()).select(*keys)
+    rows = prepare(source_table.scan(Selection()).rows, spec, source_table.column_types, targets.audit()).select(*keys)
     if not spec.allow_empty and rows.isEmpty():
         raise DeleteRefused(f"{spec.name}: the source is empty, and allow_empty is not set")
     if spec.soft_deletes:
@@ -93,12 +93,14 @@ def resync_table(
 ) -> Version:
     """Reload a period of a source column into lake and warehouse. The watermark stays where it is."""
     table, keys = targets.lake.table(spec.name), spec.required_keys()
-    source_table, audit = open_table(source, spec), Audit(run_time or utc_now(), targets.lake.source_system)
     with table.draft(table.version()) as draft:
-        landed = targets.retry.call(
-            f"reading {spec.name}",
-            lambda: land(source_table.scan(Selection(period=period)), spec, source_table.column_types, audit, draft.write),
-        )
+
+        def read() -> Landed:
+            source_table = open_table(source, spec)
+            scan = source_table.scan(Selection(period=period))
+            return land(scan, spec, source_table.column_types, targets.audit(run_time), draft.write)
+
+        landed = targets.retry.call(f"reading {spec.name}", read)
         batch = draft.write(latest_per_key(landed.written.read(), keys, spec.version_order))
         inside = replace(period, column=clean_name(period.column)).condition(batch.read())
         version = lake_edits.replace_where(draft, inside, batch, keys)

@@ -8,20 +8,23 @@ import logging
 from dataclasses import replace
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tidemark.errors import DeleteRefused, LakeUnwritable, NameClash, require_count, require_delete_share
-from tidemark.functions.audit import AUDIT_COLUMNS, CREATED_DATE, Audit
-from tidemark.functions.times import utc_now
-from tidemark.jobs.landing import Landed, land
+from tidemark.functions.audit import AUDIT_COLUMNS, CREATED_DATE
+from tidemark.functions.times import latest
+from tidemark.jobs.landing import Landed, land, prepare
 from tidemark.jobs.read_plan import Action, plan_read
 from tidemark.jobs.reports import Outcome, TableReport
 from tidemark.jobs.targets import Targets
-from tidemark.operators.changes import change_feed, count_churn
-from tidemark.operators.merge import latest_per_key, widened
+from tidemark.operators.changes import Churn, change_feed, count_churn
+from tidemark.operators.merge import latest_per_key, one_per_key, widened
 from tidemark.runtime.retry import summarize, until_unraced
 from tidemark.sinks import lake_edits
 from tidemark.sinks.lake import Draft
 from tidemark.sinks.versions import Operation, Version
-from tidemark.sources.base import Source
+from tidemark.sources.base import Selection, Source
 from tidemark.spec import SOURCE_STAMP, Mode, TableSpec
 
 log = logging.getLogger(__name__)
@@ -47,7 +50,7 @@ class TableSync:
         self._targets = targets
         self._mode = Mode(mode)
         self._until = until
-        self._audit = Audit(run_time or utc_now(), targets.lake.source_system)
+        self._audit = targets.audit(run_time)
         self.report = TableReport(spec.name)
 
     def run(self) -> TableReport:
@@ -79,13 +82,13 @@ class TableSync:
             report.old_watermark = report.new_watermark = watermark.read()
             landed = self._extract(draft)
             if report.rows_read == 0:
-                self._handle_empty(draft)
+                self._handle_empty(draft, landed)
                 return Outcome.EMPTY
             version = self._write(draft, landed)
-        mark = landed.watermark
-        if mark and report.old_watermark and report.action == Action.UPSERT:
-            mark = max(mark, report.old_watermark)
-        if mark:
+        if mark := landed.watermark:
+            # An overlap may read nothing but older rows. Only a complete read can take the watermark back.
+            if report.action == Action.UPSERT:
+                mark = latest(mark, report.old_watermark)
             watermark.store(version.number, mark)
             report.new_watermark = mark
         report.has_row_key = bool(self._spec.key_column)
@@ -134,21 +137,30 @@ class TableSync:
         if has_repeats:
             rows = latest_per_key(rows, spec.keys, spec.version_order)
         if spec.changed_only and draft.base:
-            ignore = (*AUDIT_COLUMNS, SOURCE_STAMP, *spec.unhashed_columns)
-            changes = change_feed(widened(stored, rows), rows, spec.keys, ignore, keep=(CREATED_DATE,))
-            return lake_edits.apply_changes(draft, draft.write(changes).read(), spec.keys)
+            changes = draft.write(self._real_changes(widened(stored, rows), rows, churn))
+            return lake_edits.apply_changes(draft, changes.read(), spec.keys)
         merged = draft.write(rows) if has_repeats else landed.written
         require_count(f"the lake copy of {spec.name}", merged.rows, churn.source_keys)
         return draft.publish(Operation.MIRROR, merged)
 
-    def _handle_empty(self, draft: Draft) -> None:
+    def _real_changes(self, stored: DataFrame, rows: DataFrame, churn: Churn) -> DataFrame:
+        """The change feed from the stored rows to an extract with unique keys. Updates keep their creation date."""
+        spec = self._spec
+        if churn.target_keys < churn.target_rows:
+            # A first load keeps repeated keys. That they now become one row is a change too.
+            stored, rows = one_per_key(stored, spec.keys, "_copies"), rows.withColumn("_copies", F.expr("1L"))
+        ignore = (*AUDIT_COLUMNS, SOURCE_STAMP, *spec.unhashed_columns)
+        return change_feed(stored, rows, spec.keys, ignore, keep=(CREATED_DATE,)).drop("_copies")
+
+    def _handle_empty(self, draft: Draft, landed: Landed | None) -> None:
         """An empty source is more often an accident than a fact, so emptying the mirror needs permission."""
         spec, version = self._spec, draft.base
         log.warning("the extract of %s is empty", spec.name)
         if version is None:
             return
-        if self.report.action == Action.MIRROR and spec.allow_empty:
-            version = draft.table.publish(version, Operation.MIRROR, version.schema, files=())
+        if self.report.action != Action.UPSERT and spec.allow_empty:
+            schema = landed.written.schema if landed else version.schema
+            version = draft.table.publish(version, Operation.MIRROR, schema, files=())
         elif self.report.action == Action.MIRROR and self._mode == Mode.SNAPSHOT:
             raise DeleteRefused(f"{spec.name}: the extract is empty, and allow_empty is not set")
         self._pass_on(version)
@@ -184,13 +196,17 @@ def adopt_table(
 ) -> None:
     """Take a table over from another job: store its watermark and load the rows that it had loaded by then.
 
-    The next incremental run then carries on exactly where that job stopped. A table that already has a watermark
-    is left alone.
+    The next incremental run then carries on exactly where that job stopped. Without a watermark nothing is known
+    to be loaded, so the table starts empty and that run mirrors it whole. A table that has been synced or taken
+    over before is left alone.
     """
-    stored = targets.lake.watermark(spec.name)
-    if spec.is_excluded or stored.read():
+    table, stored = targets.lake.table(spec.name), targets.lake.watermark(spec.name)
+    if spec.is_excluded or stored.read() or table.current():
         return
-    if spec.keys:
-        TableSync(source, spec, targets, Mode.SNAPSHOT, run_time, until=watermark).seed()
     if watermark:
+        if spec.keys:
+            TableSync(source, spec, targets, Mode.SNAPSHOT, run_time, until=watermark).seed()
         stored.store(0, watermark)
+    elif spec.keys and (source_table := source.open(replace(spec, slices=1))):
+        shape = prepare(source_table.scan(Selection()).rows, spec, source_table.column_types, targets.audit())
+        table.publish(None, Operation.LOAD, shape.schema.toNullable(), files=())

@@ -3,11 +3,14 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import functions as F
 
 from tidemark.errors import require_count
+from tidemark.functions.audit import Audit
+from tidemark.functions.times import utc_now
 from tidemark.operators.merge import latest_per_key
 from tidemark.runtime.folders import folder_name
 from tidemark.runtime.frames import union_all
@@ -36,6 +39,10 @@ class Targets:
     warehouse: Warehouse | None = None
     retry: RetryPolicy = RetryPolicy()
 
+    def audit(self, run_time: datetime | None = None) -> Audit:
+        """The audit values for rows that are loaded at ``run_time``, by default now."""
+        return Audit(run_time or utc_now(), self.lake.source_system)
+
     def has_warehouse_table(self, spec: TableSpec) -> bool:
         return self.warehouse is not None and spec.target_table is not None
 
@@ -69,22 +76,23 @@ class Targets:
             pending = [table.version(number) for number in range(delivered + 1, version.number + 1)]
         if pending and all(step.patch is not None for step in pending):
             with table.draft(version) as scratch:
-                counts = self.warehouse.patch(spec.target_table, *_net_patch(scratch, pending, spec.keys))
+                counts = self.warehouse.patch(spec.target_table, *_net_patch(scratch, pending, spec))
             if counts.rows == version.rows:
                 return counts
             log.warning("%s has %d rows and the lake %d; reloading it", spec.target_table, counts.rows, version.rows)
-        whole = Load(table.read_files(version.files, version.schema), spec.keys, version.rows)
+        whole = Load(table.read_files(version.files, version.schema), spec.keys, version.rows, spec.key_column)
         is_full_mirror = version.operation == Operation.MIRROR and version.patch is None
         if pending and is_full_mirror and set(table.version(delivered).schema) <= set(version.schema):
             return self.warehouse.mirror(spec.target_table, whole)
         return self.warehouse.overwrite(spec.target_table, whole)
 
 
-def _net_patch(scratch: Draft, versions: Sequence[Version], keys: Sequence[str]) -> tuple[Load, Load | None]:
+def _net_patch(scratch: Draft, versions: Sequence[Version], spec: TableSpec) -> tuple[Load, Load | None]:
     """The rows to upsert and the keys to delete that stand for the patches of successive versions."""
-    table, last = scratch.table, versions[-1]
+    table, last, keys = scratch.table, versions[-1], spec.keys
     if len(versions) == 1 and last.operation in (Operation.UPSERT, Operation.APPEND):
-        return Load(table.read_files(last.patch.upserted, last.schema), keys, row_count(last.patch.upserted)), None
+        rows = table.read_files(last.patch.upserted, last.schema)
+        return Load(rows, keys, row_count(last.patch.upserted), spec.key_column), None
     steps = union_all(
         table.read_files(files, last.schema).withColumns({"_version": F.lit(step.number), "_deleted": F.lit(deleted)})
         for step in versions
@@ -93,5 +101,5 @@ def _net_patch(scratch: Draft, versions: Sequence[Version], keys: Sequence[str])
     )
     net = scratch.write(latest_per_key(steps, keys, ["_version"]).drop("_version")).read()
     upserts, deletes = net.selectExpr("count_if(NOT _deleted)", "count_if(_deleted)").first()
-    upserted = Load(net.where("NOT _deleted").drop("_deleted"), keys, upserts)
+    upserted = Load(net.where("NOT _deleted").drop("_deleted"), keys, upserts, spec.key_column)
     return upserted, Load(net.where("_deleted").select(*keys), keys, deletes) if deletes else None

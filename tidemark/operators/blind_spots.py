@@ -1,15 +1,16 @@
 """Changes that a sync by row key and watermark cannot see."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.names import columns_except, packed
+from tidemark.functions.names import columns_except, packed, quoted
 from tidemark.functions.row_keys import row_text
-from tidemark.functions.times import micros_between
+from tidemark.functions.times import latest, micros_between, time_literal, zone_free
 from tidemark.operators.skew import lookup_join
-from tidemark.runtime.frames import collected
+from tidemark.runtime.frames import bounded_rows, small_frame
 
 
 def hidden_changes(
@@ -41,13 +42,16 @@ def hidden_changes(
     ).where("hidden_from_key OR hidden_from_watermark")
 
 
-def batch_watermarks(loaded: DataFrame, changes: DataFrame, batch: str, stamp: str) -> DataFrame:
-    """Per batch, the ``watermark`` that its run starts from: the greatest stamp loaded or in an earlier batch."""
+def batch_watermarks(loaded: DataFrame, changes: DataFrame, batch: str, stamp: str) -> dict[int, datetime | None]:
+    """Per batch, ascending, the watermark that its run starts from: the greatest stamp loaded or read before it."""
     stamps = changes.select(batch, stamp).unionByName(loaded.select(stamp), allowMissingColumns=True)
-    # One row per run, so the window needs no partitioning. The first load has no batch number and sorts first.
-    earlier = Window.orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
-    newest = stamps.groupBy(batch).agg(F.max(stamp).alias("_newest"))
-    return newest.select(batch, F.max("_newest").over(earlier).alias("watermark")).where(F.col(batch).isNotNull())
+    # The first load has no batch number.
+    newest = dict(bounded_rows(stamps.groupBy(batch).agg(F.max(zone_free(stamps, stamp)))))
+    watermark, marks = newest.pop(None, None), {}
+    for number in sorted(newest):
+        marks[number] = watermark
+        watermark = latest(watermark, newest[number])
+    return marks
 
 
 def missed_versions(
@@ -58,8 +62,9 @@ def missed_versions(
     ``reason`` is unstamped, equal or late, and ``behind_micros`` says by how much. A version is ``superseded``,
     and its loss harmless, if one that comes later in ``commit_order`` is read for the same key.
     """
-    marks = batch_watermarks(loaded, changes, batch, stamp)
-    versions = changes.select(*commit_order, batch, *keys, stamp).join(F.broadcast(collected(marks)), batch)
+    marks = batch_watermarks(loaded, changes, batch, stamp).items()
+    runs = small_frame(changes.sparkSession, marks, f"{quoted(batch)} bigint, watermark timestamp_ntz")
+    versions = changes.select(*commit_order, batch, *keys, zone_free(changes, stamp)).join(F.broadcast(runs), batch)
     stamped, watermark = F.col(stamp), F.col("watermark")
     is_read = watermark.isNull() | (stamped > watermark).eqNullSafe(True)
     last_read = versions.where(is_read).groupBy(*keys).agg(F.max(packed(commit_order)).alias("_last_read"))
@@ -79,21 +84,36 @@ def overlap_tradeoff(
 ) -> DataFrame:
     """Per overlap margin: the rows that the runs would recover, still miss, and read once more than needed.
 
-    Each row is held against the watermarks of its own and all later runs. Tasks total the outcome per margin,
-    so nothing but those totals is shuffled.
+    Watermarks never fall, so a row is read by an unbroken series of runs from its own on. Its length is found by
+    a binary search among the watermarks. Tasks total the outcome per margin, and nothing else is shuffled.
     """
     marks = batch_watermarks(loaded, changes, batch, stamp)
-    later_runs = Window.orderBy(batch).rowsBetween(1, Window.unboundedFollowing)
-    runs = collected(marks.withColumn("_later", F.collect_list(F.struct("watermark")).over(later_runs)))
-    rows = changes.select(batch, stamp).join(F.broadcast(runs), batch)
-    rows = rows.withColumn("margin_hours", F.explode(F.lit(list(margin_hours))))
-
-    def is_read(watermark: Column, hours: Column) -> Column:
-        return watermark.isNull() | (F.col(stamp) > watermark - F.make_dt_interval(hours=hours)).eqNullSafe(True)
-
-    margin, own_mark = F.col("margin_hours"), F.col("watermark")
-    return rows.groupBy("margin_hours").agg(
-        F.count_if(is_read(own_mark, margin) & ~is_read(own_mark, F.lit(0))).alias("recovered_rows"),
-        F.count_if(~is_read(own_mark, margin)).alias("missed_rows"),
-        F.sum(F.size(F.filter("_later", lambda run: is_read(run["watermark"], margin)))).alias("reread_rows"),
+    runs = small_frame(changes.sparkSession, enumerate(marks), f"_earlier_runs int, {quoted(batch)} bigint")
+    rows = changes.select(batch, zone_free(changes, stamp).alias("_stamp")).join(F.broadcast(runs), batch)
+
+    def reads(moment: str) -> Column:
+        return F.greatest(_runs_reading(F.col(moment), list(marks.values())) - F.col("_earlier_runs"), F.lit(0))
+
+    judged = (
+        rows.withColumn("_strict_reads", reads("_stamp"))
+        .withColumn("margin_hours", F.explode(F.lit(list(margin_hours))))
+        .withColumn("_shifted", F.col("_stamp") + F.make_dt_interval(hours=F.col("margin_hours")))
+        .withColumn("_reads", reads("_shifted"))
     )
+    return judged.groupBy("margin_hours").agg(
+        F.expr("count_if(_reads > 0 AND _strict_reads = 0) AS recovered_rows"),
+        F.expr("count_if(_reads = 0) AS missed_rows"),
+        F.expr("sum(greatest(_reads - 1, 0)) AS reread_rows"),
+    )
+
+
+def _runs_reading(stamp: Column, watermarks: Sequence[datetime | None], before: int = 0) -> Column:
+    """How many of the runs with these ascending watermarks read a stamp, added to the ``before`` that surely do."""
+    if not watermarks:
+        return F.lit(before)
+    middle = len(watermarks) // 2
+    if_read = _runs_reading(stamp, watermarks[middle + 1 :], before + middle + 1)
+    if watermarks[middle] is None:
+        return if_read
+    if_skipped = _runs_reading(stamp, watermarks[:middle], before)
+    return F.when(stamp > time_literal(watermarks[middle]), if_read).otherwise(if_skipped)

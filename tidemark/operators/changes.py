@@ -23,6 +23,7 @@ class Churn:
     matched: int
     deleted: int
     target_rows: int
+    target_keys: int
 
     @property
     def source_keys(self) -> int:
@@ -87,6 +88,7 @@ def count_churn(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Ch
         "count_if(target_rows > 0 AND source_rows > 0)",
         "coalesce(sum(target_rows) FILTER (WHERE source_rows = 0), 0)",
         "coalesce(sum(target_rows), 0)",
+        "count_if(target_rows > 0)",
     ).first()
     if null_rows:
         raise NullKeys(f"{null_rows} rows have a null in the key {list(keys)}")

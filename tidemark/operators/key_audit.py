@@ -36,8 +36,8 @@ def contents_by_key(rows: DataFrame) -> DataFrame:
     """
     columns = content_columns(rows)
     contents = rows.groupBy(*columns).agg(F.count("*").alias("copies"))
-    keyed = contents.select(null_safe_row_key(rows, columns).alias(SAFE_KEY), row_key(rows, columns).alias(ROW_KEY), "*")
-    return keyed.withColumn("contents_in_key", F.count("*").over(Window.partitionBy(ROW_KEY)))
+    keys = null_safe_row_key(rows, columns).alias(SAFE_KEY), row_key(rows, columns).alias(ROW_KEY)
+    return contents.select(*keys, "*").withColumn("contents_in_key", F.count("*").over(Window.partitionBy(ROW_KEY)))
 
 
 def collisions(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tidemark.errors import NullKeys
-from tidemark.functions.names import quoted
+from tidemark.functions.names import all_filled, quoted
 from tidemark.operators.skew import lookup_join
 from tidemark.runtime.tuning import BROADCAST_BYTES
 
@@ -18,6 +18,12 @@ from tidemark.runtime.tuning import BROADCAST_BYTES
 BYTES_PER_ENTRY = 48
 
 
+def require_filled_keys(rows: DataFrame, keys: Sequence[str]) -> None:
+    """Raise ``NullKeys`` if a row has a null in its key. Parquet statistics answer that without a scan."""
+    if rows.where(~all_filled(keys)).count():
+        raise NullKeys(f"some rows have a null in the key {list(keys)}")
+
+
 class KeySet:
     """The keys of a batch, measured once so that every join against them can take the cheapest safe form.
 

@@ -49,6 +49,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version_order: Sequence
     return rows.groupBy(*keys).agg(latest.alias("_latest")).selectExpr(*values)
 
 
+def one_per_key(rows: DataFrame, keys: Sequence[str], copies: str) -> DataFrame:
+    """Any one row per key, keys first, with the key's number of rows in the column ``copies``."""
+    any_row = F.first(packed(columns_except(rows, *keys))).alias("_row")
+    return rows.groupBy(*keys).agg(any_row, F.count("*").alias(copies)).select(*keys, "_row.*", copies)
+
+
 def latest_with_version_count(
     rows: DataFrame, keys: Sequence[str], version_order: Sequence[str], version_id: str
 ) -> DataFrame:
@@ -94,7 +100,8 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     """
     action = "CASE WHEN _old IS NULL THEN 'inserted' WHEN _new IS NULL THEN 'kept' ELSE 'updated' END"
     pairs = pair_rows(widened(target, batch), batch, keys)
-    return pairs.selectExpr("coalesce(_new, _old) AS _row", f"{action} AS {MERGE_ACTION}").select("_row.*", MERGE_ACTION)
+    merged = pairs.selectExpr("coalesce(_new, _old) AS _row", f"{action} AS {MERGE_ACTION}")
+    return merged.select("_row.*", MERGE_ACTION)
 
 
 def winning_rows(stored: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:

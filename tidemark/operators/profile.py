@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.names import quoted
 from tidemark.functions.row_keys import SEPARATOR
-from tidemark.functions.times import time_literal, zone_free_sql
+from tidemark.functions.times import time_literal, zone_free
 from tidemark.runtime.frames import small_frame
 
 # Longer texts are told apart by the SHA-256 of the whole text, so that they need not be shuffled.
@@ -46,8 +46,11 @@ def profile_columns(rows: DataFrame, nulled: Collection[str] = ()) -> DataFrame:
         F.expr("max(_length) AS max_length"),
         F.expr("sum(if(_has_separator, _rows, 0)) AS _separators"),
     )
-    described = [(position, name, kind == "string", name in nulled) for position, (name, kind) in enumerate(rows.dtypes)]
-    columns = small_frame(rows.sparkSession, described, "_position int, column_name string, _is_text boolean, _lost boolean")
+    columns = small_frame(
+        rows.sparkSession,
+        [(position, name, kind == "string", name in nulled) for position, (name, kind) in enumerate(rows.dtypes)],
+        "_position int, column_name string, _is_text boolean, _lost boolean",
+    )
     return columns.join(F.broadcast(measured), "_position", "left").selectExpr(
         "column_name",
         "coalesce(_total, 0) AS total_rows",
@@ -61,7 +64,7 @@ def profile_columns(rows: DataFrame, nulled: Collection[str] = ()) -> DataFrame:
 
 def pending_rows(rows: DataFrame, change_column: str | None, watermark: datetime | None) -> DataFrame:
     """One row: the table's size, how much of it the next incremental run would read, and where the watermark stands."""
-    stamp = F.expr(zone_free_sql(rows.schema[change_column])) if change_column else time_literal(None)
+    stamp = zone_free(rows, change_column) if change_column else time_literal(None)
     mark = time_literal(watermark)
     return rows.agg(
         F.count("*").alias("source_rows"),

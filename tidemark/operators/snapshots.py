@@ -4,44 +4,42 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tidemark.functions.names import columns_except, quoted
+from tidemark.functions.row_keys import ROW_KEY, content_columns, key_of_text, row_text
 from tidemark.functions.times import zone_free_sql
 from tidemark.operators.skew import lookup_join
 from tidemark.runtime.folders import materialize
 from tidemark.runtime.frames import ordered_values
 
 
-def lifetimes(
-    rows: DataFrame, snapshot: str, keys: Sequence[str], numbers: Sequence[int] | None = None
-) -> DataFrame:
+def lifetimes(rows: DataFrame, snapshot: str, keys: Sequence[str], numbers: Sequence[int] | None = None) -> DataFrame:
     """One row per key and longest unbroken run of successive extracts that contain it.
 
     The columns are ``first_snapshot``, ``last_snapshot``, ``snapshots_seen`` and ``deleted_in``, the extract
     after the run, if any. ``numbers`` lists all extracts, ascending; by default those that have rows.
-    One shuffle does it: however often a key repeats, it carries at most one entry per extract.
+    One shuffle does it: however often a key repeats, it travels with just one bit per extract.
     """
     numbers = ordered_values(rows, snapshot) if numbers is None else numbers
-    listed = f"CAST(array({', '.join(map(str, numbers))}) AS ARRAY<{dict(rows.dtypes)[snapshot]}>)"
-    seen = rows.groupBy(*keys).agg(
-        F.expr(f"sort_array(collect_set(CAST(array_position({listed}, {quoted(snapshot)}) AS INT))) AS _seen")
-    )
-    runs = seen.selectExpr(
-        *map(quoted, keys),
-        "inline(arrays_zip("
-        "  filter(_seen, (place, i) -> NOT get(_seen, i - 1) <=> place - 1),"
-        "  filter(_seen, (place, i) -> NOT get(_seen, i + 1) <=> place + 1)"
-        ")) AS (_first, _last)",
-    )
-    return runs.selectExpr(
-        *map(quoted, keys),
-        f"element_at({listed}, _first) AS first_snapshot",
-        f"element_at({listed}, _last) AS last_snapshot",
-        "CAST(_last - _first + 1 AS BIGINT) AS snapshots_seen",
-        f"try_element_at({listed}, _last + 1) AS deleted_in",
+    listed = F.lit(list(numbers)).cast(ArrayType(rows.schema[snapshot].dataType))
+    placed = rows.select(*keys, F.array_position(listed, F.col(snapshot)).cast("int").alias("_place"))
+    first, last = F.col("_first"), F.col("_last")
+    return _unbroken_runs(placed, keys, len(numbers)).select(
+        *keys,
+        F.element_at(listed, first).alias("first_snapshot"),
+        F.element_at(listed, last).alias("last_snapshot"),
+        (last - first + 1).cast("bigint").alias("snapshots_seen"),
+        F.try_element_at(listed, last + 1).alias("deleted_in"),
     )
 
 
+def row_key_history(rows: DataFrame, snapshot: str) -> DataFrame:
+    """``lifetimes`` by row key. Rows are grouped by the text that the key hashes, so it is hashed once per run."""
+    texts = rows.select(snapshot, row_text(rows, content_columns(rows, snapshot)).alias(ROW_KEY))
+    return lifetimes(texts, snapshot, [ROW_KEY]).withColumn(ROW_KEY, key_of_text(F.col(ROW_KEY)))
+
+
 def snapshot_changes(rows: DataFrame, snapshot: str) -> DataFrame:
     """The distinct rows that each extract gained (``is_insert``) or lost against the extract before it."""
     columns = columns_except(rows, snapshot)
@@ -92,3 +90,22 @@ def recover_updates(rows: DataFrame, snapshot: str) -> DataFrame:
     return pairs.select("_new", "_group.changed_column", "_old.*").selectExpr(
         "_new.*", "changed_column", f"CASE changed_column {texts} END AS old_value"
     )
+
+
+def _unbroken_runs(placed: DataFrame, keys: Sequence[str], places: int) -> DataFrame:
+    """Per key, ``_first`` and ``_last`` of each run of successive values of ``_place``, which counts from 1.
+
+    The places of a key are gathered as bits in 64-bit words. The bits before and after all places stay clear.
+    """
+    word_count = (places + 1) // 64 + 1
+    words = [f"bit_or(if(_place div 64 = {word}, shiftleft(1L, _place % 64), 0))" for word in range(word_count)]
+    seen = placed.groupBy(*keys).agg(F.expr(f"array({', '.join(words)}) AS _words"))
+
+    def is_seen(place: str) -> str:
+        return f"bit_get(_words[({place}) div 64], ({place}) % 64) = 1"
+
+    def ends(neighbour: str) -> str:
+        return f"filter(sequence(1, {places}), place -> {is_seen('place')} AND NOT {is_seen(neighbour)})"
+
+    runs = f"inline(arrays_zip({ends('place - 1')}, {ends('place + 1')})) AS (_first, _last)"
+    return seen.selectExpr(*map(quoted, keys), runs)

@@ -62,7 +62,8 @@ def flag_unusual_days(rows: DataFrame, feed: str, stamp: str, training: Days, wa
         .join(F.broadcast(calendar), "load_date")
         .withColumn("_share", F.col("_trained") / max(sum(totals.values()), 1))
     )
-    rhythm = f"(_by_weekday[weekday(load_date)] + {RHYTHM_PRIOR_ROWS}) / (_share * _weekday_total + {RHYTHM_PRIOR_ROWS})"
+    own_rows, common_rows = "_by_weekday[weekday(load_date)]", "_share * _weekday_total"
+    rhythm = f"({own_rows} + {RHYTHM_PRIOR_ROWS}) / ({common_rows} + {RHYTHM_PRIOR_ROWS})"
     return grid.select(
         feed,
         "load_date",

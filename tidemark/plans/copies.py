@@ -7,10 +7,10 @@ from tidemark.functions.row_keys import ROW_KEY, key_checksum
 from tidemark.jobs.repair import sweep_table, verify_table
 from tidemark.jobs.table_sync import adopt_table, sync_table
 from tidemark.jobs.targets import Targets
-from tidemark.plans.lead_db import JULY_RUN, JUNE_RUN, STAMP, new_lake_and_warehouse, read_tables, source_of
+from tidemark.plans.lead_db import JULY_RUN, JUNE_RUN, new_lake_and_warehouse, read_tables, source_of
 from tidemark.plans.lead_db_sql import CHECKSUM_SQL, KEYED_LEAD_SQL
 from tidemark.sources.base import Source
-from tidemark.spec import TableSpec
+from tidemark.spec import Mode, TableSpec
 
 CURRENT_LEADS = TableSpec("lead_intake", ROW_KEY, "stg_lead_intake", business_keys=("lead_id",), allow_empty=True)
 
@@ -69,7 +69,8 @@ def _lake_ahead_of_warehouse(spark: SparkSession, data_dir: str) -> tuple[Source
     """Load the earlier extract into both targets, then run incrementally over the later one without the warehouse."""
     earlier, current = read_tables(spark, data_dir, "lead_intake_prior", "lead_intake")
     source, targets = source_of(CURRENT_LEADS, current), new_lake_and_warehouse(spark)
-    (newest,) = earlier.agg(F.max(STAMP)).first()
-    adopt_table(source_of(CURRENT_LEADS, earlier), CURRENT_LEADS, targets, newest, JUNE_RUN)
+    first_load = source_of(CURRENT_LEADS, earlier)
+    adopt_table(first_load, CURRENT_LEADS, targets, watermark=None)
+    sync_table(first_load, CURRENT_LEADS, targets, Mode.HISTORICAL, JUNE_RUN)
     sync_table(source, CURRENT_LEADS, Targets(targets.lake), run_time=JULY_RUN)
     return source, targets

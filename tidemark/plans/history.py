@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import columns_except
-from tidemark.functions.row_keys import ROW_KEY, key_checksum
+from tidemark.functions.row_keys import key_checksum
 from tidemark.jobs.maintenance import changes_between, restore
 from tidemark.jobs.targets import Targets
 from tidemark.operators.changes import with_plain_labels
 from tidemark.operators.history import version_history
 from tidemark.operators.merge import MergeRule
-from tidemark.operators.snapshots import lifetimes, recover_updates
+from tidemark.operators.snapshots import recover_updates, row_key_history
 from tidemark.plans.lead_db import (
     ALLOCATION_COLUMNS,
     ALLOCATIONS,
@@ -63,8 +63,7 @@ FROM changed WINDOW timeline AS (PARTITION BY lead_id ORDER BY committed_at NULL
 
 def row_key_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For which successive allocation extracts each row content existed."""
-    snapshots = read_table(spark, data_dir, "allocation_snapshots")
-    return lifetimes(keyed(snapshots, "snapshot_no"), "snapshot_no", [ROW_KEY])
+    return row_key_history(read_table(spark, data_dir, "allocation_snapshots"), "snapshot_no")
 
 
 KEY_LIFETIMES_SQL = f"""

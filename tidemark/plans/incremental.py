@@ -62,7 +62,9 @@ def incremental_append_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     A row's audit dates tell which run read its key first and last.
     """
     responses = read_table(spark, data_dir, "delivery_responses")
-    spec = replace(RESPONSES, is_feed=True, keep_source_stamp=True, version_order=(SOURCE_STAMP,), keep_created_date=True)
+    spec = replace(
+        RESPONSES, is_feed=True, keep_source_stamp=True, version_order=(SOURCE_STAMP,), keep_created_date=True
+    )
     targets = Targets(new_lake(spark))
     for run_time in REPLY_LOG_RUNS:
         until = None if run_time == REPLY_LOG_RUNS[-1] else run_time - timedelta(microseconds=1)

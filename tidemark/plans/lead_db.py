@@ -1,11 +1,12 @@
 """What the ready-made jobs know about the lead database, and where they write."""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.functions.audit import Audit
 from tidemark.functions.row_keys import ROW_KEY, with_row_key
@@ -14,6 +15,7 @@ from tidemark.jobs.targets import Targets
 from tidemark.operators.merge import latest_per_key
 from tidemark.runtime.database import Database, EmbeddedDatabase
 from tidemark.runtime.folders import scratch_folder
+from tidemark.runtime.frames import union_all
 from tidemark.runtime.threads import in_parallel
 from tidemark.sinks.jdbc import JdbcWarehouse
 from tidemark.sinks.lake import Lake, LakeTable
@@ -78,6 +80,11 @@ def read_catalog(spark: SparkSession, data_dir: str) -> tuple[Catalog, DataFrame
     return Catalog(tables, columns.where("is_current")), config
 
 
+def by_table(results: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+    """The results for several named tables as one, with ``table_name`` first."""
+    return union_all(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in results)
+
+
 def source_of(spec: TableSpec, rows: DataFrame) -> FrameSource:
     """A source in which the table holds these rows."""
     return FrameSource({spec.name: rows}, SOURCE_TYPES)

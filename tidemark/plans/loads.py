@@ -22,10 +22,10 @@ CHANGED_LEADS = TableSpec("lead_intake", business_keys=("lead_id",), changed_onl
 def historical_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the lead table in full over an earlier load, whatever watermark that has stored."""
     earlier, current = read_tables(spark, data_dir, "lead_intake_prior", "lead_intake")
-    targets = Targets(new_lake(spark))
-    sync_table(source_of(LEADS, earlier), LEADS, targets, run_time=JUNE_RUN)
-    sync_table(source_of(LEADS, current), LEADS, targets, Mode.HISTORICAL, JULY_RUN)
-    return read_back(targets.lake, LEADS, current)
+    targets, spec = Targets(new_lake(spark)), replace(LEADS, allow_empty=True)
+    sync_table(source_of(spec, earlier), spec, targets, run_time=JUNE_RUN)
+    sync_table(source_of(spec, current), spec, targets, Mode.HISTORICAL, JULY_RUN)
+    return read_back(targets.lake, spec, current)
 
 
 LOADED_LEADS_SQL = f"""

@@ -137,5 +137,5 @@ ORPHANS_SQL = " UNION ALL ".join(
 
 
 def _source_and_mirror(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    source, first_load, changes = read_tables(spark, data_dir, "lead_intake", "lead_intake_prior", "lead_intake_changes")
-    return source, fed_mirror(first_load, changes)
+    source, earlier, changes = read_tables(spark, data_dir, "lead_intake", "lead_intake_prior", "lead_intake_changes")
+    return source, fed_mirror(earlier, changes)

@@ -1,14 +1,12 @@
 """The row keys of the lead database's tables, and the search for better keys."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.functions.row_keys import ROW_KEY, with_row_key
 from tidemark.operators.key_audit import SAFE_KEY, collisions, key_counts, rekey_map, smallest_keys
 from tidemark.operators.key_discovery import near_keys
-from tidemark.plans.lead_db import ALLOCATION_COLUMNS, keyed, new_lake, read_tables
+from tidemark.plans.lead_db import ALLOCATION_COLUMNS, by_table, keyed, new_lake, read_tables
 from tidemark.plans.lead_db_sql import ROW_KEY_SQL
-from tidemark.runtime.frames import union_all
 from tidemark.sources.parquet import read_table
 
 KEYED_TABLES = ("lead_intake", "delivery_responses", "phone_blacklist", "counties")
@@ -95,4 +93,4 @@ WHERE NOT EXISTS (FROM qualified part WHERE part.chosen <> q.chosen AND part.cho
 
 def _all_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = zip(KEYED_TABLES, read_tables(spark, data_dir, *KEYED_TABLES))
-    return union_all(keyed(rows).select(F.lit(name).alias("table_name"), ROW_KEY) for name, rows in tables)
+    return by_table((name, keyed(rows).select(ROW_KEY)) for name, rows in tables)

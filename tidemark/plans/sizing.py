@@ -10,8 +10,7 @@ from tidemark.functions.times import micros_between
 from tidemark.operators.profile import profile_columns
 from tidemark.operators.sketches import churn_estimates, heavy_hitters, quantiles, surely_absent
 from tidemark.operators.volume import Days, flag_unusual_days
-from tidemark.plans.lead_db import DATA_TABLES, SOURCE_TYPES, STAMP, read_tables
-from tidemark.runtime.frames import union_all
+from tidemark.plans.lead_db import DATA_TABLES, SOURCE_TYPES, STAMP, by_table, read_tables
 from tidemark.sources.parquet import read_table
 
 SPLIT_COLUMNS = {"lead_intake": "lead_id", "delivery_responses": "response_id", "intake_logs": "log_id"}
@@ -25,10 +24,8 @@ WATCHED_DAYS = Days(date(2024, 6, 1), date(2024, 6, 28))
 
 def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the source: nulls, distinct values, widths, separator hits, and values lost."""
-    return union_all(
-        profile_columns(rows, nulled=SOURCE_TYPES).select(F.lit(name).alias("table_name"), "*")
-        for name, rows in zip(DATA_TABLES, read_tables(spark, data_dir, *DATA_TABLES))
-    )
+    tables = zip(DATA_TABLES, read_tables(spark, data_dir, *DATA_TABLES))
+    return by_table((name, profile_columns(rows, nulled=SOURCE_TYPES)) for name, rows in tables)
 
 
 COLUMN_PROFILES_SQL = " UNION ALL ".join(
@@ -56,10 +53,8 @@ def estimate_sync_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_split_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that cut each large table into sixteen slices of about equal size, despite gaps in the ids."""
-    ids = union_all(
-        rows.selectExpr(f"'{name}' AS table_name", f"{SPLIT_COLUMNS[name]} AS id")
-        for name, rows in zip(SPLIT_COLUMNS, read_tables(spark, data_dir, *SPLIT_COLUMNS))
-    )
+    tables = zip(SPLIT_COLUMNS, read_tables(spark, data_dir, *SPLIT_COLUMNS))
+    ids = by_table((name, rows.select(F.col(SPLIT_COLUMNS[name]).alias("id"))) for name, rows in tables)
     bounds = quantiles(ids, ["table_name"], "id", {bound: bound / SLICES for bound in range(1, SLICES)})
     return bounds.selectExpr("table_name", "label AS bound_no", "count AS total_rows", "value AS bound_value")
 

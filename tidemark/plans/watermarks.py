@@ -7,9 +7,8 @@ from tidemark.functions.names import find_column
 from tidemark.functions.row_keys import content_columns
 from tidemark.operators.blind_spots import hidden_changes, missed_versions, overlap_tradeoff
 from tidemark.operators.profile import pending_rows
-from tidemark.plans.lead_db import COMMIT_ORDER, DATA_TABLES, SOURCE_TYPES, STAMP, read_tables
-from tidemark.plans.lead_db_sql import BATCH_WATERMARKS_SQL, ROW_KEY_SQL, ROW_TEXT_SQL
-from tidemark.runtime.frames import union_all
+from tidemark.plans.lead_db import COMMIT_ORDER, DATA_TABLES, SOURCE_TYPES, STAMP, by_table, read_tables
+from tidemark.plans.lead_db_sql import BATCH_WATERMARKS_SQL, KEYED_LEAD_SQL, ROW_TEXT_SQL
 from tidemark.sources.parquet import read_table
 from tidemark.sources.watermark_files import parse_watermarks, valid_watermarks
 
@@ -48,15 +47,16 @@ def pending_rows_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source table: its rows, how many the next incremental run would read, and whether its mark is ahead."""
     files, *tables = read_tables(spark, data_dir, "watermark_files", *DATA_TABLES)
     marks = valid_watermarks(files)
-    return union_all(
-        pending_rows(rows, find_column(rows.columns, STAMP), marks.get(name)).select(F.lit(name).alias("table_name"), "*")
+    return by_table(
+        (name, pending_rows(rows, find_column(rows.columns, STAMP), marks.get(name)))
         for name, rows in zip(DATA_TABLES, tables)
     )
 
 
 PENDING_ROWS_SQL = f"""
 SELECT table_name, count(row_text) AS source_rows, count(row_text) - count(stamp) AS unstamped_rows, watermark,
-       count(row_text) FILTER (watermark IS NULL OR table_name = 'phone_blacklist' OR stamp > watermark) AS pending_rows,
+       count(row_text) FILTER (watermark IS NULL OR table_name = 'phone_blacklist' OR stamp > watermark)
+           AS pending_rows,
        max(stamp) AS newest_stamp, greatest(watermark, newest_stamp) AS next_watermark,
        coalesce(watermark > newest_stamp, false) AS watermark_ahead
 FROM ({DATA_TABLES_SQL})
@@ -73,8 +73,8 @@ def changes_hidden_from_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HIDDEN_CHANGES_SQL = f"""
-WITH old AS (SELECT lead_id, etl_last_update_date AS stamp, {ROW_KEY_SQL["lead_intake"]} AS row_key FROM lead_intake_prior),
-     new AS (SELECT lead_id, etl_last_update_date AS stamp, {ROW_KEY_SQL["lead_intake"]} AS row_key FROM lead_intake),
+WITH old AS (SELECT etl_last_update_date AS stamp, {KEYED_LEAD_SQL} FROM lead_intake_prior),
+     new AS (SELECT etl_last_update_date AS stamp, {KEYED_LEAD_SQL} FROM lead_intake),
      changed AS (SELECT * EXCLUDE (etl_last_update_date) FROM lead_intake
                  EXCEPT SELECT * EXCLUDE (etl_last_update_date) FROM lead_intake_prior)
 SELECT lead_id, old.row_key = new.row_key AS hidden_from_key,

@@ -8,6 +8,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaClass, JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,7 +39,7 @@ class BulkConnector:
 class Transaction:
     """Statements that take effect together or not at all."""
 
-    def __init__(self, connection):
+    def __init__(self, connection: JavaObject):
         self._connection = connection
         self._statement = connection.createStatement()
 
@@ -137,13 +138,16 @@ class Database:
         finally:
             connection.close()
 
-    def _connect(self, url: str):
-        """Connect the way Spark's JDBC source does, so that the same jars, options and logins apply."""
-        settings = self._java("org.apache.spark.api.python.PythonUtils").toScalaMap(self._options)
-        options = self._java("org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")(url, "unused", settings)
-        return self._java("org.apache.spark.sql.jdbc.JdbcDialects").get(url).createConnectionFactory(options).apply(-1)
+    def _connect(self, url: str) -> JavaObject:
+        properties = self._java("java.util.Properties")()
+        for name, value in self._options.items():
+            properties.setProperty(name, value)
+        # A class that is named is called directly, as JDBC's own lookup does not see the jars given to spark-submit.
+        if class_name := properties.remove("driver"):
+            return self._java(class_name)().connect(url, properties)
+        return self._java("java.sql.DriverManager").getConnection(url, properties)
 
-    def _java(self, class_name: str):
+    def _java(self, class_name: str) -> JavaClass:
         return getattr(self.spark._jvm, class_name)
 
 

@@ -6,7 +6,6 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_SMALL_ROWS = 100_000
@@ -18,9 +17,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of literal rows. Going through Arrow needs no Python worker and gives exact size statistics."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    struct, rows = StructType.fromDDL(schema), list(rows)
+    columns = zip(*rows, strict=True) if rows else [()] * len(struct)
+    return spark.createDataFrame(pa.table([pa.array(values) for values in columns], struct.names), struct)
 
 
 def bounded_rows(rows: DataFrame) -> list[Row]:

@@ -1,9 +1,9 @@
 """Repeat a step that failed for a passing reason, such as a dropped connection."""
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from time import sleep
 from typing import TypeVar
 
 from tidemark.errors import ConcurrentUpdate, SyncError
@@ -33,7 +33,7 @@ class RetryPolicy:
             except Exception as error:
                 wait = min(self.first_wait_seconds * 2 ** (attempt - 1), self.longest_wait_seconds)
                 log.warning("%s: attempt %d failed with %s, retrying in %g s", what, attempt, summarize(error), wait)
-                time.sleep(wait)
+                sleep(wait)
         return step()
 
 

@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from tidemark.errors import BadSettings
 from tidemark.jobs.targets import Targets
 from tidemark.runtime.database import BulkConnector, Database
 from tidemark.runtime.retry import RetryPolicy
@@ -22,7 +23,7 @@ from tidemark.sources.jdbc import JdbcSource
 from tidemark.sources.parquet import ParquetSource
 from tidemark.spec import TableSpec
 
-SECTIONS = ("source", "lake", "warehouse", "retry", "tables")
+Section = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
@@ -37,14 +38,24 @@ class Settings:
 
 def load_settings(spark: SparkSession, path: str) -> Settings:
     """Read a settings file. Unknown sections and keys are errors, so that a typo cannot change what a run deletes."""
-    document = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-    unknown = sorted(document.keys() - SECTIONS)
-    if unknown:
-        raise ValueError(f"{path} has unknown sections {unknown}")
-    warehouse = _warehouse(spark, **document["warehouse"]) if "warehouse" in document else None
-    targets = Targets(Lake(spark, **document["lake"]), warehouse, RetryPolicy(**document.get("retry", {})))
-    specs = {name: _spec(name, **fields) for name, fields in document.get("tables", {}).items()}
-    return Settings(_source(spark, **document["source"]), targets, specs)
+    try:
+        return _settings(spark, **tomllib.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, TypeError, ValueError) as error:
+        raise BadSettings(f"{path}: {error}") from error
+
+
+def _settings(
+    spark: SparkSession,
+    source: Section,
+    lake: Section,
+    warehouse: Section | None = None,
+    retry: Section | None = None,
+    tables: Mapping[str, Section] | None = None,
+) -> Settings:
+    specs = {name: _spec(name, **fields) for name, fields in (tables or {}).items()}
+    second_copy = None if warehouse is None else _warehouse(spark, **warehouse)
+    targets = Targets(Lake(spark, **lake), second_copy, RetryPolicy(**retry or {}))
+    return Settings(_source(spark, **source), targets, specs)
 
 
 def _source(spark: SparkSession, schema: str = DEFAULT_SCHEMA, **place: Any) -> Source:
@@ -61,7 +72,7 @@ def _database(
     options: Mapping[str, str] | None = None,
     options_from_env: Mapping[str, str] | None = None,
     connections: int = 8,
-    bulk: Mapping[str, Any] | None = None,
+    bulk: Section | None = None,
 ) -> Database:
     return Database(spark, url, _options(options, options_from_env), connections, _connector(**bulk) if bulk else None)
 
@@ -74,7 +85,10 @@ def _connector(
 
 def _options(plain: Mapping[str, str] | None, from_env: Mapping[str, str] | None) -> dict[str, str]:
     """Secrets stay out of the file: ``options_from_env`` names the environment variable that holds each."""
-    secrets = {option: os.environ[variable] for option, variable in (from_env or {}).items()}
+    from_env = from_env or {}
+    if unset := [variable for variable in from_env.values() if variable not in os.environ]:
+        raise ValueError(f"the environment variables {unset} are not set")
+    secrets = {option: os.environ[variable] for option, variable in from_env.items()}
     return {option: str(value) for option, value in (plain or {}).items()} | secrets
 
 

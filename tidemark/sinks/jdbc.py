@@ -79,7 +79,8 @@ class JdbcWarehouse:
     @contextmanager
     def _staged(self, stage: str, load: Load) -> Iterator[str]:
         """A filled and counted stage table, which is dropped whatever happens."""
-        text_keys = {name: TEXT_KEY_TYPE for name, kind in load.rows.dtypes if name in load.keys and kind == "string"}
+        compared = (*load.keys, load.row_key)
+        text_keys = {name: TEXT_KEY_TYPE for name, kind in load.rows.dtypes if name in compared and kind == "string"}
         self._drop(stage)
         try:
             self.database.create_table(stage, load.rows, text_keys)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.names import all_filled
 from tidemark.operators.changes import ACTION, CHANGED_COLUMNS
-from tidemark.operators.key_set import KeySet
+from tidemark.operators.key_set import KeySet, require_filled_keys
 from tidemark.operators.merge import MergeRule, latest_per_key, widened, winning_rows
 from tidemark.runtime.tuning import SMALL_TABLE_BYTES, TARGET_FILE_BYTES
 from tidemark.sinks.lake import Draft, Written
@@ -67,19 +67,22 @@ class _Touched:
 
 def upsert(draft: Draft, batch: DataFrame, rule: MergeRule) -> Version:
     """Replace or add one row per key of the batch, creating the table or new columns as needed."""
-    keys = KeySet(batch, rule.keys)
     incoming = latest_per_key(batch, rule.keys, rule.version_order)
     if draft.base is None:
         winners = draft.write(incoming)
+        require_filled_keys(winners.read(), rule.keys)
         return draft.publish(Operation.UPSERT, winners, patch=Patch(winners.files))
 
+    keys = KeySet(batch, rule.keys)
     touched, matched = _Touched.all_of(draft).holding_keys(keys)
     stored = widened(touched.rows(), batch)
     if rule.consulted:
         incoming = winning_rows(matched.matching(stored.select(*rule.keys, *rule.consulted)), incoming, rule)
     if rule.protect_newer:
-        # Only the winners tell which stored rows go. A batch that was applied before rewrites no file.
+        # Only the winners tell which stored rows go. A batch that was applied before has none.
         winners = draft.write(incoming)
+        if not winners.rows:
+            return draft.publish(Operation.UPSERT, winners, kept=draft.base.files, patch=Patch())
         touched, beaten = touched.holding_keys(keys.narrowed_to(winners.read()))
         others = draft.write(beaten.not_matching(touched.rows()))
     else:

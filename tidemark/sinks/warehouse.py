@@ -17,11 +17,19 @@ from tidemark.sinks.versions import Operation
 
 @dataclass(frozen=True)
 class Load:
-    """Rows to load: a stable DataFrame, its key columns, and the number of rows that must arrive."""
+    """Rows to load.
+
+    Attributes:
+        rows: A DataFrame that gives the same rows each time it runs.
+        keys: The columns to merge by.
+        row_count: The number of rows that must arrive.
+        row_key: The row key column, by which the table can later be read in parallel.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
     row_count: int
+    row_key: str | None = None
 
 
 @dataclass(frozen=True)

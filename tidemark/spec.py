@@ -1,6 +1,6 @@
 """What a sync needs to know about a table, and the modes that it can run in."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import timedelta
 from enum import StrEnum
 
@@ -48,10 +48,10 @@ class TableSpec:
         version_order: Stored columns that rank the versions of one key; the greatest is the latest.
         protect_newer: Never let an upsert replace a row by one that ranks lower in ``version_order``.
         keep_created_date: An upserted row keeps the ``etl_created_date`` of the row that it replaces.
-        soft_deletes: Store ``is_deleted`` and ``deleted_at``, for sweeps to fill in.
+        soft_deletes: Store ``is_deleted`` and ``deleted_at``, for sweeps to fill in. Full syncs still remove rows.
         changed_only: A full sync leaves unchanged rows untouched, audit columns included.
         max_delete_share: Refuse a full sync that would delete more than this share of the mirror.
-        allow_empty: Let a full sync of an empty source empty the mirror.
+        allow_empty: Let a complete read that finds no rows empty the mirror.
         null_safe_key: Use the row key that tells nulls and separators apart.
         unhashed_columns: Bookkeeping columns that are stored but are no part of the row key.
         split_columns: Integer columns by whose ranges a database table is read in parallel. By default
@@ -82,6 +82,17 @@ class TableSpec:
     slices: int = 8
 
     def __post_init__(self) -> None:
+        # The text "false" would count as true, and a single name as a list of letters.
+        for field in fields(self):
+            value = getattr(self, field.name)
+            if field.type is bool and not isinstance(value, bool):
+                raise ValueError(f"{self.name}: {field.name} must be true or false")
+            if field.default == () and isinstance(value, str):
+                raise ValueError(f"{self.name}: {field.name} must be a list of columns")
+        if not 0 <= self.max_delete_share <= 1:
+            raise ValueError(f"{self.name}: max_delete_share must lie between 0 and 1")
+        if self.overlap < timedelta(0):
+            raise ValueError(f"{self.name}: a negative overlap would skip rows")
         if self.is_feed or self.changed_only:
             self.required_keys()
         if self.protect_newer and not self.version_order:

@@ -9,7 +9,6 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidemark.functions.audit import Audit
 from tidemark.jobs.landing import prepare
 from tidemark.jobs.targets import Targets
 from tidemark.operators.merge import MergeRule
@@ -49,7 +48,7 @@ def _writer(
             return edit(draft, rows, rule)
 
     def load(delivery: DataFrame, batch_id: int) -> None:
-        rows = prepare(delivery, spec, source_types, Audit(source_system=targets.lake.source_system))
+        rows = prepare(delivery, spec, source_types, targets.audit())
         until_unraced(lambda: publish(rows))
         targets.update_warehouse(spec)
 

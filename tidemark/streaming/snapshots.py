@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.errors import ConcurrentUpdate, OutOfOrderSnapshot
-from tidemark.functions.audit import Audit
-from tidemark.functions.names import columns_except, packed
 from tidemark.jobs.landing import prepare
 from tidemark.jobs.targets import Targets
+from tidemark.operators.merge import one_per_key
 from tidemark.runtime.folders import literal_glob
 from tidemark.sinks.journal import Journal
 from tidemark.sinks.versions import Operation
@@ -99,10 +98,8 @@ class SnapshotMirror:
 
     def _extract(self, number: int, folders: list[str]) -> DataFrame:
         """A complete extract with one row per key."""
-        lake, keys = self._targets.lake, self._keys
+        lake = self._targets.lake
         paths = [literal_glob(self._state.child("deliveries").child(name).path) for name in folders]
         raw = lake.spark.read.schema(self._stream.schema).parquet(*paths).where(F.col(self._snapshot) == number)
-        audit = Audit(source_system=lake.source_system)
-        rows = prepare(raw.drop(self._snapshot), self._spec, self._source_types, audit)
-        any_row = F.first(packed(columns_except(rows, *keys))).alias("_row")
-        return rows.groupBy(*keys).agg(any_row, F.count("*").alias("copies")).select(*keys, "_row.*", "copies")
+        rows = prepare(raw.drop(self._snapshot), self._spec, self._source_types, self._targets.audit())
+        return one_per_key(rows, self._keys, "copies")
