@@ -15,6 +15,9 @@ from tidemark.runtime.database import EmbeddedDatabase
 
 pytest.register_assert_rewrite("tests.helpers", "tests.sql_comparison")
 
+# Thousands of tiny jobs never repay the optimizing compiler or a parallel garbage collector.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseSerialGC"
+
 # Settings under which a handful of rows takes the paths meant for huge tables, in a zone with daylight saving.
 LARGE_SCALE = {
     tuning.BROADCAST_BYTES.setting: "0",
@@ -46,6 +49,7 @@ def spark(tmp_path_factory) -> SparkSession:
     """A local session that, like a cluster, runs a failed task again."""
     session = (
         SparkSession.builder.master("local[*,2]")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
@@ -81,7 +85,7 @@ def databases(test_data, tmp_path_factory) -> dict[str, str]:
     }
 
 
-@pytest.fixture(params=["typical", "odd", "unstamped", "empty"])
+@pytest.fixture(scope="module", params=["typical", "odd", "unstamped", "empty"])
 def data_dir(request, spark, databases) -> Iterator[str]:
     """Each kind of lead database in turn. The odd one is worked on with the strategies for huge tables."""
     with session_settings(spark, LARGE_SCALE if request.param == "odd" else {}):

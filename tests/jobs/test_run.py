@@ -5,7 +5,7 @@ import pytest
 
 from tests.helpers import assert_rows, day, frame
 from tests.jobs.leads import SCHEMA, SPEC, leads
-from tidemark import Action, FrameSource, Mode, Outcome, TableSpec, preview_all, sync_all
+from tidemark import Action, FrameSource, Mode, Outcome, TableSpec, sync_all
 from tidemark.errors import NoTablesDiscovered, RunFailed
 from tidemark.jobs.read_plan import plan_read
 from tidemark.runtime.folders import Folder
@@ -56,14 +56,6 @@ def test_a_source_without_tables_fails_the_run_after_discovery_was_retried(targe
         sync_all(Mock(table_names=Mock(side_effect=[ConnectionError, []])), [], targets)
 
 
-def test_a_preview_tells_what_the_next_run_would_do(targets):
-    source = leads((1, "a", 4))
-    assert_rows(preview_all(source, [SPEC], targets), ("leads", Action.OVERWRITE, None, "id", None))
-    assert targets.lake.table("leads").current() is None
-    sync_all(source, [SPEC], targets)
-    assert_rows(preview_all(source, [SPEC], targets), ("leads", Action.UPSERT, day(4), "id", None))
-
-
 @pytest.mark.parametrize(
     "spec, mode, columns, table_exists, watermark, action, since",
     [

@@ -71,6 +71,11 @@ def test_an_overlap_catches_late_rows_and_never_takes_the_watermark_back(targets
     assert stored(targets) == {1: "a", 2: "late"} and watermark(targets) == day(5)
 
 
+def test_a_stamp_in_the_future_is_warned_about(targets, caplog):
+    sync_table(leads((1, "a", 1_000_000)), SPEC, targets)
+    assert "stamp in the future" in caplog.text
+
+
 def test_a_backlog_can_be_worked_off_in_steps(targets):
     source = leads((1, "a", None), (2, "a", 2), (3, "a", 3), (4, "a", 4))
     assert [sync_table(source, SPEC, targets, until=until).rows_read for until in (day(2), day(3), None)] == [2, 1, 1]

@@ -5,7 +5,7 @@ from contextlib import closing
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.helpers import frame
+from tests.helpers import day, frame
 from tidemark.sources.slices import even_bounds, hash_slice_conditions, quantile_bounds, slice_conditions
 
 VALUES = st.none() | st.integers(-2, 2)
@@ -42,8 +42,9 @@ def test_no_rows_need_no_bounds():
 
 
 def test_even_bounds_do_not_repeat():
-    assert even_bounds(0, 99, 4) == [(25,), (50,), (75,)]
+    assert even_bounds(0, 100, 4) == [(25,), (50,), (75,)]
     assert even_bounds(5, 5, 4) == [(5,)]
+    assert even_bounds(day(1), day(2), 2) == [(day(1.5),)]
 
 
 def test_hash_slices_also_cover_values_that_are_no_hashes():

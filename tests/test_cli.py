@@ -78,6 +78,14 @@ def test_drift_is_found_and_mended(deployment):
     deployment.run("verify", "leads")
 
 
+def test_changed_columns_fail_the_check_until_they_are_accepted(deployment):
+    deployment.run("drift")
+    deployment.change_source('ALTER TABLE DBO."leads" ADD SCORE INT')
+    assert "SCORE" in deployment.run("drift", exit_code=1)
+    deployment.run("drift", "--accept")
+    deployment.run("drift")
+
+
 def test_versions_can_be_listed_restored_compacted_and_expired(deployment):
     deployment.run("sync", "leads", "--until", "2024-01-31")
     deployment.run("run", "--mode", "historical")

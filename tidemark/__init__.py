@@ -1,13 +1,15 @@
 """Tidemark keeps copies of relational tables, in a lake and a warehouse, in step with their source."""
 
 from tidemark.functions.times import Period
+from tidemark.jobs.adoption import adopt_table
 from tidemark.jobs.backfill import MonthlyBackfill
 from tidemark.jobs.maintenance import restore
+from tidemark.jobs.preview import preview_all
 from tidemark.jobs.read_plan import Action
 from tidemark.jobs.repair import resync_table, sweep_table, verify_table
 from tidemark.jobs.reports import Outcome, RunReport, TableReport
-from tidemark.jobs.run import preview_all, sync_all
-from tidemark.jobs.table_sync import adopt_table, sync_table
+from tidemark.jobs.run import sync_all
+from tidemark.jobs.table_sync import sync_table
 from tidemark.jobs.targets import Targets
 from tidemark.runtime.database import BulkConnector, Database
 from tidemark.runtime.retry import RetryPolicy

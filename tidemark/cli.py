@@ -7,14 +7,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.errors import BadSettings, CopiesDiffer, NoSuchTable, SyncError
+from tidemark.errors import BadSettings, CopiesDiffer, NoSuchTable, RunFailed, SchemaMismatch, SyncError
 from tidemark.functions.times import Period, parse_time
 from tidemark.jobs import maintenance
+from tidemark.jobs.adoption import adopt_all
 from tidemark.jobs.backfill import MonthlyBackfill
+from tidemark.jobs.preview import changed_columns, preview_all
 from tidemark.jobs.repair import resync_table, sweep_table, verify_table
 from tidemark.jobs.reports import RunReport
-from tidemark.jobs.run import adopt_all, preview_all, sync_all
+from tidemark.jobs.run import sync_all
 from tidemark.jobs.table_sync import sync_table
+from tidemark.jobs.targets import MAX_VERSIONS_BEHIND
 from tidemark.operators.profile import profile_columns
 from tidemark.runtime.frames import MAX_SMALL_ROWS, collected
 from tidemark.settings import Settings, load_settings
@@ -31,6 +34,14 @@ def plan(settings: Settings, mode: Mode) -> None:
     _show(preview_all(settings.source, settings.specs.values(), settings.targets, mode))
 
 
+def drift(settings: Settings, accept: bool) -> None:
+    """List the source columns that have changed since they were last accepted, and fail if there are any."""
+    changes = collected(changed_columns(settings.source, settings.specs.values(), settings.targets, accept))
+    _show(changes.orderBy("table_name", "column_name"))
+    if not accept and not changes.isEmpty():
+        raise SchemaMismatch("the source's columns have changed")
+
+
 def run(settings: Settings, mode: Mode, parallel_tables: int) -> None:
     """Sync every table of the source."""
     report = sync_all(settings.source, settings.specs.values(), settings.targets, mode, parallel_tables=parallel_tables)
@@ -49,7 +60,8 @@ def sync(settings: Settings, table: str, mode: Mode, until: datetime | None) ->
 def adopt(settings: Settings, folder: str, file_name: str) -> None:
     """Take the tables over from another job at the watermarks that it has left in a folder."""
     marks = valid_watermarks(read_watermark_files(settings.targets.lake.spark, folder, file_name))
-    adopt_all(settings.source, settings.specs.values(), settings.targets, marks)
+    if failed := adopt_all(settings.source, settings.specs.values(), settings.targets, marks):
+        raise RunFailed(f"the tables {failed} could not be taken over")
 
 
 def backfill(settings: Settings, table: str, month_column: str, name: str) -> None:
@@ -121,6 +133,7 @@ def build_parser() -> argparse.ArgumentParser:
         return arguments
 
     with_mode(add(plan))
+    add(drift).add_argument("--accept", action="store_true", help="compare with today's columns from now on")
     with_mode(add(run)).add_argument("--parallel-tables", type=int, default=8, help="tables to work on at once")
     with_mode(add(sync, table=str)).add_argument("--until", type=parse_time, help="leave later changes to a later run")
     add(adopt, folder=str).add_argument("--file-name", default="{table}.txt", help="name of a table's watermark file")
@@ -132,7 +145,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(history, table=str)
     add(restore, table=str, version=int)
     add(compact, table=str).add_argument("--everything", action="store_true", help="rewrite the large files too")
-    add(expired, table=str).add_argument("--keep-versions", type=int, default=30)
+    add(expired, table=str).add_argument("--keep-versions", type=int, default=MAX_VERSIONS_BEHIND)
     return parser
 
 

@@ -14,7 +14,7 @@ class MissingChangeColumn(SyncError):
 
 
 class SchemaMismatch(SyncError):
-    """A batch lacks or retypes a column of the table that it is merged into."""
+    """Columns have changed, as when a batch lacks or retypes a column of the table that it is merged into."""
 
 
 class NullKeys(SyncError):
@@ -53,8 +53,8 @@ class CopiesDiffer(SyncError):
     """A copy of a table does not hold what its source holds."""
 
 
-class BadSettings(ValueError):
-    """A settings file cannot be read, or holds something unknown or contradictory."""
+class BadSettings(SyncError, ValueError):
+    """The settings cannot be read, hold something unknown, or do not fit the source."""
 
 
 class CountMismatch(Exception):

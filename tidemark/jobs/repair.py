@@ -75,7 +75,7 @@ def resync_period(table: LakeTable, source: DataFrame, keys: Sequence[str], peri
 
 def sweep_table(source: Source, spec: TableSpec, targets: Targets, run_time: datetime | None = None) -> Version:
     """Carry the source's deletes over to lake and warehouse: as marks if the table has ``soft_deletes``."""
-    table, keys = targets.lake.table(spec.name), spec.required_keys()
+    table, keys = targets.lake.table(spec.name), _keys_to_delete_by(spec)
     source_table = open_table(source, spec)
     rows = prepare(source_table.scan(Selection()).rows, spec, source_table.column_types, targets.audit()).select(*keys)
     if not spec.allow_empty and rows.isEmpty():
@@ -92,7 +92,7 @@ def resync_table(
     source: Source, spec: TableSpec, targets: Targets, period: Period, run_time: datetime | None = None
 ) -> Version:
     """Reload a period of a source column into lake and warehouse. The watermark stays where it is."""
-    table, keys = targets.lake.table(spec.name), spec.required_keys()
+    table, keys = targets.lake.table(spec.name), _keys_to_delete_by(spec)
     with table.draft(table.version()) as draft:
 
         def read() -> Landed:
@@ -119,6 +119,12 @@ def verify_table(source: Source, spec: TableSpec, targets: Targets) -> DataFrame
     return compare_copies(rows.select(*content_columns(rows, *filter(None, [spec.key_column]))), copies)
 
 
+def _keys_to_delete_by(spec: TableSpec) -> tuple[str, ...]:
+    if spec.is_feed:
+        raise DeleteRefused(f"{spec.name} is a feed, so a row that the source lacks has not been deleted")
+    return spec.required_keys()
+
+
 def _misjudged_keys(
     draft: Draft, stored: DataFrame, source: DataFrame, keys: Sequence[str], max_delete_share: float
 ) -> DataFrame:

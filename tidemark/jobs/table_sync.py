@@ -6,29 +6,27 @@ reads the same rows again and completes the work.
 
 import logging
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tidemark.errors import DeleteRefused, LakeUnwritable, NameClash, require_count, require_delete_share
-from tidemark.functions.audit import AUDIT_COLUMNS, CREATED_DATE
-from tidemark.functions.times import latest
-from tidemark.jobs.landing import Landed, land, prepare
+from tidemark.errors import DeleteRefused, LakeUnwritable, NameClash, require_count
+from tidemark.functions.times import latest, utc_now
+from tidemark.jobs.full_sync import mirror_extract
+from tidemark.jobs.landing import Landed, land
 from tidemark.jobs.read_plan import Action, plan_read
 from tidemark.jobs.reports import Outcome, TableReport
 from tidemark.jobs.targets import Targets
-from tidemark.operators.changes import Churn, change_feed, count_churn
-from tidemark.operators.merge import latest_per_key, one_per_key, widened
 from tidemark.runtime.retry import summarize, until_unraced
 from tidemark.sinks import lake_edits
 from tidemark.sinks.lake import Draft
 from tidemark.sinks.versions import Operation, Version
-from tidemark.sources.base import Selection, Source
-from tidemark.spec import SOURCE_STAMP, Mode, TableSpec
+from tidemark.sources.base import Source
+from tidemark.spec import Mode, TableSpec
 
 log = logging.getLogger(__name__)
 
+# A stamp that lies further ahead than this cannot be explained by time zones or clocks.
+CLOCK_TOLERANCE = timedelta(days=1)
+
 
 class TableSync:
     """One run for one table. ``report`` tells how far it got, also after it has raised.
@@ -48,6 +46,8 @@ class TableSync:
         self._source = source
         self._spec = spec
         self._targets = targets
+        self._table = targets.lake.table(spec.name)
+        self._watermark = targets.lake.watermark(spec.name)
         self._mode = Mode(mode)
         self._until = until
         self._audit = targets.audit(run_time)
@@ -69,28 +69,22 @@ class TableSync:
 
     def seed(self) -> None:
         """Fill the targets, even with no rows, and leave the watermark alone."""
-        with self._targets.lake.table(self._spec.name).draft() as draft:
-            landed = self._extract(draft)
-            if landed:
+        with self._table.draft() as draft:
+            if landed := self._extract(draft):
                 self._write(draft, landed)
 
     def _sync(self) -> Outcome:
         report = self.report
-        watermark = self._targets.lake.watermark(self._spec.name)
         # The draft is opened before anything is read, so an extract is only published on the state it started from.
-        with self._targets.lake.table(self._spec.name).draft() as draft:
-            report.old_watermark = report.new_watermark = watermark.read()
+        with self._table.draft() as draft:
+            report.old_watermark = report.new_watermark = self._watermark.read()
             landed = self._extract(draft)
             if report.rows_read == 0:
                 self._handle_empty(draft, landed)
                 return Outcome.EMPTY
             version = self._write(draft, landed)
-        if mark := landed.watermark:
-            # An overlap may read nothing but older rows. Only a complete read can take the watermark back.
-            if report.action == Action.UPSERT:
-                mark = latest(mark, report.old_watermark)
-            watermark.store(version.number, mark)
-            report.new_watermark = mark
+        if landed.watermark:
+            self._store_watermark(version, landed.watermark)
         report.has_row_key = bool(self._spec.key_column)
         return Outcome.LOADED
 
@@ -116,42 +110,13 @@ class TableSync:
         if self.report.action == Action.UPSERT:
             version = lake_edits.upsert(draft, landed.written.read(), spec.merge_rule)
         elif self.report.action == Action.MIRROR:
-            version = self._mirror(draft, landed)
+            version, self.report.churn = mirror_extract(draft, landed, spec)
         else:
             require_count(f"the lake copy of {spec.name}", landed.written.rows, landed.rows_read)
             version = draft.publish(Operation.LOAD, landed.written)
         self._pass_on(version)
         return version
 
-    def _mirror(self, draft: Draft, landed: Landed) -> Version:
-        """Update matches, insert new keys and delete absent ones, all in one version.
-
-        Only keys are compared, to count and guard the change. As every surviving row is replaced in full,
-        the merged table is the extract with one row per key, and no stored row has to be read or moved.
-        """
-        spec, rows = self._spec, landed.written.read()
-        stored = draft.stored() if draft.base else rows.limit(0)
-        churn = self.report.churn = count_churn(stored, rows, spec.keys)
-        require_delete_share(spec.name, churn.deleted, churn.target_rows, spec.max_delete_share)
-        has_repeats = churn.source_keys < landed.rows_read
-        if has_repeats:
-            rows = latest_per_key(rows, spec.keys, spec.version_order)
-        if spec.changed_only and draft.base:
-            changes = draft.write(self._real_changes(widened(stored, rows), rows, churn))
-            return lake_edits.apply_changes(draft, changes.read(), spec.keys)
-        merged = draft.write(rows) if has_repeats else landed.written
-        require_count(f"the lake copy of {spec.name}", merged.rows, churn.source_keys)
-        return draft.publish(Operation.MIRROR, merged)
-
-    def _real_changes(self, stored: DataFrame, rows: DataFrame, churn: Churn) -> DataFrame:
-        """The change feed from the stored rows to an extract with unique keys. Updates keep their creation date."""
-        spec = self._spec
-        if churn.target_keys < churn.target_rows:
-            # A first load keeps repeated keys. That they now become one row is a change too.
-            stored, rows = one_per_key(stored, spec.keys, "_copies"), rows.withColumn("_copies", F.expr("1L"))
-        ignore = (*AUDIT_COLUMNS, SOURCE_STAMP, *spec.unhashed_columns)
-        return change_feed(stored, rows, spec.keys, ignore, keep=(CREATED_DATE,)).drop("_copies")
-
     def _handle_empty(self, draft: Draft, landed: Landed | None) -> None:
         """An empty source is more often an accident than a fact, so emptying the mirror needs permission."""
         spec, version = self._spec, draft.base
@@ -160,7 +125,7 @@ class TableSync:
             return
         if self.report.action != Action.UPSERT and spec.allow_empty:
             schema = landed.written.schema if landed else version.schema
-            version = draft.table.publish(version, Operation.MIRROR, schema, files=())
+            version = self._table.publish(version, Operation.MIRROR, schema, files=())
         elif self.report.action == Action.MIRROR and self._mode == Mode.SNAPSHOT:
             raise DeleteRefused(f"{spec.name}: the extract is empty, and allow_empty is not set")
         self._pass_on(version)
@@ -169,6 +134,15 @@ class TableSync:
         self.report.lake_version, self.report.lake_rows = version.number, version.rows
         self.report.warehouse = self._targets.update_warehouse(self._spec)
 
+    def _store_watermark(self, version: Version, mark: datetime) -> None:
+        # An overlap may read nothing but older rows. Only a complete read can take the watermark back.
+        if self.report.action == Action.UPSERT:
+            mark = latest(mark, self.report.old_watermark)
+        if mark > utc_now() + CLOCK_TOLERANCE:
+            log.warning("%s has a stamp in the future; incremental runs will skip all up to %s", self._spec.name, mark)
+        self._watermark.store(version.number, mark)
+        self.report.new_watermark = mark
+
     def _failure(self, error: Exception) -> Outcome:
         if isinstance(error, NameClash):
             return Outcome.NAME_CLASH
@@ -189,24 +163,3 @@ def sync_table(
 ) -> TableReport:
     """Sync one table. Any failure reaches the caller and leaves the watermark where it was."""
     return TableSync(source, spec, targets, mode, run_time, until).run()
-
-
-def adopt_table(
-    source: Source, spec: TableSpec, targets: Targets, watermark: datetime | None, run_time: datetime | None = None
-) -> None:
-    """Take a table over from another job: store its watermark and load the rows that it had loaded by then.
-
-    The next incremental run then carries on exactly where that job stopped. Without a watermark nothing is known
-    to be loaded, so the table starts empty and that run mirrors it whole. A table that has been synced or taken
-    over before is left alone.
-    """
-    table, stored = targets.lake.table(spec.name), targets.lake.watermark(spec.name)
-    if spec.is_excluded or stored.read() or table.current():
-        return
-    if watermark:
-        if spec.keys:
-            TableSync(source, spec, targets, Mode.SNAPSHOT, run_time, until=watermark).seed()
-        stored.store(0, watermark)
-    elif spec.keys and (source_table := source.open(replace(spec, slices=1))):
-        shape = prepare(source_table.scan(Selection()).rows, spec, source_table.column_types, targets.audit())
-        table.publish(None, Operation.LOAD, shape.schema.toNullable(), files=())

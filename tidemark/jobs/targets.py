@@ -23,8 +23,8 @@ from tidemark.spec import TableSpec
 
 log = logging.getLogger(__name__)
 
-# A warehouse table that is further behind than this is reloaded, not patched.
-MAX_VERSIONS_BEHIND = 200
+# A warehouse table that is further behind than this is reloaded, not patched, so older versions may expire.
+MAX_VERSIONS_BEHIND = 30
 
 
 @dataclass(frozen=True)

@@ -1,13 +1,20 @@
 """Learn how many rows each feed usually delivers per day, and flag the days that are far off."""
 
+from collections import Counter
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.runtime.frames import small_frame
+from tidemark.functions.times import zone_free
+from tidemark.runtime.folders import materialize
+from tidemark.runtime.frames import bounded_rows, small_frame
+
+LOAD_DATE = "load_date"
 
 # A feed's own weekday rhythm counts as much as the common one once a weekday has this many of its rows.
 RHYTHM_PRIOR_ROWS = 400
@@ -15,6 +22,12 @@ RHYTHM_PRIOR_ROWS = 400
 # A day this many standard deviations from the fit is an outage or a burst, and is not learned from.
 OUTLIER_DEVIATIONS = 4
 
+# The standard deviation of normal values, as a multiple of their median absolute deviation.
+DEVIATIONS_PER_MEDIAN = 1.4826
+
+# Up to this many days, a trend cannot be told from the weekly rhythm.
+MIN_TREND_DAYS = 14
+
 FITTING_PASSES = 4
 
 
@@ -28,65 +41,86 @@ class Days:
     def dates(self) -> list[date]:
         return [self.first + timedelta(days) for days in range((self.last - self.first).days + 1)]
 
+    def includes(self, column: str) -> Column:
+        return F.col(column).between(self.first, self.last)
+
+
+class CommonCurve(NamedTuple):
+    """The expected total of all feeds on each wanted date, and the training dates that were no outage or burst."""
+
+    expected: np.ndarray
+    ordinary: list[date]
+
 
 def flag_unusual_days(rows: DataFrame, feed: str, stamp: str, training: Days, watched: Days) -> DataFrame:
     """Per feed with a training row and per watched day: ``actual_rows``, ``expected_rows`` and ``is_unusual``.
 
-    A feed is expected to follow the common daily curve, scaled by its share of the training rows on that
-    weekday. The share is pulled towards the feed's overall share, so a thin feed borrows the common rhythm
+    A feed is expected to follow the common daily curve, scaled by its share of the rows of ordinary training days
+    on that weekday. The share is pulled towards the feed's overall share, so a thin feed borrows the common rhythm
     and a busy one keeps its own. A day is unusual if it is over four Poisson standard deviations off.
     """
-    day = F.col("load_date")
-    dated = rows.select(feed, F.col(stamp).cast("date").alias("load_date")).where(F.col(feed).isNotNull())
-    in_training, is_watched = day.between(training.first, training.last), day.between(watched.first, watched.last)
-
-    totals = dict(dated.where(in_training).groupBy("load_date").count().collect())
-    curve = common_curve(training.dates(), [totals.get(date_, 0) for date_ in training.dates()], watched.dates())
-    weekday_totals = [sum(n for date_, n in totals.items() if date_.weekday() == weekday) for weekday in range(7)]
+    dated = rows.select(feed, zone_free(rows, stamp).cast("date").alias(LOAD_DATE))
+    is_counted = F.col(feed).isNotNull() & (training.includes(LOAD_DATE) | watched.includes(LOAD_DATE))
+    daily = materialize(dated.where(is_counted).groupBy(feed, LOAD_DATE).count(), "daily-volume")
+    totals = Counter(dict(bounded_rows(daily.where(training.includes(LOAD_DATE)).groupBy(LOAD_DATE).sum("count"))))
+    curve = common_curve(training.dates(), [totals[day] for day in training.dates()], watched.dates())
+    weekday_totals = [sum(totals[day] for day in curve.ordinary if day.weekday() == weekday) for weekday in range(7)]
     calendar = small_frame(
         rows.sparkSession,
-        [(date_, float(usual), weekday_totals[date_.weekday()]) for date_, usual in zip(watched.dates(), curve)],
-        "load_date date, _common double, _weekday_total bigint",
-    )
-
-    daily = dated.where(in_training | is_watched).groupBy(feed, "load_date").count()
-    on_weekday = [F.sum(F.when(in_training & (F.weekday(day) == n), F.col("count")).otherwise(0)) for n in range(7)]
-    feeds = daily.groupBy(feed).agg(
-        F.sum(F.when(in_training, F.col("count"))).alias("_trained"),
-        F.array(*on_weekday).alias("_by_weekday"),
-        F.map_from_entries(F.collect_list(F.when(is_watched, F.struct("load_date", "count")))).alias("_actual"),
+        [(day, float(total), weekday_totals[day.weekday()]) for day, total in zip(watched.dates(), curve.expected)],
+        f"{LOAD_DATE} date, _common double, _weekday_total bigint",
     )
     grid = (
-        feeds.where("_trained > 0")
-        .withColumn("load_date", F.explode(F.sequence(F.lit(watched.first), F.lit(watched.last))))
-        .join(F.broadcast(calendar), "load_date")
-        .withColumn("_share", F.col("_trained") / max(sum(totals.values()), 1))
+        _feed_summaries(daily, feed, training, curve.ordinary, watched)
+        .withColumn(LOAD_DATE, F.explode(F.sequence(F.lit(watched.first), F.lit(watched.last))))
+        .join(F.broadcast(calendar), LOAD_DATE)
     )
-    own_rows, common_rows = "_by_weekday[weekday(load_date)]", "_share * _weekday_total"
-    rhythm = f"({own_rows} + {RHYTHM_PRIOR_ROWS}) / ({common_rows} + {RHYTHM_PRIOR_ROWS})"
+    share = F.col("_ordinary_rows") / max(sum(weekday_totals), 1)
+    own_rows, common_rows = F.get("_by_weekday", F.weekday(LOAD_DATE)), share * F.col("_weekday_total")
+    rhythm = (own_rows + RHYTHM_PRIOR_ROWS) / (common_rows + RHYTHM_PRIOR_ROWS)
     return grid.select(
         feed,
-        "load_date",
-        F.expr("coalesce(try_element_at(_actual, load_date), 0) AS actual_rows"),
-        F.expr(f"_common * _share * {rhythm} AS expected_rows"),
+        LOAD_DATE,
+        F.coalesce(F.try_element_at("_actual", LOAD_DATE), F.lit(0)).alias("actual_rows"),
+        (F.col("_common") * share * rhythm).alias("expected_rows"),
     ).withColumn("is_unusual", F.expr("abs(actual_rows - expected_rows) > 4 * sqrt(expected_rows + 1)"))
 
 
-def common_curve(dates: list[date], totals: list[int], wanted: list[date]) -> np.ndarray:
-    """The usual total of all feeds on the ``wanted`` dates: a straight trend times a factor per weekday."""
+def common_curve(dates: list[date], totals: list[int], wanted: list[date]) -> CommonCurve:
+    """Fit a straight trend times a factor per weekday to the daily totals, leaving out the days that are far off."""
     counts = np.array(totals, dtype=float)
     offsets, wanted_offsets = (np.array([(date_ - dates[0]).days for date_ in some]) for some in (dates, wanted))
     weekdays = offsets % 7
-    usual = np.ones(len(dates), dtype=bool)
-    slope, level = 0.0, counts.mean()
+    # Medians come first, since one burst would drag a mean so far that its whole weekday looks far off.
+    fitted = np.array([np.median(counts[weekdays == weekday]) for weekday in weekdays])
+    slope, level = 0.0, counts[_is_ordinary(counts, fitted)].mean()
     for _ in range(FITTING_PASSES):
-        trend = np.maximum(level + slope * offsets, 0)
+        usual, trend = _is_ordinary(counts, fitted), np.maximum(level + slope * offsets, 0)
         factors = (np.bincount(weekdays, counts * usual, 7) + 1) / (np.bincount(weekdays, trend * usual, 7) + 1)
-        if usual.sum() > 14:
+        if usual.sum() > MIN_TREND_DAYS:
             scale = factors[weekdays][usual]
             slope, level = np.polyfit(offsets[usual], counts[usual] / scale, 1, w=np.sqrt(scale))
         fitted = np.maximum(level + slope * offsets, 0) * factors[weekdays]
-        deviations = np.abs(counts - fitted) / np.sqrt(fitted + 1)
-        # The median absolute deviation widens the limit where days vary more than Poisson counts do.
-        usual = deviations <= OUTLIER_DEVIATIONS * max(1.0, 1.4826 * np.median(deviations))
-    return np.maximum(level + slope * wanted_offsets, 0) * factors[wanted_offsets % 7]
+    expected = np.maximum(level + slope * wanted_offsets, 0) * factors[wanted_offsets % 7]
+    return CommonCurve(expected, list(compress(dates, usual)))
+
+
+def _is_ordinary(counts: np.ndarray, fitted: np.ndarray) -> np.ndarray:
+    """The days near the fit. The median deviation widens the limit where days vary more than Poisson counts do."""
+    deviations = np.abs(counts - fitted) / np.sqrt(fitted + 1)
+    return deviations <= OUTLIER_DEVIATIONS * max(1.0, DEVIATIONS_PER_MEDIAN * np.median(deviations))
+
+
+def _feed_summaries(daily: DataFrame, feed: str, training: Days, ordinary: list[date], watched: Days) -> DataFrame:
+    """Per feed with a training row: its rows on ordinary days, in all and by weekday, and on each watched day."""
+    listed = ", ".join(f"DATE '{day}'" for day in ordinary)
+    counted = daily.withColumn("_ordinary", F.expr(f"if({LOAD_DATE} IN ({listed}), count, 0)"))
+    by_weekday = [F.expr(f"sum(if(weekday({LOAD_DATE}) = {weekday}, _ordinary, 0))") for weekday in range(7)]
+    watched_day = F.when(watched.includes(LOAD_DATE), F.struct(LOAD_DATE, "count"))
+    feeds = counted.groupBy(feed).agg(
+        F.bool_or(training.includes(LOAD_DATE)).alias("_is_trained"),
+        F.sum("_ordinary").alias("_ordinary_rows"),
+        F.array(*by_weekday).alias("_by_weekday"),
+        F.map_from_entries(F.collect_list(watched_day)).alias("_actual"),
+    )
+    return feeds.where("_is_trained")

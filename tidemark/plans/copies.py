@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.row_keys import ROW_KEY, key_checksum
+from tidemark.jobs.adoption import adopt_table
 from tidemark.jobs.repair import sweep_table, verify_table
-from tidemark.jobs.table_sync import adopt_table, sync_table
+from tidemark.jobs.table_sync import sync_table
 from tidemark.jobs.targets import Targets
 from tidemark.plans.lead_db import JULY_RUN, JUNE_RUN, new_lake_and_warehouse, read_tables, source_of
 from tidemark.plans.lead_db_sql import CHECKSUM_SQL, KEYED_LEAD_SQL

@@ -124,7 +124,7 @@ def new_table(name: str, rows: DataFrame) -> LakeTable:
 def read_back(lake: Lake, spec: TableSpec, raw: DataFrame, source_types: Mapping[str, str] = SOURCE_TYPES) -> DataFrame:
     """A synced lake table. Empty extracts create none; then it is no rows, in the shape that ``raw`` is stored in."""
     table = lake.table(spec.name)
-    return table.read() if table.current() else prepare(raw.limit(0), spec, source_types, Audit())
+    return table.read() if table.exists() else prepare(raw.limit(0), spec, source_types, Audit())
 
 
 def new_table_name(prefix: str) -> str:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.jobs.run import adopt_all, sync_all
+from tidemark.jobs.adoption import adopt_all
+from tidemark.jobs.run import sync_all
 from tidemark.plans.catalog import SYNCED_TABLES_SQL
 from tidemark.plans.lead_db import DATA_TABLES, JULY_RUN, JUNE_RUN, new_lake_and_warehouse, read_catalog
 from tidemark.plans.watermarks import DATA_TABLES_SQL, PARSED_WATERMARKS_SQL, SOURCE_ROWS_SQL

@@ -1,7 +1,6 @@
 """The stored watermarks, what they make the next run read, and what they make it miss."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.functions.names import find_column
 from tidemark.functions.row_keys import content_columns

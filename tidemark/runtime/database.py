@@ -24,6 +24,12 @@ SCALED_TYPES = ("DECIMAL", "NUMERIC", "NUMBER")
 # COUNT(*) is a 32-bit number in some databases.
 ROW_COUNT_SQL = "COALESCE(SUM(CAST(1 AS BIGINT)), 0)"
 
+# For the embedded database: a cache that lets merges stay in it, and no log file in the working directory.
+DERBY_PROPERTIES = {
+    "derby.storage.pageCacheSize": "20000",
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+}
+
 
 @dataclass(frozen=True)
 class BulkConnector:
@@ -159,6 +165,8 @@ class EmbeddedDatabase(Database):
             raise ValueError("executors cannot see an embedded database; give the URL of one that they can reach")
         self._address = f"jdbc:derby:memory:tidemark_{uuid.uuid4().hex}"
         super().__init__(spark, f"{self._address};create=true")
+        for name, value in DERBY_PROPERTIES.items():
+            self._java("java.lang.System").getProperties().putIfAbsent(name, value)
 
     def close(self) -> None:
         """Free the database's memory. Derby reports success by raising."""

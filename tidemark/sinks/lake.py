@@ -56,6 +56,9 @@ class LakeTable:
         self.data = folder.child("data")
         self._versions = Journal(folder.child("versions"), "version.json")
 
+    def exists(self) -> bool:
+        return self._versions.last_number() is not None
+
     def current(self) -> Version | None:
         """The latest version, or None if the table does not exist."""
         number = self._versions.last_number()
@@ -212,7 +215,11 @@ class Lake:
 
     def state(self, name: str) -> Folder:
         """Where jobs keep their progress on a table."""
-        return self._state.child(folder_name(name))
+        return self._state.child("tables").child(folder_name(name))
 
     def watermark(self, name: str) -> Watermark:
         return Watermark(self.state(name).child("watermark"))
+
+    def accepted_columns(self) -> LakeTable:
+        """The source's columns as an operator last accepted them."""
+        return LakeTable(self._state.child("columns"))

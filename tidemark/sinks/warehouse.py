@@ -69,7 +69,7 @@ class ParquetWarehouse:
         self._root = Folder(spark, folder)
 
     def exists(self, table: str) -> bool:
-        return self._table(table).current() is not None
+        return self._table(table).exists()
 
     def count(self, table: str) -> int:
         return self._table(table).version().rows

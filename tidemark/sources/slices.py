@@ -5,22 +5,41 @@ slice when ids have gaps or are skewed. Here the bounds are quantiles of the row
 """
 
 from collections.abc import Sequence
+from datetime import date, datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StructType, TimestampNTZType
 
+from tidemark.functions.times import parse_time
 from tidemark.runtime.dialects import identifier
 
 SAMPLE_ROWS_PER_SLICE = 250
 
-# Values of the leading split columns at which a slice begins. Null sorts before every number.
-Bound = tuple[int | None, ...]
+# Only numbers and times are split by: every database orders them alike, which cannot be said of text.
+SplitValue = int | date | datetime
 
+# Values of the leading split columns at which a slice begins. Null sorts before every value.
+Bound = tuple[SplitValue | None, ...]
 
-def even_bounds(low: int, high: int, slices: int) -> list[Bound]:
+
+def splittable_columns(schema: StructType) -> list[str]:
+    """The columns that a table can be split by: whole numbers first, as ids usually have an index, then times."""
+    numbers = [field.name for field in schema if _is_whole_number(field.dataType)]
+    return numbers + [field.name for field in schema if isinstance(field.dataType, DateType | TimestampNTZType)]
+
+
+def parse_split_value(text: str, kind: DataType) -> SplitValue:
+    """A value of a split column from the text that a database gives for it."""
+    if _is_whole_number(kind):
+        return int(text)
+    return date.fromisoformat(text) if isinstance(kind, DateType) else parse_time(text)
+
+
+def even_bounds(low: SplitValue, high: SplitValue, slices: int) -> list[Bound]:
     """Bounds at equal distances, for when nothing but the range is known."""
-    return sorted({(low + (high - low + 1) * step // slices,) for step in range(1, slices)})
+    return sorted({(_coarse(low + (high - low) * step // slices),) for step in range(1, slices)})
 
 
 def quantile_bounds(split_values: DataFrame, slices: int) -> list[Bound]:
@@ -29,7 +48,7 @@ def quantile_bounds(split_values: DataFrame, slices: int) -> list[Bound]:
     A bound uses the further columns only inside a value of the first that would overfill a slice.
     """
     drawn = split_values.orderBy(F.rand(seed=0)).limit(slices * SAMPLE_ROWS_PER_SLICE).collect()
-    sample = sorted((tuple(None if value is None else int(value) for value in row) for row in drawn), key=_order)
+    sample = sorted((tuple(map(_coarse, row)) for row in drawn), key=_order)
     leading = [row[0] for row in sample]
     bounds = set()
     for step in range(1, slices if sample else 1):
@@ -56,24 +75,39 @@ def hash_slice_conditions(key: str, slices: int) -> list[str]:
 
 
 def _from(names: Sequence[str], bound: Bound) -> str:
+    """SQL for the rows that sort at or after a bound."""
     if not bound:
         return "1 = 1"
-    name, value = names[0], bound[0]
-    rest = _from(names[1:], bound[1:])
-    if value is None:
+    name, rest = names[0], _from(names[1:], bound[1:])
+    if bound[0] is None:
         return f"({name} IS NOT NULL OR {rest})"
+    value = _literal(bound[0])
     return f"{name} >= {value}" + (f" AND ({name} > {value} OR {rest})" if bound[1:] else "")
 
 
 def _before(names: Sequence[str], bound: Bound) -> str:
+    """SQL for the rows that sort before a bound."""
     if not bound:
         return "1 = 0"
-    name, value = names[0], bound[0]
-    rest = _before(names[1:], bound[1:])
-    if value is None:
+    name, rest = names[0], _before(names[1:], bound[1:])
+    if bound[0] is None:
         return f"({name} IS NULL AND {rest})"
+    value = _literal(bound[0])
     return f"({name} IS NULL OR {name} < {value}" + (f" OR {name} = {value} AND {rest})" if bound[1:] else ")")
 
 
-def _order(bound: Bound) -> list[tuple[bool, int]]:
-    return [(value is not None, value or 0) for value in bound]
+def _literal(value: SplitValue) -> str:
+    return f"'{value}'" if isinstance(value, date) else str(value)
+
+
+def _coarse(value: SplitValue | None) -> SplitValue | None:
+    """A time without its fraction of a second, which not every time type can be compared with."""
+    return value.replace(microsecond=0) if isinstance(value, datetime) else value
+
+
+def _order(bound: Bound) -> list[tuple]:
+    return [() if value is None else (value,) for value in bound]
+
+
+def _is_whole_number(kind: DataType) -> bool:
+    return isinstance(kind, IntegralType) or (isinstance(kind, DecimalType) and kind.scale == 0)

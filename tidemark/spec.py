@@ -54,8 +54,8 @@ class TableSpec:
         allow_empty: Let a complete read that finds no rows empty the mirror.
         null_safe_key: Use the row key that tells nulls and separators apart.
         unhashed_columns: Bookkeeping columns that are stored but are no part of the row key.
-        split_columns: Integer columns by whose ranges a database table is read in parallel. By default
-            a large table is split by its first two integer columns.
+        split_columns: Whole-number or time columns by whose ranges a database table is read in parallel.
+            By default a large table is split by the first two that it has, numbers before times.
         slices: Greatest number of parallel reads of a database table.
     """
 
