@@ -2,15 +2,15 @@
 
 import os
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_database import write_odd_database
+from tests.sessions import LARGE_SCALE, session_settings
 from tidemark import JdbcWarehouse, Lake, ParquetWarehouse, RetryPolicy, Targets
-from tidemark.runtime import tuning
 from tidemark.runtime.database import EmbeddedDatabase
 
 pytest.register_assert_rewrite("tests.helpers", "tests.sql_comparison")
@@ -18,31 +18,6 @@ pytest.register_assert_rewrite("tests.helpers", "tests.sql_comparison")
 # Thousands of tiny jobs never repay the optimizing compiler or a parallel garbage collector.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseSerialGC"
 
-# Settings under which a handful of rows takes the paths meant for huge tables, in a zone with daylight saving.
-LARGE_SCALE = {
-    tuning.BROADCAST_BYTES.setting: "0",
-    tuning.HOT_KEY_ROWS.setting: "3",
-    tuning.SMALL_TABLE_BYTES.setting: "0",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.session.timeZone": "America/New_York",
-}
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory) -> SparkSession:

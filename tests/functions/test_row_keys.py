@@ -4,8 +4,8 @@ from hashlib import sha256
 
 import pytest
 
-from tests.conftest import session_settings
 from tests.helpers import frame
+from tests.sessions import session_settings
 from tidemark.functions.row_keys import ROW_KEY, key_checksum, with_row_key
 
 # Pairs of different rows whose joined text is the same.

@@ -26,6 +26,13 @@ def test_a_missed_reload_is_made_up_for_by_the_next_incremental_run(both_targets
     assert stored(both_targets) == {2: "reloaded", 3: "new"}
 
 
+def test_a_missed_full_sync_is_merged_into_the_table_and_does_not_replace_it(both_targets):
+    sync_table(leads((1, "a", 1), (2, "a", 1)), SPEC, both_targets)
+    sync_table(leads((2, "b", 1)), SPEC, replace(both_targets, warehouse=None), Mode.SNAPSHOT)
+    report = sync_table(leads((3, "new", 2)), SPEC, both_targets)
+    assert report.warehouse == LoadCounts(inserted=1, updated=1, deleted=1, rows=2)
+
+
 def test_compacting_the_lake_sends_no_row(both_targets):
     sync_table(leads((1, "a", 1), (2, "a", 1)), SPEC, both_targets)
     with both_targets.lake.table(SPEC.name).draft() as draft:

@@ -5,8 +5,8 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.conftest import LARGE_SCALE, session_settings
 from tests.helpers import day, frame
+from tests.sessions import LARGE_SCALE, session_settings
 from tidemark import ParquetSource, TableSpec
 from tidemark.functions.audit import Audit
 from tidemark.jobs.landing import prepare

@@ -4,8 +4,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.helpers import assert_rows, data_folders, day, frame, published_folders, values
+from tests.sessions import session_settings
 from tidemark.errors import ConcurrentUpdate, NoSuchTable
 from tidemark.runtime.folders import Folder
+from tidemark.runtime.tuning import MAX_FILE_ROWS
 from tidemark.sinks.journal import Journal
 from tidemark.sinks.versions import Operation
 
@@ -32,6 +34,12 @@ def test_a_table_without_rows_keeps_its_schema(lake):
     assert table.read().dtypes == [("id", "int")] and table.read().isEmpty()
 
 
+def test_one_large_task_writes_several_files(spark, lake):
+    with session_settings(spark, {MAX_FILE_ROWS.setting: "4"}):
+        version = lake.table("leads").overwrite(spark.range(10, numPartitions=1))
+    assert [file.rows for file in version.files] == [4, 4, 2]
+
+
 def test_a_missing_table_or_version_is_an_error(lake):
     table = lake.table("leads")
     assert table.current() is None

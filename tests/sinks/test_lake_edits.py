@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import session_settings
 from tests.helpers import bag, data_folders, frame, published_folders, values
+from tests.sessions import session_settings
 from tidemark.errors import NullKeys, SchemaMismatch
 from tidemark.operators.merge import MergeRule
 from tidemark.runtime.tuning import SMALL_TABLE_BYTES, TARGET_FILE_BYTES

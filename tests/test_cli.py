@@ -91,7 +91,7 @@ def test_versions_can_be_listed_restored_compacted_and_expired(deployment):
     deployment.run("run", "--mode", "historical")
     deployment.run("restore", "leads", 1)
     assert stored(deployment.targets) == {1: "a"}
-    deployment.run("compact", "leads", "--everything")
+    deployment.run("compact", "leads", "--everything", "--cluster-by", "created")
     history = deployment.run("history", "leads")
     assert [line.split()[1] for line in history.splitlines()] == ["load", "load", "restore", "compact"]
     assert len(deployment.run("expired", "leads", "--keep-versions", 1).splitlines()) == 2

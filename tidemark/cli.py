@@ -103,11 +103,11 @@ def restore(settings: Settings, table: str, version: int) -> None:
     maintenance.restore(settings.targets, settings.spec(table), version)
 
 
-def compact(settings: Settings, table: str, everything: bool) -> None:
-    """Join a lake table's small files, clustered by its business keys."""
+def compact(settings: Settings, table: str, everything: bool, cluster_by: list[str] | None) -> None:
+    """Join a lake table's small files, by default clustered by its business keys."""
     stored = settings.targets.lake.table(table)
     with stored.draft(stored.version()) as draft:
-        lake_edits.compact(draft, settings.spec(table).business_keys, everything)
+        lake_edits.compact(draft, cluster_by or settings.spec(table).business_keys, everything)
 
 
 def expired(settings: Settings, table: str, keep_versions: int) -> None:
@@ -144,7 +144,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(profile, table=str)
     add(history, table=str)
     add(restore, table=str, version=int)
-    add(compact, table=str).add_argument("--everything", action="store_true", help="rewrite the large files too")
+    compaction = add(compact, table=str)
+    compaction.add_argument("--everything", action="store_true", help="rewrite the large files too")
+    compaction.add_argument("--cluster-by", nargs="+", metavar="COLUMN", help="an id or time that grows with new rows")
     add(expired, table=str).add_argument("--keep-versions", type=int, default=MAX_VERSIONS_BEHIND)
     return parser
 

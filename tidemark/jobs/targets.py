@@ -74,15 +74,17 @@ class Targets:
         pending = []
         if spec.keys and delivered and version.number - delivered <= MAX_VERSIONS_BEHIND:
             pending = [table.version(number) for number in range(delivered + 1, version.number + 1)]
-        if pending and all(step.patch is not None for step in pending):
+        replacements = [step for step in pending if step.patch is None]
+        if pending and not replacements:
             with table.draft(version) as scratch:
                 counts = self.warehouse.patch(spec.target_table, *_net_patch(scratch, pending, spec))
             if counts.rows == version.rows:
                 return counts
             log.warning("%s has %d rows and the lake %d; reloading it", spec.target_table, counts.rows, version.rows)
         whole = Load(table.read_files(version.files, version.schema), spec.keys, version.rows, spec.key_column)
-        is_full_mirror = version.operation == Operation.MIRROR and version.patch is None
-        if pending and is_full_mirror and set(table.version(delivered).schema) <= set(version.schema):
+        # A full sync leaves one row per key, as a merge needs, and later patches keep it so.
+        has_unique_keys = bool(replacements) and replacements[-1].operation == Operation.MIRROR
+        if has_unique_keys and set(table.version(delivered).schema) <= set(version.schema):
             return self.warehouse.mirror(spec.target_table, whole)
         return self.warehouse.overwrite(spec.target_table, whole)
 

@@ -19,6 +19,7 @@ from tidemark.errors import ConcurrentUpdate, LakeUnwritable, NoSuchTable
 from tidemark.functions.audit import DEFAULT_SOURCE_SYSTEM
 from tidemark.runtime.folders import Folder, OwnFolder, folder_name, literal_glob
 from tidemark.runtime.threads import in_parallel
+from tidemark.runtime.tuning import MAX_FILE_ROWS
 from tidemark.sinks.journal import Journal
 from tidemark.sinks.versions import DataFile, Files, Operation, Patch, Version, row_count
 from tidemark.sinks.watermarks import Watermark
@@ -47,6 +48,16 @@ class Written:
         return row_count(self.files)
 
 
+def _write_files(rows: DataFrame, folder: Folder) -> Written:
+    options = {
+        "maxRecordsPerFile": MAX_FILE_ROWS.of(folder.spark),
+        # The version record says when files are complete, so Spark's own marker file is left out.
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    }
+    rows.write.mode("append").options(**options).parquet(folder.path)
+    return Written(folder, rows.schema)
+
+
 class LakeTable:
     """A versioned Parquet table in one folder."""
 
@@ -104,9 +115,7 @@ class LakeTable:
 
     def write(self, rows: DataFrame) -> Written:
         """Write rows that a later run may publish. Unlike a draft's, they stay if this run ends first."""
-        folder = self.data.unique_child("write")
-        rows.write.parquet(folder.path)
-        return Written(folder, rows.schema)
+        return _write_files(rows, self.data.unique_child("write"))
 
     def overwrite(self, rows: DataFrame, **properties: Any) -> Version:
         """Replace the table's rows and schema."""
@@ -165,9 +174,7 @@ class Draft:
         except (OSError, Py4JJavaError) as error:
             raise LakeUnwritable(f"cannot write under {self.table.path}") from error
         self._folders.append(folder)
-        # The version record says when files are complete, so Spark's own marker file is left out.
-        rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.path)
-        return Written(folder, rows.schema)
+        return _write_files(rows, folder)
 
     def write_all(self, *frames: DataFrame) -> list[Written]:
         """Write and count several independent results side by side."""

@@ -18,7 +18,7 @@ from tidemark.functions.names import all_filled
 from tidemark.operators.changes import ACTION, CHANGED_COLUMNS
 from tidemark.operators.key_set import KeySet, require_filled_keys
 from tidemark.operators.merge import MergeRule, latest_per_key, widened, winning_rows
-from tidemark.runtime.tuning import SMALL_TABLE_BYTES, TARGET_FILE_BYTES
+from tidemark.runtime.tuning import MAX_FILE_ROWS, SMALL_TABLE_BYTES, TARGET_FILE_BYTES
 from tidemark.sinks.lake import Draft, Written
 from tidemark.sinks.versions import Files, Operation, Patch, Version, byte_count
 
@@ -165,8 +165,9 @@ def compact(draft: Draft, cluster_by: Sequence[str] = (), everything: bool = Fal
 
     Clustering the rows by an id that grows with time gathers those that still change into few files.
     """
-    target_size = TARGET_FILE_BYTES.of(draft.table.spark)
-    touched = _Touched(draft, tuple(file for file in draft.base.files if everything or file.size < target_size // 2))
+    target_size, max_rows = TARGET_FILE_BYTES.of(draft.table.spark), MAX_FILE_ROWS.of(draft.table.spark)
+    small = tuple(file for file in draft.base.files if file.size < target_size // 2 and file.rows < max_rows // 2)
+    touched = _Touched.all_of(draft) if everything else _Touched(draft, small)
     if len(touched.files) < (1 if everything else 2):
         return draft.base
     rows, file_count = touched.rows(), math.ceil(byte_count(touched.files) / target_size)
