@@ -15,16 +15,12 @@ from tidemark.runtime.database import EmbeddedDatabase
 
 pytest.register_assert_rewrite("tests.helpers", "tests.sql_comparison")
 
-# Thousands of tiny jobs never repay the optimizing compiler or a parallel garbage collector.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseSerialGC"
-
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory) -> SparkSession:
     """A local session that, like a cluster, runs a failed task again."""
     session = (
         SparkSession.builder.master("local[*,2]")
-        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))

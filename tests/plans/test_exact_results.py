@@ -1,11 +1,8 @@
 """Every ready-made job with an exact result, against its SQL statement, on typical, odd and empty data."""
 
-from collections.abc import Callable
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
-from tests.sql_comparison import assert_matches_sql
+from tests.sql_comparison import assert_matches_sql, compare_side_by_side, selected_jobs
 from tidemark.plans import (
     catalog,
     copies,
@@ -76,15 +73,8 @@ SQL_OF_JOB = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir) -> dict[Callable, Future]:
-    """The outcome for each selected job. They run side by side, since one small job leaves most cores idle."""
-
-    def compare(job: Callable) -> None:
-        assert_matches_sql(job(spark, data_dir), SQL_OF_JOB[job], data_dir)
-
-    selected = [item.callspec.params["job"] for item in request.session.items if "comparisons" in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
-        return {job: pool.submit(compare, job) for job in dict.fromkeys(selected)}
+def comparisons(request, spark, data_dir):
+    return compare_side_by_side(spark, data_dir, selected_jobs(request, SQL_OF_JOB))
 
 
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)

@@ -1,11 +1,16 @@
 """Compare a job's result with what DuckDB makes of its SQL statement."""
 
 from collections import Counter
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+Job = Callable[[SparkSession, str], DataFrame]
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -30,6 +35,22 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert not extra and not missing, f"{len(extra)} extra, as {extra[:2]}; {len(missing)} missing, as {missing[:2]}"
 
 
+def compare_side_by_side(spark: SparkSession, data_dir: str, sql_of_job: Mapping[Job, str]) -> dict[Job, Future]:
+    """The outcome of ``assert_matches_sql`` for each job. Several run at once, as one leaves most cores idle."""
+
+    def compare(job: Job) -> None:
+        assert_matches_sql(job(spark, data_dir), sql_of_job[job], data_dir)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(compare, job) for job in sql_of_job}
+
+
+def selected_jobs(request: pytest.FixtureRequest, sql_of_job: Mapping[Job, str]) -> dict[Job, str]:
+    """Those of the jobs that a test of this run has as its parameter ``job``."""
+    wanted = {item.callspec.params["job"] for item in request.session.items if request.fixturename in item.fixturenames}
+    return {job: sql for job, sql in sql_of_job.items() if job in wanted}
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
