@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from tests.helpers import data_folders, day, frame, published_folders
 from tests.jobs.leads import SPEC, leads, stored, watermark
 from tidemark import Action, FrameSource, Mode, Outcome, TableSpec, adopt_table, sync_table
-from tidemark.errors import DeleteRefused, SchemaMismatch
+from tidemark.errors import BadSettings, DeleteRefused, SchemaMismatch
 from tidemark.functions.audit import AUDIT_COLUMNS, CREATED_DATE, LAST_UPDATE_DATE
 from tidemark.sinks.warehouse import LoadCounts
 from tidemark.sinks.watermarks import Watermark
@@ -64,6 +64,12 @@ def test_a_table_without_settings_is_always_read_whole_and_stays_out_of_the_ware
     assert stored(replace(targets, warehouse=None)) == {2: "older", 3: "unstamped"}
 
 
+@pytest.mark.parametrize("key", ["ID", "etl_last_update_date"])
+def test_a_business_key_that_would_not_be_stored_fails_the_very_first_run(targets, key):
+    with pytest.raises(BadSettings, match=key):
+        sync_table(leads((1, "a", 1)), replace(SPEC, business_keys=(key,)), targets)
+
+
 def test_an_overlap_catches_late_rows_and_never_takes_the_watermark_back(targets):
     spec = replace(SPEC, overlap=timedelta(days=2))
     sync_table(leads((1, "a", 5)), spec, targets)

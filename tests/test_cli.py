@@ -131,6 +131,7 @@ def test_source_and_warehouse_may_be_folders(spark, tmp_path):
         ("tables.a.business_keys = 'id'", "business_keys"),
         ("tables.a.max_delete_share = 50", "max_delete_share"),
         ("tables.a.protect_newer = true", "version_order"),
+        ("tables = { a.target_table = 'same', b.target_table = 'same' }", "overwrite each other"),
         ("tables.a.is_feed = true", "business_keys"),
         ("warehouse = { url = 'jdbc:none:', options_from_env = { password = 'NEVER_SET' } }", "NEVER_SET"),
     ],

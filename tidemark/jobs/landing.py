@@ -11,9 +11,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tidemark.errors import BadSettings
 from tidemark.functions.audit import Audit, with_audit_columns, with_delete_marks
 from tidemark.functions.names import clean_name
-from tidemark.functions.row_keys import with_row_key
+from tidemark.functions.row_keys import content_columns, with_row_key
 from tidemark.functions.times import parse_time, zone_free_sql
 from tidemark.sinks.lake import Written
 from tidemark.sources.base import Scan, change_column_of
@@ -36,6 +37,8 @@ def prepare(rows: DataFrame, spec: TableSpec, column_types: Mapping[str, str], a
     rows = normalize(rows, column_types)
     if spec.key_column:
         rows = with_row_key(rows, spec.key_column, exclude=spec.unhashed_columns, null_safe=spec.null_safe_key)
+    if unknown := [key for key in spec.business_keys if key not in content_columns(rows)]:
+        raise BadSettings(f"{spec.name}: the business keys {unknown} are not among {content_columns(rows)}")
     if spec.keep_source_stamp:
         rows = rows.withColumn(SOURCE_STAMP, F.col(clean_name(change_column)))
     if spec.soft_deletes:

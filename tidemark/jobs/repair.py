@@ -128,7 +128,7 @@ def _keys_to_delete_by(spec: TableSpec) -> tuple[str, ...]:
 def _misjudged_keys(
     draft: Draft, stored: DataFrame, source: DataFrame, keys: Sequence[str], max_delete_share: float
 ) -> DataFrame:
-    """The stored keys that count as alive and that the source lacks, or the other way round.
+    """The stored keys that count as alive and that the source lacks, or count as deleted and that it has.
 
     It is one aggregate over the keys of both sides, which repeated and hot keys cannot unbalance.
     """

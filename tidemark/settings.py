@@ -2,6 +2,7 @@
 
 import os
 import tomllib
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
@@ -53,6 +54,9 @@ def _settings(
     tables: Mapping[str, Section] | None = None,
 ) -> Settings:
     specs = {name: _spec(name, **fields) for name, fields in (tables or {}).items()}
+    uses = Counter(spec.target_table for spec in specs.values() if spec.target_table and not spec.is_excluded)
+    if shared := [target for target, count in uses.items() if count > 1]:
+        raise ValueError(f"several tables would overwrite each other in {shared}")
     second_copy = None if warehouse is None else _warehouse(spark, **warehouse)
     targets = Targets(Lake(spark, **lake), second_copy, RetryPolicy(**retry or {}))
     return Settings(_source(spark, **source), targets, specs)

@@ -39,7 +39,8 @@ class TableSpec:
         target_table: The warehouse table. Without one the table goes to the lake only.
         is_excluded: Never extract the table.
         is_required: Report before each run whether the source has the table.
-        business_keys: Columns to merge by. The default is the row key, by which a changed row is a new row.
+        business_keys: Columns to merge by, spelled as they are once cleaned. The default is the row key,
+            by which a changed row is a new row.
         change_column: The column that incremental reads compare with the watermark; the table must have it.
             By default ``etl_last_update_date`` is used if the table has it.
         overlap: Margin before the watermark that is read again, to catch rows that became visible late.
