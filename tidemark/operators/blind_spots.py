@@ -84,36 +84,25 @@ def overlap_tradeoff(
 ) -> DataFrame:
     """Per overlap margin: the rows that the runs would recover, still miss, and read once more than needed.
 
-    Watermarks never fall, so a row is read by an unbroken series of runs from its own on. Its length is found by
-    a binary search among the watermarks. Tasks total the outcome per margin, and nothing else is shuffled.
+    Each row is held against the watermarks of its own and all later runs. Tasks total the outcome per margin,
+    so nothing but those totals is shuffled.
     """
     marks = batch_watermarks(loaded, changes, batch, stamp)
-    runs = small_frame(changes.sparkSession, enumerate(marks), f"_earlier_runs int, {quoted(batch)} bigint")
-    rows = changes.select(batch, zone_free(changes, stamp).alias("_stamp")).join(F.broadcast(runs), batch)
-
-    def reads(moment: str) -> Column:
-        return F.greatest(_runs_reading(F.col(moment), list(marks.values())) - F.col("_earlier_runs"), F.lit(0))
-
-    judged = (
-        rows.withColumn("_strict_reads", reads("_stamp"))
+    watermarks = F.array(*map(time_literal, marks.values())).cast("array<timestamp_ntz>")
+    runs = small_frame(changes.sparkSession, enumerate(marks, 1), f"_run int, {quoted(batch)} bigint")
+    rows = (
+        changes.select(batch, zone_free(changes, stamp).alias("_stamp"))
+        .join(F.broadcast(runs), batch)
         .withColumn("margin_hours", F.explode(F.lit(list(margin_hours))))
-        .withColumn("_shifted", F.col("_stamp") + F.make_dt_interval(hours=F.col("margin_hours")))
-        .withColumn("_reads", reads("_shifted"))
-    )
-    return judged.groupBy("margin_hours").agg(
-        F.expr("count_if(_reads > 0 AND _strict_reads = 0) AS recovered_rows"),
-        F.expr("count_if(_reads = 0) AS missed_rows"),
-        F.expr("sum(greatest(_reads - 1, 0)) AS reread_rows"),
+        .withColumn("_shifted", F.expr("_stamp + CAST(margin_hours AS INTERVAL HOUR)"))
     )
 
+    def is_read(moment: str, watermark: Column) -> Column:
+        return watermark.isNull() | (F.col(moment) > watermark).eqNullSafe(True)
 
-def _runs_reading(stamp: Column, watermarks: Sequence[datetime | None], before: int = 0) -> Column:
-    """How many of the runs with these ascending watermarks read a stamp, added to the ``before`` that surely do."""
-    if not watermarks:
-        return F.lit(before)
-    middle = len(watermarks) // 2
-    if_read = _runs_reading(stamp, watermarks[middle + 1 :], before + middle + 1)
-    if watermarks[middle] is None:
-        return if_read
-    if_skipped = _runs_reading(stamp, watermarks[:middle], before)
-    return F.when(stamp > time_literal(watermarks[middle]), if_read).otherwise(if_skipped)
+    own_mark, later_marks = F.element_at(watermarks, F.col("_run")), F.slice(watermarks, F.col("_run") + 1, len(marks))
+    return rows.groupBy("margin_hours").agg(
+        F.count_if(is_read("_shifted", own_mark) & ~is_read("_stamp", own_mark)).alias("recovered_rows"),
+        F.count_if(~is_read("_shifted", own_mark)).alias("missed_rows"),
+        F.sum(F.size(F.filter(later_marks, lambda mark: is_read("_shifted", mark)))).alias("reread_rows"),
+    )
