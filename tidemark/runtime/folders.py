@@ -79,10 +79,13 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a new file; fail if one of that name exists."""
         stream = self._hadoop.files.create(self._hadoop.path(f"{self.path}/{name}"), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
@@ -100,25 +103,29 @@ class OwnFolder(Folder):
     def remove(self) -> None:
         self._hadoop.files.delete(self._hadoop.path(self.path), True)
 
+    def remove_at_exit(self) -> None:
+        self._hadoop.files.deleteOnExit(self._hadoop.path(self.path))
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     return re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master", "")) is not None
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """A fresh folder under the shared one that the cluster names in ``spark.checkpoint.dir``."""
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A fresh folder under the one that the cluster names in ``spark.checkpoint.dir``, for as long as the JVM runs."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not runs_in_one_process(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
-        shared = spark.sparkContext.getCheckpointDir()
-    return Folder(spark, shared).unique_child(label)
+        shared = tempfile.gettempdir()
+    folder = OwnFolder(Folder(spark, shared), f"tidemark-{label}")
+    folder.remove_at_exit()
+    return folder
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(folder.path))
