@@ -153,7 +153,7 @@ def _run_epoch(
     dealt = examples.repartitionById(shards, F.pmod(order, F.lit(shards)).cast("int")).sortWithinPartitions(order)
     states = map_batches(dealt.select("label", "grams.*"), learn, "state binary").collect()
     start.destroy()
-    return np.mean([np.frombuffer(row.state).reshape(state.shape) for row in states], axis=0)
+    return np.mean([np.frombuffer(row.state).reshape(state.shape) for row in states] or [state], axis=0)
 
 
 def _sigmoid(margin: float) -> float:
