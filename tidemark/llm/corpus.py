@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.staging import shuffle_join
+
 
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that no column of ``rows`` has."""
@@ -55,11 +57,11 @@ class Corpus:
         """
         key, found = spare_name(self.rows, "doc"), spare_name(self.rows, "found")
         packed = findings.select(F.col("doc").alias(key), F.struct(*findings.drop("doc").columns).alias(found))
-        joined = self.rows.withColumn(key, self.key).join(packed, key, "left")
+        joined = shuffle_join(self.rows.withColumn(key, self.key), packed, key, "left")
         return with_fields(joined, columns(F.col(found))).drop(key, found)
 
     def without(self, unwanted: DataFrame) -> DataFrame:
         """One row for each document that ``unwanted`` does not name."""
         key = spare_name(self.rows, "doc")
         once = self.rows.withColumn(key, self.key).dropDuplicates([key])
-        return once.join(unwanted.select(F.col("doc").alias(key)), key, "left_anti").drop(key)
+        return shuffle_join(once, unwanted.select(F.col("doc").alias(key)), key, "left_anti").drop(key)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.batches import per_text
 from tidemark.llm.corpus import Corpus
-from tidemark.llm.staging import Staging
+from tidemark.llm.staging import Staging, shuffle_join
 
 Range = tuple[int, int]
 
@@ -22,10 +22,10 @@ def repeated_ranges(hashes: DataFrame, occurrences: DataFrame, staging: Staging)
     ``hashes`` has the hash of every occurrence. Counting it first leaves few occurrences whose proofs need comparing.
     """
     repeated = staging.table(hashes.groupBy("hash").count().where("count > 1").select("hash"))
-    candidates = staging.table(occurrences.join(repeated, "hash", "left_semi"))
+    candidates = staging.table(shuffle_join(occurrences, repeated, "hash", "left_semi"))
     place = F.struct("doc", "start")
     firsts = staging.table(candidates.groupBy("hash", "proof").agg(F.min(place).alias("first")))
-    later = candidates.join(firsts, ["hash", "proof"]).where(place != F.col("first"))
+    later = shuffle_join(candidates, firsts, ["hash", "proof"]).where(place != F.col("first"))
     return later.groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
 
 
@@ -40,6 +40,8 @@ def cut_ranges(corpus: Corpus, ranges: DataFrame, remove: Callable[[str, list[Ra
         return rest, len(cuts), len(text) - len(rest)
 
     cutter = per_text(cut, f"struct<{corpus.text_column}: string, n_cuts: bigint, removed_chars: bigint>")
+    # Otherwise a filter on a result column would have every text cut a second time.
+    cutter = cutter.asNondeterministic()
     return corpus.annotate(ranges, lambda found: cutter(corpus.text, found.starts, found.stops))
 
 

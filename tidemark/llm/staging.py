@@ -1,8 +1,7 @@
-"""Intermediate tables in the cluster's shared folder.
+"""Intermediate tables in the cluster's shared folder, and the join between them.
 
-A written table survives the loss of any executor. It also has a known size and no partitioning, so Spark broadcasts
-it only if it is small and is otherwise free to split a join's hot keys over many tasks, which it cannot do for a
-join that sits directly on an aggregation.
+A written table survives the loss of any executor. It also has no partitioning, so Spark is free to split a join's hot
+keys over many tasks, which it cannot do for a join that sits directly on an aggregation.
 """
 
 from __future__ import annotations
@@ -10,13 +9,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tidemark.runtime.folders import OwnFolder, literal_glob, scratch_folder
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def shuffle_join(left: DataFrame, right: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the corpus, by the same plan at every size.
+
+    Left to itself, Spark broadcasts a side by its compressed size on disk, which can be a twentieth of that in memory.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 class Staging:
     """The tables of one operator call. Working tables are removed when the ``with`` block ends."""
 
