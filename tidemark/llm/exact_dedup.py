@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.batches import explode_texts, per_text
 from tidemark.llm.corpus import Corpus
-from tidemark.llm.staging import Staging
+from tidemark.llm.staging import Staging, shuffle_join
 from tidemark.runtime.frames import union_all
 
 # Modulus and base of the polynomial.
@@ -124,8 +124,8 @@ def _groups(corpus: Corpus, hasher: Fingerprinter) -> DataFrame:
     with Staging("exact-copies") as staging:
         prints = staging.table(hasher.fingerprints(corpus.texts(), staging))
         shared = staging.table(prints.groupBy(*GROUP).agg(F.sum("rows").alias("rows")).where("rows > 1").select(*GROUP))
-        pending = staging.table(prints.join(shared, GROUP, "left_semi"))
-        chunks = staging.table(hasher.chunks(corpus.texts().join(pending.select("doc"), "doc", "left_semi")))
+        pending = staging.table(shuffle_join(prints, shared, GROUP, "left_semi"))
+        chunks = staging.table(hasher.chunks(shuffle_join(corpus.texts(), pending.select("doc"), "doc", "left_semi")))
 
         # Each pass settles one text per fingerprint, so there is a second only where different texts collide.
         settled = []
@@ -137,16 +137,16 @@ def _groups(corpus: Corpus, hasher: Fingerprinter) -> DataFrame:
         members = union_all(settled)
         sizes = staging.table(members.groupBy("keeper").agg(F.sum("rows").alias("group_size")))
         kept = (F.col("doc") == F.col("keeper")).alias("kept")
-        return staging.result(members.join(sizes, "keeper").select("doc", "keeper", "group_size", kept))
+        return staging.result(shuffle_join(members, sizes, "keeper").select("doc", "keeper", "group_size", kept))
 
 
 def _compare_with_keepers(pending: DataFrame, chunks: DataFrame, staging: Staging) -> DataFrame:
     """Add the best document of the same fingerprint as ``keeper``, and whether all their chunks are ``equal``."""
     best = F.min(F.struct(-F.col("n_chars"), "doc")).doc
     keepers = staging.table(pending.groupBy(*GROUP).agg(best.alias("keeper")))
-    members = staging.table(pending.join(keepers, GROUP))
+    members = staging.table(shuffle_join(pending, keepers, GROUP))
     wanted = chunks.select(F.col("doc").alias("keeper"), "offset", F.col("chunk").alias("wanted"))
-    wanted = staging.table(wanted.join(keepers, "keeper", "left_semi").distinct())
-    pairs = chunks.drop("length").join(members, "doc").join(wanted, ["keeper", "offset"])
+    wanted = staging.table(shuffle_join(wanted, keepers, "keeper", "left_semi").distinct())
+    pairs = shuffle_join(shuffle_join(chunks.drop("length"), members, "doc"), wanted, ["keeper", "offset"])
     equal = F.bool_and(F.col("chunk") == F.col("wanted")).alias("equal")
     return staging.table(pairs.groupBy(*members.columns).agg(equal))
