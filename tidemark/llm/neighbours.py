@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.batches import batch_udf, map_batches, map_groups
 from tidemark.llm.hilbert import KEY_BITS, Curves
-from tidemark.llm.staging import Staging
+from tidemark.llm.staging import Staging, shuffle_join
 from tidemark.runtime.frames import small_frame
 
 log = logging.getLogger(__name__)
@@ -88,8 +88,8 @@ def nearest_neighbours(
         hits = _scan_windows(points, places, window, k + 1, width)
         best = staging.table(_top(hits.distinct(), "probe", k + 1).drop("rank"))
 
-        askers = asked.withColumnRenamed("id", "query_id").join(probes.withColumnRenamed("id", "probe"), "vector")
-        answers = _top(askers.drop("vector").join(best, "probe").where("id != query_id"), "query_id", k)
+        askers = shuffle_join(asked.toDF("query_id", "vector"), probes.toDF("vector", "probe"), "vector").drop("vector")
+        answers = _top(shuffle_join(askers, best, "probe").where("id != query_id"), "query_id", k)
         return staging.result(answers.select("query_id", "rank", F.col("id").alias("neighbour_id"), "score"))
 
 
@@ -174,7 +174,7 @@ def _scan_windows(points: DataFrame, places: DataFrame, window: int, k: int, wid
         probe_vectors, vectors = _matrix(probes["vector"], width), _matrix(items["vector"], width)
         return _rerank(probes["id"].to_numpy(), probe_vectors, items["id"].to_numpy(), vectors, bounds, k)
 
-    placed = points.join(places, ["is_item", "id"])
+    placed = shuffle_join(points, places, ["is_item", "id"])
     placed = placed.select("is_item", "id", "vector", F.posexplode("places").alias("curve", "place"))
     reach = F.when(F.col("is_item"), 0).otherwise(window)
     stretches = F.sequence(stretch_of(F.col("place") - reach), stretch_of(F.col("place") + reach))

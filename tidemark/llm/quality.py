@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.batches import map_batches, per_text
 from tidemark.llm.corpus import Corpus, whole_text
-from tidemark.llm.staging import Staging
+from tidemark.llm.staging import Staging, shuffle_join
 
 # In UTF-8 bytes: a word, or a run of ASCII signs.
 TOKEN = re.compile(rb"[\w\x80-\xff]+|[^\s\w\x80-\xff]+")
@@ -124,7 +124,7 @@ def train_quality_model(
     """
     marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label"))
     marks = marks.where("id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.avg("label").alias("label"))
-    present = marks.join(docs.select(F.col(id_column).alias("id")).distinct(), "id", "left_semi")
+    present = shuffle_join(marks, docs.select(F.col(id_column).alias("id")).distinct(), "id", "left_semi")
     counts = per_text(hasher.counts, "struct<features: array<int>, counts: array<int>>")(F.col("text").cast("binary"))
     state = np.zeros((2, hasher.size))
     with Staging("quality-examples") as staging:
