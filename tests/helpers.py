@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.runtime.frames import small_frame
@@ -41,6 +42,26 @@ def data_folders(table: LakeTable) -> set[str]:
 
 
 def published_folders(table: LakeTable) -> set[str]:
-    versions = table.history()
-    deleted_keys = [file for version in versions if version.patch for file in version.patch.deleted]
-    return {file.folder for file in [*deleted_keys, *(file for version in versions for file in version.files)]}
+    return {part.folder for version in table.history() for part in version.needed}
+
+
+def rows_on_disk(table: LakeTable) -> int:
+    """The rows in all files under a table, whatever they are for."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(table.data.path).glob("*/*.parquet"))
+
+
+def plan_metric(rows: DataFrame, node_name: str, metric: str) -> int:
+    """Run a query, and add up a metric of those steps of its plan whose name starts so."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    rows.collect()
+    total, steps = 0, [plan]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        elif step.nodeName().startswith(node_name):
+            total += step.metrics().apply(metric).value()
+        steps += [step.children().apply(number) for number in range(step.children().size())]
+    return total

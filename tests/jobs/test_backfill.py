@@ -31,13 +31,13 @@ def stop_in_third_chunk(targets) -> MonthlyBackfill:
 
 
 def test_a_stopped_backfill_shows_nothing_and_resumes_after_its_finished_chunks(both_targets):
-    finished_files = stop_in_third_chunk(both_targets).progress().files
+    finished_parts = stop_in_third_chunk(both_targets).progress().parts
     assert both_targets.lake.table(SPEC.name).current() is None and watermark(both_targets) is None
 
     resumed = MonthlyBackfill(source_of(ROWS), SPEC, both_targets, "created")
     version = resumed.run()
     assert resumed.progress().loaded_in == {"2023-12": 1, "2024-01": 1, "2024-02": 2, "9999-12": 2, "unknown": 2}
-    assert set(finished_files) < set(version.files)
+    assert set(finished_parts) < set(version.parts)
     assert len(stored(both_targets)) == len(ROWS) and watermark(both_targets) == day(5)
     assert resumed.run() == version
 

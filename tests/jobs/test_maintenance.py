@@ -1,21 +1,20 @@
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from tests.helpers import assert_rows, day
 from tests.jobs.leads import SPEC, leads, stored, watermark
-from tidemark import Mode, restore, sync_table
+from tidemark import restore, sync_table
 from tidemark.errors import ConcurrentUpdate
 from tidemark.functions.audit import AUDIT_COLUMNS, TO_PROCESS
-from tidemark.jobs.maintenance import changes_between, expired_files, mark_processed
+from tidemark.jobs.maintenance import changes_between, mark_processed
+from tidemark.sinks.upkeep import compact
 
 
 def test_a_restore_takes_lake_warehouse_and_watermark_back(both_targets):
     sync_table(leads((1, "good", 1)), SPEC, both_targets)
     sync_table(leads((1, "bad", 2), (2, "bad", 99)), SPEC, both_targets)
-    assert restore(both_targets, SPEC, 1).files == both_targets.lake.table(SPEC.name).version(1).files
+    assert restore(both_targets, SPEC, 1).parts == both_targets.lake.table(SPEC.name).version(1).parts
     assert stored(both_targets) == {1: "good"} and watermark(both_targets) == day(1)
     sync_table(leads((2, "mended", 2)), SPEC, both_targets)
     assert stored(both_targets) == {1: "good", 2: "mended"}
@@ -40,16 +39,13 @@ def test_changes_between_versions_are_net_changes(any_scale, targets):
     assert_rows(feed.drop(*AUDIT_COLUMNS), (2, "b", "update", "status"), (4, "new", "insert", None))
 
 
-def test_expired_files_can_go_without_harm_to_the_versions_that_are_kept(targets):
-    table = targets.lake.table(SPEC.name)
-    for status in ("first", "second"):
-        sync_table(leads((1, status, 1)), SPEC, targets, Mode.HISTORICAL)
-    restore(targets, SPEC, 1)
-    assert expired_files(table, keep_versions=2) == []
-    expired = expired_files(table, keep_versions=1)
-    assert expired == [table.path_of(file) for file in table.version(2).files]
-    for path in expired:
-        Path(path).unlink()
-    with pytest.raises(AnalysisException):
-        restore(targets, SPEC, 2)
-    assert stored(targets) == {1: "first"}
+def test_changes_are_right_across_a_restore_and_a_compaction(targets):
+    table, spec = targets.lake.table(SPEC.name), replace(SPEC, key_column=None)
+    sync_table(leads((1, "a", 1), (2, "a", 1), (3, "a", 1)), spec, targets)
+    undone = table.version(sync_table(leads((1, "undone", 2)), spec, targets).lake_version)
+    restore(targets, spec, 1)
+    sync_table(leads((2, "b", 2)), spec, targets)
+    with table.draft() as draft:
+        for version in (draft.base, compact(draft)):
+            feed = changes_between(table, undone, version, ["id"], ignore=AUDIT_COLUMNS)
+            assert_rows(feed.select("id", "status"), (1, "a"), (2, "b"))

@@ -8,7 +8,7 @@ import pytest
 from tests.helpers import day
 from tests.jobs.leads import SPEC, leads, stored, watermark
 from tidemark import Mode, restore, sweep_table, sync_table
-from tidemark.sinks import lake_edits
+from tidemark.sinks import upkeep
 
 STEPS = [*[Mode.INCREMENTAL] * 4, Mode.SNAPSHOT, Mode.SNAPSHOT, Mode.HISTORICAL, "sweep", "sweep", "compact", "restore"]
 
@@ -31,7 +31,7 @@ def test_lake_and_warehouse_follow_the_model(both_targets, seed):
             mirror = {key: row for key, row in mirror.items() if key in source}
         elif step == "compact":
             with table.draft() as draft:
-                lake_edits.compact(draft, spec.keys)
+                upkeep.compact(draft, spec.keys)
             targets.update_warehouse(spec)
         elif step == "restore":
             version_no, (mirror, mark) = chance.choice(list(states.items()))

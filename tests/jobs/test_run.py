@@ -9,6 +9,7 @@ from tidemark import Action, FrameSource, Mode, Outcome, TableSpec, sync_all
 from tidemark.errors import NoTablesDiscovered, RunFailed
 from tidemark.jobs.read_plan import plan_read
 from tidemark.runtime.folders import Folder
+from tidemark.spec import specs_from_config
 
 STAMPED = ["id", "ETL_LAST_UPDATE_DATE"]
 
@@ -72,3 +73,10 @@ def test_a_source_without_tables_fails_the_run_after_discovery_was_retried(targe
 def test_only_a_complete_read_may_delete(spec, mode, columns, table_exists, watermark, action, since):
     plan = plan_read(spec, mode, columns, table_exists, watermark)
     assert (plan.action, plan.selection.since) == (action, since)
+
+
+def test_a_settings_table_may_name_business_keys():
+    columns = "table_name string, key_column string, target_table string, is_excluded boolean, is_required boolean"
+    rows = [("a", "key", None, False, False, "id, day"), ("b", "", None, False, False, None)]
+    specs = specs_from_config(frame(f"{columns}, business_keys string", *rows))
+    assert [spec.keys for spec in specs] == [("id", "day"), ()]

@@ -7,7 +7,8 @@ from pyspark import TaskContext
 
 from tests.helpers import data_folders, day, frame, published_folders
 from tests.jobs.leads import SPEC, leads, stored, watermark
-from tidemark import Action, FrameSource, Mode, Outcome, TableSpec, adopt_table, sync_table
+from tests.sessions import session_settings
+from tidemark import Action, FrameSource, Mode, Outcome, TableSpec, adopt_table, sync_all, sync_table
 from tidemark.errors import BadSettings, DeleteRefused, SchemaMismatch
 from tidemark.functions.audit import AUDIT_COLUMNS, CREATED_DATE, LAST_UPDATE_DATE
 from tidemark.sinks.warehouse import LoadCounts
@@ -106,6 +107,39 @@ def test_only_real_changes_are_written_and_they_keep_their_creation_date(both_ta
     assert stored(both_targets, LAST_UPDATE_DATE) == {1: day(10), 2: day(20), 4: day(20), 5: day(20), 6: day(20)}
 
 
+def test_a_full_sync_can_keep_the_creation_dates(targets):
+    spec = replace(SPEC, keep_created_date=True)
+    sync_table(leads((1, "a", 1), (2, "a", 1)), spec, targets, run_time=day(10))
+    sync_table(leads((2, "b", 2), (3, "a", 2)), spec, targets, Mode.SNAPSHOT, day(20))
+    assert stored(targets, CREATED_DATE) == {2: day(10), 3: day(20)}
+
+
+def test_the_watermark_moves_even_if_no_row_has_changed(targets):
+    spec = replace(SPEC, changed_only=True)
+    versions = [sync_table(leads((1, "a", today)), spec, targets, Mode.SNAPSHOT).lake_version for today in (1, 1, 2)]
+    assert versions == [1, 1, 2] and watermark(targets) == day(2)
+
+
+def test_upserting_by_row_key_is_warned_about(targets, caplog):
+    for today in (1, 2):
+        sync_table(leads((1, str(today), today)), replace(SPEC, business_keys=()), targets)
+    assert "stays beside its new version" in caplog.text
+
+
+def test_a_failure_inside_the_parquet_write_is_no_failed_read(spark, targets):
+    # Spark knows this codec by name, but its tasks cannot load it.
+    with session_settings(spark, {"spark.sql.parquet.compression.codec": "lzo"}):
+        (report,) = sync_all(leads((1, "a", 1)), [SPEC], targets).tables
+    assert (report.outcome, report.read_attempts) == (Outcome.WRITE_FAILED, 1)
+
+
+def test_a_failure_of_the_source_during_the_write_is_a_failed_read(spark, targets):
+    rows = spark.range(3).selectExpr("id", "if(id = 2, raise_error('connection dropped'), 'a') AS status")
+    (report,) = sync_all(FrameSource({"leads": rows}), [SPEC], targets).tables
+    assert (report.outcome, report.read_attempts) == (Outcome.READ_FAILED, 3)
+    assert not data_folders(targets.lake.table("leads"))
+
+
 @pytest.mark.parametrize("remaining", [[(1, "a", 2)], []], ids=["most rows", "all rows"])
 def test_a_full_sync_that_would_delete_too_much_is_refused(targets, remaining):
     spec = replace(SPEC, max_delete_share=0.5)

@@ -2,9 +2,14 @@
 
 from dataclasses import replace
 
+import pytest
+
+from tests.helpers import assert_rows, day, frame
 from tests.jobs.leads import SPEC, leads, stored
-from tidemark import Mode, sweep_table, sync_table
-from tidemark.sinks import lake_edits
+from tidemark import FrameSource, JdbcWarehouse, Lake, Mode, adopt_table, sweep_table, sync_table
+from tidemark.errors import DeleteRefused, SchemaMismatch
+from tidemark.sinks import upkeep
+from tidemark.sinks.versions import Operation, Patch
 from tidemark.sinks.warehouse import Load, LoadCounts
 
 
@@ -36,7 +41,7 @@ def test_a_missed_full_sync_is_merged_into_the_table_and_does_not_replace_it(bot
 def test_compacting_the_lake_sends_no_row(both_targets):
     sync_table(leads((1, "a", 1), (2, "a", 1)), SPEC, both_targets)
     with both_targets.lake.table(SPEC.name).draft() as draft:
-        lake_edits.compact(draft, everything=True)
+        upkeep.compact(draft, everything=True)
     assert both_targets.update_warehouse(SPEC) == LoadCounts(0, 0, 0, 2)
 
 
@@ -47,3 +52,74 @@ def test_a_warehouse_table_that_has_lost_rows_is_reloaded(both_targets, caplog):
     sync_table(leads((3, "new", 2)), SPEC, both_targets)
     assert stored(both_targets) == {1: "a", 2: "a", 3: "new"}
     assert "reloading" in caplog.text
+
+
+@pytest.mark.parametrize("gap", [1, 31, 200])
+def test_only_changes_are_sent_however_many_versions_were_missed(both_targets, gap):
+    table = both_targets.lake.table(SPEC.name)
+    sync_table(leads((1, "a", 1), (2, "a", 1)), SPEC, both_targets)
+    sync_table(leads((2, "b", 2)), SPEC, replace(both_targets, warehouse=None))
+    for _ in range(gap - 1):
+        table.publish(table.version(), replace(table.version(), operation=Operation.UPDATE, patch=Patch()))
+    assert both_targets.update_warehouse(SPEC) == LoadCounts(inserted=0, updated=1, deleted=0, rows=2)
+    assert stored(both_targets) == {1: "a", 2: "b"}
+
+
+def test_a_warehouse_whose_missed_changes_have_expired_gets_a_merge(both_targets):
+    sync_table(leads((1, "a", 1), (2, "a", 1)), SPEC, both_targets)
+    for today in (2, 3):
+        sync_table(leads((2, str(today), today)), SPEC, replace(both_targets, warehouse=None))
+    assert upkeep.expire(both_targets.lake.table(SPEC.name), keep_versions=1).removed
+    assert both_targets.update_warehouse(SPEC) == LoadCounts(inserted=0, updated=2, deleted=0, rows=2)
+    assert stored(both_targets) == {1: "a", 2: "3"}
+
+
+def test_a_full_sync_that_retypes_a_column_does_not_replace_the_warehouse_table(both_targets):
+    sync_table(leads((1, "a", 1)), SPEC, both_targets)
+    with pytest.raises(SchemaMismatch, match="historical"):
+        sync_table(FrameSource({"leads": frame("id int, status int", (1, 7))}), SPEC, both_targets, Mode.SNAPSHOT)
+    assert_rows(both_targets.warehouse.read(SPEC.target_table).select("status"), ["a"])
+
+
+@pytest.fixture
+def inherited(spark, targets, database, tmp_path):
+    """Targets without state, whose warehouse table another job has filled and given a column and an index."""
+    targets = replace(targets, warehouse=JdbcWarehouse(database))
+    other_job = replace(targets, lake=Lake(spark, f"{tmp_path}/other"))
+    sync_table(leads(*((key, "a", 1) for key in (1, 2, 3))), SPEC, other_job)
+    with database.transaction() as transaction:
+        transaction.execute("""ALTER TABLE "stg_leads" ADD note VARCHAR(9) DEFAULT 'new'""")
+        transaction.execute("""UPDATE "stg_leads" SET note = 'old'""")
+        transaction.execute('CREATE INDEX by_id ON "stg_leads" ("id", note)')
+    yield targets
+    with database.transaction() as transaction:
+        # This fails if the table has been replaced.
+        transaction.execute("DROP INDEX by_id")
+
+
+def notes(targets):
+    return targets.warehouse.read(SPEC.target_table).select("id", "status", "note")
+
+
+def test_an_inherited_table_keeps_its_own_things_through_every_kind_of_run(inherited):
+    source = leads((1, "a", 1), (2, "b", 5), (4, "a", 5))
+    adopt_table(source, SPEC, inherited, day(1))
+    sync_table(source, SPEC, inherited)
+    assert_rows(notes(inherited), (1, "a", "old"), (2, "b", "old"), (4, "a", "new"))
+    sync_table(leads((2, "c", 6)), SPEC, inherited)
+    sync_table(leads((2, "c", 6), (4, "d", 7)), SPEC, inherited, Mode.SNAPSHOT)
+    assert_rows(notes(inherited), (2, "c", "old"), (4, "d", "new"))
+
+
+def test_a_first_run_merges_into_an_inherited_table_with_its_repeated_and_null_keys(inherited):
+    sync_table(leads((1, "b", 2), (2, "b", 2), (2, "c", 2), (None, "b", 2)), SPEC, inherited)
+    assert_rows(notes(inherited), (1, "b", "old"), (2, "b", "new"), (2, "c", "new"), (None, "b", "new"))
+
+
+@pytest.mark.parametrize("guard", [{"max_delete_share": 0.5}, {"is_feed": True}])
+def test_an_inherited_table_is_guarded_against_mass_deletes(inherited, guard):
+    adopt_table(leads(), SPEC, inherited, watermark=None)
+    sync_table(leads(), SPEC, inherited)
+    with pytest.raises(DeleteRefused):
+        sync_table(leads((1, "b", 2)), replace(SPEC, **guard), inherited)
+    assert_rows(notes(inherited), *((key, "a", "old") for key in (1, 2, 3)))

@@ -11,7 +11,6 @@ from tidemark.runtime import tuning
 LARGE_SCALE = {
     tuning.BROADCAST_BYTES.setting: "0",
     tuning.HOT_KEY_ROWS.setting: "3",
-    tuning.SMALL_TABLE_BYTES.setting: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.session.timeZone": "America/New_York",

@@ -1,4 +1,5 @@
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,7 +9,7 @@ from tests.sessions import session_settings
 from tidemark.errors import ConcurrentUpdate, NoSuchTable
 from tidemark.runtime.folders import Folder
 from tidemark.runtime.tuning import MAX_FILE_ROWS
-from tidemark.sinks.journal import Journal
+from tidemark.sinks.journal import GaplessJournal, Journal
 from tidemark.sinks.versions import Operation
 
 
@@ -37,7 +38,7 @@ def test_a_table_without_rows_keeps_its_schema(lake):
 def test_one_large_task_writes_several_files(spark, lake):
     with session_settings(spark, {MAX_FILE_ROWS.setting: "4"}):
         version = lake.table("leads").overwrite(spark.range(10, numPartitions=1))
-    assert [file.rows for file in version.files] == [4, 4, 2]
+    assert values(lake.table("leads").files(version), "rows") == [2, 4, 4]
 
 
 def test_a_missing_table_or_version_is_an_error(lake):
@@ -78,6 +79,19 @@ def test_exactly_one_writer_gets_a_number(spark, tmp_path):
     assert journal.numbers() == [9, 10, 11] and journal.last_number() == 11
 
 
+def test_the_last_of_many_records_is_found_by_a_few_probes(spark, tmp_path, monkeypatch):
+    for number in range(1, 1001):
+        (tmp_path / f"{number:012d}").mkdir()
+    journal = GaplessJournal(Folder(spark, str(tmp_path)), "record.txt")
+    monkeypatch.setattr(journal, "has", Mock(wraps=journal.has))
+    assert journal.last_number() == 1000 and journal.has.call_count < 40
+
+
+def test_a_version_record_does_not_grow_with_the_number_of_files(spark, lake):
+    few, many = (lake.table(str(files)).overwrite(spark.range(100, numPartitions=files)) for files in (1, 50))
+    assert len(many.to_json()) == len(few.to_json())
+
+
 def test_a_slow_run_cannot_displace_the_watermark_of_a_later_version(lake):
     watermark = lake.watermark("leads")
     assert watermark.read() is None

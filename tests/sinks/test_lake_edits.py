@@ -1,11 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, data_folders, frame, published_folders, values
-from tests.sessions import session_settings
+from tests.helpers import bag, data_folders, frame, published_folders, rows_on_disk, values
 from tidemark.errors import NullKeys, SchemaMismatch
 from tidemark.operators.merge import MergeRule
-from tidemark.runtime.tuning import SMALL_TABLE_BYTES, TARGET_FILE_BYTES
 from tidemark.sinks import lake_edits
 
 SCHEMA = "id bigint, rank int, note string"
@@ -17,8 +15,7 @@ def table(spark, lake):
     """The ids from 0 to 39 in four files of ten, all with rank 5."""
     stored = lake.table("leads")
     stored.overwrite(spark.range(40, numPartitions=4).selectExpr("id", "5 AS rank", "'stored' AS note"))
-    with session_settings(spark, {SMALL_TABLE_BYTES.setting: "0"}):
-        yield stored
+    yield stored
     assert data_folders(stored) == published_folders(stored)
 
 
@@ -30,31 +27,31 @@ def edit(table, change, *arguments):
 
 
 def first_files_kept(table) -> int:
-    return len(set(table.version(1).files) & set(table.version().files))
+    return len(set(table.read_version(table.version(1)).inputFiles()) & set(table.read().inputFiles()))
 
 
 def changed_notes(table) -> dict:
     return dict(table.read().where("NOT note <=> 'stored'").select("id", "note").collect())
 
 
-def test_an_upsert_rewrites_only_the_files_with_its_keys(any_scale, table):
+def test_an_upsert_rewrites_no_file(any_scale, table):
     batch = frame(SCHEMA, (3, 1, "beaten"), *[(3, 2, None)] * 5, (35, 1, "updated"), (99, None, "added"))
     assert edit(table, lake_edits.upsert, batch, MergeRule(["id"], ["rank"])).rows == 41
     assert changed_notes(table) == {3: None, 35: "updated", 99: "added"}
-    assert first_files_kept(table) == 2
+    assert first_files_kept(table) == 4
 
 
-def test_older_versions_and_replays_rewrite_nothing(any_scale, table):
+def test_older_versions_change_nothing_and_a_replay_makes_no_version(any_scale, table):
     batch = frame(SCHEMA, (3, 4, "older"), (35, 6, "newer"))
     applied = edit(table, lake_edits.upsert, batch, LATEST_WINS)
-    assert changed_notes(table) == {35: "newer"} and first_files_kept(table) == 3
-    assert edit(table, lake_edits.upsert, batch, LATEST_WINS).files == applied.files
+    assert changed_notes(table) == {35: "newer"} and first_files_kept(table) == 4
+    assert edit(table, lake_edits.upsert, batch, LATEST_WINS) == applied
 
 
 def test_an_added_column_is_null_in_the_files_that_stay(table):
     edit(table, lake_edits.upsert, frame(f"added int, {SCHEMA}", (7, 3, 6, "updated")), MergeRule(["id"]))
     assert bag(table.read(), "added") == {(None,): 39, (7,): 1}
-    assert first_files_kept(table) == 3
+    assert first_files_kept(table) == 4
 
 
 @pytest.mark.parametrize("schema, row, error", [(SCHEMA, (None, 6, ""), NullKeys), ("id bigint", [1], SchemaMismatch)])
@@ -76,9 +73,9 @@ def test_an_append_adds_each_new_key_once_and_keeps_all_files(any_scale, table):
     assert changed_notes(table) == {99: "added"} and first_files_kept(table) == 4
 
 
-def test_deleting_all_keys_of_a_file_drops_the_file(any_scale, spark, table):
+def test_a_delete_ignores_unknown_keys(any_scale, spark, table):
     version = edit(table, lake_edits.delete_keys, spark.range(-5, 10))
-    assert values(table.read(), "id") == list(range(10, 40)) and len(version.files) == 3
+    assert values(table.read(), "id") == list(range(10, 40)) and version.rows == 30
 
 
 def test_a_replaced_range_takes_in_rows_that_moved_into_it(any_scale, table):
@@ -86,25 +83,27 @@ def test_a_replaced_range_takes_in_rows_that_moved_into_it(any_scale, table):
         batch = draft.write(frame(SCHEMA, (1, 6, "reloaded"), (35, 6, "moved")))
         version = lake_edits.replace_where(draft, F.col("id") < 3, batch, ["id"])
     assert values(table.read(), "id") == [1, *range(3, 40)]
-    assert changed_notes(table) == {1: "reloaded", 35: "moved"} and first_files_kept(table) == 2
-    assert values(table.read_files(version.patch.deleted, version.schema), "id") == [0, 2]
+    assert changed_notes(table) == {1: "reloaded", 35: "moved"} and first_files_kept(table) == 4
+    assert values(table.read_parts(version.patch.deleted, version.schema), "id") == [0, 2]
 
 
 def test_an_update_sets_columns_of_the_chosen_keys(any_scale, table):
     edit(table, lake_edits.update_keys, frame("id bigint", [3], [99]), {"note": F.upper("note")})
-    assert changed_notes(table) == {3: "STORED"} and first_files_kept(table) == 3
+    assert changed_notes(table) == {3: "STORED"} and first_files_kept(table) == 4
 
 
-def test_compaction_joins_small_files_once_and_changes_no_row(table):
-    before = bag(table.read())
-    compacted = edit(table, lake_edits.compact)
-    assert len(compacted.files) == 1 and bag(table.read()) == before
-    assert edit(table, lake_edits.compact) == compacted
+def test_scattered_upserts_write_at_most_twice_their_rows(any_scale, spark, lake):
+    table, expected = lake.table("large"), dict.fromkeys(range(3_200), "stored")
+    table.overwrite(spark.range(3_200, numPartitions=32).selectExpr("id", "5 AS rank", "'stored' AS note"))
+    for run, rule in enumerate([MergeRule(["id"]), LATEST_WINS, MergeRule(["id"], keep=["rank"])]):
+        changes, before = dict.fromkeys(range(0, 3_400, 20 + 10 * run), f"run {run}"), rows_on_disk(table)
+        edit(table, lake_edits.upsert, frame(SCHEMA, *((key, 6 + run, note) for key, note in changes.items())), rule)
+        assert rows_on_disk(table) - before <= 2 * len(changes)
+        expected |= changes
+    assert bag(table.read(), "id", "note") == dict.fromkeys(expected.items(), 1)
 
 
-def test_clustering_gives_each_file_a_key_range_of_its_own(spark, table):
-    table.overwrite(table.read().repartition(4))
-    with session_settings(spark, {TARGET_FILE_BYTES.setting: "2000"}):
-        edit(table, lake_edits.compact, ["id"], True)
-    files = table.read().groupBy("_metadata.file_name").agg(F.min("id"), F.max("id"), F.count("*")).collect()
-    assert len(files) > 1 and all(high - low + 1 == rows for _, low, high, rows in files)
+def test_a_table_whose_rows_were_all_replaced_needs_no_join_to_be_read(spark, table):
+    edit(table, lake_edits.delete_keys, spark.range(5))
+    version = edit(table, lake_edits.update_keys, spark.range(40), {"note": F.lit("new")})
+    assert (version.rows, len(version.parts), version.superseded) == (35, 1, ())

@@ -1,3 +1,4 @@
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -120,3 +121,36 @@ def test_rows_can_go_through_a_bulk_connector(spark, database):
     warehouse = JdbcWarehouse(Database(spark, database.url, named_class, bulk=connector))
     warehouse.overwrite(TABLE, load(("a", "new")))
     assert_rows(warehouse.read(TABLE), ("a", "new"))
+
+
+def test_text_keys_may_be_long_and_grow_longer(warehouse):
+    warehouse.overwrite(TABLE, load(("a" * 300, "old")))
+    warehouse.patch(TABLE, load(("é" * 1_000, "new")))
+    assert_rows(warehouse.read(TABLE), ("a" * 300, "old"), ("é" * 1_000, "new"))
+
+
+def test_names_can_be_made_to_work_without_quotes(database):
+    warehouse = JdbcWarehouse(database, unquoted_names=True)
+    warehouse.overwrite("stg_leads", load(("a", "old")))
+    warehouse.patch("stg_leads", load(("b", "new", 7), schema="id string, note string, Added_ int"))
+    with database.transaction() as transaction:
+        assert transaction.first_row("SELECT count(id), max(added_) FROM stg_leads") == ["2", "7"]
+    assert warehouse.count("stg_leads") == 2 and not warehouse.exists("stg_leads" + STAGE_SUFFIX)
+
+
+@pytest.mark.parametrize("write", [JdbcWarehouse.overwrite, JdbcWarehouse.mirror, JdbcWarehouse.patch])
+def test_a_stage_that_another_load_has_emptied_never_reaches_the_table(database, monkeypatch, write):
+    warehouse, staged = JdbcWarehouse(database), JdbcWarehouse._staged
+    warehouse.overwrite(TABLE, load(("a", "old")))
+
+    @contextmanager
+    def staged_and_disturbed(*arguments):
+        with staged(*arguments) as stage:
+            with database.transaction() as transaction:
+                transaction.execute(f"""DELETE FROM "{stage.table}" WHERE "id" = 'c'""")
+            yield stage
+
+    monkeypatch.setattr(JdbcWarehouse, "_staged", staged_and_disturbed)
+    with pytest.raises(CountMismatch):
+        write(warehouse, TABLE, load(("b", "new"), ("c", "new")))
+    assert_rows(warehouse.read(TABLE), ("a", "old"))

@@ -10,7 +10,7 @@ from tests.helpers import assert_rows, day, frame, values
 from tests.jobs.leads import SPEC, stored
 from tidemark import TableSpec, Targets
 from tidemark.streaming.deliveries import drain, read_deliveries
-from tidemark.streaming.mirror import append_stream, upsert_stream
+from tidemark.streaming.mirror import append_stream, change_stream, upsert_stream
 from tidemark.streaming.progress import progress_stream
 from tidemark.streaming.snapshots import SnapshotMirror
 
@@ -42,6 +42,22 @@ def test_late_and_repeated_versions_never_replace_a_newer_one(open_inbox, both_t
     assert stored(both_targets) == {1: "third", 2: "second", 3: "unranked"}
 
 
+def test_only_a_newer_version_brings_a_deleted_row_back(open_inbox, both_targets):
+    inbox = open_inbox(f"{VERSIONS}, gone boolean")
+
+    def deliver(*events) -> dict:
+        inbox.deliver(change_stream(inbox.stream, "gone", RANKED, both_targets), *events)
+        return stored(both_targets)
+
+    first = [(1, "a", 1, False), (2, "a", 1, None), (3, "a", 5, False), (4, None, 3, True), (5, "a", 1, False)]
+    assert deliver(*first) == {1: "a", 2: "a", 3: "a", 5: "a"}
+    assert deliver(*((key, None, 3, True) for key in (1, 2, 3, 9)), (5, None, 1, True)) == {3: "a"}
+    assert deliver((1, "late", 2, False), (2, "back", 4, False), (4, "late", 2, False)) == {2: "back", 3: "a"}
+    version = both_targets.lake.table(SPEC.name).version()
+    deliver(*first, (2, None, 3, True))
+    assert both_targets.lake.table(SPEC.name).version() == version and "gone" not in version.schema.names
+
+
 def test_a_stream_of_versions_needs_an_order(open_inbox, targets):
     with pytest.raises(ValueError, match="version_order"):
         upsert_stream(open_inbox(VERSIONS).stream, SPEC, targets)
@@ -55,9 +71,9 @@ def test_a_delivery_that_is_replayed_after_a_failure_doubles_no_row(open_inbox,
         patched.setattr(Targets, "update_warehouse", Mock(side_effect=ConnectionError))
         inbox.deliver(writer, (1, "a", 1), (2, "a", 1))
     table = targets.lake.table(SPEC.name)
-    files = table.version().files
+    version = table.version()
     drain(writer)
-    assert table.version().files == files and stored(targets) == {1: "a", 2: "a"}
+    assert table.version() == version and stored(targets) == {1: "a", 2: "a"}
 
 
 def test_each_content_is_appended_once_however_late_its_repeat_comes(any_scale, open_inbox, targets):

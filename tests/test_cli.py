@@ -94,7 +94,14 @@ def test_versions_can_be_listed_restored_compacted_and_expired(deployment):
     deployment.run("compact", "leads", "--everything", "--cluster-by", "created")
     history = deployment.run("history", "leads")
     assert [line.split()[1] for line in history.splitlines()] == ["load", "load", "restore", "compact"]
-    assert len(deployment.run("expired", "leads", "--keep-versions", 1).splitlines()) == 2
+    assert len(deployment.run("expire", "leads", 1).splitlines()) == 2
+    deployment.run("restore", "leads", 2, exit_code=1)
+
+
+def test_a_row_that_is_doubled_in_the_warehouse_fails_the_verification(deployment):
+    deployment.run("run")
+    deployment.change_source('INSERT INTO APP."stg_leads" SELECT * FROM APP."stg_leads" WHERE "id" = 1')
+    assert "false" in deployment.run("verify", "leads", exit_code=1)
 
 
 def test_tables_are_taken_over_at_the_marks_of_another_job(deployment, tmp_path):

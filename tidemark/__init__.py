@@ -6,7 +6,7 @@ from tidemark.jobs.backfill import MonthlyBackfill
 from tidemark.jobs.maintenance import restore
 from tidemark.jobs.preview import preview_all
 from tidemark.jobs.read_plan import Action
-from tidemark.jobs.repair import resync_table, sweep_table, verify_table
+from tidemark.jobs.repair import recover_columns, resync_table, sweep_table, verify_table
 from tidemark.jobs.reports import Outcome, RunReport, TableReport
 from tidemark.jobs.run import sync_all
 from tidemark.jobs.table_sync import sync_table
@@ -42,6 +42,7 @@ __all__ = [
     "Targets",
     "adopt_table",
     "preview_all",
+    "recover_columns",
     "restore",
     "resync_table",
     "sweep_table",

@@ -13,15 +13,14 @@ from tidemark.jobs import maintenance
 from tidemark.jobs.adoption import adopt_all
 from tidemark.jobs.backfill import MonthlyBackfill
 from tidemark.jobs.preview import changed_columns, preview_all
-from tidemark.jobs.repair import resync_table, sweep_table, verify_table
+from tidemark.jobs.repair import recover_columns, resync_table, sweep_table, verify_table
 from tidemark.jobs.reports import RunReport
 from tidemark.jobs.run import sync_all
 from tidemark.jobs.table_sync import sync_table
-from tidemark.jobs.targets import MAX_VERSIONS_BEHIND
 from tidemark.operators.profile import profile_columns
 from tidemark.runtime.frames import MAX_SMALL_ROWS, collected
 from tidemark.settings import Settings, load_settings
-from tidemark.sinks import lake_edits
+from tidemark.sinks import upkeep
 from tidemark.sources.extract import extract
 from tidemark.sources.watermark_files import read_watermark_files, valid_watermarks
 from tidemark.spec import Mode
@@ -79,6 +78,11 @@ def resync(settings: Settings, table: str, column: str, start: datetime, end: da
     resync_table(settings.source, settings.spec(table), settings.targets, Period(column, start, end))
 
 
+def recover(settings: Settings, table: str) -> None:
+    """Fill the table's readable_columns, which earlier loads stored as nulls, without extracting the others."""
+    recover_columns(settings.source, settings.spec(table), settings.targets)
+
+
 def verify(settings: Settings, table: str) -> None:
     """Compare a table's lake and warehouse copies with the source, and fail if one differs."""
     verdicts = collected(verify_table(settings.source, settings.spec(table), settings.targets))
@@ -95,7 +99,7 @@ def profile(settings: Settings, table: str) -> None:
 def history(settings: Settings, table: str) -> None:
     """List the versions of a lake table."""
     for version in settings.targets.lake.table(table).history():
-        print(f"{version.number}\t{version.operation}\t{version.rows} rows\t{len(version.files)} files")
+        print(f"{version.number}\t{version.operation}\t{version.rows} rows\t{len(version.parts)} parts")
 
 
 def restore(settings: Settings, table: str, version: int) -> None:
@@ -103,16 +107,18 @@ def restore(settings: Settings, table: str, version: int) -> None:
     maintenance.restore(settings.targets, settings.spec(table), version)
 
 
-def compact(settings: Settings, table: str, everything: bool, cluster_by: list[str] | None) -> None:
-    """Join a lake table's small files, by default clustered by its business keys."""
+def compact(
+    settings: Settings, table: str, everything: bool, cluster_by: list[str] | None, max_superseded_share: float
+) -> None:
+    """Join a lake table's small files and drop its superseded rows, by default clustered by its business keys."""
     stored = settings.targets.lake.table(table)
     with stored.draft(stored.version()) as draft:
-        lake_edits.compact(draft, cluster_by or settings.spec(table).business_keys, everything)
+        upkeep.compact(draft, cluster_by or settings.spec(table).business_keys, everything, max_superseded_share)
 
 
-def expired(settings: Settings, table: str, keep_versions: int) -> None:
-    """List the files that the latest versions of a lake table no longer use."""
-    for path in maintenance.expired_files(settings.targets.lake.table(table), keep_versions):
+def expire(settings: Settings, table: str, keep_versions: int) -> None:
+    """Give up all but the latest versions of a lake table, and list the paths that may now be deleted."""
+    for path in upkeep.expire(settings.targets.lake.table(table), keep_versions).left:
         print(path)
 
 
@@ -140,6 +146,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(backfill, table=str, month_column=str).add_argument("--name", default="initial", help="a new name starts anew")
     add(sweep, table=str)
     add(resync, table=str, column=str, start=parse_time, end=parse_time)
+    add(recover, table=str)
     add(verify, table=str)
     add(profile, table=str)
     add(history, table=str)
@@ -147,7 +154,8 @@ def build_parser() -> argparse.ArgumentParser:
     compaction = add(compact, table=str)
     compaction.add_argument("--everything", action="store_true", help="rewrite the large files too")
     compaction.add_argument("--cluster-by", nargs="+", metavar="COLUMN", help="an id or time that grows with new rows")
-    add(expired, table=str).add_argument("--keep-versions", type=int, default=MAX_VERSIONS_BEHIND)
+    compaction.add_argument("--max-superseded-share", type=float, default=0.0, help="spare files with no more than it")
+    add(expire, table=str, keep_versions=int)
     return parser
 
 

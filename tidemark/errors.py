@@ -29,8 +29,12 @@ class NoSuchTable(SyncError):
     """A table, or a version of one, that a job needs does not exist."""
 
 
+class VersionExpired(NoSuchTable):
+    """A version was asked for whose files may have been removed."""
+
+
 class LakeUnwritable(SyncError):
-    """No folder can be made under a lake table."""
+    """Files cannot be written under a lake table."""
 
 
 class ConcurrentUpdate(SyncError):

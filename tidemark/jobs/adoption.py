@@ -10,7 +10,7 @@ from tidemark.jobs.run import discover
 from tidemark.jobs.table_sync import TableSync
 from tidemark.jobs.targets import Targets
 from tidemark.runtime.threads import in_parallel
-from tidemark.sinks.versions import Operation
+from tidemark.sinks.versions import Operation, Version
 from tidemark.sources.base import Selection, Source
 from tidemark.spec import Mode, TableSpec
 
@@ -31,11 +31,13 @@ def adopt_table(
     if watermark:
         # A table without keys is read whole by every run, so there is nothing to load ahead.
         if spec.keys:
-            TableSync(source, spec, targets, Mode.SNAPSHOT, run_time, until=watermark).seed()
+            # The other job's warehouse table is left for the first run to merge into, which knows all current rows.
+            seeded = replace(targets, warehouse=None) if targets.warehouse_table_exists(spec) else targets
+            TableSync(source, spec, seeded, Mode.SNAPSHOT, run_time, until=watermark).seed()
         stored.store(0, watermark)
     elif spec.keys and (source_table := source.open(replace(spec, slices=1))):
         shape = prepare(source_table.scan(Selection()).rows, spec, source_table.column_types, targets.audit())
-        table.publish(None, Operation.LOAD, shape.schema.toNullable(), files=())
+        table.publish(None, Version(Operation.LOAD, shape.schema.toNullable()))
 
 
 def adopt_all(

@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 from tidemark.errors import ConcurrentUpdate, SchemaMismatch, require_count
 from tidemark.functions.times import Period, parse_time, time_text, utc_now, zone_free_sql
 from tidemark.jobs.landing import justified_watermark, land, newest_stamp_sql
-from tidemark.jobs.targets import Targets
+from tidemark.jobs.targets import IS_RELOAD, Targets
 from tidemark.sinks.journal import Journal
-from tidemark.sinks.versions import DataFile, Operation, Version
+from tidemark.sinks.versions import Operation, Parts, Version, parts_from_json
 from tidemark.sources.base import Selection, Source, SourceTable, change_column_of, open_table
 from tidemark.spec import TableSpec
 
@@ -34,7 +34,7 @@ class Progress:
         chunks: All chunks in loading order.
         attempt_no: The number of attempts begun.
         loaded_in: For each finished chunk, the attempt that loaded it.
-        files: The files of the finished chunks.
+        parts: Where the rows of the finished chunks are.
         schema: Their schema, as Spark writes it in JSON.
         version_no: The lake version that the backfill became, once everything is done.
     """
@@ -44,7 +44,7 @@ class Progress:
     chunks: list[str]
     attempt_no: int = 0
     loaded_in: dict[str, int] = field(default_factory=dict)
-    files: list[DataFile] = field(default_factory=list)
+    parts: Parts = ()
     schema: dict | None = None
     version_no: int | None = None
 
@@ -86,7 +86,7 @@ class MonthlyBackfill:
         if not self._record_no:
             return None
         stored = json.loads(self._journal.read(self._record_no))
-        return Progress(**stored | {"files": [DataFile(*file) for file in stored["files"]]})
+        return Progress(**stored | {"parts": parts_from_json(stored["parts"])})
 
     def record(self, progress: Progress) -> None:
         """Store the state. Of two attempts that run at once, the slower is stopped here."""
@@ -121,7 +121,8 @@ class MonthlyBackfill:
         return Progress(time_text(run_time), time_text(mark) if mark else None, sorted(months))
 
     def _load(self, table: SourceTable, chunk: str, progress: Progress) -> None:
-        spec, selection = self._spec, Selection(period=period_of(chunk, self._month_column))
+        spec = self._spec
+        selection = Selection(change_column_of(table.column_types, spec), period=period_of(chunk, self._month_column))
         audit = self._targets.audit(parse_time(progress.run_time))
         landed = self._targets.retry.call(
             f"reading {spec.name} for {chunk}",
@@ -132,12 +133,15 @@ class MonthlyBackfill:
         if progress.schema not in (None, schema):
             raise SchemaMismatch(f"the columns of {spec.name} changed between chunks; backfill it under a new name")
         progress.schema = schema
-        progress.files.extend(landed.written.files)
+        progress.parts += landed.written.parts
         progress.loaded_in[chunk] = progress.attempt_no
 
     def _publish(self, progress: Progress) -> Version:
         schema = StructType.fromJson(progress.schema)
-        version = self._table.publish(self._table.current(), Operation.LOAD, schema, progress.files)
+        loaded = Version(Operation.LOAD, schema, progress.parts, properties={IS_RELOAD: True})
+        on_disk = self._table.read_parts(loaded.parts, schema).count()
+        require_count(f"the chunks of {self._spec.name}", on_disk, loaded.rows)
+        version = self._table.publish(self._table.current(), loaded)
         self._targets.update_warehouse(self._spec)
         self._targets.lake.watermark(self._spec.name).store(version.number, parse_time(progress.watermark))
         progress.version_no = version.number

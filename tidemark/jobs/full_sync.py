@@ -7,7 +7,7 @@ from tidemark.errors import require_count, require_delete_share
 from tidemark.functions.audit import AUDIT_COLUMNS, CREATED_DATE
 from tidemark.jobs.landing import Landed
 from tidemark.operators.changes import Churn, change_feed, count_churn
-from tidemark.operators.merge import latest_per_key, one_per_key, widened
+from tidemark.operators.merge import MergeRule, latest_per_key, one_per_key, widened, winning_rows
 from tidemark.sinks import lake_edits
 from tidemark.sinks.lake import Draft
 from tidemark.sinks.versions import Operation, Version
@@ -30,7 +30,10 @@ def mirror_extract(draft: Draft, landed: Landed, spec: TableSpec) -> tuple[Versi
     if spec.changed_only and draft.base:
         changes = draft.write(_real_changes(widened(stored, rows), rows, spec, churn))
         return lake_edits.apply_changes(draft, changes.read(), spec.keys), churn
-    merged = draft.write(rows) if has_repeats else landed.written
+    keeps_dates = spec.keep_created_date and churn.matched > 0
+    if keeps_dates:
+        rows = winning_rows(stored, rows, MergeRule(spec.keys, keep=(CREATED_DATE,)))
+    merged = draft.write(rows) if has_repeats or keeps_dates else landed.written
     require_count(f"the lake copy of {spec.name}", merged.rows, churn.source_keys)
     return draft.publish(Operation.MIRROR, merged), churn
 

@@ -16,7 +16,7 @@ from tidemark.functions.audit import Audit, with_audit_columns, with_delete_mark
 from tidemark.functions.names import clean_name
 from tidemark.functions.row_keys import content_columns, with_row_key
 from tidemark.functions.times import parse_time, zone_free_sql
-from tidemark.sinks.lake import Written
+from tidemark.sinks.parquet_writes import Written
 from tidemark.sources.base import Scan, change_column_of
 from tidemark.sources.extract import normalize
 from tidemark.spec import SOURCE_STAMP, TableSpec
@@ -34,7 +34,7 @@ class Landed:
 def prepare(rows: DataFrame, spec: TableSpec, column_types: Mapping[str, str], audit: Audit) -> DataFrame:
     """Raw source rows as they are stored: normalized, with the row key first and the audit columns last."""
     change_column = change_column_of(rows.columns, spec)
-    rows = normalize(rows, column_types)
+    rows = normalize(rows, column_types, spec.readable_columns)
     if spec.key_column:
         rows = with_row_key(rows, spec.key_column, exclude=spec.unhashed_columns, null_safe=spec.null_safe_key)
     if unknown := [key for key in spec.business_keys if key not in content_columns(rows)]:
@@ -64,8 +64,12 @@ def land(
 ) -> Landed:
     """Prepare and write the scan's rows. Count and stamp are taken on the way, without a second pass or a shuffle."""
     seen = Observation()
-    metrics = F.expr("count(*) AS rows_read"), F.expr(f"{newest_stamp_sql(scan.rows, spec)} AS newest_stamp")
+    metrics = (
+        F.expr("count(*) AS rows_read"),
+        F.expr(f"count(if({scan.settled_sql}, 1, NULL)) AS settled_rows"),
+        F.expr(f"{newest_stamp_sql(scan.rows, spec)} AS newest_stamp"),
+    )
     written = write(prepare(scan.rows.observe(seen, *metrics), spec, column_types, audit))
     totals = seen.get
-    scan.check_count(totals["rows_read"])
+    scan.check_count(totals["settled_rows"])
     return Landed(written, totals["rows_read"], justified_watermark(scan, totals["newest_stamp"]))

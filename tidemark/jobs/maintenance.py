@@ -1,17 +1,18 @@
-"""Work on the versions of a lake table: undo a load, hand changes to a consumer, and find what may be dropped."""
+"""Work on the versions of a lake table: undo a load, and hand changes to a consumer."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from tidemark.errors import require_count
+from tidemark.errors import ConcurrentUpdate, require_count
 from tidemark.functions.audit import TO_PROCESS
 from tidemark.jobs.targets import Targets
 from tidemark.operators.changes import change_feed
 from tidemark.operators.merge import widened
 from tidemark.sinks import lake_edits
 from tidemark.sinks.lake import LakeTable
-from tidemark.sinks.versions import DataFile, Operation, Version
+from tidemark.sinks.versions import PLACE, Operation, Version
 from tidemark.spec import TableSpec
 
 
@@ -26,13 +27,15 @@ def restore(targets: Targets, spec: TableSpec, version_no: int) -> Version:
     # An earlier mark is safe at any moment, and a later one is not safe with earlier rows. So it comes first.
     watermark.store(current.number + 1, watermark.as_of(version_no))
     properties = {**earlier.properties, "restored_from": version_no}
-    version = table.publish(current, Operation.RESTORE, earlier.schema, earlier.files, **properties)
+    version = table.publish(current, replace(earlier, operation=Operation.RESTORE, patch=None, properties=properties))
     targets.update_warehouse(spec)
     return version
 
 
 def mark_processed(table: LakeTable, processed: Version) -> Version:
     """Clear ``to_process`` once a consumer has handled a version. Fails if a sync has flagged more rows since."""
+    if table.version().number != processed.number:
+        raise ConcurrentUpdate(f"{table.path} has changed since version {processed.number}")
     with table.draft(processed) as draft:
         return lake_edits.clear_flag(draft, TO_PROCESS)
 
@@ -40,22 +43,17 @@ def mark_processed(table: LakeTable, processed: Version) -> Version:
 def changes_between(
     table: LakeTable, old: Version, new: Version, keys: Sequence[str], ignore: Sequence[str] = ()
 ) -> DataFrame:
-    """The ``change_feed`` from one version to a later one. Files that both share are not read."""
-    before, after = table.read_version(old.without(new.files)), table.read_version(new.without(old.files))
+    """The ``change_feed`` from one version to a later one. Stored rows that both share are not compared."""
+    before, after = _rows_only_in(table, old, new), _rows_only_in(table, new, old)
     return change_feed(widened(before, after), after, keys, ignore)
 
 
-def expired_files(table: LakeTable, keep_versions: int) -> list[str]:
-    """The paths of the files that only versions before the last ``keep_versions`` use.
-
-    Nothing here deletes them: that is left to the storage's retention job, and ends restoring those versions.
-    """
-    if keep_versions < 1:
-        raise ValueError("the current version must be kept")
-    history = table.history()
-    return sorted(map(table.path_of, _used_files(history[:-keep_versions]) - _used_files(history[-keep_versions:])))
-
-
-def _used_files(versions: Sequence[Version]) -> set[DataFile]:
-    deleted_keys = {file for version in versions if version.patch for file in version.patch.deleted}
-    return deleted_keys.union(*(version.files for version in versions))
+def _rows_only_in(table: LakeTable, version: Version, other: Version) -> DataFrame:
+    """The rows of a version that lie in files which the other does not use, or at places that it has superseded."""
+    theirs = {(part.folder, part.retired): part.superseded for part in other.parts}
+    unshared = tuple(part for part in version.parts if (part.folder, part.retired) not in theirs)
+    edited = [part for part in version.parts if theirs.get((part.folder, part.retired))]
+    further_places = tuple(set(other.superseded) - set(version.superseded))
+    dropped = table.join_places(table.read_placed(edited, version.schema), further_places, "left_semi")
+    dropped = table.join_places(dropped, version.superseded, "left_anti").drop(*PLACE)
+    return table.read_version(replace(version, parts=unshared)).union(dropped)

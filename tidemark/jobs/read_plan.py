@@ -46,4 +46,4 @@ def plan_read(
         action = Action.MIRROR
     else:
         action = Action.OVERWRITE
-    return ReadPlan(action, Selection(stamp))
+    return ReadPlan(action, Selection(stamp, proves_absence=action == Action.MIRROR))

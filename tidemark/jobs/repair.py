@@ -1,7 +1,7 @@
 """Mend what incremental runs miss: deletes, and changes that left the stamp alone.
 
-The first functions work on a lake table and a DataFrame. ``sweep_table``, ``resync_table`` and ``verify_table``
-apply them to a synced table, reading its source and keeping its warehouse copy in step.
+The first functions work on a lake table and a DataFrame. The others work on a synced table: they read its
+source under the retry policy, check each read before anything is published, and keep its warehouse copy in step.
 """
 
 from collections.abc import Sequence
@@ -11,23 +11,32 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.errors import CopiesDiffer, DeleteRefused, SchemaMismatch, require_delete_share
+from tidemark.errors import (
+    BadSettings,
+    CopiesDiffer,
+    DeleteRefused,
+    SchemaMismatch,
+    require_count,
+    require_delete_share,
+)
 from tidemark.functions.audit import DELETED_AT, IS_DELETED
 from tidemark.functions.names import all_filled, clean_name
-from tidemark.functions.row_keys import content_columns
+from tidemark.functions.row_keys import content_columns, with_row_key
 from tidemark.functions.times import Period, time_literal, utc_now
-from tidemark.jobs.landing import Landed, land, prepare
-from tidemark.jobs.targets import Targets
+from tidemark.jobs.landing import Landed, land
+from tidemark.jobs.targets import IS_RELOAD, Targets
 from tidemark.operators.changes import change_feed
 from tidemark.operators.merge import latest_per_key
 from tidemark.operators.reconcile import compare_copies, same_content
+from tidemark.operators.skew import lookup_join
 from tidemark.runtime.folders import materialize
+from tidemark.runtime.frames import collected
 from tidemark.sinks import lake_edits
 from tidemark.sinks.lake import Draft, LakeTable
-from tidemark.sinks.versions import Version
-from tidemark.sources.base import Selection, Source, open_table
+from tidemark.sinks.versions import Operation, Version
+from tidemark.sources.base import Selection, Source, change_column_of, open_table
 from tidemark.sources.extract import extract
-from tidemark.spec import TableSpec
+from tidemark.spec import SOURCE_STAMP, TableSpec
 
 
 def repair_drift(table: LakeTable, source: DataFrame, keys: Sequence[str], ignore: Sequence[str] = ()) -> DataFrame:
@@ -38,7 +47,7 @@ def repair_drift(table: LakeTable, source: DataFrame, keys: Sequence[str], ignor
     with table.draft() as draft:
         repairs = materialize(change_feed(draft.stored(), source, keys, ignore), "repairs")
         repaired = lake_edits.apply_changes(draft, repairs, keys)
-    if not same_content(table.read_files(repaired.files, repaired.schema).drop(*ignore), source.drop(*ignore)):
+    if not same_content(table.read_version(repaired).drop(*ignore), source.drop(*ignore)):
         raise CopiesDiffer(f"{table.path} still differs from its source after the repair")
     return repairs
 
@@ -51,19 +60,7 @@ def mark_deleted(
     Only the source's key columns are read. A row that is already marked keeps its time.
     """
     with table.draft() as draft:
-        stored = draft.stored()
-        if IS_DELETED not in stored.columns:
-            raise SchemaMismatch(f"{table.path} has no delete marks; load it with soft_deletes")
-        is_marked = F.col(IS_DELETED).eqNullSafe(True)
-        flip = {IS_DELETED: ~is_marked, DELETED_AT: F.when(~is_marked, time_literal(swept_at))}
-        return lake_edits.update_keys(draft, _misjudged_keys(draft, stored, source, keys, max_delete_share), flip)
-
-
-def remove_deleted(table: LakeTable, source: DataFrame, keys: Sequence[str], max_delete_share: float = 1.0) -> Version:
-    """Remove the rows whose key the source no longer has. Only the source's key columns are read."""
-    with table.draft() as draft:
-        stored = draft.stored().select(*keys, F.lit(False).alias(IS_DELETED))
-        return lake_edits.delete_keys(draft, _misjudged_keys(draft, stored, source, keys, max_delete_share))
+        return _mark_deleted(draft, source, keys, swept_at, max_delete_share)
 
 
 def resync_period(table: LakeTable, source: DataFrame, keys: Sequence[str], period: Period) -> Version:
@@ -76,14 +73,16 @@ def resync_period(table: LakeTable, source: DataFrame, keys: Sequence[str], peri
 def sweep_table(source: Source, spec: TableSpec, targets: Targets, run_time: datetime | None = None) -> Version:
     """Carry the source's deletes over to lake and warehouse: as marks if the table has ``soft_deletes``."""
     table, keys = targets.lake.table(spec.name), _keys_to_delete_by(spec)
-    source_table = open_table(source, spec)
-    rows = prepare(source_table.scan(Selection()).rows, spec, source_table.column_types, targets.audit()).select(*keys)
-    if not spec.allow_empty and rows.isEmpty():
-        raise DeleteRefused(f"{spec.name}: the source is empty, and allow_empty is not set")
-    if spec.soft_deletes:
-        version = mark_deleted(table, rows, keys, run_time or utc_now(), spec.max_delete_share)
-    else:
-        version = remove_deleted(table, rows, keys, spec.max_delete_share)
+    with table.draft(table.version()) as draft:
+        landed = _land_proven(source, spec, targets, draft, columns=keys)
+        if not spec.allow_empty and not landed.rows_read:
+            raise DeleteRefused(f"{spec.name}: the source is empty, and allow_empty is not set")
+        if spec.soft_deletes:
+            version = _mark_deleted(draft, landed.written.read(), keys, run_time or utc_now(), spec.max_delete_share)
+        else:
+            stored = draft.stored().select(*keys, F.lit(False).alias(IS_DELETED))
+            gone = _misjudged_keys(draft, stored, landed.written.read(), keys, spec.max_delete_share)
+            version = lake_edits.delete_keys(draft, gone)
     targets.update_warehouse(spec)
     return version
 
@@ -94,13 +93,7 @@ def resync_table(
     """Reload a period of a source column into lake and warehouse. The watermark stays where it is."""
     table, keys = targets.lake.table(spec.name), _keys_to_delete_by(spec)
     with table.draft(table.version()) as draft:
-
-        def read() -> Landed:
-            source_table = open_table(source, spec)
-            scan = source_table.scan(Selection(period=period))
-            return land(scan, spec, source_table.column_types, targets.audit(run_time), draft.write)
-
-        landed = targets.retry.call(f"reading {spec.name}", read)
+        landed = _land_proven(source, spec, targets, draft, period=period, run_time=run_time)
         batch = draft.write(latest_per_key(landed.written.read(), keys, spec.version_order))
         inside = replace(period, column=clean_name(period.column)).condition(batch.read())
         version = lake_edits.replace_where(draft, inside, batch, keys)
@@ -108,15 +101,75 @@ def resync_table(
     return version
 
 
+def recover_columns(source: Source, spec: TableSpec, targets: Targets) -> Version:
+    """Fill and retype the spec's ``readable_columns``, which earlier loads stored as nulls, and renew the row keys.
+
+    Only they and the business keys are extracted. They stay null in rows that the source lacks; no row is added or
+    deleted, and all other values and the watermark stay. As types change, the warehouse table is replaced.
+    """
+    table, keys, columns = targets.lake.table(spec.name), spec.business_keys, spec.readable_columns
+    if not columns or not keys or spec.key_column in keys:
+        raise BadSettings(f"{spec.name} needs readable_columns, and business keys that do not include the row key")
+    with table.draft(table.version()) as draft:
+        stored = draft.stored()
+        values = _land_proven(source, spec, targets, draft, columns=(*keys, *columns)).written.read()
+        rows = lookup_join(stored.drop(*columns), latest_per_key(values, keys, columns), keys, "left")
+        rows = rows.select(*stored.columns)
+        if spec.key_column:
+            added = [SOURCE_STAMP] * spec.keep_source_stamp + [IS_DELETED, DELETED_AT] * spec.soft_deletes
+            unhashed = (*spec.unhashed_columns, *added)
+            rows = with_row_key(rows, spec.key_column, exclude=unhashed, null_safe=spec.null_safe_key)
+        filled = draft.write(rows)
+        require_count(f"the lake copy of {spec.name}", filled.rows, draft.base.rows)
+        version = draft.publish(Operation.LOAD, filled, **{IS_RELOAD: True})
+    targets.update_warehouse(spec)
+    return version
+
+
 def verify_table(source: Source, spec: TableSpec, targets: Targets) -> DataFrame:
     """``compare_copies`` for the table's lake and warehouse copies, on all values that a sync carries over."""
-    copies = {"lake": targets.lake.table(spec.name).read()}
-    if targets.has_warehouse_table(spec):
-        copies["warehouse"] = targets.warehouse.read(spec.target_table, spec.key_column)
-    if spec.soft_deletes:
-        copies = {place: rows.where(~F.col(IS_DELETED).eqNullSafe(True)) for place, rows in copies.items()}
-    rows = extract(source, spec)
-    return compare_copies(rows.select(*content_columns(rows, *filter(None, [spec.key_column]))), copies)
+
+    def compare() -> DataFrame:
+        copies = {"lake": targets.lake.table(spec.name).read()}
+        if targets.has_warehouse_table(spec):
+            copies["warehouse"] = targets.warehouse.read(spec.target_table, spec.key_column)
+        if spec.soft_deletes:
+            copies = {place: rows.where(~F.col(IS_DELETED).eqNullSafe(True)) for place, rows in copies.items()}
+        rows = extract(source, spec)
+        return collected(compare_copies(rows.select(*content_columns(rows, *filter(None, [spec.key_column]))), copies))
+
+    return targets.retry.call(f"verifying {spec.name}", compare)
+
+
+def _land_proven(
+    source: Source,
+    spec: TableSpec,
+    targets: Targets,
+    draft: Draft,
+    columns: Sequence[str] = ("*",),
+    period: Period | None = None,
+    run_time: datetime | None = None,
+) -> Landed:
+    """Land some stored columns of a read that the source's own counts show to be complete."""
+
+    def read() -> Landed:
+        table = open_table(source, spec)
+        scan = table.scan(Selection(change_column_of(table.column_types, spec), period=period, proves_absence=True))
+        audit = targets.audit(run_time)
+        return land(scan, spec, table.column_types, audit, lambda rows: draft.write(rows.select(*columns)))
+
+    return targets.retry.call(f"reading {spec.name}", read)
+
+
+def _mark_deleted(
+    draft: Draft, source: DataFrame, keys: Sequence[str], swept_at: datetime, max_delete_share: float
+) -> Version:
+    stored = draft.stored()
+    if IS_DELETED not in stored.columns:
+        raise SchemaMismatch(f"{draft.table.path} has no delete marks; load it with soft_deletes")
+    is_marked = F.col(IS_DELETED).eqNullSafe(True)
+    flip = {IS_DELETED: ~is_marked, DELETED_AT: F.when(~is_marked, time_literal(swept_at))}
+    return lake_edits.update_keys(draft, _misjudged_keys(draft, stored, source, keys, max_delete_share), flip)
 
 
 def _keys_to_delete_by(spec: TableSpec) -> tuple[str, ...]:

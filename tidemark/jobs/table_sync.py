@@ -14,11 +14,11 @@ from tidemark.jobs.full_sync import mirror_extract
 from tidemark.jobs.landing import Landed, land
 from tidemark.jobs.read_plan import Action, plan_read
 from tidemark.jobs.reports import Outcome, TableReport
-from tidemark.jobs.targets import Targets
+from tidemark.jobs.targets import IS_RELOAD, Targets
 from tidemark.runtime.retry import summarize, until_unraced
 from tidemark.sinks import lake_edits
 from tidemark.sinks.lake import Draft
-from tidemark.sinks.versions import Operation, Version
+from tidemark.sinks.versions import Operation, Patch, Version
 from tidemark.sources.base import Source
 from tidemark.spec import Mode, TableSpec
 
@@ -49,6 +49,7 @@ class TableSync:
         self._table = targets.lake.table(spec.name)
         self._watermark = targets.lake.watermark(spec.name)
         self._mode = Mode(mode)
+        self._is_reload = self._mode == Mode.HISTORICAL
         self._until = until
         self._audit = targets.audit(run_time)
         self.report = TableReport(spec.name)
@@ -84,7 +85,7 @@ class TableSync:
                 return Outcome.EMPTY
             version = self._write(draft, landed)
         if landed.watermark:
-            self._store_watermark(version, landed.watermark)
+            self._store_watermark(draft.base, version, landed.watermark)
         report.has_row_key = bool(self._spec.key_column)
         return Outcome.LOADED
 
@@ -108,12 +109,14 @@ class TableSync:
     def _write(self, draft: Draft, landed: Landed) -> Version:
         spec = self._spec
         if self.report.action == Action.UPSERT:
+            if not spec.business_keys and not spec.is_feed:
+                log.warning("%s has no business keys, so a changed row stays beside its new version", spec.name)
             version = lake_edits.upsert(draft, landed.written.read(), spec.merge_rule)
         elif self.report.action == Action.MIRROR:
             version, self.report.churn = mirror_extract(draft, landed, spec)
         else:
             require_count(f"the lake copy of {spec.name}", landed.written.rows, landed.rows_read)
-            version = draft.publish(Operation.LOAD, landed.written)
+            version = draft.publish(Operation.LOAD, landed.written, **{IS_RELOAD: self._is_reload})
         self._pass_on(version)
         return version
 
@@ -125,7 +128,7 @@ class TableSync:
             return
         if self.report.action != Action.UPSERT and spec.allow_empty:
             schema = landed.written.schema if landed else version.schema
-            version = self._table.publish(version, Operation.MIRROR, schema, files=())
+            version = draft.commit(Version(Operation.MIRROR, schema, properties={IS_RELOAD: self._is_reload}))
         elif self.report.action == Action.MIRROR and self._mode == Mode.SNAPSHOT:
             raise DeleteRefused(f"{spec.name}: the extract is empty, and allow_empty is not set")
         self._pass_on(version)
@@ -134,12 +137,18 @@ class TableSync:
         self.report.lake_version, self.report.lake_rows = version.number, version.rows
         self.report.warehouse = self._targets.update_warehouse(self._spec)
 
-    def _store_watermark(self, version: Version, mark: datetime) -> None:
+    def _store_watermark(self, base: Version | None, version: Version, mark: datetime) -> None:
         # An overlap may read nothing but older rows. Only a complete read can take the watermark back.
         if self.report.action == Action.UPSERT:
             mark = latest(mark, self.report.old_watermark)
         if mark > utc_now() + CLOCK_TOLERANCE:
             log.warning("%s has a stamp in the future; incremental runs will skip all up to %s", self._spec.name, mark)
+        if mark == self.report.old_watermark and version == base:
+            return
+        if version == base:
+            # Marks are stored by version, so one that moves although no row has changed needs a version of its own.
+            version = self._table.publish(base, replace(base, operation=Operation.UPSERT, patch=Patch()))
+            self.report.lake_version = version.number
         self._watermark.store(version.number, mark)
         self.report.new_watermark = mark
 

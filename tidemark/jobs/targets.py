@@ -2,34 +2,36 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.errors import require_count
 from tidemark.functions.audit import Audit
 from tidemark.functions.times import utc_now
-from tidemark.operators.merge import latest_per_key
+from tidemark.operators.merge import latest_per_key, require_columns
 from tidemark.runtime.folders import folder_name
-from tidemark.runtime.frames import union_all
+from tidemark.runtime.frames import small_frame
 from tidemark.runtime.retry import RetryPolicy
 from tidemark.sinks.journal import Journal
 from tidemark.sinks.lake import Draft, Lake, LakeTable
-from tidemark.sinks.versions import Operation, Version, row_count
+from tidemark.sinks.lease import Lease
+from tidemark.sinks.versions import FOLDER, PLACE, Operation, Patch, Version, row_count
 from tidemark.sinks.warehouse import Load, LoadCounts, Warehouse
 from tidemark.spec import TableSpec
 
 log = logging.getLogger(__name__)
 
-# A warehouse table that is further behind than this is reloaded, not patched, so older versions may expire.
-MAX_VERSIONS_BEHIND = 30
+# The property of a version that is meant to replace the warehouse table too, schema and all.
+IS_RELOAD = "is_reload"
 
 
 @dataclass(frozen=True)
 class Targets:
-    """A lake, optionally a warehouse, and the policy for retrying source reads and warehouse writes.
+    """A lake, optionally a warehouse, and the policy for retrying calls to the source and the warehouse.
 
     The warehouse is always loaded from the lake and never from the source, so the two cannot disagree
     about which version of a row won.
@@ -46,62 +48,91 @@ class Targets:
     def has_warehouse_table(self, spec: TableSpec) -> bool:
         return self.warehouse is not None and spec.target_table is not None
 
+    def warehouse_table_exists(self, spec: TableSpec) -> bool:
+        target = spec.target_table
+        return self.has_warehouse_table(spec) and self.retry.call(
+            f"finding {target}", lambda: self.warehouse.exists(target)
+        )
+
     def update_warehouse(self, spec: TableSpec) -> LoadCounts | None:
         """Bring the table's warehouse copy up to the lake's current version, and check its count.
 
-        The last version that arrived there is on record, so this also makes up for failed loads, and for
-        jobs that wrote to the lake alone. Returns None if there was nothing to do.
+        The last version that arrived there is on record, so this also makes up for failed loads, and for jobs that
+        wrote to the lake alone. Jobs take turns, since they share the stage. Returns None if there was nothing to do.
         """
         if not self.has_warehouse_table(spec):
             log.info("%s has no warehouse table", spec.name)
             return None
         table, target = self.lake.table(spec.name), spec.target_table
-        deliveries = Journal(self.lake.state(spec.name).child("warehouse").child(folder_name(target)), "rows.txt")
-        exists = self.retry.call(f"finding {target}", lambda: self.warehouse.exists(target))
-        delivered = deliveries.last_number() if exists else None
-        counts = None
-        # If another run publishes meanwhile, this one may have overwritten its rows, and so sends those too.
-        while (version := table.current()) and version.number != delivered:
-            counts = self.retry.call(f"loading {target}", partial(self._send, spec, table, delivered, version))
-            delivered = version.number
-        if counts:
+        state = self.lake.state(spec.name).child("warehouse").child(folder_name(target))
+        with Lease(state.child("lease")):
+            deliveries, exists = Journal(state, "rows.txt"), self.warehouse_table_exists(spec)
+            delivered, version = deliveries.last_number() if exists else None, table.current()
+            if version is None or version.number == delivered:
+                return None
+            if exists and delivered is None and not version.rows and not spec.allow_empty:
+                log.warning("the lake has no rows of %s yet, so %s is left as it is", spec.name, target)
+                return None
+            send = partial(self._update, spec, table, delivered) if exists else partial(self._replace, spec, table)
+            counts = self.retry.call(f"loading {target}", partial(send, version))
             require_count(f"warehouse table {target}", counts.rows, version.rows)
             deliveries.claim(version.number, f"{counts.rows}\n")
-        return counts
-
-    def _send(self, spec: TableSpec, table: LakeTable, delivered: int | None, version: Version) -> LoadCounts:
-        """Send only what has changed if every version since the delivered one says so, and otherwise all rows."""
-        pending = []
-        if spec.keys and delivered and version.number - delivered <= MAX_VERSIONS_BEHIND:
-            pending = [table.version(number) for number in range(delivered + 1, version.number + 1)]
-        replacements = [step for step in pending if step.patch is None]
-        if pending and not replacements:
-            with table.draft(version) as scratch:
-                counts = self.warehouse.patch(spec.target_table, *_net_patch(scratch, pending, spec))
+            return counts
+
+    def _replace(self, spec: TableSpec, table: LakeTable, version: Version) -> LoadCounts:
+        return self.warehouse.overwrite(spec.target_table, _load(table.read_version(version), version.rows, spec))
+
+    def _update(self, spec: TableSpec, table: LakeTable, delivered: int | None, version: Version) -> LoadCounts:
+        """Send the changes since the delivered version if the lake still has them all, and otherwise merge all rows.
+
+        Only a reload, a restore or the lack of a key replaces the table.
+        """
+        target, first = spec.target_table, delivered + 1 if delivered else version.number
+        pending = [table.version(number) for number in range(first, version.number + 1)]
+        if not spec.keys or any(map(_replaces_copies, pending)):
+            return self._replace(spec, table, version)
+        if delivered is None:
+            # Another job has filled the table, so no guard has seen what a merge would delete from it.
+            share = 0.0 if spec.is_feed else spec.max_delete_share
+            whole = _load(table.read_version(version), version.rows, spec)
+            return self.warehouse.mirror(target, replace(whole, max_delete_share=share))
+        schema = table.version(delivered).schema
+        require_columns(schema, version.schema)
+        if first >= version.oldest_kept and all(step.patch for step in pending):
+            if schema == version.schema and all(step.patch == Patch() for step in pending):
+                counts = LoadCounts(0, 0, 0, self.warehouse.count(target))
+            else:
+                with table.draft(version) as scratch:
+                    counts = self.warehouse.patch(target, *_net_patch(scratch, pending, spec))
             if counts.rows == version.rows:
                 return counts
-            log.warning("%s has %d rows and the lake %d; reloading it", spec.target_table, counts.rows, version.rows)
-        whole = Load(table.read_files(version.files, version.schema), spec.keys, version.rows, spec.key_column)
-        # A full sync leaves one row per key, as a merge needs, and later patches keep it so.
-        has_unique_keys = bool(replacements) and replacements[-1].operation == Operation.MIRROR
-        if has_unique_keys and set(table.version(delivered).schema) <= set(version.schema):
-            return self.warehouse.mirror(spec.target_table, whole)
-        return self.warehouse.overwrite(spec.target_table, whole)
+            log.warning("%s has %d rows and the lake %d; reloading it by a merge", target, counts.rows, version.rows)
+        return self.warehouse.mirror(target, _load(table.read_version(version), version.rows, spec))
+
+
+def _replaces_copies(version: Version) -> bool:
+    is_reload = version.patch is None and version.properties.get(IS_RELOAD, False)
+    return is_reload or version.operation == Operation.RESTORE
+
+
+def _load(rows: DataFrame, count: int, spec: TableSpec) -> Load:
+    return Load(rows, spec.keys, count, spec.key_column, keep_other_columns=True)
 
 
 def _net_patch(scratch: Draft, versions: Sequence[Version], spec: TableSpec) -> tuple[Load, Load | None]:
-    """The rows to upsert and the keys to delete that stand for the patches of successive versions."""
-    table, last, keys = scratch.table, versions[-1], spec.keys
-    if len(versions) == 1 and last.operation in (Operation.UPSERT, Operation.APPEND):
-        rows = table.read_files(last.patch.upserted, last.schema)
-        return Load(rows, keys, row_count(last.patch.upserted), spec.key_column), None
-    steps = union_all(
-        table.read_files(files, last.schema).withColumns({"_version": F.lit(step.number), "_deleted": F.lit(deleted)})
+    """The rows to upsert and the keys to delete that stand for the patches of successive versions, in one scan."""
+    table, last = scratch.table, versions[-1]
+    if len(versions) == 1 and last.operation in (Operation.UPSERT, Operation.APPEND) and not last.patch.deleted:
+        return _load(table.read_parts(last.patch.upserted, last.schema), row_count(last.patch.upserted), spec), None
+    origins = {
+        part: (part.folder, step.number, deleted)
         for step in versions
-        for files, deleted in ((step.patch.upserted, False), (step.patch.deleted, True))
-        if files or not deleted
-    )
-    net = scratch.write(latest_per_key(steps, keys, ["_version"]).drop("_version")).read()
+        for parts, deleted in ((step.patch.upserted, False), (step.patch.deleted, True))
+        for part in parts
+    }
+    folders = small_frame(table.spark, origins.values(), f"{FOLDER} string, _version int, _deleted boolean")
+    steps = table.read_placed(origins, last.schema).join(F.broadcast(folders), FOLDER).drop(*PLACE)
+    net = scratch.write(latest_per_key(steps, spec.keys, ["_version"]).drop("_version")).read()
     upserts, deletes = net.selectExpr("count_if(NOT _deleted)", "count_if(_deleted)").first()
-    upserted = Load(net.where("NOT _deleted").drop("_deleted"), keys, upserts, spec.key_column)
-    return upserted, Load(net.where("_deleted").select(*keys), keys, deletes) if deletes else None
+    upserted = _load(net.where("NOT _deleted").drop("_deleted"), upserts, spec)
+    return upserted, Load(net.where("_deleted").select(*spec.keys), spec.keys, deletes) if deletes else None

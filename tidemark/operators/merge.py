@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.errors import SchemaMismatch
 from tidemark.functions.names import all_filled, columns_except, packed, quoted
@@ -121,12 +122,17 @@ def winning_rows(stored: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFr
     return rows.withColumns(kept).select(*batch.columns)
 
 
+def require_columns(target: StructType, batch: StructType) -> None:
+    """Raise ``SchemaMismatch`` if a batch drops or retypes a column of its target."""
+    offered = {field.name.lower(): field.dataType.simpleString() for field in batch}
+    wanted = [(field.name, field.dataType.simpleString()) for field in target]
+    if unmet := [f"{name} {kind}" for name, kind in wanted if offered.get(name.lower()) != kind]:
+        raise SchemaMismatch(f"the batch lacks the target's columns {unmet}; reload the table in historical mode")
+
+
 def widened(target: DataFrame, batch: DataFrame) -> DataFrame:
     """The target with nulls for the columns that only the batch has. The batch may drop or retype none."""
-    offered = {name.lower(): kind for name, kind in batch.dtypes}
-    unmet = [f"{name} {kind}" for name, kind in target.dtypes if offered.get(name.lower()) != kind]
-    if unmet:
-        raise SchemaMismatch(f"the batch lacks the target's columns {unmet}; reload the table in historical mode")
+    require_columns(target.schema, batch.schema)
     added = columns_except(batch, *target.columns)
     return target.withColumns({name: F.lit(None).cast(batch.schema[name].dataType) for name in added})
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
@@ -24,8 +24,9 @@ SCALED_TYPES = ("DECIMAL", "NUMERIC", "NUMBER")
 # COUNT(*) is a 32-bit number in some databases.
 ROW_COUNT_SQL = "COALESCE(SUM(CAST(1 AS BIGINT)), 0)"
 
-# For the embedded database: a cache that lets merges stay in it, and no log file in the working directory.
+# For the embedded database: pages that can index long keys, a cache that lets merges stay in it, and no log file.
 DERBY_PROPERTIES = {
+    "derby.storage.pageSize": "32768",
     "derby.storage.pageCacheSize": "20000",
     "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
 }
@@ -64,6 +65,13 @@ class Transaction:
     def count(self, table: str) -> int:
         return int(self.first_row(f"SELECT {ROW_COUNT_SQL} FROM {table_identifier(table)}")[0])
 
+    def name_folding(self) -> Callable[[str], str]:
+        """What the database makes of a name that is not quoted."""
+        rules = self._connection.getMetaData()
+        if rules.storesUpperCaseIdentifiers():
+            return str.upper
+        return str.lower if rules.storesLowerCaseIdentifiers() else str
+
     def table_exists(self, table: str) -> bool:
         catalog, schema, name = [None, None, *table.split(".")][-3:]
         found = self._connection.getMetaData().getTables(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +44,11 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system, so that it means the same in any session."""
+        return self._hadoop.files.makeQualified(self._hadoop.path(self.path)).toString()
+
     def child(self, name: str) -> Folder:
         """The folder directly inside this one. A name that would lead elsewhere is refused."""
         if "/" in name or name in ("", ".", ".."):
@@ -71,6 +77,13 @@ class Folder:
         entries = self._entries(pattern)
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
+    def change_times(self) -> dict[str, datetime]:
+        """When each entry was last changed, in UTC."""
+        return {
+            entry.getPath().getName(): datetime(1970, 1, 1) + timedelta(milliseconds=entry.getModificationTime())
+            for entry in self._entries("*")
+        }
+
     def read_text(self, name: str) -> str:
         stream = self._hadoop.files.open(self._hadoop.path(f"{self.path}/{name}"))
         try:
@@ -103,6 +116,9 @@ class OwnFolder(Folder):
     def remove(self) -> None:
         self._hadoop.files.delete(self._hadoop.path(self.path), True)
 
+    def remove_file(self, name: str) -> None:
+        self._hadoop.files.delete(self._hadoop.path(self.child(name).path), False)
+
     def remove_at_exit(self) -> None:
         self._hadoop.files.deleteOnExit(self._hadoop.path(self.path))
 

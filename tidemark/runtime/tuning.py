@@ -24,10 +24,7 @@ BROADCAST_BYTES = Threshold("spark.tidemark.broadcastBytes", 64 * MIB)
 # A key with more rows than this is kept out of the shuffles that would give it to one task.
 HOT_KEY_ROWS = Threshold("spark.tidemark.hotKeyRows", 50_000)
 
-# A lake table up to this size is rewritten whole, which is cheaper than searching its files.
-SMALL_TABLE_BYTES = Threshold("spark.tidemark.smallTableBytes", 8 * MIB)
-
-# A task that writes more rows than this starts a new lake file, which bounds what a changed row costs a merge.
+# A task that writes more rows than this starts a new lake file, which bounds what a changed row costs to compact.
 MAX_FILE_ROWS = Threshold("spark.tidemark.maxFileRows", 5_000_000)
 
 # Compaction joins small files into files of about this size.

@@ -66,8 +66,10 @@ def _source(spark: SparkSession, schema: str = DEFAULT_SCHEMA, **place: Any) ->
     return ParquetSource(spark, **place) if "folder" in place else JdbcSource(_database(spark, **place), schema)
 
 
-def _warehouse(spark: SparkSession, **place: Any) -> Warehouse:
-    return ParquetWarehouse(spark, **place) if "folder" in place else JdbcWarehouse(_database(spark, **place))
+def _warehouse(spark: SparkSession, unquoted_names: bool = False, **place: Any) -> Warehouse:
+    if "folder" in place:
+        return ParquetWarehouse(spark, **place)
+    return JdbcWarehouse(_database(spark, **place), unquoted_names)
 
 
 def _database(

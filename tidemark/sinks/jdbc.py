@@ -1,15 +1,19 @@
 """A warehouse database. Executors fill ``<table>_STAGE``; the table itself changes in one transaction."""
 
 import logging
+import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tidemark.errors import SchemaMismatch, require_count
-from tidemark.functions.names import find_column
-from tidemark.runtime.database import Database, Transaction
+from tidemark.errors import SchemaMismatch, require_count, require_delete_share
+from tidemark.functions.names import find_column, quoted
+from tidemark.runtime.database import ROW_COUNT_SQL, Database, Transaction
 from tidemark.runtime.dialects import identifier, table_identifier
 from tidemark.sinks.warehouse import Load, LoadCounts
 from tidemark.sources.slices import hash_slice_conditions
@@ -20,29 +24,47 @@ STAGE_SUFFIX = "_STAGE"
 DELETED_KEYS_SUFFIX = "_STAGE_DELETED"
 
 # Text keys get a bounded type, since the unbounded one cannot be compared or indexed in every database.
-TEXT_KEY_TYPE = "VARCHAR(255)"
+# It is at least this wide, and grows with the keys.
+MIN_KEY_WIDTH = 255
+ROW_KEY_WIDTH = 64
+
+
+@dataclass(frozen=True)
+class _Stage:
+    """A table that holds a load, and the most bytes in each of its text keys."""
+
+    table: str
+    load: Load
+    key_widths: Mapping[str, int]
+
+    def require_complete(self, transaction: Transaction) -> None:
+        require_count(f"stage table {self.table}", transaction.count(self.table), self.load.row_count)
 
 
 class JdbcWarehouse:
     """A ``Warehouse`` in any database that has ``MERGE``.
 
-    A task that is repeated after an executor was lost can insert its rows twice. The stage is therefore
-    counted before it is used, and a wrong count fails the load so that it is tried again from scratch.
+    A task that is repeated after an executor was lost can insert its rows twice. The stage is therefore counted
+    in the transaction that uses it, and a wrong count fails the load so that it is tried again from scratch.
+
+    With ``unquoted_names``, tables are looked up and created, and their columns named, in the case to which the
+    database folds names. Analysts then need no quotes.
     """
 
-    def __init__(self, database: Database):
+    def __init__(self, database: Database, unquoted_names: bool = False):
         self.database = database
+        self._unquoted_names = unquoted_names
 
     def exists(self, table: str) -> bool:
         with self.database.transaction() as transaction:
-            return transaction.table_exists(table)
+            return transaction.table_exists(self._spelled(table))
 
     def count(self, table: str) -> int:
         with self.database.transaction() as transaction:
-            return transaction.count(table)
+            return transaction.count(self._spelled(table))
 
     def read(self, table: str, row_key: str | None = None) -> DataFrame:
-        slices = None
+        table, slices = self._spelled(table), None
         if row_key:
             with self.database.transaction() as transaction:
                 key = _SqlTable(transaction, table).column(row_key)
@@ -50,56 +72,60 @@ class JdbcWarehouse:
         return self.database.read(f"SELECT * FROM {table_identifier(table)}", slices)
 
     def overwrite(self, table: str, load: Load) -> LoadCounts:
+        table = self._spelled(table)
         with self._staged(table + STAGE_SUFFIX, load) as stage, self.database.transaction() as transaction:
             return self._swap_in(transaction, stage, table)
 
     def mirror(self, table: str, load: Load) -> LoadCounts:
+        table = self._spelled(table)
         with self._staged(table + STAGE_SUFFIX, load) as stage, self.database.transaction() as transaction:
             if not transaction.table_exists(table):
                 return self._swap_in(transaction, stage, table)
-            merge = _Merge(transaction, table, load.keys)
-            merge.upsert(stage, load.row_count)
-            merge.delete_unstaged(stage)
-            counts = merge.counts()
-            require_count(f"warehouse table {table}", counts.rows, load.row_count)
-            return counts
+            return _Merge(transaction, table, load.keys).mirror(stage)
 
     def patch(self, table: str, upserted: Load, deleted: Load | None = None) -> LoadCounts:
+        table = self._spelled(table)
         with (
             self._staged(table + STAGE_SUFFIX, upserted) as stage,
             self._staged(table + DELETED_KEYS_SUFFIX, deleted) if deleted else nullcontext() as deleted_keys,
             self.database.transaction() as transaction,
         ):
             merge = _Merge(transaction, table, upserted.keys)
-            merge.upsert(stage, upserted.row_count)
+            merge.upsert(stage)
             if deleted_keys:
                 merge.delete_staged(deleted_keys)
             return merge.counts()
 
+    @cached_property
+    def _spelled(self) -> Callable[[str], str]:
+        if not self._unquoted_names:
+            return str
+        with self.database.transaction() as transaction:
+            return transaction.name_folding()
+
     @contextmanager
-    def _staged(self, stage: str, load: Load) -> Iterator[str]:
-        """A filled and counted stage table, which is dropped whatever happens."""
-        compared = (*load.keys, load.row_key)
-        text_keys = {name: TEXT_KEY_TYPE for name, kind in load.rows.dtypes if name in compared and kind == "string"}
-        self._drop(stage)
+    def _staged(self, table: str, load: Load) -> Iterator[_Stage]:
+        """A filled stage table, which is dropped whatever happens."""
+        stage = _Stage(table, load, _key_widths(load))
+        types = {self._spelled(key): f"VARCHAR({max(width, MIN_KEY_WIDTH)})" for key, width in stage.key_widths.items()}
+        self._drop(table)
         try:
-            self.database.create_table(stage, load.rows, text_keys)
-            with self.database.transaction() as transaction:
-                require_count(f"stage table {stage}", transaction.count(stage), load.row_count)
-                if load.keys and self.database.dialect.needs_key_index:
-                    staged = _SqlTable(transaction, stage)
+            self.database.create_table(table, load.rows.toDF(*map(self._spelled, load.rows.columns)), types)
+            if load.keys and self.database.dialect.needs_key_index:
+                with self.database.transaction() as transaction:
+                    staged = _SqlTable(transaction, table)
                     keys = ", ".join(map(staged.column, load.keys))
                     transaction.execute(f"CREATE INDEX ix_{uuid.uuid4().hex} ON {staged.name} ({keys})")
             yield stage
         finally:
-            self._drop(stage)
+            self._drop(table)
 
     def _drop(self, stage: str) -> None:
         with self.database.transaction() as transaction:
             if transaction.table_exists(stage):
                 transaction.execute(f"DROP TABLE {table_identifier(stage)}")
 
-    def _swap_in(self, transaction: Transaction, stage: str, table: str) -> LoadCounts:
+    def _swap_in(self, transaction: Transaction, stage: _Stage, table: str) -> LoadCounts:
         """Let the stage take the table's place, which copies no row."""
         dialect, exists = self.database.dialect, transaction.table_exists(table)
         replaced = transaction.count(table) if exists else 0
@@ -109,13 +135,23 @@ class JdbcWarehouse:
             statements = [dialect.swap_sql]
         else:
             statements = ["DROP TABLE {table}", dialect.rename_sql]
-        names = {"stage": table_identifier(stage), "table": table_identifier(table)}
+        names = {"stage": table_identifier(stage.table), "table": table_identifier(table)}
         for statement in statements:
             transaction.execute(statement.format(**names, bare_table=identifier(table.split(".")[-1])))
         rows = transaction.count(table)
+        require_count(f"warehouse table {table}", rows, stage.load.row_count)
         return LoadCounts(rows, 0, replaced, rows)
 
 
+def _key_widths(load: Load) -> dict[str, int]:
+    texts = [name for name, kind in load.rows.dtypes if kind == "string"]
+    widths = {name: ROW_KEY_WIDTH for name in texts if name == load.row_key}
+    if measured := [name for name in texts if name in load.keys and name != load.row_key]:
+        longest = load.rows.agg(*(F.max(F.octet_length(quoted(name))) for name in measured)).first()
+        widths |= {name: width or 0 for name, width in zip(measured, longest)}
+    return widths
+
+
 class _SqlTable:
     """A table's quoted name and its columns, which the database may spell in another case than the lake."""
 
@@ -126,6 +162,11 @@ class _SqlTable:
     def has(self, column: str) -> bool:
         return find_column(self.column_types, column) is not None
 
+    def fits(self, column: str, width: int) -> bool:
+        """False if the column is text of a smaller width."""
+        bounded = re.fullmatch(r"VARCHAR\((\d+)\)", self.column_types.get(find_column(self.column_types, column), ""))
+        return not bounded or width <= int(bounded[1])
+
     def column(self, column: str) -> str:
         return identifier(find_column(self.column_types, column) or column)
 
@@ -142,10 +183,28 @@ class _Merge:
         self._upserted = 0
         self._deleted = 0
 
-    def upsert(self, stage: str, staged_rows: int) -> None:
-        """Update all columns of the matching rows and insert the others."""
-        target, source = self._target, _SqlTable(self._transaction, stage)
-        self._align_with(source)
+    def mirror(self, stage: _Stage) -> LoadCounts:
+        """Make the table hold the staged rows and no others."""
+        source, load = _SqlTable(self._transaction, stage.table), stage.load
+        staged = self._staged_sql(source)
+        if self._count_keys(source) == load.row_count:
+            self.upsert(stage)
+            absent = self._delete(f"NOT EXISTS (SELECT 1 {staged})")
+        else:
+            # A first load keeps repeated and null keys. Such rows cannot be matched, so they are inserted anew.
+            absent = self._delete(f"NOT EXISTS (SELECT 1 {staged})")
+            self._delete(f"(SELECT COUNT(*) {staged}) > 1")
+            self.upsert(stage)
+        require_delete_share(self._table, absent, self._rows_before, load.max_delete_share)
+        counts = self.counts()
+        require_count(f"warehouse table {self._table}", counts.rows, load.row_count)
+        return counts
+
+    def upsert(self, stage: _Stage) -> None:
+        """Update the staged columns of the matching rows and insert the others."""
+        target, source, staged_rows = self._target, _SqlTable(self._transaction, stage.table), stage.load.row_count
+        self._align_with(source, stage)
+        stage.require_complete(self._transaction)
         names = ", ".join(map(target.column, source.column_types))
         values = ", ".join(f"s.{source.column(name)}" for name in source.column_types)
         updates = ", ".join(
@@ -165,31 +224,45 @@ class _Merge:
             self._deleted -= self._transaction.execute(insert)
         self._upserted += staged_rows
 
-    def delete_staged(self, stage: str) -> None:
-        self._delete("EXISTS", stage)
-
-    def delete_unstaged(self, stage: str) -> None:
-        self._delete("NOT EXISTS", stage)
+    def delete_staged(self, stage: _Stage) -> None:
+        stage.require_complete(self._transaction)
+        self._delete(f"EXISTS (SELECT 1 {self._staged_sql(_SqlTable(self._transaction, stage.table))})")
 
     def counts(self) -> LoadCounts:
         rows = self._transaction.count(self._table)
         inserted = rows - self._rows_before + self._deleted
         return LoadCounts(inserted, self._upserted - inserted, self._deleted, rows)
 
-    def _delete(self, test: str, stage: str) -> None:
-        name, source = self._target.name, _SqlTable(self._transaction, stage)
-        staged = f"SELECT 1 FROM {source.name} s WHERE {self._same_key(name, source)}"
-        self._deleted += self._transaction.execute(f"DELETE FROM {name} WHERE {test} ({staged})")
+    def _delete(self, condition: str) -> int:
+        deleted = self._transaction.execute(f"DELETE FROM {self._target.name} WHERE {condition}")
+        self._deleted += deleted
+        return deleted
+
+    def _count_keys(self, source: _SqlTable) -> int:
+        """The number of distinct keys without a null."""
+        keys = [source.column(key) for key in self._keys]
+        filled = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+        distinct = f"SELECT DISTINCT {', '.join(keys)} FROM {source.name} WHERE {filled}"
+        return int(self._transaction.first_row(f"SELECT {ROW_COUNT_SQL} FROM ({distinct}) k")[0])
+
+    def _staged_sql(self, source: _SqlTable) -> str:
+        """The staged rows with the key of a row of the table."""
+        return f"FROM {source.name} s WHERE {self._same_key(self._target.name, source)}"
 
     def _same_key(self, alias: str, source: _SqlTable) -> str:
         return " AND ".join(f"{alias}.{self._target.column(key)} = s.{source.column(key)}" for key in self._keys)
 
-    def _align_with(self, source: _SqlTable) -> None:
-        """Add the staged columns that the table lacks. The stage must have all of the table's."""
-        unmet = [name for name in self._target.column_types if not source.has(name)]
-        if unmet:
+    def _align_with(self, source: _SqlTable, stage: _Stage) -> None:
+        """Add the staged columns that the table lacks, and widen the key columns that are too narrow."""
+        target = self._target
+        unmet = [name for name in target.column_types if not source.has(name)]
+        if unmet and not stage.load.keep_other_columns:
             raise SchemaMismatch(f"the batch lacks the columns {unmet} of {self._table}; reload it in historical mode")
-        for name, kind in source.column_types.items():
-            if not self._target.has(name):
-                log.info("adding column %s to warehouse table %s", name, self._table)
-                self._transaction.execute(f"ALTER TABLE {self._target.name} ADD {identifier(name)} {kind}")
+        added = [name for name in source.column_types if not target.has(name)]
+        changes = [f"ADD {identifier(name)} {source.column_types[name]}" for name in added]
+        for key, width in stage.key_widths.items():
+            if not target.fits(key, width):
+                changes.append(f"ALTER COLUMN {target.column(key)} SET DATA TYPE VARCHAR({width})")
+        for change in changes:
+            log.info("altering warehouse table %s: %s", self._table, change)
+            self._transaction.execute(f"ALTER TABLE {target.name} {change}")

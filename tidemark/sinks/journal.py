@@ -41,3 +41,18 @@ class Journal:
 
     def _slot(self, number: int) -> Folder:
         return self._folder.child(f"{number:012d}")
+
+
+class GaplessJournal(Journal):
+    """A journal whose records count from 1 without gaps, so that the last is found without listing them all."""
+
+    def __init__(self, folder: Folder, file_name: str):
+        super().__init__(folder, file_name)
+        self._known = 0
+
+    def last_number(self) -> int | None:
+        last, step = self._known, 1
+        while step:
+            last, step = (last + step, 2 * step) if self.has(last + step) else (last, step // 2)
+        self._known = last
+        return last or None

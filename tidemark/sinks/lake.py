@@ -1,74 +1,61 @@
-"""Lake tables: Parquet files written by Spark, and one small record per version that lists them.
+"""Lake tables: folders of Parquet files written by Spark, and one small record per version that names them.
 
 Files are never changed, and a version becomes visible only when its record does. So a failed job leaves
-the table as it was, readers never see half a load, and earlier versions stay readable.
+the table as it was, readers never see half a load, and earlier versions stay readable. A change to some rows adds
+their new values and the places of the old ones, which readers leave out by an anti join.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Collection, Iterable
-from functools import cached_property
+from collections.abc import Callable, Iterable
+from dataclasses import replace
 from typing import Any
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.errors import ConcurrentUpdate, LakeUnwritable, NoSuchTable
+from tidemark.errors import ConcurrentUpdate, NoSuchTable, VersionExpired
 from tidemark.functions.audit import DEFAULT_SOURCE_SYSTEM
 from tidemark.runtime.folders import Folder, OwnFolder, folder_name, literal_glob
-from tidemark.runtime.threads import in_parallel
-from tidemark.runtime.tuning import MAX_FILE_ROWS
-from tidemark.sinks.journal import Journal
-from tidemark.sinks.versions import DataFile, Files, Operation, Patch, Version, row_count
+from tidemark.runtime.tuning import BROADCAST_BYTES
+from tidemark.sinks.journal import GaplessJournal
+from tidemark.sinks.parquet_writes import Written, new_folder, write_rows
+from tidemark.sinks.versions import FILE, FOLDER, PLACE, ROW, Operation, Part, Parts, Patch, Version, is_file_sql
+from tidemark.sinks.views import CatalogView
 from tidemark.sinks.watermarks import Watermark
 
 RAW_STAGE = "RAW"
 
+PLACE_SQL = (
+    f"substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1) AS {FOLDER}",
+    f"_metadata.file_name AS {FILE}",
+    f"_metadata.row_index AS {ROW}",
+)
 
-class Written:
-    """Rows that have been written under a table but are not part of it yet."""
-
-    def __init__(self, folder: Folder, schema: StructType):
-        self._folder = folder
-        self.schema = schema.toNullable()
-
-    def read(self) -> DataFrame:
-        return self._folder.spark.read.schema(self.schema).parquet(literal_glob(self._folder.path))
-
-    @cached_property
-    def files(self) -> Files:
-        """The files with their rows, counted by reading them back without touching a column."""
-        counts = self.read().groupBy("_metadata.file_name", "_metadata.file_size").count().collect()
-        return tuple(sorted(DataFile(self._folder.name, len(counts), *file) for file in counts))
-
-    @property
-    def rows(self) -> int:
-        return row_count(self.files)
-
-
-def _write_files(rows: DataFrame, folder: Folder) -> Written:
-    options = {
-        "maxRecordsPerFile": MAX_FILE_ROWS.of(folder.spark),
-        # The version record says when files are complete, so Spark's own marker file is left out.
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
-    }
-    rows.write.mode("append").options(**options).parquet(folder.path)
-    return Written(folder, rows.schema)
+# What a file name and a row number take in a broadcast hash table.
+BYTES_PER_PLACE = 160
 
 
 class LakeTable:
-    """A versioned Parquet table in one folder."""
+    """A versioned Parquet table in one folder, and optionally the catalog ``view`` that follows it.
 
-    def __init__(self, folder: Folder):
+    Attributes:
+        own_folders: The data folders that were made through this object, by name. It never removes any other.
+        open_folders: The names of those that belong to a draft which has not ended.
+    """
+
+    def __init__(self, folder: Folder, view: CatalogView | None = None):
         self.spark = folder.spark
         self.path = folder.path
         self.data = folder.child("data")
-        self._versions = Journal(folder.child("versions"), "version.json")
+        self.view = view
+        self.own_folders: dict[str, OwnFolder] = {}
+        self.open_folders: set[str] = set()
+        self._versions = GaplessJournal(folder.child("versions"), "version.json")
 
     def exists(self) -> bool:
-        return self._versions.last_number() is not None
+        return self._versions.has(1)
 
     def current(self) -> Version | None:
         """The latest version, or None if the table does not exist."""
@@ -76,38 +63,50 @@ class LakeTable:
         return None if number is None else Version.from_json(self._versions.read(number))
 
     def version(self, number: int | None = None) -> Version:
-        """A version that must exist, by default the latest."""
+        """The record of a version that must exist, by default the latest."""
         number = self._versions.last_number() if number is None else number
         if number is None or not self._versions.has(number):
             raise NoSuchTable(f"{self.path} has no version {number or 'at all'}")
         return Version.from_json(self._versions.read(number))
 
     def history(self) -> list[Version]:
-        return [self.version(number) for number in self._versions.numbers()]
+        """The versions that have not expired, oldest first."""
+        last = self.current()
+        return [self.version(number) for number in range(last.oldest_kept, last.number + 1)] if last else []
 
     def read(self) -> DataFrame:
         """The table's rows as they are now. Later writes do not change the result."""
-        version = self.version()
-        return self.read_files(version.files, version.schema)
+        return self._read(self.version())
 
     def read_version(self, version: Version) -> DataFrame:
-        """The rows of any version. Each file is named, so that one which has since expired is an error."""
-        return self._read_paths(map(self.path_of, version.files), version.schema)
-
-    def read_files(self, files: Collection[DataFile], schema: StructType) -> DataFrame:
-        """Files of a recent version. Columns that were added after a file was written read as null.
-
-        A folder that is wanted whole is listed in one call, where naming its files would take one call each.
-        """
-        wanted = Counter(file.folder for file in files)
-        paths = (
-            f"{self.data.path}/{file.folder}" if wanted[file.folder] == file.folder_files else self.path_of(file)
-            for file in files
-        )
-        return self._read_paths(dict.fromkeys(paths), schema)
-
-    def path_of(self, file: DataFile) -> str:
-        return f"{self.data.path}/{file.folder}/{file.name}"
+        """The rows of any version that has not expired."""
+        if version.number < self.version().oldest_kept:
+            raise VersionExpired(f"version {version.number} of {self.path} has expired")
+        return self._read(version)
+
+    def read_parts(self, parts: Iterable[Part], schema: StructType | str) -> DataFrame:
+        """All rows in the parts' files, superseded or not. Columns that were added since read as null."""
+        parts = list(parts)
+        paths = [literal_glob(f"{self.data.path}/{part.folder}") for part in parts]
+        rows, retired = self.spark.read.schema(schema).parquet(*paths), [name for p in parts for name in p.retired]
+        return rows.where(f"NOT {is_file_sql(retired)}") if retired else rows
+
+    def read_placed(self, parts: Iterable[Part], schema: StructType) -> DataFrame:
+        """``read_parts`` with each row's place in the further columns ``PLACE``."""
+        return self.read_parts(parts, schema).selectExpr("*", *PLACE_SQL)
+
+    def places(self, superseded: Parts) -> DataFrame:
+        """The file and row number of each superseded row."""
+        return self.read_parts(superseded, f"{FILE} string, {ROW} bigint")
+
+    def join_places(self, placed: DataFrame, superseded: Parts, how: str) -> DataFrame:
+        """Keep or leave out the rows at the given places. Places are unique, so no key of this join is hot."""
+        return placed.join(self.places(superseded).hint(self._join_hint(superseded)), [FILE, ROW], how)
+
+    def files(self, version: Version) -> DataFrame:
+        """Folder, name, ``size`` and ``rows`` of each data file of a version, from a scan that touches no column."""
+        rows = self.read_parts(version.parts, version.schema).selectExpr(*PLACE_SQL[:2], "_metadata.file_size AS size")
+        return rows.groupBy(FOLDER, FILE, "size").agg(F.count("*").alias("rows"))
 
     def draft(self, base: Version | None = None) -> Draft:
         """Begin a change to the table, by default as it is now."""
@@ -115,30 +114,41 @@ class LakeTable:
 
     def write(self, rows: DataFrame) -> Written:
         """Write rows that a later run may publish. Unlike a draft's, they stay if this run ends first."""
-        return _write_files(rows, self.data.unique_child("write"))
+        folder = new_folder(self.data)
+        self.own_folders[folder.name] = folder
+        return write_rows(rows, folder)
 
     def overwrite(self, rows: DataFrame, **properties: Any) -> Version:
         """Replace the table's rows and schema."""
         with self.draft() as draft:
             return draft.publish(Operation.LOAD, draft.write(rows), **properties)
 
-    def publish(
-        self,
-        base: Version | None,
-        operation: Operation,
-        schema: StructType,
-        files: Iterable[DataFile],
-        patch: Patch | None = None,
-        **properties: Any,
-    ) -> Version:
-        """Make ``files`` the version after ``base``, unless another writer has got there first."""
-        version = Version(base.number + 1 if base else 1, operation, schema, tuple(files), patch, properties)
+    def publish(self, base: Version | None, version: Version) -> Version:
+        """Make ``version`` the one after ``base``, unless another writer has got there first."""
+        oldest_kept = max(version.oldest_kept, base.oldest_kept if base else 1)
+        version = replace(version, number=base.number + 1 if base else 1, oldest_kept=oldest_kept)
         if not self._versions.claim(version.number, version.to_json()):
             raise ConcurrentUpdate(f"another writer published version {version.number} of {self.path}")
+        self.update_view()
         return version
 
-    def _read_paths(self, paths: Iterable[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(literal_glob, paths))
+    def update_view(self) -> None:
+        """Point the view at the latest version. Looking again keeps a slow writer from leaving an older one there."""
+        shown = None
+        while self.view and (version := self.current()) != shown:
+            self.view.show(version, self.data, self._join_hint(version.superseded))
+            shown = version
+
+    def _read(self, version: Version) -> DataFrame:
+        whole = self.read_parts([part for part in version.parts if not part.superseded], version.schema)
+        if not version.superseded:
+            return whole
+        edited = self.read_placed([part for part in version.parts if part.superseded], version.schema)
+        return whole.union(self.join_places(edited, version.superseded, "left_anti").drop(*PLACE))
+
+    def _join_hint(self, superseded: Parts) -> str:
+        size = BYTES_PER_PLACE * sum(part.rows for part in superseded)
+        return "broadcast" if size <= BROADCAST_BYTES.of(self.spark) else "merge"
 
 
 class Draft:
@@ -150,6 +160,8 @@ class Draft:
     def __init__(self, table: LakeTable, base: Version | None):
         self.table = table
         self.base = base
+        self._parts = base.parts if base else ()
+        self._superseded = base.superseded if base else ()
         self._folders: list[OwnFolder] = []
         self._in_use: set[str] = set()
 
@@ -158,67 +170,93 @@ class Draft:
 
     def __exit__(self, *exception: object) -> None:
         for folder in self._folders:
-            if folder.name not in self._in_use:
+            if folder.name in self._in_use:
+                self.table.own_folders[folder.name] = folder
+            else:
                 folder.remove()
+            self.table.open_folders.discard(folder.name)
 
     def stored(self) -> DataFrame:
         """The rows that the change starts from."""
-        if self.base is None:
-            raise NoSuchTable(f"there is no lake table in {self.table.path}")
-        return self.table.read_files(self.base.files, self.base.schema)
+        return self.table.read_version(self._existing_base())
+
+    def locate(self, select: Callable[[DataFrame], DataFrame], schema: StructType | None = None) -> DataFrame:
+        """The stored rows that ``select`` picks, with their places. Only those are checked for being superseded."""
+        base = self._existing_base()
+        picked = select(self.table.read_placed(base.parts, schema or base.schema))
+        return self.table.join_places(picked, base.superseded, "left_anti") if base.superseded else picked
 
     def write(self, rows: DataFrame) -> Written:
         """Write rows to a new data folder of the table."""
-        try:
-            folder = OwnFolder(self.table.data, "write")
-        except (OSError, Py4JJavaError) as error:
-            raise LakeUnwritable(f"cannot write under {self.table.path}") from error
+        folder = new_folder(self.table.data)
+        self.table.open_folders.add(folder.name)
         self._folders.append(folder)
-        return _write_files(rows, folder)
-
-    def write_all(self, *frames: DataFrame) -> list[Written]:
-        """Write and count several independent results side by side."""
-
-        def write_and_count(rows: DataFrame) -> tuple[Written, int]:
-            written = self.write(rows)
-            return written, written.rows
-
-        return [written for written, _ in in_parallel(self.table.spark, write_and_count, frames)]
-
-    def publish(
-        self,
-        operation: Operation,
-        *written: Written,
-        kept: Iterable[DataFile] = (),
-        patch: Patch | None = None,
-        **properties: Any,
-    ) -> Version:
-        """Publish the written rows, in the schema of the first, with the ``kept`` files of the base version."""
-        files = (*kept, *(file for part in written for file in part.files))
+        return write_rows(rows, folder)
+
+    def supersede(self, located: DataFrame) -> None:
+        """Have ``amend`` leave out rows that ``locate`` has found. No row may be given twice."""
+        places = self.write(located.select(*PLACE))
+        counts = dict(places.read().groupBy(FOLDER).count().collect())
+        parts = (part._replace(superseded=part.superseded + counts.get(part.folder, 0)) for part in self._parts)
+        self._parts = tuple(part for part in parts if part.superseded < part.rows)
+        if any(part.folder in counts for part in self._parts):
+            self._superseded += (Part(places.folder.name, sum(counts.values()), len(PLACE)),)
+        elif not any(part.superseded for part in self._parts):
+            self._superseded = ()
+
+    def amend(self, operation: Operation, added: Written, patch: Patch, **properties: Any) -> Version:
+        """Publish the stored rows that were not superseded with the ``added`` ones. No change makes no version."""
+        parts = (*self._parts, *added.parts)
+        if self.base and parts == self.base.parts and len(added.schema) == len(self.base.schema):
+            self.table.update_view()
+            return self.base
+        return self.commit(Version(operation, added.schema, parts, self._superseded, patch, properties))
+
+    def publish(self, operation: Operation, written: Written, **properties: Any) -> Version:
+        """Publish the written rows in place of all stored ones."""
+        return self.commit(Version(operation, written.schema, written.parts, properties=properties))
+
+    def commit(self, version: Version) -> Version:
         # Marked first: if publishing ends in doubt, the table may be using these folders.
-        offered = {file.folder for file in (*files, *(patch.deleted if patch else ()))} - self._in_use
+        offered = {part.folder for part in version.needed} - self._in_use
         self._in_use |= offered
         try:
-            return self.table.publish(self.base, operation, written[0].schema, files, patch, **properties)
+            return self.table.publish(self.base, version)
         except ConcurrentUpdate:
             self._in_use -= offered
             raise
 
+    def _existing_base(self) -> Version:
+        if self.base is None:
+            raise NoSuchTable(f"there is no lake table in {self.table.path}")
+        return self.base
+
 
 class Lake:
-    """The tables of one source system in ``<root>/<stage>/<source system>/<table>``, and their sync state."""
+    """The tables of one source system in ``<root>/<stage>/<source system>/<table>``, and their sync state.
+
+    With ``database``, each table is also kept as a view of its name in that database of Spark's catalog.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, source_system: str = DEFAULT_SOURCE_SYSTEM, stage: str = RAW_STAGE
+        self,
+        spark: SparkSession,
+        root: str,
+        source_system: str = DEFAULT_SOURCE_SYSTEM,
+        stage: str = RAW_STAGE,
+        database: str | None = None,
     ):
         self.spark = spark
         self.source_system = source_system
         folder = Folder(spark, root)
+        self._database = database
         self._tables = folder.child(stage).child(source_system)
         self._state = folder.child("STATE").child(stage).child(source_system)
+        self._opened: dict[str, LakeTable] = {}
 
     def table(self, name: str) -> LakeTable:
-        return LakeTable(self._tables.child(folder_name(name)))
+        view = CatalogView(self._database, name) if self._database else None
+        return self._opened.setdefault(name, LakeTable(self._tables.child(folder_name(name)), view))
 
     def state(self, name: str) -> Folder:
         """Where jobs keep their progress on a table."""

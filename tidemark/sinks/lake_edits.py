@@ -1,68 +1,25 @@
 """Row-level changes to a lake table, each published as one version.
 
-An edit first scans only the columns that it selects by, to find the files with affected rows. It rewrites
-those and carries the others over untouched, so its cost follows the change and not the table.
+An edit scans only the columns that it selects by. It writes the new rows and the places of those that they replace,
+and rewrites no stored file, so what it writes follows the change and not the table.
 Batches are read more than once and must be stable, as landed files are.
 """
 
-from __future__ import annotations
-
-import math
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from functools import partial
+from operator import call
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.names import all_filled
+from tidemark.functions.names import all_filled, quoted
 from tidemark.operators.changes import ACTION, CHANGED_COLUMNS
 from tidemark.operators.key_set import KeySet, require_filled_keys
-from tidemark.operators.merge import MergeRule, latest_per_key, widened, winning_rows
-from tidemark.runtime.tuning import MAX_FILE_ROWS, SMALL_TABLE_BYTES, TARGET_FILE_BYTES
-from tidemark.sinks.lake import Draft, Written
-from tidemark.sinks.versions import Files, Operation, Patch, Version, byte_count
-
-FILE_NAME = "_file_name"
-
-
-@dataclass(frozen=True)
-class _Touched:
-    """The stored files that an edit may have to rewrite."""
-
-    draft: Draft
-    files: Files
-
-    @staticmethod
-    def all_of(draft: Draft) -> _Touched:
-        return _Touched(draft, draft.base.files)
-
-    def rows(self) -> DataFrame:
-        return self.draft.table.read_files(self.files, self.draft.base.schema)
-
-    def other_files(self) -> Files:
-        touched = set(self.files)
-        return tuple(file for file in self.draft.base.files if file not in touched)
-
-    def holding(self, select: Callable[[DataFrame], DataFrame]) -> _Touched:
-        """The files in which ``select`` finds a row, or all of them if they are too small to be worth a search."""
-        if byte_count(self.files) <= SMALL_TABLE_BYTES.of(self.draft.table.spark):
-            return self
-        return self._named_in(select(self._rows_with_file_name()))
-
-    def holding_keys(self, keys: KeySet) -> tuple[_Touched, KeySet]:
-        """The files that hold one of the keys, and the cheapest key set that selects the same stored rows."""
-        if keys.is_small:
-            return self.holding(keys.matching), keys
-        # Most keys of a large batch are new. If the stored ones are few enough, whole rows still need no shuffle.
-        found = self.draft.write(keys.matching(self._rows_with_file_name().select(*keys.keys, FILE_NAME))).read()
-        return self._named_in(found), KeySet(found, keys.keys)
-
-    def _rows_with_file_name(self) -> DataFrame:
-        return self.rows().withColumn(FILE_NAME, F.col("_metadata.file_name"))
-
-    def _named_in(self, found: DataFrame) -> _Touched:
-        names = {name for (name,) in found.select(FILE_NAME).distinct().collect()}
-        return _Touched(self.draft, tuple(file for file in self.files if file.name in names))
+from tidemark.operators.merge import MergeRule, latest_per_key, require_columns, winning_rows
+from tidemark.runtime.threads import in_parallel
+from tidemark.sinks.lake import Draft
+from tidemark.sinks.parquet_writes import Written
+from tidemark.sinks.versions import Operation, Patch, Version
 
 
 def upsert(draft: Draft, batch: DataFrame, rule: MergeRule) -> Version:
@@ -71,27 +28,24 @@ def upsert(draft: Draft, batch: DataFrame, rule: MergeRule) -> Version:
     if draft.base is None:
         winners = draft.write(incoming)
         require_filled_keys(winners.read(), rule.keys)
-        return draft.publish(Operation.UPSERT, winners, patch=Patch(winners.files))
+        return draft.amend(Operation.UPSERT, winners, Patch(winners.parts))
 
     keys = KeySet(batch, rule.keys)
-    touched, matched = _Touched.all_of(draft).holding_keys(keys)
-    stored = widened(touched.rows(), batch)
+    matched = matching_rows(draft, keys, batch)
     if rule.consulted:
-        incoming = winning_rows(matched.matching(stored.select(*rule.keys, *rule.consulted)), incoming, rule)
+        incoming = winning_rows(matched, incoming, rule)
     if rule.protect_newer:
         # Only the winners tell which stored rows go. A batch that was applied before has none.
         winners = draft.write(incoming)
-        if not winners.rows:
-            return draft.publish(Operation.UPSERT, winners, kept=draft.base.files, patch=Patch())
-        touched, beaten = touched.holding_keys(keys.narrowed_to(winners.read()))
-        others = draft.write(beaten.not_matching(touched.rows()))
+        if winners.rows:
+            draft.supersede(matching_rows(draft, keys.narrowed_to(winners.read()), batch))
     else:
-        winners, others = draft.write_all(incoming, matched.not_matching(stored))
-    return draft.publish(Operation.UPSERT, winners, others, kept=touched.other_files(), patch=Patch(winners.files))
+        (winners,) = _exchange(draft, matched, incoming)
+    return draft.amend(Operation.UPSERT, winners, Patch(winners.parts))
 
 
 def append_new(draft: Draft, batch: DataFrame, rule: MergeRule) -> Version:
-    """Add one row for each key of the batch that the table lacks. No stored file is rewritten.
+    """Add one row for each key of the batch that the table lacks.
 
     Where the key has columns besides the row key, those alone pick the stored keys to compare with,
     so the batch is hashed just once.
@@ -99,10 +53,10 @@ def append_new(draft: Draft, batch: DataFrame, rule: MergeRule) -> Version:
     probe = KeySet(batch, [key for key in rule.keys if key != rule.fingerprint] or rule.keys)
     fresh = latest_per_key(batch, rule.keys, rule.version_order)
     if draft.base:
-        known = probe.matching(widened(draft.stored(), batch).select(*rule.keys)).select(*rule.keys).distinct()
+        known = matching_rows(draft, probe, batch).select(*rule.keys).distinct()
         fresh = fresh.join(known.hint("merge"), list(rule.keys), "left_anti").select(*batch.columns)
     added = draft.write(fresh)
-    return draft.publish(Operation.APPEND, added, kept=draft.base.files if draft.base else (), patch=Patch(added.files))
+    return draft.amend(Operation.APPEND, added, Patch(added.parts))
 
 
 def apply_patch(draft: Draft, upserted: DataFrame, deleted: DataFrame, operation: Operation) -> Version:
@@ -111,9 +65,8 @@ def apply_patch(draft: Draft, upserted: DataFrame, deleted: DataFrame, operation
     No key may come twice in the two together.
     """
     keys = KeySet(upserted.select(*deleted.columns).union(deleted), deleted.columns)
-    touched, matched = _Touched.all_of(draft).holding_keys(keys)
-    added, others, gone = draft.write_all(upserted, matched.not_matching(widened(touched.rows(), upserted)), deleted)
-    return draft.publish(operation, added, others, kept=touched.other_files(), patch=Patch(added.files, gone.files))
+    added, gone = _exchange(draft, matching_rows(draft, keys, upserted), upserted, deleted)
+    return draft.amend(operation, added, Patch(added.parts, gone.parts))
 
 
 def apply_changes(draft: Draft, changes: DataFrame, keys: Sequence[str]) -> Version:
@@ -134,48 +87,43 @@ def replace_where(draft: Draft, condition: Column, batch: Written, keys: Sequenc
     Stored rows with a key of the batch go too, wherever they lie: a row may have moved into the range.
     """
     batch_keys = KeySet(batch.read(), keys)
-    touched = _Touched.all_of(draft).holding(lambda rows: rows.where(condition).unionByName(batch_keys.matching(rows)))
-    stored = widened(touched.rows(), batch.read())
-    others, gone = draft.write_all(
-        batch_keys.not_matching(stored.where(~condition.eqNullSafe(True))),
-        batch_keys.not_matching(stored.where(condition & all_filled(keys)).select(*keys)).distinct(),
-    )
-    patch = Patch(batch.files, gone.files)
-    return draft.publish(Operation.REPLACE, batch, others, kept=touched.other_files(), patch=patch)
+    moved_in = matching_rows(draft, batch_keys, batch.read()).where(~condition.eqNullSafe(True))
+    inside = draft.locate(lambda rows: rows.where(condition), batch.schema)
+    vanished = batch_keys.not_matching(inside.where(all_filled(keys)).select(*keys)).distinct()
+    (gone,) = _exchange(draft, inside.unionByName(moved_in), vanished)
+    return draft.amend(Operation.REPLACE, batch, Patch(batch.parts, gone.parts))
 
 
 def update_keys(draft: Draft, chosen: DataFrame, values: Mapping[str, Column]) -> Version:
     """Set columns in the rows whose key is in ``chosen``, a table of nothing but key columns."""
-    touched, matched = _Touched.all_of(draft).holding_keys(KeySet(chosen, chosen.columns))
-    stored = touched.rows()
-    changed = matched.matching(stored).withColumns(dict(values)).select(*stored.columns)
-    updated, others = draft.write_all(changed, matched.not_matching(stored))
-    return draft.publish(Operation.UPDATE, updated, others, kept=touched.other_files(), patch=Patch(updated.files))
+    updated = _update(draft, draft.locate(KeySet(chosen, chosen.columns).matching), values)
+    return draft.amend(Operation.UPDATE, updated, Patch(updated.parts))
 
 
 def clear_flag(draft: Draft, flag: str) -> Version:
     """Set a boolean column to false in every row. It is this copy's own bookkeeping, and no other copy follows."""
-    touched = _Touched.all_of(draft).holding(lambda rows: rows.where(F.col(flag)))
-    cleared = draft.write(touched.rows().withColumn(flag, F.lit(False)))
-    return draft.publish(Operation.UPDATE, cleared, kept=touched.other_files(), patch=Patch(), **draft.base.properties)
+    cleared = _update(draft, draft.locate(lambda rows: rows.where(F.col(flag))), {flag: F.lit(False)})
+    return draft.amend(Operation.UPDATE, cleared, Patch(), **draft.base.properties)
 
 
-def compact(draft: Draft, cluster_by: Sequence[str] = (), everything: bool = False) -> Version:
-    """Join the small files that many incremental runs leave behind, or rewrite ``everything``.
+def matching_rows(draft: Draft, keys: KeySet, batch: DataFrame) -> DataFrame:
+    """The stored rows that have one of the keys, with their places and in the columns of a batch that must fit."""
+    matched = draft.locate(keys.matching, batch.schema)
+    require_columns(draft.base.schema, batch.schema)
+    return matched
 
-    Clustering the rows by an id that grows with time gathers those that still change into few files.
-    """
-    target_size, max_rows = TARGET_FILE_BYTES.of(draft.table.spark), MAX_FILE_ROWS.of(draft.table.spark)
-    small = tuple(file for file in draft.base.files if file.size < target_size // 2 and file.rows < max_rows // 2)
-    touched = _Touched.all_of(draft) if everything else _Touched(draft, small)
-    if len(touched.files) < (1 if everything else 2):
-        return draft.base
-    rows, file_count = touched.rows(), math.ceil(byte_count(touched.files) / target_size)
-    if cluster_by:
-        # The row's place in its file breaks ties, so that a hot key is spread over several files.
-        placed = rows.withColumn("_place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-        rows = placed.repartitionByRange(file_count, *cluster_by, "_place").sortWithinPartitions(*cluster_by)
-    else:
-        rows = rows.coalesce(file_count)
-    joined = draft.write(rows.drop("_place"))
-    return draft.publish(Operation.COMPACT, joined, kept=touched.other_files(), patch=Patch(), **draft.base.properties)
+
+def _update(draft: Draft, located: DataFrame, values: Mapping[str, Column]) -> Written:
+    changed = located.withColumns(dict(values)).select(*map(quoted, draft.base.schema.names))
+    return _exchange(draft, located, changed)[0]
+
+
+def _exchange(draft: Draft, superseded: DataFrame, *new: DataFrame) -> list[Written]:
+    """Supersede stored rows, and write and count the new ones, all side by side."""
+
+    def write_and_count(rows: DataFrame) -> tuple[Written, int]:
+        written = draft.write(rows)
+        return written, written.rows
+
+    steps = [partial(draft.supersede, superseded), *(partial(write_and_count, rows) for rows in new)]
+    return [written for written, _ in in_parallel(draft.table.spark, call, steps)[1:]]

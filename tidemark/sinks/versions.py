@@ -1,15 +1,18 @@
-"""The record that says which Parquet files make up one version of a lake table."""
+"""The record that says which folders of Parquet files make up one version of a lake table."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field
 from enum import StrEnum
 from typing import Any, NamedTuple
 
 from pyspark.sql.types import StructType
 
+# The columns that give a stored row's place. Spark gives each file a name that no other file has.
+FOLDER, FILE, ROW = PLACE = ("_lake_folder", "_lake_file", "_lake_row")
+
 
 class Operation(StrEnum):
     """What made a version."""
@@ -23,81 +26,97 @@ class Operation(StrEnum):
     UPDATE = "update"
     DELETE = "delete"
     COMPACT = "compact"
+    EXPIRE = "expire"
 
 
-class DataFile(NamedTuple):
-    """One of the ``folder_files`` Parquet files of a write. Spark gives each a name that no other file has."""
+class Part(NamedTuple):
+    """The folder of one write, as far as a version uses it.
+
+    Attributes:
+        rows: The rows in the files that are used.
+        columns: How many columns the table had when it was written.
+        superseded: How many of those rows have since been replaced or deleted.
+        retired: The files that are no longer used, because compaction has rewritten them.
+    """
 
     folder: str
-    folder_files: int
-    name: str
-    size: int
     rows: int
+    columns: int
+    superseded: int = 0
+    retired: tuple[str, ...] = ()
+
 
+Parts = tuple[Part, ...]
 
-Files = tuple[DataFile, ...]
 
+def row_count(parts: Iterable[Part]) -> int:
+    return sum(part.rows - part.superseded for part in parts)
 
-def row_count(files: Iterable[DataFile]) -> int:
-    return sum(file.rows for file in files)
 
+def parts_from_json(records: list[list]) -> Parts:
+    return tuple(Part(*fields, tuple(retired)) for *fields, retired in records)
 
-def byte_count(files: Iterable[DataFile]) -> int:
-    return sum(file.size for file in files)
+
+def is_file_sql(names: Iterable[str]) -> str:
+    """A condition by which Spark chooses among the files of a scan before it opens any."""
+    return f"_metadata.file_name IN ({', '.join(map(repr, ['', *names]))})"
 
 
 class Patch(NamedTuple):
     """All that a copy of a table needs to follow it to its next version.
 
     Attributes:
-        upserted: Files with the rows that were added or replaced.
-        deleted: Files with the keys that were deleted.
+        upserted: The rows that were added or replaced.
+        deleted: The keys that were deleted.
     """
 
-    upserted: Files = ()
-    deleted: Files = ()
+    upserted: Parts = ()
+    deleted: Parts = ()
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table.
+    """One state of a table.
 
     Attributes:
+        parts: Where the rows are.
+        superseded: Where the places of those rows are that no longer count.
         patch: What changed since the version before, or None if all rows were replaced.
         properties: Whatever the writer wants to remember with the version.
+        number: Counts from 1, and is given on publishing.
+        oldest_kept: The versions before this one have expired.
     """
 
-    number: int
     operation: Operation
     schema: StructType
-    files: Files
-    patch: Patch | None
-    properties: Mapping[str, Any]
+    parts: Parts = ()
+    superseded: Parts = ()
+    patch: Patch | None = None
+    properties: Mapping[str, Any] = field(default_factory=dict)
+    number: int = 0
+    oldest_kept: int = 1
 
     @property
     def rows(self) -> int:
-        return row_count(self.files)
+        return row_count(self.parts)
 
-    def without(self, files: Iterable[DataFile]) -> Version:
-        """The part of this version that lies in other files than those given."""
-        unwanted = set(files)
-        return replace(self, files=tuple(file for file in self.files if file not in unwanted))
+    @property
+    def needed(self) -> Parts:
+        """Everything on disk that the version refers to."""
+        patch = self.patch or Patch()
+        return (*self.parts, *self.superseded, *patch.upserted, *patch.deleted)
 
     @staticmethod
     def from_json(text: str) -> Version:
         record = json.loads(text)
-        return Version(
-            number=record["number"],
-            operation=Operation(record["operation"]),
-            schema=StructType.fromJson(record["schema"]),
-            files=_files(record["files"]),
-            patch=Patch(*map(_files, record["patch"])) if record["patch"] else None,
-            properties=record["properties"],
-        )
+        typed = {
+            "operation": Operation(record["operation"]),
+            "schema": StructType.fromJson(record["schema"]),
+            "parts": parts_from_json(record["parts"]),
+            "superseded": parts_from_json(record["superseded"]),
+            "patch": Patch(*map(parts_from_json, record["patch"])) if record["patch"] else None,
+        }
+        return Version(**record | typed)
 
     def to_json(self) -> str:
         return json.dumps(vars(self) | {"schema": self.schema.jsonValue()})
-
-
-def _files(records: list[list]) -> Files:
-    return tuple(DataFile(*record) for record in records)

@@ -6,7 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.errors import require_count
+from tidemark.errors import require_count, require_delete_share
 from tidemark.operators.changes import count_churn
 from tidemark.operators.key_set import KeySet
 from tidemark.runtime.folders import Folder, folder_name
@@ -24,12 +24,16 @@ class Load:
         keys: The columns to merge by.
         row_count: The number of rows that must arrive.
         row_key: The row key column, by which the table can later be read in parallel.
+        keep_other_columns: A merge leaves alone the columns that only a database table has, and does not refuse them.
+        max_delete_share: A mirror is refused if it would delete more than this share of the table.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     row_count: int
     row_key: str | None = None
+    keep_other_columns: bool = False
+    max_delete_share: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -56,7 +60,7 @@ class Warehouse(Protocol):
         """Replace rows and schema."""
 
     def mirror(self, table: str, load: Load) -> LoadCounts:
-        """Upsert a complete extract with unique keys, and delete all other rows."""
+        """Upsert a complete extract and delete all other rows. The table itself stays, with its indexes and grants."""
 
     def patch(self, table: str, upserted: Load, deleted: Load | None = None) -> LoadCounts:
         """Upsert rows with unique keys into an existing table, and delete the rows with the ``deleted`` keys."""
@@ -88,8 +92,9 @@ class ParquetWarehouse:
         if not self.exists(table):
             return self.overwrite(table, load)
         churn = count_churn(self.read(table), load.rows, load.keys)
+        require_delete_share(table, churn.deleted, churn.target_rows, load.max_delete_share)
         rows = self.overwrite(table, load).rows
-        return LoadCounts(churn.inserted, churn.matched, churn.target_rows - churn.matched, rows)
+        return LoadCounts(rows - churn.matched, churn.matched, churn.target_rows - churn.matched, rows)
 
     def patch(self, table: str, upserted: Load, deleted: Load | None = None) -> LoadCounts:
         with self._table(table).draft() as draft:

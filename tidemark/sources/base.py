@@ -8,7 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.errors import MissingChangeColumn, NoSuchTable
+from tidemark.errors import CountMismatch, MissingChangeColumn, NoSuchTable
 from tidemark.functions.names import find_column, quoted
 from tidemark.functions.times import Period, time_literal
 from tidemark.spec import DEFAULT_CHANGE_COLUMN, TableSpec
@@ -23,12 +23,14 @@ class Selection:
         since: Only rows stamped strictly later, which leaves out unstamped rows.
         until: No rows stamped later.
         period: Only rows in this period of another time column.
+        proves_absence: Rows that the read lacks will be deleted, so it must be known to be complete.
     """
 
     stamp: str | None = None
     since: datetime | None = None
     until: datetime | None = None
     period: Period | None = None
+    proves_absence: bool = False
 
 
 @dataclass(frozen=True)
@@ -39,12 +41,25 @@ class Scan:
         rows: The rows under their raw names.
         safe_watermark: The greatest stamp when the read began, None if there was none. A live table is read
             in slices at different moments, so a later stamp in one slice proves nothing about the others.
-        check_count: Called with the number of rows that arrived; raises if the source disagrees.
+        check_count: Called with the number of settled rows that arrived; raises if the source disagrees.
+        settled_sql: Spark SQL for the rows that were not stamped after the read began, and so must all arrive.
     """
 
     rows: DataFrame
     safe_watermark: datetime | None = datetime.max
     check_count: Callable[[int], None] = lambda rows: None
+    settled_sql: str = "true"
+
+
+def require_complete(table: str, selection: Selection, arrived: int, before: int, after: int) -> None:
+    """Raise ``CountMismatch`` unless a read's settled rows fit the source's counts of them before and after it.
+
+    A row that was committed during the read may or may not be in it. That could hide a lost row, so a read which is
+    to prove absence must have all rows that the source has afterwards.
+    """
+    least = after if selection.proves_absence else min(before, after)
+    if not least <= arrived <= max(before, after):
+        raise CountMismatch(f"{arrived} rows of {table} arrived, and it had {before} before and {after} after the read")
 
 
 class SourceTable(Protocol):
@@ -86,7 +101,7 @@ class FrameTable:
         self.column_types = {name: source_types.get(name, kind) for name, kind in rows.dtypes}
 
     def scan(self, selection: Selection) -> Scan:
-        rows = self._rows
+        rows = self._candidates(selection)
         if selection.period:
             rows = rows.where(selection.period.condition(rows))
         if selection.stamp:
@@ -97,16 +112,26 @@ class FrameTable:
                 rows = rows.where(stamp.isNull() | (stamp <= time_literal(selection.until, kind)))
         return Scan(rows)
 
+    def _candidates(self, selection: Selection) -> DataFrame:
+        """Rows among which are all the selected ones."""
+        return self._rows
 
-class FrameSource:
-    """A source made of named DataFrames."""
 
-    def __init__(self, tables: Mapping[str, DataFrame], source_types: Mapping[str, str] | None = None):
+class FrameSource:
+    """A source made of named DataFrames, each of which is read as a ``table_type``."""
+
+    def __init__(
+        self,
+        tables: Mapping[str, DataFrame],
+        source_types: Mapping[str, str] | None = None,
+        table_type: type[FrameTable] = FrameTable,
+    ):
         self._tables = tables
+        self._table_type = table_type
         self._source_types = source_types or {}
 
     def table_names(self) -> list[str]:
         return sorted(self._tables)
 
     def open(self, spec: TableSpec) -> FrameTable | None:
-        return FrameTable(self._tables[spec.name], self._source_types) if spec.name in self._tables else None
+        return self._table_type(self._tables[spec.name], self._source_types) if spec.name in self._tables else None

@@ -1,7 +1,7 @@
 """Turn a source's raw rows into rows that the lake and the warehouse can take."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tidemark.errors import MissingChangeColumn
 from tidemark.functions.names import clean_name, with_clean_names
-from tidemark.runtime.folders import literal_glob
+from tidemark.runtime.folders import Folder, OwnFolder, literal_glob
+from tidemark.runtime.retry import RetryPolicy
 from tidemark.sources.base import Scan, Selection, Source, SourceTable, change_column_of, open_table
 from tidemark.spec import TableSpec
 
@@ -20,9 +21,15 @@ UNREADABLE_TYPES = ("money", "sql_variant")
 NULLED_TYPE = "varchar(50)"
 
 
-def normalize(rows: DataFrame, column_types: Mapping[str, str]) -> DataFrame:
-    """Clean the column names, and turn the columns of unreadable types into null strings."""
-    nulled = [name for name in rows.columns if column_types.get(name) in UNREADABLE_TYPES]
+def nulled_columns(column_types: Mapping[str, str], readable: Collection[str] = ()) -> list[str]:
+    """The columns of unreadable types, except those whose clean name is in ``readable``."""
+    unreadable = [name for name, kind in column_types.items() if kind in UNREADABLE_TYPES]
+    return [name for name in unreadable if clean_name(name) not in readable]
+
+
+def normalize(rows: DataFrame, column_types: Mapping[str, str], readable: Collection[str] = ()) -> DataFrame:
+    """Clean the column names, and turn the ``nulled_columns`` into null strings."""
+    nulled = [name for name in nulled_columns(column_types, readable) if name in rows.columns]
     rows = with_clean_names(rows)
     if not nulled:
         return rows
@@ -33,18 +40,29 @@ def normalize(rows: DataFrame, column_types: Mapping[str, str]) -> DataFrame:
 def extract(source: Source, spec: TableSpec, since: datetime | None = None) -> DataFrame:
     """A table's normalized rows, only those stamped after ``since`` if given."""
     table = open_table(source, spec)
-    return normalize(_scan(table, spec, since).rows, table.column_types)
+    return normalize(_scan(table, spec, since).rows, table.column_types, spec.readable_columns)
 
 
-def extract_to_files(source: Source, spec: TableSpec, folder: str, since: datetime | None = None) -> DataFrame:
-    """Land an ``extract`` in a new folder, check the landed count with the source, and return the landed rows."""
-    table = open_table(source, spec)
-    scan = _scan(table, spec, since)
-    rows = normalize(scan.rows, table.column_types)
-    rows.write.parquet(folder)
-    landed = rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(folder))
-    scan.check_count(landed.count())
-    return landed
+def extract_to_files(
+    source: Source, spec: TableSpec, folder: str, since: datetime | None = None, retry: RetryPolicy = RetryPolicy()
+) -> DataFrame:
+    """Land an ``extract`` in a new folder under ``folder``, check its count with the source, and return its rows."""
+
+    def attempt() -> DataFrame:
+        table = open_table(source, spec)
+        scan = _scan(table, spec, since)
+        rows = normalize(scan.rows, table.column_types, spec.readable_columns)
+        place = OwnFolder(Folder(rows.sparkSession, folder), "extract")
+        try:
+            rows.write.parquet(place.path, mode="append")
+            landed = rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(place.path))
+            scan.check_count(landed.toDF(*scan.rows.columns).where(scan.settled_sql).count())
+        except Exception:
+            place.remove()
+            raise
+        return landed
+
+    return retry.call(f"reading {spec.name}", attempt)
 
 
 def _scan(table: SourceTable, spec: TableSpec, since: datetime | None) -> Scan:

@@ -1,11 +1,16 @@
 """A folder of raw extracts, one ``<table>.parquet`` per table."""
 
 from collections.abc import Collection, Mapping
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
+from tidemark.functions.names import quoted
+from tidemark.functions.times import Period
 from tidemark.runtime.folders import Folder, literal_glob
-from tidemark.sources.base import FrameTable
+from tidemark.sources.base import FrameTable, Selection
 from tidemark.sources.catalog import Catalog
 from tidemark.spec import TableSpec
 
@@ -17,6 +22,41 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_glob(f"{folder}/{name}{SUFFIX}"))
 
 
+class ParquetTable(FrameTable):
+    """Rows read straight from Parquet files, of which a read by time opens only those that it needs.
+
+    Spark skips nothing by a time that has no zone. So a pass over that one column notes each file's range of times,
+    once for all reads of this object.
+    """
+
+    def __init__(self, rows: DataFrame, source_types: Mapping[str, str]):
+        super().__init__(rows, source_types)
+        self._ranges: dict[str, list[Row]] = {}
+
+    def _candidates(self, selection: Selection) -> DataFrame:
+        rows, period = self._rows, selection.period
+        if selection.stamp and selection.since:
+            period = Period(selection.stamp, selection.since)
+        if not period or rows.schema[period.column].dataType != TimestampNTZType() or len(rows.inputFiles()) < 2:
+            return rows
+        wanted = [file.path for file in self._file_ranges(period.column) if _may_hold(file, period)]
+        return rows.where(F.col("_metadata.file_path").isin(wanted))
+
+    def _file_ranges(self, column: str) -> list[Row]:
+        """One row per file, which is no more than Spark itself holds to plan the scan."""
+        if column not in self._ranges:
+            time = F.col(quoted(column))
+            ends = F.min(time).alias("first"), F.max(time).alias("last"), F.bool_or(time.isNull()).alias("has_null")
+            self._ranges[column] = self._rows.groupBy(F.col("_metadata.file_path").alias("path")).agg(*ends).collect()
+        return self._ranges[column]
+
+
+def _may_hold(file: Row, period: Period) -> bool:
+    if period.is_unknown or file.first is None:
+        return period.is_unknown and file.has_null
+    return file.last >= (period.start or datetime.min) and (period.end is None or file.first < period.end)
+
+
 class ParquetSource:
     """The extracts that a folder holds when this object is made, or only those named in ``extracts``.
 
@@ -37,7 +77,7 @@ class ParquetSource:
     def table_names(self) -> list[str]:
         return self._catalog.table_names() if self._catalog else self._extracts
 
-    def open(self, spec: TableSpec) -> FrameTable | None:
+    def open(self, spec: TableSpec) -> ParquetTable | None:
         if spec.name not in self._extracts:
             return None
-        return FrameTable(read_table(self._spark, self._folder, spec.name), self._unreadable.get(spec.name, {}))
+        return ParquetTable(read_table(self._spark, self._folder, spec.name), self._unreadable.get(spec.name, {}))

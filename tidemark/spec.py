@@ -4,7 +4,7 @@ from dataclasses import dataclass, fields
 from datetime import timedelta
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tidemark.functions.audit import CREATED_DATE, LAST_UPDATE_DATE
 from tidemark.operators.merge import MergeRule
@@ -55,8 +55,10 @@ class TableSpec:
         allow_empty: Let a complete read that finds no rows empty the mirror.
         null_safe_key: Use the row key that tells nulls and separators apart.
         unhashed_columns: Bookkeeping columns that are stored but are no part of the row key.
-        split_columns: Whole-number or time columns by whose ranges a database table is read in parallel.
-            By default a large table is split by the first two that it has, numbers before times.
+        readable_columns: Columns to extract although their source type is one that arrives as null.
+        split_columns: Whole-number or time columns by whose ranges a database table is read in parallel. By default
+            a large table is split by its business keys or else by the first two that it has, numbers before times.
+            Full syncs and sweeps always prefer the business keys, between whose slices no row can move.
         slices: Greatest number of parallel reads of a database table.
     """
 
@@ -79,6 +81,7 @@ class TableSpec:
     allow_empty: bool = False
     null_safe_key: bool = False
     unhashed_columns: tuple[str, ...] = ()
+    readable_columns: tuple[str, ...] = ()
     split_columns: tuple[str, ...] = ()
     slices: int = 8
 
@@ -119,6 +122,11 @@ class TableSpec:
 
 
 def specs_from_config(config: DataFrame) -> list[TableSpec]:
-    """Specs from a settings table that has one row per source table."""
-    rows = config.select("table_name", "key_column", "target_table", "is_excluded", "is_required").collect()
-    return [TableSpec(name, key or None, target, excluded, required) for name, key, target, excluded, required in rows]
+    """Specs from a settings table that has one row per source table. It may list ``business_keys`` between commas."""
+
+    def spec(row: Row) -> TableSpec:
+        keys = tuple((row.asDict().get("business_keys") or "").replace(",", " ").split())
+        flags = row.is_excluded, row.is_required
+        return TableSpec(row.table_name, row.key_column or None, row.target_table, *flags, business_keys=keys)
+
+    return [spec(row) for row in config.collect()]

@@ -1,21 +1,25 @@
-"""Keep a table current from a stream of row versions or log rows.
+"""Keep a table current from a stream of row versions, deletes or log rows.
 
 The table itself remembers what it has seen. So no row is ever too late, no state store grows without bound,
 and a micro-batch that is replayed after a failure changes no row.
 """
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.jobs.landing import prepare
 from tidemark.jobs.targets import Targets
-from tidemark.operators.merge import MergeRule
+from tidemark.operators.key_set import KeySet
+from tidemark.operators.merge import MergeRule, latest_per_key, winning_rows
 from tidemark.runtime.retry import until_unraced
 from tidemark.sinks import lake_edits
-from tidemark.sinks.lake import Draft
-from tidemark.sinks.versions import Version
+from tidemark.sinks.lake import Draft, LakeTable
+from tidemark.sinks.versions import Operation, Version
 from tidemark.spec import TableSpec
 from tidemark.streaming.deliveries import resumable
 
@@ -26,11 +30,25 @@ def upsert_stream(
     stream: DataFrame, spec: TableSpec, targets: Targets, source_types: Mapping[str, str] | None = None
 ) -> DataStreamWriter:
     """Keep the latest version of each key, whether versions arrive late, twice or out of order."""
-    if not spec.protect_newer:
-        raise ValueError(f"{spec.name}: a stream has no order, so it needs version_order and protect_newer")
+    _require_order(spec)
     return _writer(stream, spec, targets, source_types or {}, lake_edits.upsert)
 
 
+def change_stream(
+    stream: DataFrame, is_delete: str, spec: TableSpec, targets: Targets, source_types: Mapping[str, str] | None = None
+) -> DataStreamWriter:
+    """``upsert_stream`` for a feed in which the boolean column ``is_delete`` marks the events that delete their key.
+
+    A delete needs only the key and the ``version_order`` columns, and wins a tie. The latest delete of each key is
+    remembered beside the table, so an older version that arrives later cannot bring the row back. A newer one does.
+    """
+    _require_order(spec)
+    deletes = LakeTable(targets.lake.state(spec.name).child("deletes"))
+    flagged = stream.withColumn(is_delete, F.col(is_delete).eqNullSafe(True))
+    spec = replace(spec, unhashed_columns=(*spec.unhashed_columns, is_delete))
+    return _writer(flagged, spec, targets, source_types or {}, partial(_apply_events, deletes, is_delete))
+
+
 def append_stream(
     stream: DataFrame, spec: TableSpec, targets: Targets, source_types: Mapping[str, str] | None = None
 ) -> DataStreamWriter:
@@ -38,6 +56,30 @@ def append_stream(
     return _writer(stream, spec, targets, source_types or {}, lake_edits.append_new)
 
 
+def _require_order(spec: TableSpec) -> None:
+    if not spec.protect_newer:
+        raise ValueError(f"{spec.name}: a stream has no order, so it needs version_order and protect_newer")
+
+
+def _apply_events(deletes: LakeTable, is_delete: str, draft: Draft, events: DataFrame, rule: MergeRule) -> Version:
+    """Publish a delivery's upserts and deletes as one version.
+
+    Its deletes are remembered first. If the job stops in between, the replay finds them there and completes the rest.
+    """
+    keys, ranking = KeySet(events, rule.keys), MergeRule(rule.keys, rule.version_order, protect_newer=True)
+    with deletes.draft() as memory:
+        lake_edits.upsert(memory, events.where(F.col(is_delete)).select(*rule.keys, *ranking.consulted), ranking)
+    known_deletes = keys.matching(deletes.read()).withColumn(is_delete, F.lit(True))
+    rule = replace(rule, version_order=(*rule.version_order, is_delete))
+    latest = latest_per_key(events.unionByName(known_deletes, allowMissingColumns=True), rule.keys, rule.version_order)
+    if draft.base is None:
+        return lake_edits.upsert(draft, latest.where(~F.col(is_delete)).drop(is_delete), ranking)
+    stored = lake_edits.matching_rows(draft, keys, events).withColumn(is_delete, F.lit(False))
+    winners = draft.write(winning_rows(stored, latest, rule)).read()
+    upserted, deleted = winners.where(~F.col(is_delete)).drop(is_delete), winners.where(F.col(is_delete))
+    return lake_edits.apply_patch(draft, upserted, deleted.select(*rule.keys), Operation.UPSERT)
+
+
 def _writer(
     stream: DataFrame, spec: TableSpec, targets: Targets, source_types: Mapping[str, str], edit: Edit
 ) -> DataStreamWriter:

@@ -11,7 +11,7 @@ from tidemark.errors import ConcurrentUpdate, OutOfOrderSnapshot
 from tidemark.jobs.landing import prepare
 from tidemark.jobs.targets import Targets
 from tidemark.operators.merge import one_per_key
-from tidemark.runtime.folders import literal_glob
+from tidemark.runtime.folders import OwnFolder, literal_glob
 from tidemark.sinks.journal import Journal
 from tidemark.sinks.versions import Operation
 from tidemark.spec import TableSpec
@@ -43,6 +43,7 @@ class SnapshotMirror:
         self._table = targets.lake.table(spec.name)
         self._state = targets.lake.state(spec.name)
         self._journal = Journal(self._state.child("held"), "held.json")
+        self._own_deliveries: dict[str, OwnFolder] = {}
 
     def writer(self) -> DataStreamWriter:
         return resumable(self._stream.writeStream.foreachBatch(self.receive), self._targets.lake, self._spec.name)
@@ -58,11 +59,12 @@ class SnapshotMirror:
         self._publish(list(self._held().items()))
 
     def _hold(self, delivery: DataFrame, batch_id: int) -> None:
-        folder = self._state.child("deliveries").unique_child(f"batch{batch_id}")
+        folder = OwnFolder(self._state.child("deliveries"), f"batch{batch_id}")
+        self._own_deliveries[folder.name] = folder
         seen = Observation()
         numbers = F.to_json(F.collect_set(self._snapshot)).alias("numbers")
         unnumbered = F.count_if(F.col(self._snapshot).isNull()).alias("unnumbered")
-        delivery.observe(seen, numbers, unnumbered).write.parquet(folder.path)
+        delivery.observe(seen, numbers, unnumbered).write.parquet(folder.path, mode="append")
         if seen.get["unnumbered"]:
             raise OutOfOrderSnapshot(f"{self._spec.name}: some rows belong to no extract")
         held, published = self._held(), self._last_published()
@@ -94,6 +96,8 @@ class SnapshotMirror:
                     since = F.coalesce("since_snapshot", since)
                 merged = draft.write(rows.withColumn("since_snapshot", since))
                 draft.publish(Operation.MIRROR, merged, snapshot_no=number)
+        for name in set(self._own_deliveries).difference(*self._held().values()):
+            self._own_deliveries.pop(name).remove()
         self._targets.update_warehouse(self._spec)
 
     def _extract(self, number: int, folders: list[str]) -> DataFrame:
