@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, plan_metric, values
 from tidemark.operators import key_discovery
 from tidemark.operators.key_discovery import near_keys
 
@@ -24,7 +24,7 @@ def brute_force_keys(rows: list[dict], percent: int) -> Counter:
 
 
 @pytest.mark.parametrize("sketch_entries", [key_discovery.SKETCH_ENTRIES, 2], ids=["good guess", "useless guess"])
-def test_the_search_is_exact_whatever_the_sketches_guess(monkeypatch, sketch_entries):
+def test_the_search_is_exact_whatever_the_sketches_guess(any_scale, monkeypatch, sketch_entries):
     monkeypatch.setattr(key_discovery, "SKETCH_ENTRIES", sketch_entries)
     chance = random.Random(5)
     rows = [{name: chance.randrange(size) or None for name, size in VALUES_PER_COLUMN.items()} for _ in range(150)]
@@ -33,6 +33,14 @@ def test_the_search_is_exact_whatever_the_sketches_guess(monkeypatch, sketch_ent
     assert len(expected) > 1 and bag(near_keys(table, percent=85)) == expected
 
 
-def test_a_search_that_would_not_end_is_refused():
-    with pytest.raises(ValueError, match="max_size"):
-        near_keys(frame(", ".join(f"c{number} int" for number in range(30))))
+def test_a_table_may_have_any_number_of_columns(spark):
+    unique = [f"id + {number} AS unique{number}" for number in range(70)]
+    keys = near_keys(spark.range(100).selectExpr("id % 10 AS ones", "id DIV 10 AS tens", "0 AS constant", *unique))
+    assert set(values(keys, "key_columns")) == {"ones,tens", *(f"unique{number}" for number in range(70))}
+
+
+def test_many_sets_are_counted_from_one_shuffle(spark):
+    rows = spark.range(5_000).selectExpr("id DIV 2 AS a", *(f"id % {size} AS c{size}" for size in range(2, 12)))
+    sets = [frozenset({"a", column}) for column in rows.columns[1:]]
+    counted = key_discovery._DistinctCounter(rows, [], rows.columns)._distinct_values(sets).groupBy("_set").count()
+    assert plan_metric(counted, "Exchange", "shuffleRecordsWritten") < 1.1 * 5_000

@@ -1,21 +1,21 @@
 """Find the smallest column sets that nearly identify the rows of a table without a declared key."""
 
 import math
-from collections.abc import Collection, Iterable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Sequence
 from fractions import Fraction
-from itertools import combinations
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.names import columns_except, quoted
-from tidemark.runtime.frames import small_frame
+from tidemark.functions.names import columns_except, packed, quoted
+from tidemark.operators.skew import hot_key_test
+from tidemark.runtime.frames import small_frame, union_all
 
 ColumnSet = frozenset[str]
 
-MAX_COLUMN_SETS = 10_000
-
-# Hashes kept per set for the first guess, which is then off by about 1%.
+# Hashes kept per set for the guess, which is then off by about 1%.
 SKETCH_ENTRIES = 8192
 
 RESULT_SCHEMA = "key_columns string, key_size int, distinct_keys bigint, distinct_rows bigint"
@@ -24,89 +24,147 @@ RESULT_SCHEMA = "key_columns string, key_size int, distinct_keys bigint, distinc
 def near_keys(rows: DataFrame, within: Sequence[str] = (), percent: int = 95, max_size: int | None = None) -> DataFrame:
     """The minimal column sets with at least ``percent`` as many distinct values as the table has distinct rows.
 
-    The ``within`` columns, such as an extract's number, count as part of every set. The result is exact, yet
-    few sets are counted exactly. Sketches guess which sets qualify, and only those on the guessed border
-    are counted: a set that qualifies proves all its supersets, and one that fails disproves all its subsets.
-    A wrong guess costs a further pass and nothing else.
+    The ``within`` columns, such as an extract's number, count as part of every set. The result is exact, yet few
+    sets are counted exactly. The search goes up by size and never extends a key. A set is ruled out if its columns
+    have too few values to combine, and otherwise judged by a sketch. Only the border of that guess is counted: a
+    set that qualifies proves all its supersets, and one that fails disproves all its subsets. A wrong guess costs a
+    further pass and nothing else. Many columns of few values each can have very many keys; ``max_size`` then asks
+    for the small ones only.
     """
     columns = columns_except(rows, *within)
-    everything = frozenset(columns)
-    candidates = _column_sets(columns, max_size or len(columns))
-    counter = _DistinctCounter(rows, within, columns)
-    guessed = counter.estimate({*candidates, everything})
-    exact: dict[ColumnSet, int] = {}
-    passed: list[ColumnSet] = []
-    undecided = set(candidates)
-    while undecided:
-        likely = {chosen for chosen in undecided if 100 * guessed[chosen] >= percent * guessed[everything]}
-        exact |= counter.count({*_minimal(likely), *_maximal(undecided - likely), everything} - exact.keys())
-        passed = [chosen for chosen in exact if 100 * exact[chosen] >= percent * exact[everything]]
-        failed = exact.keys() - passed
-        undecided = {
-            chosen
-            for chosen in undecided
-            if not any(chosen >= key for key in passed) and not any(chosen <= other for other in failed)
-        }
+    search = _Search(_DistinctCounter(rows, within, columns), frozenset(columns), percent)
     found = [
-        (",".join(column for column in columns if column in key), len(key), exact[key], exact[everything])
-        for key in _minimal(passed)
-        if key in candidates
+        (",".join(column for column in columns if column in key), len(key), count, search.distinct_rows)
+        for key, count in search.run(max_size or len(columns)).items()
     ]
     return small_frame(rows.sparkSession, sorted(found), RESULT_SCHEMA)
 
 
 class _DistinctCounter:
-    """Counts the distinct values of many column sets in one scan, by repeating each row once per set."""
+    """Bounds, estimates and counts the distinct values of many column sets at once, with null as a value."""
 
     def __init__(self, rows: DataFrame, within: Sequence[str], columns: Sequence[str]):
         self._rows = rows
-        self._within = [quoted(column) for column in within]
-        self._columns = columns
-
-    def estimate(self, sets: Collection[ColumnSet]) -> dict[ColumnSet, int]:
-        """Numbers in proportion to the counts: how many distinct values of each set hash below a common threshold.
-
-        The threshold lets a fixed number of values through, so the shuffle does not grow with the table.
-        """
-        threshold = int((2**63 - 1) * min(Fraction(SKETCH_ENTRIES, self._rows.count() or 1), 1))
-        names = [quoted(column) for column in self._columns]
-        hashed = self._rows.selectExpr(
-            f"xxhash64({', '.join(['0', *self._within])}) AS _within",
-            *[f"xxhash64({bit + 1}, {name}) AS {name}" for bit, name in enumerate(names)],
-        )
-        mixed = " ^ ".join(f"({name} & -(shiftright(_set, {bit}) & 1))" for bit, name in enumerate(names))
-        values = self._per_set(hashed, sets).selectExpr("_set", f"xxhash64(_within ^ {mixed}) & {2**63 - 1} AS _hash")
-        return self._distinct_by_set(values.where(F.col("_hash") <= threshold), sets)
+        self._within = list(within)
+        self._columns = [*within, *columns]
+
+    @cached_property
+    def _totals(self) -> tuple[int, dict[str, int]]:
+        """The number of rows, and of each column's values."""
+        rows, *values = self._rows.agg(F.count("*"), *(F.count_distinct(packed([c])) for c in self._columns)).first()
+        return rows, dict(zip(self._columns, values))
+
+    def bound(self, chosen: ColumnSet) -> int:
+        return math.prod(self._totals[1][column] for column in (*self._within, *chosen))
+
+    def estimate(self, sets: Sequence[ColumnSet]) -> dict[ColumnSet, float]:
+        """From the values that hash below a threshold. It lets a fixed number through, however large the table."""
+        share = min(Fraction(SKETCH_ENTRIES, self._totals[0] or 1), 1)
+        used = [*self._within, *sorted(frozenset().union(*sets))]
+        hashed = self._rows.selectExpr(*(f"xxhash64({n}, {quoted(name)}) AS _{n}" for n, name in enumerate(used)))
+        mixed = " ^ ".join(f"if({self._has_sql(sets, name)}, _{n}, 0L)" for n, name in enumerate(used))
+        values = _per_set(hashed, sets).selectExpr("_set", f"xxhash64({mixed}) & {2**63 - 1} AS _hash")
+        sketch = values.where(F.col("_hash") <= int((2**63 - 1) * share)).distinct()
+        counts = dict(sketch.groupBy("_set").count().collect())
+        return {chosen: float(counts.get(number, 0) / share) for number, chosen in enumerate(sets)}
 
     def count(self, sets: Collection[ColumnSet]) -> dict[ColumnSet, int]:
-        """Exact counts, with null as a value."""
-        names = map(quoted, self._columns)
-        blanked = [f"if(bit_get(_set, {bit}) = 1, {name}, NULL) AS {name}" for bit, name in enumerate(names)]
-        return self._distinct_by_set(self._per_set(self._rows, sets).selectExpr("_set", *self._within, *blanked), sets)
-
-    def _per_set(self, rows: DataFrame, sets: Iterable[ColumnSet]) -> DataFrame:
-        """Each row once per set. ``_set`` has one bit for each column in it."""
-        masks = ", ".join(f"{mask}L" for mask in sorted(map(self._mask, sets)))
-        return rows.selectExpr("*", f"explode(array({masks})) AS _set")
-
-    def _distinct_by_set(self, values: DataFrame, sets: Iterable[ColumnSet]) -> dict[ColumnSet, int]:
-        by_mask = dict(values.distinct().groupBy("_set").count().collect())
-        return {chosen: by_mask.get(self._mask(chosen), 0) for chosen in sets}
-
-    def _mask(self, chosen: ColumnSet) -> int:
-        return sum(1 << bit for bit, column in enumerate(self._columns) if column in chosen)
-
-
-def _column_sets(columns: Sequence[str], max_size: int) -> set[ColumnSet]:
-    sizes = range(1, max_size + 1)
-    if len(columns) > 63 or sum(math.comb(len(columns), size) for size in sizes) > MAX_COLUMN_SETS:
-        raise ValueError("too many column sets to search; select fewer columns or give a smaller max_size")
-    return {frozenset(chosen) for size in sizes for chosen in combinations(columns, size)}
-
-
-def _minimal(sets: Collection[ColumnSet]) -> list[ColumnSet]:
-    return [chosen for chosen in sets if not any(other < chosen for other in sets)]
-
-
-def _maximal(sets: Collection[ColumnSet]) -> list[ColumnSet]:
-    return [chosen for chosen in sets if not any(other > chosen for other in sets)]
+        """Exact counts. Sets that share their most varied column share one shuffle of the table."""
+        families = defaultdict(list)
+        for chosen in sets:
+            families[max(sorted(chosen), key=self._totals[1].get)].append(chosen)
+        counted = union_all(
+            self._distinct_values(family).groupBy(F.lit(anchor).alias("anchor"), "_set").count()
+            for anchor, family in families.items()
+        )
+        counts = Counter()
+        for anchor, number, count in counted.collect():
+            counts[families[anchor][number]] = count
+        return {chosen: counts[chosen] for chosen in sets}
+
+    def _distinct_values(self, sets: Sequence[ColumnSet]) -> DataFrame:
+        """Rows that are partitioned by the columns which all sets have need not move again for any of the sets."""
+        common = [*self._within, *sorted(frozenset.intersection(*sets))]
+        others = sorted(frozenset().union(*sets).difference(common))
+        blanked = [f"if({self._has_sql(sets, name)}, {quoted(name)}, NULL) AS {quoted(name)}" for name in others]
+
+        def distinct(rows: DataFrame) -> DataFrame:
+            return _per_set(rows, sets).selectExpr("_set", *map(quoted, common), *blanked).distinct()
+
+        if not others:
+            return distinct(self._rows)
+        is_hot = hot_key_test(self._rows, common)
+        if is_hot is None:
+            return distinct(self._rows.repartition(*map(quoted, common)))
+        # The rows of a hot value are reduced where they are, and then spread by all their columns.
+        spread = distinct(self._rows.where(is_hot))
+        return distinct(self._rows.where(~is_hot).repartition(*map(quoted, common))).union(spread)
+
+    def _has_sql(self, sets: Sequence[ColumnSet], column: str) -> str:
+        return f"array({', '.join(str(column in chosen or column in self._within) for chosen in sets)})[_set]"
+
+
+class _Search:
+    """What is proven and what is guessed about the column sets of one table."""
+
+    def __init__(self, counter: _DistinctCounter, everything: ColumnSet, percent: int):
+        self._counter = counter
+        self._everything = everything
+        self._percent = percent
+        self._exact: dict[ColumnSet, int] = {}
+        self._guessed: dict[ColumnSet, float] = {}
+
+    @property
+    def distinct_rows(self) -> int:
+        return self._exact[self._everything]
+
+    def run(self, max_size: int) -> dict[ColumnSet, int]:
+        """The minimal keys with their counts."""
+        while True:
+            keys, dead_ends = self._walk(max_size)
+            unproven = (keys - self._exact.keys()) | {chosen for chosen in dead_ends if self._proof(chosen) is None}
+            if not unproven:
+                return {key: self._exact[key] for key in keys}
+            self._exact |= self._counter.count({*unproven, self._everything} - self._exact.keys())
+
+    def _walk(self, max_size: int) -> tuple[set[ColumnSet], set[ColumnSet]]:
+        """The smallest sets that seem to qualify, and the largest that seem not to."""
+        keys, dead_ends, failed = set(), set(), {frozenset()}
+        for _ in range(max_size):
+            grown = {chosen | {column} for chosen in failed for column in self._everything - chosen}
+            level = {chosen for chosen in grown if failed.issuperset(_one_smaller(chosen))}
+            failed = level - self._likely(level)
+            keys |= level - failed
+            dead_ends = dead_ends.difference(*map(_one_smaller, failed)) | failed
+        return keys, dead_ends
+
+    def _likely(self, sets: set[ColumnSet]) -> set[ColumnSet]:
+        if not self._guessed:
+            self._guessed = self._counter.estimate([self._everything])
+        needed = self._percent * self._exact.get(self._everything, self._guessed[self._everything]) / 100
+        proofs = {chosen: self._proof(chosen) for chosen in sets}
+        doubtful = {chosen for chosen in sets if proofs[chosen] is None and self._counter.bound(chosen) >= needed}
+        if unknown := doubtful - self._guessed.keys():
+            self._guessed |= self._counter.estimate(list(unknown))
+        return {chosen for chosen in sets if proofs[chosen] or (chosen in doubtful and self._guessed[chosen] >= needed)}
+
+    def _proof(self, chosen: ColumnSet) -> bool | None:
+        """Whether a set qualifies, if the exact counts so far decide that."""
+        if self._exact and not self._suffices(self._counter.bound(chosen)):
+            return False
+        for counted, count in self._exact.items():
+            if counted <= chosen if self._suffices(count) else chosen <= counted:
+                return self._suffices(count)
+        return None
+
+    def _suffices(self, count: int) -> bool:
+        return 100 * count >= self._percent * self.distinct_rows
+
+
+def _per_set(rows: DataFrame, sets: Sequence[ColumnSet]) -> DataFrame:
+    """Each row once for each set, whose number is ``_set``."""
+    return rows.selectExpr("*", f"explode(sequence(0, {len(sets) - 1})) AS _set")
+
+
+def _one_smaller(chosen: ColumnSet) -> list[ColumnSet]:
+    return [chosen - {column} for column in chosen]
