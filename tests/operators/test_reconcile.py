@@ -30,6 +30,11 @@ def test_copies_may_have_further_columns_and_wider_types():
     assert_rows(compare_copies(source, copies), ("faithful", 2, 0, 0, True), ("drifted", 3, 1, 2, False))
 
 
+def test_a_row_that_a_copy_has_more_often_than_the_source_is_extra():
+    verdicts = compare_copies(frame(SCHEMA, *ROWS), {"doubled": frame(SCHEMA, *ROWS, ROWS[0])})
+    assert_rows(verdicts, ("doubled", 3, 0, 1, False))
+
+
 def test_drift_ranges_nest_and_cover_negative_keys():
     source = frame(SCHEMA, (-1, "x", None), (3, "x", None), (20, "x", None))
     mirror = frame(SCHEMA, (-1, None, "x"), (3, "x", None))

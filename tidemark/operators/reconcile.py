@@ -36,8 +36,9 @@ def same_content(source: DataFrame, mirror: DataFrame) -> bool:
 
 
 def compare_copies(source: DataFrame, copies: Mapping[str, DataFrame]) -> DataFrame:
-    """Per named ``copy``: its ``stored_rows``, and the distinct rows that it lacks or has beyond the source's.
+    """Per named ``copy``: its ``stored_rows``, the distinct rows that it lacks, and the rows that it has too many.
 
+    A mirror may hold once what the source repeats, but no row more often than the source does.
     Rows are compared as text on the source's columns, so a copy may have further columns and wider types.
     Only a digest of each row is shuffled, once for all copies.
     """
@@ -57,7 +58,7 @@ def compare_copies(source: DataFrame, copies: Mapping[str, DataFrame]) -> DataFr
             F.lit(name).alias("copy"),
             F.expr(f"coalesce(sum(_rows{side}), 0) AS stored_rows"),
             F.expr(f"count_if(_rows0 > 0 AND _rows{side} = 0) AS missing_rows"),
-            F.expr(f"count_if(_rows0 = 0 AND _rows{side} > 0) AS extra_rows"),
+            F.expr(f"coalesce(sum(greatest(_rows{side} - _rows0, 0)), 0) AS extra_rows"),
         )
 
     verdicts = per_row.agg(F.array(*[totals(name, side) for side, name in enumerate(copies, 1)]).alias("_copies"))

@@ -10,6 +10,7 @@ from tidemark.jobs.table_sync import sync_table
 from tidemark.jobs.targets import Targets
 from tidemark.plans.lead_db import JULY_RUN, JUNE_RUN, new_lake_and_warehouse, read_tables, source_of
 from tidemark.plans.lead_db_sql import CHECKSUM_SQL, KEYED_LEAD_SQL
+from tidemark.sinks.warehouse import LoadCounts
 from tidemark.sources.base import Source
 from tidemark.spec import Mode, TableSpec
 
@@ -36,7 +37,7 @@ COPY_VERDICTS_SQL = f"WITH {LAKE_AHEAD_SQL}" + " UNION ALL ".join(
     SELECT *, missing_rows + extra_rows = 0 AS is_match FROM (
         SELECT '{copy}' AS copy, (SELECT count(*) FROM held) AS stored_rows,
                (SELECT count(*) FROM (FROM wanted EXCEPT FROM held)) AS missing_rows,
-               (SELECT count(*) FROM (FROM held EXCEPT FROM wanted)) AS extra_rows)
+               (SELECT count(*) FROM (FROM held EXCEPT ALL FROM wanted)) AS extra_rows)
     )"""
     for copy, table in (("lake", "lake"), ("warehouse", "lead_intake_prior"))
 )
@@ -46,7 +47,7 @@ def warehouse_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send a warehouse that has missed an incremental run and a sweep just their net changes, and total the result."""
     source, targets = _lake_ahead_of_warehouse(spark, data_dir)
     sweep_table(source, CURRENT_LEADS, Targets(targets.lake))
-    done = targets.update_warehouse(CURRENT_LEADS)
+    done = targets.update_warehouse(CURRENT_LEADS) or LoadCounts(0, 0, 0, 0)
     return targets.warehouse.read(CURRENT_LEADS.target_table, ROW_KEY).agg(
         F.lit(done.inserted).cast("bigint").alias("rows_inserted"),
         F.lit(done.updated).cast("bigint").alias("rows_updated"),
