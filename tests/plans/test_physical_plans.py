@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.helpers import day, frame
+from tests.helpers import day, frame, plan_metric
 from tests.sessions import LARGE_SCALE, session_settings
 from tidemark import ParquetSource, TableSpec
 from tidemark.functions.audit import Audit
@@ -13,7 +13,7 @@ from tidemark.jobs.landing import prepare
 from tidemark.operators.key_set import KeySet
 from tidemark.plans import history, merges, repairs, row_keys, sizing
 from tidemark.plans.lead_db import RESPONSES, SOURCE_TYPES
-from tidemark.runtime.tuning import HOT_KEY_ROWS
+from tidemark.runtime.tuning import BROADCAST_BYTES, HOT_KEY_ROWS
 from tidemark.sources.extract import extract
 from tidemark.sources.parquet import read_table
 
@@ -73,6 +73,15 @@ def test_a_small_batch_is_matched_without_moving_the_table(spark, folder, plan_o
     assert "GreaterThanOrEqual(lead_id,5), LessThanOrEqual(lead_id,9)" in plan
 
 
+def test_keys_too_many_to_broadcast_still_keep_most_of_the_table_out_of_the_shuffle(spark):
+    stored = spark.range(100_000).selectExpr("id", "sha2(string(id), 256) AS row_key")
+    with session_settings(spark, {BROADCAST_BYTES.setting: "20000"}):
+        keys = KeySet(stored.where("id % 100 = 0"), ["row_key"])
+        matched = keys.matching(stored)
+    assert not keys.is_small and matched.count() == 1_000
+    assert plan_metric(matched, "Exchange", "shuffleRecordsWritten") < 10_000
+
+
 def test_tasks_cut_their_keys_down_before_the_sample_is_shuffled(spark, folder, plan_of):
     steps = re.findall(r"^\(\d+\) (\w+)", plan_of(row_keys.sample_row_keys(spark, folder)), re.MULTILINE)
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")

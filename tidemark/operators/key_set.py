@@ -11,6 +11,7 @@ from pyspark.sql.types import IntegralType
 
 from tidemark.errors import NullKeys
 from tidemark.functions.names import all_filled, quoted
+from tidemark.operators.sketches import possibly_present
 from tidemark.operators.skew import lookup_join
 from tidemark.runtime.tuning import BROADCAST_BYTES
 
@@ -27,7 +28,8 @@ def require_filled_keys(rows: DataFrame, keys: Sequence[str]) -> None:
 class KeySet:
     """The keys of a batch, measured once so that every join against them can take the cheapest safe form.
 
-    Keys that are measured to be small are broadcast, and the large table is not shuffled at all.
+    Keys that are measured to be small are broadcast, and the large table is not shuffled at all. For more keys a
+    Bloom filter is, if that is small, and little besides the matching rows is shuffled.
     The batch is read again by each join, so it must be stable, as files are.
     """
 
@@ -37,7 +39,8 @@ class KeySet:
         names = [quoted(key) for key in keys]
         ranged = [quoted(key) for key in keys if isinstance(batch.schema[key].dataType, IntegralType)]
         key_bytes = " + ".join(f"octet_length(CAST({name} AS STRING))" for name in names)
-        null_rows, size, *ends = batch.selectExpr(
+        self._rows, null_rows, size, *ends = batch.selectExpr(
+            "count(*)",
             f"count_if({' OR '.join(f'{name} IS NULL' for name in names)})",
             f"coalesce(sum({key_bytes} + {BYTES_PER_ENTRY}), 0)",
             *[f"array(min({name}), max({name}))" for name in ranged],
@@ -56,7 +59,10 @@ class KeySet:
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set. The keys' range reaches the scan, which skips row groups by it."""
-        return self._join(rows.where(self._in_range), "left_semi")
+        rows = rows.where(self._in_range)
+        if not self.is_small:
+            rows = possibly_present(rows, self._values, self.keys, self._rows)
+        return self._join(rows, "left_semi")
 
     def not_matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the set, those with a null key included."""

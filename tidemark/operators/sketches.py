@@ -92,15 +92,39 @@ def surely_absent(rows: DataFrame, source: DataFrame, keys: Sequence[str]) -> Da
     The source's keys are folded into a split-block Bloom filter, kept as a table with one row per block.
     It is built by an ordinary aggregate, and broadcast only if its computed size allows.
     """
-    blocks = max(1, math.ceil(source.count() * BLOOM_BITS_PER_KEY / (64 * BLOOM_WORDS)))
+    probed, is_absent = _probe_bloom_filter(rows, source, keys, source.count())
+    return probed.where(is_absent).select(*rows.columns)
+
+
+def possibly_present(rows: DataFrame, source: DataFrame, keys: Sequence[str], source_rows: int) -> DataFrame:
+    """All rows whose key the source has and few others, or all rows if the filter would be too large to broadcast."""
+    if not _can_broadcast(rows, _bloom_blocks(source_rows)):
+        return rows
+    probed, is_absent = _probe_bloom_filter(rows, source, keys, source_rows)
+    return probed.where(f"NOT ({is_absent})").select(*map(quoted, rows.columns))
+
+
+def _bloom_blocks(keys: int) -> int:
+    return max(1, math.ceil(keys * BLOOM_BITS_PER_KEY / (64 * BLOOM_WORDS)))
+
+
+def _can_broadcast(rows: DataFrame, blocks: int) -> bool:
+    return blocks * 8 * (BLOOM_WORDS + 4) <= BROADCAST_BYTES.of(rows.sparkSession)
+
+
+def _probe_bloom_filter(
+    rows: DataFrame, source: DataFrame, keys: Sequence[str], source_rows: int
+) -> tuple[DataFrame, str]:
+    """The rows joined to their block of the source's filter, and SQL for those whose key is not in it."""
+    blocks = _bloom_blocks(source_rows)
     typed = ", ".join(f"CAST({quoted(key)} AS {dict(source.dtypes)[key]})" for key in keys)
     place = [f"pmod(xxhash64({typed}), {blocks}) AS _block", f"xxhash64({typed}, 'bits') AS _bits"]
     bit = {f"_word{n}": f"shiftleft(1L, CAST(shiftright(_bits, {6 * n}) & 63 AS INT))" for n in range(BLOOM_WORDS)}
 
     bloom = source.selectExpr(*place).groupBy("_block").agg(*[F.expr(f"bit_or({bit[w]}) AS {w}") for w in bit])
-    fits = blocks * 8 * (BLOOM_WORDS + 4) <= BROADCAST_BYTES.of(rows.sparkSession)
-    probed = rows.selectExpr("*", *place).join(bloom.hint("broadcast" if fits else "merge"), "_block", "left")
-    return probed.where(" OR ".join(f"coalesce({w}, 0) & {bit[w]} = 0" for w in bit)).select(*rows.columns)
+    strategy = "broadcast" if _can_broadcast(rows, blocks) else "merge"
+    probed = rows.selectExpr("*", *place).join(bloom.hint(strategy), "_block", "left")
+    return probed, " OR ".join(f"coalesce({w}, 0) & {bit[w]} = 0" for w in bit)
 
 
 def _by_merge_group(rows: DataFrame, *group: str) -> GroupedData:
