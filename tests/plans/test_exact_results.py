@@ -10,6 +10,7 @@ from tidemark.plans import (
     incremental,
     loads,
     merges,
+    publishing,
     repairs,
     row_keys,
     runs,
@@ -21,7 +22,7 @@ from tidemark.plans import (
 SQL_OF_JOB = {
     runs.run_all_tables_historical: runs.HISTORICAL_RUN_SQL,
     runs.run_all_tables_incremental: runs.INCREMENTAL_RUN_SQL,
-    loads.historical_table_load: loads.LOADED_LEADS_SQL,
+    loads.historical_table_load: loads.RELOADED_LEADS_SQL,
     loads.first_table_load: loads.LOADED_RESPONSES_SQL,
     loads.snapshot_table_sync: loads.MIRRORED_LEADS_SQL,
     loads.unconfigured_table_load: loads.LOADED_LOGS_SQL,
@@ -66,6 +67,8 @@ SQL_OF_JOB = {
     repairs.sweep_hard_deletes: repairs.SWEPT_MIRROR_SQL,
     repairs.resync_date_range: repairs.RESYNCED_LEADS_SQL,
     repairs.orphan_references: repairs.ORPHANS_SQL,
+    repairs.backfill_nulled_column: repairs.RECOVERED_AMOUNTS_SQL,
+    publishing.read_lake_by_plain_sql: publishing.STATUS_TOTALS_BY_PHASE_SQL,
     copies.audit_mirror_copies: copies.COPY_VERDICTS_SQL,
     copies.warehouse_catch_up: copies.CAUGHT_UP_TOTALS_SQL,
     sizing.profile_source_columns: sizing.COLUMN_PROFILES_SQL,

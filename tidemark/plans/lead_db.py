@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.audit import Audit
 from tidemark.functions.row_keys import ROW_KEY, with_row_key
 from tidemark.jobs.landing import prepare
+from tidemark.jobs.table_sync import TableSync
 from tidemark.jobs.targets import Targets
 from tidemark.operators.merge import latest_per_key
 from tidemark.runtime.database import Database, EmbeddedDatabase
@@ -68,6 +70,9 @@ LEADS_BY_ID = TableSpec(
     unhashed_columns=FEED_COLUMNS,
 )
 
+# The same, where the version that was committed last wins in whatever order they arrive.
+LEADS_BY_COMMIT = replace(LEADS_BY_ID, version_order=COMMIT_ORDER, protect_newer=True, allow_empty=True)
+
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several extracts, with their schemas looked up side by side."""
@@ -101,9 +106,9 @@ def fed_mirror(first_load: DataFrame, changes: DataFrame) -> DataFrame:
     return first_load.join(changes.select("lead_id").distinct(), "lead_id", "left_anti").unionByName(latest)
 
 
-def new_lake(spark: SparkSession) -> Lake:
+def new_lake(spark: SparkSession, database: str | None = None) -> Lake:
     """An empty lake in the cluster's shared folder."""
-    return Lake(spark, scratch_folder(spark, "lake").path)
+    return Lake(spark, scratch_folder(spark, "lake").path, database=database)
 
 
 def new_lake_and_warehouse(spark: SparkSession) -> Targets:
@@ -114,6 +119,11 @@ def new_lake_and_warehouse(spark: SparkSession) -> Targets:
     return Targets(new_lake(spark), ParquetWarehouse(spark, scratch_folder(spark, "warehouse").path))
 
 
+def seed(targets: Targets, spec: TableSpec, rows: DataFrame) -> None:
+    """Give new targets their first rows, even none, and store no watermark."""
+    TableSync(source_of(spec, rows), spec, targets, run_time=JUNE_RUN).seed()
+
+
 def new_table(name: str, rows: DataFrame) -> LakeTable:
     """A table of a new lake that holds the rows as they are."""
     table = new_lake(rows.sparkSession).table(name)

@@ -5,20 +5,20 @@ from collections.abc import Iterable
 from tidemark.plans.lead_db import ALLOCATION_COLUMNS, LEAD_COLUMNS, SOURCE_TYPES
 
 
-def _row_text_sql(columns: Iterable[str]) -> str:
+def row_text_sql(columns: Iterable[str]) -> str:
     return f"concat_ws('||', {', '.join(f'CAST({column} AS VARCHAR)' for column in columns)})"
 
 
 # The text that each table's row key hashes, and what is built on it.
 ROW_TEXT_SQL = {
-    "lead_intake": _row_text_sql(column for column in LEAD_COLUMNS if column not in SOURCE_TYPES),
-    "delivery_responses": _row_text_sql(
+    "lead_intake": row_text_sql(column for column in LEAD_COLUMNS if column not in SOURCE_TYPES),
+    "delivery_responses": row_text_sql(
         "response_id delivery_id lead_id response_type http_status latency_ms response_body sent_at".split()
     ),
-    "phone_blacklist": _row_text_sql("phone alt_phone reason remark added_on".split()),
-    "intake_logs": _row_text_sql("log_id lead_id log_level log_text elapsed_seconds logged_at".split()),
-    "counties": _row_text_sql("county_id county_name state_code utc_offset is_active".split()),
-    "allocation_snapshots": _row_text_sql(ALLOCATION_COLUMNS),
+    "phone_blacklist": row_text_sql("phone alt_phone reason remark added_on".split()),
+    "intake_logs": row_text_sql("log_id lead_id log_level log_text elapsed_seconds logged_at".split()),
+    "counties": row_text_sql("county_id county_name state_code utc_offset is_active".split()),
+    "allocation_snapshots": row_text_sql(ALLOCATION_COLUMNS),
 }
 ROW_KEY_SQL = {table: f"sha256({text})" for table, text in ROW_TEXT_SQL.items()}
 KEYED_LEAD_SQL = f"{ROW_KEY_SQL['lead_intake']} AS row_key, * REPLACE (CAST(NULL AS VARCHAR) AS mortgage_amount)"

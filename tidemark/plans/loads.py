@@ -20,9 +20,9 @@ CHANGED_LEADS = TableSpec("lead_intake", business_keys=("lead_id",), changed_onl
 
 
 def historical_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the lead table in full over an earlier load, whatever watermark that has stored."""
+    """Reload the lead table in full over an earlier load, whatever its watermark. An empty extract is skipped."""
     earlier, current = read_tables(spark, data_dir, "lead_intake_prior", "lead_intake")
-    targets, spec = Targets(new_lake(spark)), replace(LEADS, allow_empty=True)
+    targets, spec = Targets(new_lake(spark)), LEADS
     sync_table(source_of(spec, earlier), spec, targets, run_time=JUNE_RUN)
     sync_table(source_of(spec, current), spec, targets, Mode.HISTORICAL, JULY_RUN)
     return read_back(targets.lake, spec, current)
@@ -32,6 +32,12 @@ LOADED_LEADS_SQL = f"""
 SELECT * EXCLUDE (etl_last_update_date), {JULY_AUDIT_SQL} FROM (SELECT {KEYED_LEAD_SQL} FROM lead_intake)
 """
 
+RELOADED_LEADS_SQL = f"""
+{LOADED_LEADS_SQL}
+UNION ALL SELECT * EXCLUDE (etl_last_update_date), {JULY_AUDIT_SQL.replace("2024-07", "2024-06")}
+FROM (SELECT {KEYED_LEAD_SQL} FROM lead_intake_prior) WHERE NOT EXISTS (FROM lead_intake)
+"""
+
 
 def first_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first incremental run for the reply log. It finds no watermark and no table, so it loads every row."""

@@ -1,17 +1,32 @@
 """Find and mend the ways in which an incrementally fed mirror drifts from its source."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.audit import with_delete_marks
+from tidemark.functions.row_keys import ROW_KEY
 from tidemark.functions.times import Period
-from tidemark.jobs.repair import mark_deleted, repair_drift, resync_period
+from tidemark.jobs.repair import mark_deleted, recover_columns, repair_drift, resync_period
+from tidemark.jobs.targets import Targets
 from tidemark.operators.changes import ACTION
 from tidemark.operators.reconcile import compare_groups, drift_ranges, orphans
-from tidemark.plans.lead_db import JULY_RUN, STAMP, fed_mirror, keyed, new_table, read_tables
-from tidemark.plans.lead_db_sql import CHECKSUM_SQL, FED_MIRROR_SQL, KEYED_LEAD_SQL
+from tidemark.plans.lead_db import (
+    JULY_RUN,
+    LEAD_COLUMNS,
+    LEADS,
+    STAMP,
+    fed_mirror,
+    keyed,
+    new_lake,
+    new_table,
+    read_tables,
+    seed,
+    source_of,
+)
+from tidemark.plans.lead_db_sql import CHECKSUM_SQL, FED_MIRROR_SQL, KEYED_LEAD_SQL, ROW_KEY_SQL, row_text_sql
 from tidemark.runtime.frames import union_all
 
 RANGE_WIDTHS = (1_048_576, 65_536, 4_096, 256, 16)
@@ -114,6 +129,25 @@ WHERE strftime(received_at, '%Y-%m') IS DISTINCT FROM '2024-03'
 """
 
 
+def backfill_nulled_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the mortgage amounts that a load has stored as nulls, and show each lead's row key before and after."""
+    earlier, current = read_tables(spark, data_dir, "lead_intake_prior", "lead_intake")
+    targets, spec = Targets(new_lake(spark)), replace(LEADS, business_keys=("lead_id",))
+    seed(targets, spec, earlier)
+    table = targets.lake.table(spec.name)
+    old_keys = table.read().select("lead_id", F.col(ROW_KEY).alias("old_row_key"))
+    recover_columns(source_of(spec, current), replace(spec, readable_columns=("mortgage_amount",)), targets)
+    return table.read().join(old_keys.hint("merge"), "lead_id").select(ROW_KEY, *LEAD_COLUMNS, "old_row_key")
+
+
+RECOVERED_AMOUNTS_SQL = f"""
+SELECT sha256({row_text_sql(LEAD_COLUMNS)}) AS row_key, {", ".join(LEAD_COLUMNS)},
+       {ROW_KEY_SQL["lead_intake"]} AS old_row_key
+FROM (SELECT * EXCLUDE (mortgage_amount) FROM lead_intake_prior)
+LEFT JOIN (SELECT lead_id, mortgage_amount FROM lead_intake) USING (lead_id)
+"""
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that a table uses and its parent lacks, as happens when tables are extracted one after another."""
     names = ("lead_intake", "delivery_responses", "intake_logs", "counties")
