@@ -4,7 +4,6 @@ from math import exp, lgamma, log
 from statistics import mean, pvariance
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, frame
 from tidemark.llm.mixing import fixed_weights, mix_sources, poisson_quantile, repetition_rates, tempered_weights
@@ -25,7 +24,8 @@ def test_counts_are_quantiles_of_the_poisson_distribution():
         return next(copies for copies, total in enumerate(accumulate(masses)) if total > fraction) if rate else 0
 
     cases = [(fraction, rate) for fraction in (1e-9, 0.3, 0.5, 0.999999) for rate in (0.0, 0.01, 1.0, 7.5, 2000.0)]
-    found = frame("fraction double, rate double", *cases).select("*", poisson_quantile(*map(F.col, ["fraction", "rate"])))
+    asked = frame("fraction double, rate double", *cases)
+    found = asked.select("*", poisson_quantile(asked.fraction, asked.rate))
     assert_rows(found, *((*case, quantile(*case)) for case in cases))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import Corpus, spare_name, whole_text
-from tidemark.llm.staging import Staging
+from tidemark.llm.staging import Staging, lookup
 
 # Gives a source's weight, on any scale, from its name and its size.
 Weights = Callable[[Column, Column], Column]
@@ -72,7 +72,7 @@ def mix_sources(
     """
     rates = repetition_rates(docs, weights, epochs, source_column=source_column, text_column=text_column)
     source, rate, draw, count = (spare_name(docs, name) for name in ("rated_source", "rate", "draw", "count"))
-    rates = rates.select(F.col("source").alias(source), F.col("rate").alias(rate))
+    rates = lookup(rates.select(F.col("source").alias(source), F.col("rate").alias(rate)), source)
     drawn = docs.withColumn(draw, F.xxhash64(F.lit(seed), Corpus(docs, id_column, text_column).key))
     copies = (
         drawn.join(rates, F.col(source_column).eqNullSafe(F.col(source)))

@@ -10,11 +10,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.runtime.folders import OwnFolder, literal_glob, scratch_folder
+from tidemark.runtime.tuning import BROADCAST_BYTES
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# What a broadcast hash table spends per row on top of the key's own bytes.
+BYTES_PER_LOOKUP_ROW = 96
+
 
 def shuffle_join(left: DataFrame, right: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
     """Join two tables that both grow with the corpus, by the same plan at every size.
@@ -24,6 +29,12 @@ def shuffle_join(left: DataFrame, right: DataFrame, on: str | list[str] | Column
     return left.join(right.hint("merge"), on, how)
 
 
+def lookup(rows: DataFrame, key: str) -> DataFrame:
+    """A table of a key and a few numbers, marked for broadcast if it is measured to be small and else for a shuffle."""
+    (size,) = rows.agg(F.sum(F.octet_length(F.col(key).cast("string")) + BYTES_PER_LOOKUP_ROW)).first()
+    return rows.hint("broadcast" if (size or 0) <= BROADCAST_BYTES.of(rows.sparkSession) else "merge")
+
+
 class Staging:
     """The tables of one operator call. Working tables are removed when the ``with`` block ends."""
 
@@ -62,4 +73,6 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        # If it was on already, that may be another thread's doing, and is that thread's to undo.
+        if before != "true":
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
