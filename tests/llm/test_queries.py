@@ -72,7 +72,8 @@ def test_quality_is_predicted_for_documents_whose_labels_were_not_seen(spark, fo
     scores = queries.quality_scores(spark, folder).collect()
     labels = by_id(queries.read_table(spark, folder, "labels"), "quality")
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 5 == 0) for row in scores)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in scores if row.held_out and row.doc_id in labels]) >= 0.9
+    unseen = [row for row in scores if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in unseen]) >= 0.9
 
 
 def test_similar_vectors_reach_their_recall(spark, folder):
@@ -106,7 +107,8 @@ def test_each_stage_of_the_pipeline_takes_effect_and_keeps_odd_columns(spark, tm
     junk = {key: "!! ".join(words(key, 50)).upper() for key in range(100, 120)}
     copies = {200: texts[0], 201: texts[1].replace("\n", " ")}
     odd = [(None, paragraph("unnamed")), (2, texts[2]), (300, None), (301, "")]
-    rows = [(key, text, None, None if key == 5 else "web", None) for key, text in [*(texts | junk | copies).items(), *odd]]
+    corpus = [*(texts | junk | copies).items(), *odd]
+    rows = [(key, text, None, None if key == 5 else "web", None) for key, text in corpus]
     extra = {name: F.lit("mine") for name in ("score", "n_cuts", "copy_no", "row", "doc")}
     docs = frame(DOCUMENTS, *rows).withColumns(extra)
     folder = write_corpus(tmp_path, docs, *((key, int(key in texts)) for key in [*texts, *junk] if key % 4))

@@ -7,7 +7,7 @@ pass, which is the iterative parameter mixing of McDonald et al. (2010).
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from math import tanh
+from math import ceil, tanh
 from zlib import crc32
 
 import numpy as np
@@ -63,10 +63,10 @@ class NgramHasher:
 class Ftrl:
     """Learning rate ``alpha / (beta + root of summed squared gradients)`` per feature, with L1 and L2 penalties."""
 
-    alpha: float = 2.0
-    beta: float = 0.1
-    l1: float = 0.01
-    l2: float = 0.1
+    alpha: float = 10.0
+    beta: float = 0.5
+    l1: float = 0.05
+    l2: float = 0.005
 
     def weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
         """The regularised leader, in closed form."""
@@ -112,7 +112,7 @@ def train_quality_model(
     *,
     max_examples: int = 30_000,
     epochs: int = 3,
-    shards: int = 4,
+    examples_per_shard: int = 8_000,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "quality",
@@ -131,6 +131,8 @@ def train_quality_model(
         sample = staging.table(present.orderBy(F.xxhash64("id"), "id").limit(max_examples))
         texts = Corpus(docs, id_column, text_column).texts().join(F.broadcast(sample), F.col("doc.id") == F.col("id"))
         examples = staging.table(texts.select("doc", "label", counts.alias("grams")))
+        # Averaging slows learning down, so examples are split no further than a task's time asks for.
+        shards = max(1, ceil(examples.count() / examples_per_shard))
         for epoch in range(epochs):
             state = _run_epoch(examples, hasher, learner, state, epoch, shards)
     return QualityModel(hasher, learner.weights(*state))
