@@ -54,6 +54,13 @@ def test_among_very_many_copies_the_smallest_ids_win():
     assert recall(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), 5, CurveSearch(window=8)) == 1
 
 
+def test_queries_that_crowd_together_far_from_all_vectors_still_get_their_full_number():
+    chance = np.random.default_rng(3)
+    queries = table(-1 + 1e-6 * chance.normal(size=(300, 4))).selectExpr("vec_id + 1000 AS vec_id", "embedding")
+    found = nearest_neighbours(table(5 + chance.normal(size=(50, 4))), queries, 3, CurveSearch(window=4))
+    assert found.count() == 3 * 300
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned():
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0]), (3, [0.5, 9.0]), (3, [7.0, 7.0]), (4, [0.5, -1.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]

@@ -1,7 +1,7 @@
 """Run Python on Arrow batches, a slice of bounded size at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,20 @@ def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -
 def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable, schema: StructType | str) -> DataFrame:
     """``applyInArrow`` for a function that needs this package. The caller must bound the size of the groups."""
     ship_package(rows.sparkSession)
-    return rows.groupBy(*keys).applyInArrow(function, schema)
+    # Spark looks the columns up by name without quoting it, so they travel under their positions.
+    names = rows.columns
+    numbered = rows.toDF(*(f"_{position}" for position in range(len(names))))
+    groups = numbered.groupBy(*(f"_{names.index(key)}" for key in keys))
+    return groups.applyInArrow(lambda group: function(group.rename_columns(names)), schema)
+
+
+def runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Cut sorted batches wherever the numbers or flags in ``keys`` change, and give each piece with their values."""
+    for batch in filter(len, batches):
+        values = np.column_stack([batch[key].to_numpy(zero_copy_only=False) for key in keys])
+        changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+        for start, stop in pairwise([0, *changes.tolist(), len(batch)]):
+            yield tuple(values[start]), batch[start:stop]
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:

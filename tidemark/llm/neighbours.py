@@ -3,14 +3,15 @@
 import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import batch_udf, map_batches, map_groups
+from tidemark.llm.batches import batch_udf, map_batches, offsets_of, runs
 from tidemark.llm.hilbert import KEY_BITS, Curves
 from tidemark.llm.staging import Staging, shuffle_join
 from tidemark.runtime.frames import small_frame
@@ -25,9 +26,6 @@ STRETCH_COMPONENTS = 1 << 22
 SCORES_AT_ONCE = 1 << 21
 MIN_STRETCH_ROWS = 1024
 
-# Spark's monotonically increasing ids have the partition number above this many bits of row number.
-ROW_NUMBER_BITS = 33
-
 
 @dataclass(frozen=True)
 class CurveSearch:
@@ -110,12 +108,19 @@ def _top(hits: DataFrame, per: str, k: int) -> DataFrame:
 
 
 def _places(points: DataFrame, curves: Curves, width: int, staging: Staging) -> DataFrame:
-    """Per point, as ``places``, its row number on each curve.
+    """Per point, as ``places``, the number of indexed vectors before it on each curve.
 
-    Row numbers cut a crowded cell as finely as a sparse one. A probe stands right before the copies of its own vector,
-    which follow by id, so its window holds those that win the tie.
+    Such numbers cut a crowded cell as finely as a sparse one. A probe stands right before the copies of its own
+    vector, which follow by id, so its window holds those that win the tie.
     """
 
+    def count_before(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passed = 0
+        for batch in batches:
+            counts = passed + offsets_of(batch["is_item"].to_numpy(zero_copy_only=False))
+            yield batch.append_column("before", pa.array(counts[:-1]))
+            passed = counts[-1]
+
     def keys(vector: pa.Array, is_item: pa.Array) -> pa.Array:
         found = curves.keys(_matrix(vector, width), ~is_item.to_numpy(zero_copy_only=False))
         return pa.FixedSizeListArray.from_arrays(found.ravel(), found.shape[1]).cast(pa.list_(pa.int64()))
@@ -124,13 +129,12 @@ def _places(points: DataFrame, curves: Curves, width: int, staging: Staging) ->
     keyed = staging.table(keyed.select("keys", F.xxhash64("vector").alias("content"), "is_item", "id"))
     entries = keyed.select(F.posexplode("keys").alias("curve", "key"), "content", "is_item", "id")
     ordered = entries.repartitionByRange(*entries.columns).sortWithinPartitions(*entries.columns)
-    numbered = staging.table(ordered.select("curve", "is_item", "id", F.monotonically_increasing_id().alias("number")))
-    numbered = numbered.withColumn("part", F.shiftright("number", ROW_NUMBER_BITS))
+    ordered = ordered.select("curve", "is_item", "id", F.spark_partition_id().alias("part"))
+    numbered = staging.table(map_batches(ordered, count_before, f"{ordered.schema.toDDL()}, before bigint"))
 
-    parts, sizes = zip(*sorted(numbered.groupBy("part").count().collect()))
-    starts = small_frame(points.sparkSession, zip(parts, accumulate(sizes, initial=0)), "part bigint, start bigint")
-    curve_start = F.col("curve").cast("bigint") * (sum(sizes) // len(curves.shifts))
-    place = F.col("start") + F.col("number") % (1 << ROW_NUMBER_BITS) - curve_start
+    parts, sizes = zip(*sorted(numbered.groupBy("part").agg(F.count_if("is_item")).collect()))
+    starts = small_frame(points.sparkSession, zip(parts, accumulate(sizes, initial=0)), "part int, start bigint")
+    place = F.col("start") + F.col("before") - F.col("curve").cast("bigint") * (sum(sizes) // len(curves.shifts))
     places = F.array_sort(F.collect_list(F.struct("curve", place.alias("place")))).place.alias("places")
     return staging.table(numbered.join(F.broadcast(starts), "part").groupBy("is_item", "id").agg(places))
 
@@ -146,7 +150,7 @@ def _calibrate(
         for batch in batches:
             everything = np.tile([0, len(batch)], (len(probe_ids), 1))
             ids, vectors = batch["id"].to_numpy(), _matrix(batch["vector"], width)
-            yield from _rerank(probe_ids, probe_vectors, ids, vectors, everything, k).to_batches()
+            yield _rerank(probe_ids, probe_vectors, ids, vectors, everything, k)
 
     truth = staging.table(_top(map_batches(items, brute_force, HIT_SCHEMA), "probe", k))
     origins = places.where("NOT is_item").select(F.col("id").alias("probe"), F.col("places").alias("origins"))
@@ -161,29 +165,35 @@ def _calibrate(
 def _scan_windows(points: DataFrame, places: DataFrame, window: int, k: int, width: int) -> DataFrame:
     """Cut the curves into stretches, send each probe to those that its window touches, and keep the best of each."""
     stretch_rows = max(MIN_STRETCH_ROWS, min(window, STRETCH_COMPONENTS // width))
-    last_place = places.count() - 1
+    last_place = places.where("is_item").count() - 1
 
     def stretch_of(place: Column) -> Column:
         return F.floor(F.least(F.greatest(place, F.lit(0)), F.lit(last_place)) / stretch_rows)
 
-    def scan(stretch: pa.Table) -> pa.Table:
-        stretch = stretch.sort_by([("is_item", "ascending"), ("place", "ascending")])
-        first_item = len(stretch) - int(stretch["is_item"].to_numpy().sum())
-        probes, items = stretch[:first_item], stretch[first_item:]
-        bounds = items["place"].to_numpy().searchsorted(probes["place"].to_numpy()[:, None] + [-window, window + 1])
-        probe_vectors, vectors = _matrix(probes["vector"], width), _matrix(items["vector"], width)
-        return _rerank(probes["id"].to_numpy(), probe_vectors, items["id"].to_numpy(), vectors, bounds, k)
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A stretch's vectors come first and are held. Its probes, of which there may be many more, stream past."""
+        held = None
+        for (*stretch, is_item), pieces in groupby(runs(batches, ["curve", "stretch", "is_item"]), itemgetter(0)):
+            if is_item:
+                held, items = stretch, pa.Table.from_batches(piece for _, piece in pieces)
+                item_places, ids = items["place"].to_numpy(), items["id"].to_numpy()
+                vectors = _matrix(items["vector"], width)
+            elif stretch == held:
+                for _, probes in pieces:
+                    bounds = item_places.searchsorted(probes["place"].to_numpy()[:, None] + [-window, window + 1])
+                    yield _rerank(probes["id"].to_numpy(), _matrix(probes["vector"], width), ids, vectors, bounds, k)
 
     placed = shuffle_join(points, places, ["is_item", "id"])
     placed = placed.select("is_item", "id", "vector", F.posexplode("places").alias("curve", "place"))
     reach = F.when(F.col("is_item"), 0).otherwise(window)
     stretches = F.sequence(stretch_of(F.col("place") - reach), stretch_of(F.col("place") + reach))
-    return map_groups(placed.withColumn("stretch", F.explode(stretches)), ["curve", "stretch"], scan, HIT_SCHEMA)
+    dealt = placed.withColumn("stretch", F.explode(stretches)).repartition("curve", "stretch")
+    return map_batches(dealt.sortWithinPartitions("curve", "stretch", F.desc("is_item"), "place"), scan, HIT_SCHEMA)
 
 
 def _rerank(
     probe_ids: np.ndarray, probes: np.ndarray, ids: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, k: int
-) -> pa.Table:
+) -> pa.RecordBatch:
     """The ``k`` best of the rows within each probe's ``bounds``.
 
     A matrix product makes the shortlist. Its rounding depends on a row's position, so the shortlist is scored again
@@ -203,7 +213,7 @@ def _rerank(
             scores = np.cumsum(vectors[shortlist] * probe, axis=1)[:, -1]
             best = np.lexsort((ids[shortlist], -scores))[:k]
             hits.append((np.full(len(best), probe_id), ids[shortlist[best]], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*hits)], ["probe", "id", "score"])
+    return pa.record_batch([np.concatenate(column) for column in zip(*hits)], ["probe", "id", "score"])
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
