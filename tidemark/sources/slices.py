@@ -4,7 +4,8 @@ Spark's own ``partitionColumn`` cuts the value range into equal widths, which le
 slice when ids have gaps or are skewed. Here the bounds are quantiles of the rows.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from itertools import pairwise
 
@@ -17,7 +18,11 @@ from tidemark.runtime.dialects import identifier
 
 SAMPLE_ROWS_PER_SLICE = 250
 
-# Only numbers and times are split by: every database orders them alike, which cannot be said of text.
+# The source types of text that a database can sort, and what can stand in a literal of any dialect unescaped.
+SORTABLE_TEXT = re.compile(r"(n?(var)?char|character|uniqueidentifier|uuid)\b", re.IGNORECASE)
+PLAIN_TEXT = re.compile(r"[A-Za-z0-9 _.@+/()-]*")
+
+# Numbers and times are preferred: every database orders them alike, which cannot be said of text.
 SplitValue = int | date | datetime
 
 # Values of the leading split columns at which a slice begins. Null sorts before every value.
@@ -30,6 +35,10 @@ def splittable_columns(schema: StructType) -> list[str]:
     return numbers + [field.name for field in schema if isinstance(field.dataType, DateType | TimestampNTZType)]
 
 
+def sortable_text_columns(column_types: Mapping[str, str]) -> list[str]:
+    return [name for name, kind in column_types.items() if SORTABLE_TEXT.match(kind)]
+
+
 def parse_split_value(text: str, kind: DataType) -> SplitValue:
     """A value of a split column from the text that a database gives for it."""
     if _is_whole_number(kind):
@@ -67,6 +76,15 @@ def slice_conditions(columns: Sequence[str], bounds: Sequence[Bound]) -> list[st
     ]
 
 
+def text_slice_conditions(column: str, bounds: Iterable[str]) -> list[str]:
+    """The same for a text column. Each slice excludes all before it, so it does not matter how the database sorts."""
+    name, conditions, passed = identifier(column), [], []
+    for bound in dict.fromkeys(filter(None, (PLAIN_TEXT.match(text)[0] for text in bounds))):
+        conditions.append(" AND ".join([*passed, f"{name} < '{bound}'"]))
+        passed.append(f"{name} >= '{bound}'")
+    return [*conditions, f"({name} IS NULL OR {' AND '.join(passed) or '1 = 1'})"]
+
+
 def hash_slice_conditions(key: str, slices: int) -> list[str]:
     """The same for the quoted name of a row key. Hashes are spread evenly, so equal ranges are equal slices."""
     bounds = sorted({f"{0x10000 * step // slices:04x}" for step in range(slices)})
