@@ -70,19 +70,19 @@ def expire(table: LakeTable, keep_versions: int, abandoned_after: timedelta = ti
     """Make all but the last ``keep_versions`` unreadable, and free what only they or abandoned writes hold.
 
     Only what was written through this table object is removed, as a long-running stream can do for itself. The paths
-    that other runs wrote are listed for the storage's retention job. An unpublished write counts as abandoned if it
+    that other runs wrote are listed for the storage's retention job. Any other folder counts as abandoned if it
     belongs to no open draft here, and has not changed for ``abandoned_after``.
     """
     if keep_versions < 1:
         raise ValueError("the current version must be kept")
-    until_unraced(lambda: _publish_expiry(table, keep_versions))
+    given_up = until_unraced(lambda: _publish_expiry(table, keep_versions))
+    expired = {part.folder for version in given_up for part in version.needed}
 
     # Folders are listed before the versions are read, so one that is published in between is seen to be needed.
     changed_at, under_way = table.data.change_times(), set(table.open_folders)
-    kept, retired = table.history(), {}
-    for part in (part for version in kept for part in version.needed):
+    retired: dict[str, set[str]] = {}
+    for part in (part for version in table.history() for part in version.needed):
         retired[part.folder] = retired.get(part.folder, set(part.retired)).intersection(part.retired)
-    expired = {part.folder for number in range(1, kept[0].number) for part in table.version(number).needed}
 
     cleanup = Cleanup()
     for name in sorted(changed_at.keys() - under_way):
@@ -100,13 +100,15 @@ def expire(table: LakeTable, keep_versions: int, abandoned_after: timedelta = ti
     return cleanup
 
 
-def _publish_expiry(table: LakeTable, keep_versions: int) -> None:
-    """As a version of its own, so that a restore which has already chosen an expiring one loses the race."""
-    base = table.version()
-    states = [version.number for version in table.history() if version.operation != Operation.EXPIRE]
-    if len(states) > keep_versions:
-        expiry = replace(base, operation=Operation.EXPIRE, patch=Patch(), oldest_kept=states[-keep_versions])
-        table.publish(base, expiry)
+def _publish_expiry(table: LakeTable, keep_versions: int) -> list[Version]:
+    """The versions that expire. That is published as a version, so a restore which has chosen one loses the race."""
+    base, history = table.version(), table.history()
+    states = [version.number for version in history if version.operation != Operation.EXPIRE]
+    if len(states) <= keep_versions:
+        return []
+    oldest_kept = states[-keep_versions]
+    table.publish(base, replace(base, operation=Operation.EXPIRE, patch=Patch(), oldest_kept=oldest_kept))
+    return [version for version in history if version.number < oldest_kept]
 
 
 def _arranged(placed: DataFrame, file_count: int, cluster_by: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.errors import require_count, require_delete_share
+from tidemark.functions.names import all_filled
 from tidemark.operators.changes import count_churn
 from tidemark.operators.key_set import KeySet
 from tidemark.runtime.folders import Folder, folder_name
@@ -91,7 +92,7 @@ class ParquetWarehouse:
     def mirror(self, table: str, load: Load) -> LoadCounts:
         if not self.exists(table):
             return self.overwrite(table, load)
-        churn = count_churn(self.read(table), load.rows, load.keys)
+        churn = count_churn(self.read(table), load.rows.where(all_filled(load.keys)), load.keys)
         require_delete_share(table, churn.deleted, churn.target_rows, load.max_delete_share)
         rows = self.overwrite(table, load).rows
         return LoadCounts(rows - churn.matched, churn.matched, churn.target_rows - churn.matched, rows)
