@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, frame
 from tests.llm.texts import by_id, paragraph, sentence
-from tidemark.llm.main_text import BoilerplateRule, extract_main_text, host_of
+from tidemark.llm.boilerplate import BoilerplateRule
+from tidemark.llm.main_text import extract_main_text, host_of
 from tidemark.llm.suffix_array import pages_sharing
 
 SCHEMA = "page_id bigint, url string, html string"
@@ -48,7 +49,8 @@ def test_repetition_alone_removes_a_template_from_its_own_host(shard_pages):
 
 def test_quotations_and_republished_stories_stay():
     articles = [paragraph(key) for key in range(12)]
-    articles += [articles[0], f"{articles[1]} {sentence('update')}", f"{sentence('quoting')} {articles[2][:200]}".strip()]
+    quoting = f"{sentence('quoting')} {articles[2][:200]}".strip()
+    articles += [articles[0], f"{articles[1]} {sentence('update')}", quoting]
     assert texts(*(unmarked_page(key, text) for key, text in enumerate(articles))) == articles
 
 
@@ -57,6 +59,21 @@ def test_a_notice_inside_every_article_goes_even_from_the_middle_of_a_block():
     assert texts(*pages) == [f"{paragraph(key)} {sentence(key)}" for key in range(4)]
 
 
+def test_unnamed_comments_and_teasers_go_and_so_do_rotating_adverts_inside_the_article():
+    def page(key: int) -> str:
+        body = f"<p>{paragraph(key)}</p><div class=q>{sentence(('advert', key % 4), 12)}</div><p>{sentence(key)}</p>"
+        comments = "".join(f"<div><p>{sentence((key, 'reader', n))}</p></div>" for n in range(9 if key == 3 else 2))
+        teaser = f"<div class=t>{sentence(('teaser', key))}</div>"
+        return f"{teaser}<h1>No. {key}</h1><div class=u>{body}</div><div>{comments}</div>"
+
+    assert texts(*map(page, range(12))) == [f"No. {key} {paragraph(key)} {sentence(key)}" for key in range(12)]
+
+
+def test_three_marked_articles_that_open_alike_are_no_proof_of_a_template():
+    articles = [f"{sentence('opening', 15)} {paragraph(key)}" for key in range(3)]
+    assert texts(*(f"<article><p>{text}</p></article>" for text in articles)) == articles
+
+
 def test_a_host_that_has_one_story_many_times_keeps_it():
     story = paragraph("only story")
     assert texts(*[f"<p>{story}</p>"] * 5) == [story] * 5
@@ -66,12 +83,14 @@ def test_a_host_that_has_one_story_many_times_keeps_it():
 @pytest.mark.parametrize(
     "html, text",
     [
-        ("<p>A &amp;amp; B&#233;&nbsp;&lt;i&gt;\n\tun<b>bro</b>ken<br>line<p>next", "A &amp; Bé <i> unbroken line next"),
+        ("<p>A &amp;amp; B&#233;&nbsp;&lt;i&gt;\n\tun<b>bro</b>ken<br>line<p>end", "A &amp; Bé <i> unbroken line end"),
         ("<title>t</title><style>p{}</style><p>a<script>x='</p>'</script>b<!-- <p>c --></p><p hidden>d</p>", "ab"),
-        ("<header>site</header><nav>menu</nav><p>text</p><aside>side</aside><form>f</form><footer>end</footer>", "text"),
+        ("<header>site</header><nav>menu</nav><p>text</p><aside>s</aside><form>f</form><footer>end</footer>", "text"),
         ("<div id=cookieBar>c</div><p class=read>text <span class=ad>buy</span></p><ol class=comment-list>hi", "text"),
         ("<body class=sidebar><div class=has-sidebar><p>text</p></div></body>", "text"),
         ("<div class=sidebar-layout><main><p>text</p></main><p>side</p></div>", "text"),
+        ("<form><h1>Title</h1><p>text</p><nav>menu</nav></form>", "Title text"),
+        ("<div class=sidebar-wrap><h1>Title</h1><p>the text</p></div><footer>end</footer>", "Title the text"),
         ("<h1>Title</h1><article><header>By me</header><a>one two</a></article><p>other</p>", "Title By me one two"),
         ("<p><a>Home</a> <a>Next</a></p><p>see <a>this</a></p>", "see this"),
         ("</div></p><![bogus[ x ]]>1 < 2<div><b>open", "1 < 2 open"),
@@ -85,7 +104,8 @@ def test_a_page_on_its_own_is_cleaned_by_its_markup(html, text):
 
 def test_pages_without_id_url_or_html_are_returned():
     pages = frame(SCHEMA, (None, None, None), (1, "no url", ""), *[(2, None, "<p>text</p>")] * 2)
-    assert_rows(extract_main_text(pages), (None, None, "", 0, 0), (1, "no url", "", 0, 0), *[(2, None, "text", 0, 0)] * 2)
+    result = extract_main_text(pages)
+    assert_rows(result, (None, None, "", 0, 0), (1, "no url", "", 0, 0), *[(2, None, "text", 0, 0)] * 2)
 
 
 def test_spellings_of_a_host_agree():

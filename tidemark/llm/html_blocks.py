@@ -2,10 +2,11 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# Kinds of HTML elements. Any that is not inline starts and ends a block.
+# Kinds of HTML elements. Any that is seen and not inline starts and ends a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var wbr".split()
@@ -15,12 +16,13 @@ UNSEEN = frozenset("audio canvas iframe noscript object script select style svg
 FURNITURE = frozenset("aside button dialog footer form menu nav".split())
 ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 
-# Words in a class, id or role by which sites commonly name what surrounds an article.
+# Words in a class, id or role by which sites commonly name what surrounds an article, and the article itself.
 FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pager "
     "pagination popup promo related replies share sidebar social sponsor sponsored subscribe toolbar".split()
 )
+ARTICLE_WORDS = frozenset("article entry post story".split())
 # Words by which a class name describes an element's state or topic, as in "has-sidebar", and not what it is.
 MODIFIER_WORDS = frozenset("category has is no tag with without".split())
 
@@ -28,8 +30,43 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
+class Slots:
+    """Numbers the places of a site's template. A place is a chain of elements and their classes, from the root."""
+
+    ROOT = 0
+
+    def __init__(self):
+        self._numbers: dict[tuple, int] = {}
+        self._parents, self._tags = [self.ROOT], [""]
+
+    def child(self, parent: int, tag: str, names: tuple[str, ...]) -> int:
+        slot = self._numbers.setdefault((parent, tag, names), len(self._tags))
+        if slot == len(self._tags):
+            self._parents.append(parent)
+            self._tags.append(tag)
+        return slot
+
+    def container(self, slot: int) -> int:
+        """The nearest ``article`` element around a slot, or else its parent."""
+        around = slot
+        while around != self.ROOT and self._tags[around] != "article":
+            around = self._parents[around]
+        return around or self._parents[slot]
+
+    def inside(self, container: int, slots: Iterable[int]) -> set[int]:
+        """Those of the slots, and of the slots around them, that are the container or lie in it."""
+        known = {self.ROOT: False} | {container: True}
+        for slot in slots:
+            path = []
+            while slot not in known:
+                path.append(slot)
+                slot = self._parents[slot]
+            known |= dict.fromkeys(path, known[slot])
+        return {slot for slot, is_inside in known.items() if is_inside}
+
+
 class Block(NamedTuple):
-    """``slot`` stands for the chain of elements and classes around the block: its place in the site's template."""
+    """The words between two block boundaries, and where they stand."""
 
     words: list[str]
     slot: int
@@ -40,52 +77,60 @@ class Block(NamedTuple):
 
 
 class _Element(NamedTuple):
+    """``furniture`` is the slot of the outermost element around this one that is no part of an article, if any."""
+
     tag: str = ""
-    slot: int = 0
+    slot: int = Slots.ROOT
+    furniture: int | None = None
     in_article: bool = False
-    in_furniture: bool = False
     in_headline: bool = False
     in_link: bool = False
     unseen: bool = False
 
 
-def read_blocks(html: str, slots: dict[tuple, int]) -> list[Block]:
-    """The visible blocks in page order, with character references decoded. ``slots`` numbers the slots of a site."""
-    reader = _BlockReader(slots)
-    # Like a browser, take a marked section for a comment. Some versions of the parser refuse unknown ones.
-    reader.feed(html.replace("<![", "<!-["))
-    reader.close()
-    reader.end_block()
+def read_blocks(html: str, slots: Slots) -> list[Block]:
+    """The visible blocks in page order, with character references decoded."""
+    reader = _BlockReader(html, slots)
+    # An element around the headline and most of the prose is layout, be it a form or named after its sidebar.
+    for around in () if None in reader.headline_holders else reader.headline_holders:
+        if 2 * reader.prose_words[around] > reader.prose_words.total():
+            return _BlockReader(html, slots, layout=around).blocks
     return reader.blocks
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self, slots: dict[tuple, int]):
+    """Also notes, by outermost furniture element, where the page's headlines and its other unlinked words stand."""
+
+    def __init__(self, html: str, slots: Slots, layout: int | None = None):
         super().__init__()
         self.blocks: list[Block] = []
+        self.headline_holders: set[int | None] = set()
+        self.prose_words: Counter[int | None] = Counter()
         self._slots = slots
+        self._layout = layout
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[tuple[str, _Element]] = []
-
-    def updatepos(self, start: int, stop: int) -> int:
-        """Line numbers are not needed, and counting them takes a good part of the parser's time."""
-        return stop
+        # Like a browser, take a marked section for a comment. Some versions of the parser refuse unknown ones.
+        self.feed(html.replace("<![", "<!-["))
+        self.close()
+        self._end_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in INLINE and tag not in UNSEEN and not self._open[-1].unseen:
-            self.end_block()
+        is_block = tag not in INLINE and tag not in UNSEEN
+        if is_block and not self._open[-1].unseen:
+            self._end_block()
         if tag in VOID:
             return
         last = self._open[-1].tag
-        if (last == "p" and tag not in INLINE and tag not in UNSEEN) or (last == tag and tag in ENDED_BY_SIBLING):
+        if (last == "p" and is_block) or (last == tag and tag in ENDED_BY_SIBLING):
             self.handle_endtag(last)
         self._open.append(self._element(tag, dict(attrs), self._open[-1]))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE and tag not in UNSEEN and not self._open[-1].unseen:
-            self.end_block()
+            self._end_block()
         closed = None
         while closed != tag and self._open_tags[tag]:
             closed = self._open.pop().tag
@@ -95,30 +140,37 @@ class _BlockReader(HTMLParser):
         if not self._open[-1].unseen:
             self._pieces.append((data, self._open[-1]))
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if not self._pieces:
             return
         pieces, self._pieces = self._pieces, []
-        own = [(text, at) for text, at in pieces if not at.in_furniture]
-        is_furniture = not any(text.strip() for text, _ in own)
-        pieces = pieces if is_furniture else own
+        own = [(text, at) for text, at in pieces if at.furniture is None]
+        pieces = own if any(text.strip() for text, _ in own) else pieces
         if holders := [at for text, at in pieces if text.strip()]:
-            words, first = "".join([text for text, _ in pieces]).split(), holders[0]
-            is_link = all(at.in_link for at in holders)
-            self.blocks.append(Block(words, first.slot, first.in_article, is_furniture, first.in_headline, is_link))
+            words, at = "".join([text for text, _ in pieces]).split(), holders[0]
+            in_furniture, is_link = at.furniture is not None, all(holder.in_link for holder in holders)
+            self.blocks.append(Block(words, at.slot, at.in_article, in_furniture, at.in_headline, is_link))
+            if at.in_headline:
+                self.headline_holders.add(at.furniture)
+            elif not is_link:
+                self.prose_words[at.furniture] += len(words)
 
     def _element(self, tag: str, attrs: dict[str, str | None], parent: _Element) -> _Element:
         names = _name_words(attrs) if attrs and tag not in ("html", "body") else ()
+        # A paragraph cannot hold another, so one that seems to is the sibling of one that was left open.
+        shares_slot = tag in INLINE or (tag == "p" and self._open_tags[tag] and not names)
+        slot = parent.slot if shares_slot else self._slots.child(parent.slot, tag, names)
         is_main = tag == "main" or attrs.get("role") == "main" or attrs.get("itemprop") == "articleBody"
-        is_page_header = (tag == "header" or "header" in names) and not parent.in_article
+        is_page_header = "header" in (tag, *names) and not parent.in_article and ARTICLE_WORDS.isdisjoint(names)
         is_furniture = tag in FURNITURE or is_page_header or not FURNITURE_WORDS.isdisjoint(names)
+        furniture = slot if is_furniture and parent.furniture is None else parent.furniture
         is_hidden = bool(attrs) and ("hidden" in attrs or bool(HIDING_STYLE.search(attrs.get("style") or "")))
         return _Element(
             tag,
-            parent.slot if tag in INLINE else self._slots.setdefault((parent.slot, tag, names), len(self._slots) + 1),
-            parent.in_article or is_main or tag == "article",
+            slot,
             # A wrapper around the page's main part is layout, whatever it is called.
-            not is_main and (parent.in_furniture or is_furniture),
+            None if is_main or slot == self._layout else furniture,
+            parent.in_article or is_main or tag == "article",
             parent.in_headline or tag == "h1",
             parent.in_link or tag == "a",
             parent.unseen or tag in UNSEEN or is_hidden,

@@ -1,104 +1,22 @@
 """Extract the main text of web pages by removing what the pages of a host repeat."""
 
-from collections import Counter, defaultdict
-from dataclasses import dataclass
-from itertools import compress, count
 from math import ceil
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.llm.batches import map_groups
+from tidemark.llm.boilerplate import BoilerplateRule
 from tidemark.llm.corpus import spare_name, whole_text
-from tidemark.llm.html_blocks import Block, read_blocks
-from tidemark.llm.staging import Staging
-from tidemark.llm.suffix_array import pages_sharing
-
-Page = list[Block]
+from tidemark.llm.staging import Staging, lookup
 
 # The host of a URL, after any scheme, user and "www.".
 HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
 
-
-@dataclass(frozen=True)
-class BoilerplateRule:
-    """When a substring of ``min_tokens`` words and block marks that distinct pages share is boilerplate.
-
-    In a slot of the template that mostly holds such substrings, two pages are enough. Where the articles stand, it
-    must be on ``site_share`` of the pages, and on three at least, so that quotations and republished stories stay.
-    """
-
-    min_tokens: int = 8
-    site_share: float = 0.6
-
-    def __post_init__(self):
-        if self.min_tokens < 1 or not 0 < self.site_share <= 1:
-            raise ValueError("min_tokens must be positive, and site_share above 0 and at most 1")
-
-    def extract(self, htmls: list[str]) -> list[tuple[str, int, int]]:
-        """For pages of one host: the main text, and the words removed as repeats and then for their markup."""
-        slots: dict[tuple, int] = {}
-        pages = [read_blocks(html, slots) for html in htmls]
-        sharing, distinct_pages = self._sharing(pages)
-        template_slots = _template_slots(pages, sharing)
-        site_wide = max(3, ceil(self.site_share * distinct_pages))
-        results = []
-        for page, counts in zip(pages, sharing):
-            unique = self._unique_runs(page, counts, template_slots, site_wide)
-            main = _article(unique)
-            text = " ".join([" ".join(block.words) for block in main])
-            results.append((text, _size(page) - _size(unique), _size(unique) - _size(main)))
-        return results
-
-    def _sharing(self, pages: list[Page]) -> tuple[list[list[np.ndarray]], int]:
-        """By page, block and word, on how many distinct pages a long substring around it is; and how many there are."""
-        numbers = count(1)
-        number_of: dict[str | int, int] = defaultdict(numbers.__next__)
-        start_of: dict[bytes, int] = {}
-        streams, starts, length = [], [], 0
-        for page in pages:
-            tokens: list[str | int] = []
-            for block in page:
-                tokens.append(block.slot)
-                tokens += block.words
-            stream = np.fromiter(map(number_of.__getitem__, tokens), np.int32, len(tokens))
-            starts.append(start_of.setdefault(stream.tobytes(), length))
-            if starts[-1] == length:
-                streams.append(np.append(stream, next(numbers)))
-                length += len(stream) + 1
-        owners = np.repeat(np.arange(len(streams)), [len(stream) for stream in streams])
-        counts = pages_sharing(np.concatenate(streams), owners, self.min_tokens)
-        sharing: list[list[np.ndarray]] = [[] for _ in pages]
-        for page, at, found in zip(pages, starts, sharing):
-            for block in page:
-                found.append(counts[at + 1 : at + 1 + len(block.words)])
-                at += 1 + len(block.words)
-        return sharing, len(streams)
-
-    def _unique_runs(self, page: Page, sharing: list[np.ndarray], template_slots: set[int], site_wide: int) -> Page:
-        rest = [
-            self._without(block, counts >= (2 if block.slot in template_slots else site_wide))
-            for block, counts in zip(page, sharing)
-        ]
-        # If most of the marked article would go, the host's pages are copies of one story.
-        if 2 * _size(_marked_article(rest)) < _size(_marked_article(page)):
-            rest = [block if _is_marked_article(block) else cut for block, cut in zip(page, rest)]
-        return [block for block in rest if block.words]
-
-    def _without(self, block: Block, covered: np.ndarray) -> Block:
-        """Remove a covered block, or its long covered runs. Short ones are a neighbour's repeat reaching in."""
-        total = np.count_nonzero(covered)
-        if total == len(covered):
-            return block._replace(words=[])
-        if total < self.min_tokens:
-            return block
-        keep = np.ones(len(covered), bool)
-        for start, stop in np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2):
-            keep[start:stop] = stop - start < self.min_tokens
-        return block._replace(words=list(compress(block.words, keep)))
+# Beyond this a shuffle's bookkeeping outgrows its data, so each task takes more shards, one after another.
+MAX_TASKS = 200_000
 
 
 def extract_main_text(
@@ -114,7 +32,8 @@ def extract_main_text(
     """Replace each page's HTML by its main ``text``, and count its ``repeated_words`` and ``marked_words``.
 
     A suffix array over the pages of a host finds its boilerplate. What no other page repeats, such as reader comments
-    or the menu of a host's only page, is then removed if the markup names it. Blocks are joined by one space.
+    or the menu of a host's only page, is then removed if the markup names it or puts it outside the article. Blocks
+    are joined by one space.
 
     A large host is dealt by a hash of each row into equal shards of at most about ``shard_pages`` pages and
     ``shard_bytes``, each with its own suffix array. Each is a random sample of the host, so all see its template.
@@ -123,11 +42,15 @@ def extract_main_text(
     host. Pages with the same blocks count as one, and each is returned. See the package for other odd input.
     """
     host, shard, html = (spare_name(pages, name) for name in ("host", "shard", "markup"))
-    added = StructType.fromDDL("text string, repeated_words bigint, marked_words bigint")
     hosted = pages.withColumns({host: host_of(F.col(url_column)), html: whole_text(html_column)})
-    needed = F.ceil(F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length(html)) / shard_bytes))
-    with Staging("large-hosts") as staging:
-        large = staging.result(hosted.groupBy(host).agg(needed.alias(shard)).where(F.col(shard) > 1))
+    size = F.sum(F.octet_length(html))
+    needed = F.ceil(F.greatest(F.count("*") / shard_pages, size / shard_bytes))
+    with Staging("hosts") as staging:
+        hosts = staging.table(hosted.groupBy(host).agg(needed.alias(shard), size.alias("size")))
+        (html_bytes,) = hosts.agg(F.coalesce(F.sum("size"), F.lit(0))).first()
+        large = lookup(staging.result(hosts.where(F.col(shard) > 1).drop("size")), host)
+
+    added = StructType.fromDDL("text string, repeated_words bigint, marked_words bigint")
     number = F.pmod(F.xxhash64(id_column, url_column, html), F.coalesce(shard, F.lit(1)))
     dealt = hosted.join(large, host, "left").withColumn(shard, number).drop(html_column, *added.names)
     schema = StructType([*dealt.drop(host, shard, html).schema, *added])
@@ -137,51 +60,10 @@ def extract_main_text(
         found = map(pa.array, zip(*rule.extract(group[html].to_pylist())))
         return pa.table([*group.drop_columns([host, shard, html]).columns, *found], names)
 
-    return map_groups(dealt, [host, shard], extract, schema)
+    # Parsing costs far more per byte than the work that a session's shuffle partitions are usually sized for.
+    tasks = max(ceil(html_bytes / shard_bytes), pages.sparkSession.sparkContext.defaultParallelism)
+    return map_groups(dealt.repartition(min(tasks, MAX_TASKS), host, shard), [host, shard], extract, schema)
 
 
 def host_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(F.lower(url), HOST, 1), F.lit(""))
-
-
-def _template_slots(pages: list[Page], sharing: list[list[np.ndarray]]) -> set[int]:
-    """The slots whose words are mostly repeats, except those of articles.
-
-    A page that marks no article is taken to have it in that one of its slots where the host has most unique words.
-    """
-    words: Counter[int] = Counter()
-    unique: Counter[int] = Counter()
-    for page, page_counts in zip(pages, sharing):
-        for block, counts in zip(page, page_counts):
-            words[block.slot] += len(counts)
-            unique[block.slot] += np.count_nonzero(counts == 1)
-    template = {slot for slot in words if 2 * unique[slot] <= words[slot]}
-    for page in pages:
-        if marked := _marked_article(page):
-            template -= {block.slot for block in marked}
-        elif open_slots := {block.slot for block in page if not block.in_furniture and not block.is_link}:
-            most = max((unique[slot], words[slot]) for slot in open_slots)
-            template -= {slot for slot in open_slots if (unique[slot], words[slot]) == most}
-    return template
-
-
-def _article(page: Page) -> Page:
-    """The blocks that the markup does not set apart from the article."""
-    rest = [block for block in page if not block.in_furniture]
-    rest = [block for block in rest if block.in_article or block.is_headline or not block.is_link]
-    # Sites also mark teasers as articles, so the mark is believed only if it holds a fair part of the page.
-    if 4 * _size(_marked_article(rest)) >= _size(rest):
-        return [block for block in rest if block.in_article or block.is_headline]
-    return rest
-
-
-def _is_marked_article(block: Block) -> bool:
-    return block.in_article and not block.in_furniture
-
-
-def _marked_article(page: Page) -> Page:
-    return list(filter(_is_marked_article, page))
-
-
-def _size(page: Page) -> int:
-    return sum([len(block.words) for block in page])
