@@ -22,12 +22,12 @@ class SpanRule:
     """Which runs of consecutive sentences are too long to repeat by chance.
 
     A run counts if it has ``sentences`` sentences and ``min_words`` words. One with ``long_words`` words counts
-    however few its sentences are, so that a passage of one or two very long sentences is found too.
+    however few its sentences are, so that a passage of one or two long sentences is found too.
     """
 
     sentences: int = 3
     min_words: int = 20
-    long_words: int = 35
+    long_words: int = 25
 
     def __post_init__(self):
         if min(self.sentences, self.min_words, self.long_words) < 1:
