@@ -37,7 +37,7 @@ def test_the_linear_patterns_match_what_the_plain_ones_match(pieces):
         ("4111111111111112, 378282246310005, 0000 4111111111111111", []),
         ("999.1.2.3.4 192.0.2.255.7", [("ip", "192.0.2.255")]),
         ("+1 (555) 555-0100, +1 555 010, +1234567890123456", [("phone", "+1 (555) 555-0100")]),
-        ("+192.0.2.100 to a@example.com", [("email", "a@example.com"), ("ip", "192.0.2.100"), ("phone", "+192.0.2.100")]),
+        ("+192.0.2.100 to a@b.example", [("email", "a@b.example"), ("ip", "192.0.2.100"), ("phone", "+192.0.2.100")]),
     ],
 )
 def test_matches_that_fail_their_check_are_dropped_and_not_retried(text, expected):

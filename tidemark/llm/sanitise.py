@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.batches import explode_texts, map_batches, per_text, slices
 from tidemark.llm.corpus import Corpus
 from tidemark.llm.personal_data import Span, entity_of, find_identifiers
-from tidemark.llm.staging import Staging
+from tidemark.llm.staging import Staging, shuffle_join
 
 TERM = re.compile(r"\w+")
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
@@ -34,7 +34,7 @@ class DisclosurePolicy:
 
     generalise_at: float = 0.9
     remove_at: float = 1.0
-    min_support: int = 3
+    min_support: int = 2
 
     def __post_init__(self):
         if not 0 < self.generalise_at <= self.remove_at or self.min_support < 1:
@@ -84,7 +84,7 @@ def sanitise(
         contents = explode_texts(scope.texts(), _contents, "entities array<string>, terms array<string>")
         contents = staging.table(contents.withColumn("row", F.monotonically_increasing_id()))
         revealing = staging.table(_revealing_terms(corpus, contents, policy, staging))
-        hits = contents.select("doc", F.explode("terms").alias("term")).join(revealing, "term")
+        hits = shuffle_join(contents.select("doc", F.explode("terms").alias("term")), revealing, "term")
         terms = F.map_from_entries(F.collect_set(F.struct("term", "disclosure")))
         findings = staging.result(hits.groupBy("doc").agg(terms.alias("terms")))
     apply = per_text(policy.apply, f"struct<{text_column}: string, spans: {SPANS_TYPE}>")
@@ -103,8 +103,7 @@ def _revealing_terms(corpus: Corpus, contents: DataFrame, policy: DisclosurePoli
     entities = entities.where(F.col("entity_docs") >= policy.min_support).groupBy("entity_docs", "low", "high")
     entities = staging.table(entities.agg(F.min("entity").alias("entity")).drop("low", "high"))
     pairs = staging.table(
-        mentions.join(entities, "entity")
-        .join(contents.select("row", "terms"), "row")
+        shuffle_join(shuffle_join(mentions, entities, "entity"), contents.select("row", "terms"), "row")
         .select("entity", "entity_docs", F.explode("terms").alias("term"))
         .groupBy("entity", "entity_docs", "term")
         .agg(F.count("*").alias("shared_docs"))
@@ -117,7 +116,7 @@ def _revealing_terms(corpus: Corpus, contents: DataFrame, policy: DisclosurePoli
     information = F.log(F.lit(corpus.rows.count()) / F.col("entity_docs"))
     mutual_information = information + F.log(F.col("shared_docs") / F.col("term_docs"))
     disclosure = F.max(F.try_divide(mutual_information, information)).alias("disclosure")
-    strongest = pairs.join(frequencies, "term").groupBy("term").agg(disclosure)
+    strongest = shuffle_join(pairs, frequencies, "term").groupBy("term").agg(disclosure)
     return strongest.where(F.col("disclosure") >= policy.generalise_at)
 
 
