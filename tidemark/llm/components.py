@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import map_batches
-from tidemark.llm.staging import Staging
+from tidemark.llm.staging import Staging, shuffle_join
 
 LINK_SCHEMA = "node bigint, root bigint"
 LINKS_PER_TASK = 500_000
@@ -74,12 +74,12 @@ def _are_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame, staging: Staging) -> DataFrame:
     """Link the larger neighbours of each node to the smallest of its neighbourhood."""
     least = staging.table(links.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("least")))
-    moved = links.join(least, F.col("root") == F.col("via"), "left")
+    moved = shuffle_join(links, least, F.col("root") == F.col("via"), "left")
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame, staging: Staging) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     least = staging.table(links.groupBy("node").agg(F.min("root").alias("least")))
-    moved = links.join(least, "node").where("root != least").select(F.col("root").alias("node"), "least")
+    moved = shuffle_join(links, least, "node").where("root != least").select(F.col("root").alias("node"), "least")
     return moved.unionByName(least).withColumnRenamed("least", "root").distinct()

@@ -10,14 +10,14 @@ from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from tidemark.llm.batches import map_batches, per_text
 from tidemark.llm.components import LINK_SCHEMA, connected_components, star_links
 from tidemark.llm.corpus import Corpus
-from tidemark.llm.staging import Staging
+from tidemark.llm.staging import Staging, shuffle_join
 
 BITS = 64
 SHINGLES_AT_ONCE = 1 << 15
@@ -71,11 +71,11 @@ class SimHash:
         shared = values.where("count > 1").select("low", "value", F.col("value").alias("other_value"))
         matches = staging.table(shared.unionByName(_one_bit_apart(values)))
         others = blocks.toDF("low", "other_value", "other_block", "other_members")
-        tiles = matches.join(blocks, ["low", "value"]).join(others, ["low", "other_value"])
+        tiles = shuffle_join(shuffle_join(matches, blocks, ["low", "value"]), others, ["low", "other_value"])
         tiles = tiles.where("value != other_value OR block <= other_block").select("members", "other_members")
         return map_batches(tiles.hint("rebalance"), self._verify, LINK_SCHEMA)
 
-    def _segments(self) -> Iterator:
+    def _segments(self) -> Iterator[Column]:
         """Per segment: its bit range, and the fingerprint with all other bits cleared."""
         count = self.max_distance // 2 + 1
         for low, high in pairwise(BITS * number // count for number in range(count + 1)):
@@ -126,8 +126,7 @@ def _one_bit_apart(values: DataFrame) -> DataFrame:
     signature = ["low", "wildcard", F.col("value").bitwiseAND(F.bitwise_not(bit)).alias("rest")]
     is_set = F.col("value").bitwiseAND(bit) != 0
     zeros, ones = variants.where(~is_set).select(*signature), variants.where(is_set).select(*signature)
-    # Spark's size estimate ignores the explosion, and would otherwise broadcast a side many times too large.
-    matched = zeros.join(ones.hint("merge"), ["rest", "wildcard", "low"])
+    matched = shuffle_join(zeros, ones, ["rest", "wildcard", "low"])
     return matched.select("low", F.col("rest").alias("value"), F.col("rest").bitwiseOR(bit).alias("other_value"))
 
 
@@ -138,8 +137,8 @@ def _groups(corpus: Corpus, simhash: SimHash) -> DataFrame:
         prints = staging.table(corpus.texts().select("doc", fingerprint.alias("fingerprint")).distinct())
         distinct = staging.table(prints.groupBy("fingerprint").agg(F.min("doc").alias("first")))
         roots = connected_components(simhash.links(distinct, staging), staging)
-        rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        rooted = shuffle_join(distinct, roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
         keepers = staging.table(rooted.groupBy("root").agg(F.min("first").alias("keeper")))
-        keeper_of = rooted.join(keepers, "root").select("fingerprint", "keeper")
-        return staging.result(prints.join(keeper_of, "fingerprint"))
+        keeper_of = shuffle_join(rooted, keepers, "root").select("fingerprint", "keeper")
+        return staging.result(shuffle_join(prints, keeper_of, "fingerprint"))
