@@ -114,7 +114,9 @@ class OwnFolder(Folder):
         self.create()
 
     def remove(self) -> None:
-        self._hadoop.files.delete(self._hadoop.path(self.path), True)
+        path = self._hadoop.path(self.path)
+        self._hadoop.files.delete(path, True)
+        self._hadoop.files.cancelDeleteOnExit(path)
 
     def remove_file(self, name: str) -> None:
         self._hadoop.files.delete(self._hadoop.path(self.child(name).path), False)
