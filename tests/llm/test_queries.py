@@ -103,6 +103,7 @@ def test_page_texts_are_the_articles(spark, folder):
 
 def test_each_stage_of_the_pipeline_takes_effect_and_keeps_odd_columns(spark, tmp_path):
     texts = {key: f"{paragraph(key)}\n{sentence(key)}" for key in range(40)}
+    texts[39] = "\n".join(paragraph(("long", number)) for number in range(2_000))
     # The junk is made up for the test.
     junk = {key: "!! ".join(words(key, 50)).upper() for key in range(100, 120)}
     copies = {200: texts[0], 201: texts[1].replace("\n", " ")}

@@ -10,13 +10,22 @@ from tidemark.llm.sentence_dedup import remove_repeated_sentences
 from tidemark.llm.staging import Staging
 
 
+def is_gone(table) -> bool:
+    return bool(table.inputFiles()) and not any(Path(urlparse(file).path).exists() for file in table.inputFiles())
+
+
 def test_working_tables_go_even_after_a_failure_and_results_stay():
     with pytest.raises(ConnectionError), Staging("test") as staging:
         working = staging.table(frame("id int", [1]))
         result = staging.result(working)
         raise ConnectionError
-    assert working.inputFiles() and not any(Path(urlparse(file).path).exists() for file in working.inputFiles())
-    assert values(result, "id") == [1]
+    assert is_gone(working) and values(result, "id") == [1]
+
+
+def test_a_chain_of_tables_keeps_only_its_last():
+    with Staging("test") as staging:
+        first = staging.only_table(frame("id int", [1]))
+        assert values(staging.only_table(first), "id") == [1] and is_gone(first)
 
 
 def test_tasks_that_die_and_run_again_change_no_result():

@@ -54,6 +54,13 @@ class Staging:
         self._working.append(scratch_folder(rows.sparkSession, self._label))
         return _write(rows, self._working[-1])
 
+    def only_table(self, rows: DataFrame) -> DataFrame:
+        """Compute rows that take the place of all earlier working tables, and remove those."""
+        latest = self.table(rows)
+        while len(self._working) > 1:
+            self._working.pop(0).remove()
+        return latest
+
     def result(self, rows: DataFrame) -> DataFrame:
         """Compute rows that the operator's lazy result reads. They stay until the application ends."""
         return _write(rows, scratch_folder(rows.sparkSession, self._label))
