@@ -5,6 +5,8 @@ return the columns that they were given, extra ones included. An empty table sta
 empty one; ``tidemark.llm`` says how null and repeated ids are treated.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,11 +71,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = queries.read_table(spark, sf_dir, "documents")
     with Staging("corpus") as staging:
         for _, stage in cleaning:
-            docs = staging.table(stage(spark, docs, sf_dir))
+            docs = staging.only_table(stage(spark, docs, sf_dir))
         docs = staging.result(mixing(spark, docs, sf_dir))
     return encoding(spark, docs, sf_dir)
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a shuffled, tokenized training mix.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    arguments = parser.parse_args()
+    run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), arguments.corpus).write.parquet(arguments.output)
+
+
 def _packed(docs: DataFrame, *inputs: str) -> DataFrame:
     """An operator's input columns, and the rest of the ``row`` where no result column can replace a part of it."""
     return docs.select(*inputs, F.struct("*").withField("text", F.lit("")).alias("row"))
+
+
+if __name__ == "__main__":
+    main()
