@@ -23,7 +23,7 @@ def vocabulary() -> Vocabulary:
 
 def merge_one_at_a_time(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     parts = [word] if word in ranks else [bytes([byte]) for byte in word]
-    while due := [(ranks[left + right], at) for at, (left, right) in enumerate(pairwise(parts)) if left + right in ranks]:
+    while due := [(ranks[pair], at) for at, pair in enumerate(map(b"".join, pairwise(parts))) if pair in ranks]:
         at = min(due)[1]
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     return [ranks[part] for part in parts]

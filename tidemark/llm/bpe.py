@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import count
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -80,10 +81,12 @@ def _shards(batches: Iterable[pa.Array], shard_bytes: int) -> Iterator[list[pa.A
 def _encode_shard(shard: list[pa.Array], vocabulary: Vocabulary, splitter: regex.Pattern) -> Iterator[pa.ListArray]:
     """The id lists of each slice's texts."""
     numbers: dict[str, int] = defaultdict(count().__next__)
-    numbered = [
-        [np.fromiter(map(numbers.__getitem__, splitter.findall(text)), np.int32) for text in texts.to_pylist()]
-        for texts in shard
-    ]
+
+    def word_numbers(text: str) -> np.ndarray:
+        words = map(itemgetter(0), splitter.finditer(text, concurrent=False))
+        return np.fromiter(map(numbers.__getitem__, words), np.int32)
+
+    numbered = [list(map(word_numbers, texts.to_pylist())) for texts in shard]
     words = [word.encode() for word in numbers]
     numbers.clear()
     tokens, starts = MergeReplay(vocabulary, words).run()
