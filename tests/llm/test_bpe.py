@@ -1,6 +1,6 @@
 import random
 import unicodedata
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import pytest
 import tiktoken
@@ -59,6 +59,18 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(vocabulary, shard_byte
         assert row.decoded == (row.text or "").encode()
 
 
+def test_every_code_point_is_split_off_as_tiktoken_does():
+    # Each character stands behind a letter and a digit, and merges with one only if it belongs to the same word.
+    pairs = [bytes([first, byte]) for first in b"a1" for byte in range(256)]
+    ranks = BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)}
+    characters = [chr(code) for code in range(0x110000) if unicodedata.category(chr(code)) != "Cs"]
+    texts = ["".join(f"a{character}\n1{character}\n" for character in part) for part in batched(characters, 4096)]
+    peer = tiktoken.Encoding("peer", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoded = bpe.encode(documents(*enumerate(texts)).repartition(8), Vocabulary(ranks))
+    sizes = by_id(encoded.selectExpr("doc_id", "size(token_ids) AS size"), "size")
+    assert [key for key, text in enumerate(texts) if sizes[key] != len(peer.encode_ordinary(text))] == []
+
+
 def test_lists_that_are_not_all_known_ids_decode_to_null():
     lists = [[104, 300], [], [0xC3], None, [None], [256], [301], [-1]]
     decoded = bpe.decode(frame("doc_id int, token_ids array<int>", *enumerate(lists)), Vocabulary(BYTES | {b"ey": 300}))

@@ -18,6 +18,17 @@ from tidemark.llm.merge_replay import MergeReplay, Vocabulary
 # How the common 50,000-token vocabularies cut a text into the words within which bytes merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers added after Unicode 16, in hexadecimal. To tiktoken they are unassigned, and part words.
+LATER_CODE_POINTS = (
+    "558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959 "
+    "10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 "
+    "16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 "
+    "1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED "
+    "1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"
+)
+LATER_CHARACTER = "[" + regex.sub(r"(\w+) ?", lambda code: chr(int(code[1], 16)), LATER_CODE_POINTS) + "]"
+NEVER_ASSIGNED = "\uffff"
+
 SHARD_BYTES = 12 << 20
 
 
@@ -82,11 +93,10 @@ def _encode_shard(shard: list[pa.Array], vocabulary: Vocabulary, splitter: regex
     """The id lists of each slice's texts."""
     numbers: dict[str, int] = defaultdict(count().__next__)
 
-    def word_numbers(text: str) -> np.ndarray:
-        words = map(itemgetter(0), splitter.finditer(text, concurrent=False))
+    def word_numbers(words: Iterator[str]) -> np.ndarray:
         return np.fromiter(map(numbers.__getitem__, words), np.int32)
 
-    numbered = [list(map(word_numbers, texts.to_pylist())) for texts in shard]
+    numbered = [list(map(word_numbers, _split(texts, splitter))) for texts in shard]
     words = [word.encode() for word in numbers]
     numbers.clear()
     tokens, starts = MergeReplay(vocabulary, words).run()
@@ -98,6 +108,17 @@ def _encode_shard(shard: list[pa.Array], vocabulary: Vocabulary, splitter: regex
         yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
 
 
+def _split(texts: pa.Array, splitter: regex.Pattern) -> Iterator[Iterator[str]]:
+    """The words of each text, cut by the character classes of Unicode 16."""
+    masks = pc.replace_substring_regex(texts, LATER_CHARACTER, NEVER_ASSIGNED)
+    for text, masked in zip(texts.to_pylist(), masks.to_pylist()):
+        matches = splitter.finditer(masked, concurrent=False)
+        if masked == text:
+            yield map(itemgetter(0), matches)
+        else:
+            yield map(text.__getitem__, (slice(*match.span()) for match in matches))
+
+
 def _spellings(vocabulary: Vocabulary) -> pa.Array:
     """The bytes of each id, followed by a null for unknown ones."""
     by_id = {rank: token for token, rank in vocabulary.ranks.items()}
