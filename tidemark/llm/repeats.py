@@ -26,7 +26,9 @@ def repeated_ranges(hashes: DataFrame, occurrences: DataFrame, staging: Staging)
     place = F.struct("doc", "start")
     firsts = staging.table(candidates.groupBy("hash", "proof").agg(F.min(place).alias("first")))
     later = shuffle_join(candidates, firsts, ["hash", "proof"]).where(place != F.col("first"))
-    return later.groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
+    # A set is bounded by the text's length, however many rows repeat the document.
+    cuts = later.groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("cuts"))
+    return cuts.select("doc", F.col("cuts.start").alias("starts"), F.col("cuts.stop").alias("stops"))
 
 
 def cut_ranges(corpus: Corpus, ranges: DataFrame, remove: Callable[[str, list[Range]], str]) -> DataFrame:
