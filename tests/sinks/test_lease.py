@@ -2,6 +2,8 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
+import pytest
+
 from tests.jobs.leads import SPEC, leads, stored
 from tidemark import JdbcWarehouse, Mode, RetryPolicy, sync_table
 from tidemark.runtime.folders import Folder
@@ -30,6 +32,25 @@ def test_the_lease_of_a_killed_job_runs_out(spark, tmp_path):
         assert time.time() >= until
 
 
+@pytest.mark.parametrize("failing_step", ["write_text", "read_text"])
+def test_a_lease_outlives_a_renewal_that_fails(spark, tmp_path, monkeypatch, failing_step):
+    folder, step = Folder(spark, str(tmp_path)), getattr(Folder, failing_step)
+    journal = Journal(folder, "lease.txt")
+
+    def held_until() -> float:
+        return float(journal.read(journal.last_number()).split()[0])
+
+    def fail_once(*arguments) -> None:
+        monkeypatch.setattr(Folder, failing_step, step)
+        raise ConnectionError("the file system is away")
+
+    with Lease(folder, seconds=2.0):
+        monkeypatch.setattr(Folder, failing_step, fail_once)
+        time.sleep(3.2)
+        assert held_until() > time.time()
+    assert held_until() == 0
+
+
 def test_a_run_waits_while_another_uses_the_stage(targets, database, monkeypatch):
     targets = replace(targets, warehouse=JdbcWarehouse(database), retry=RetryPolicy(attempts=1))
     sync_table(leads((1, "a", 1)), SPEC, targets)

@@ -6,6 +6,7 @@ import time
 import uuid
 
 from tidemark.runtime.folders import Folder
+from tidemark.runtime.retry import summarize
 from tidemark.sinks.journal import GaplessJournal
 
 log = logging.getLogger(__name__)
@@ -47,12 +48,18 @@ class Lease:
 
     def _renew(self) -> None:
         while not self._done.wait(self._seconds / 3):
-            if not self._record(until=time.time() + self._seconds):
-                log.warning("%s ran out and was taken by another job", self._path)
-                return
+            try:
+                if not self._record(until=time.time() + self._seconds):
+                    log.warning("%s ran out and was taken by another job", self._path)
+                    return
+            except Exception as error:
+                log.warning("renewing %s failed with %s, and will be tried again", self._path, summarize(error))
 
     def _record(self, until: float) -> bool:
         """Write the record after this holder's last. False if someone else has written it."""
+        # A write that raised may have arrived all the same.
+        while self._journal.has(self._record_no + 1) and self._holder in self._journal.read(self._record_no + 1):
+            self._record_no += 1
         claimed = self._journal.claim(self._record_no + 1, f"{until} {self._holder}\n")
         self._record_no += claimed
         return claimed
