@@ -8,7 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests.helpers import assert_rows, day, frame, values
 from tests.jobs.leads import SPEC, stored
+from tests.sessions import session_settings
 from tidemark import TableSpec, Targets
+from tidemark.runtime.tuning import COMPACT_EVERY_BATCHES
+from tidemark.sinks.lake import LakeTable
 from tidemark.streaming.deliveries import drain, read_deliveries
 from tidemark.streaming.mirror import append_stream, change_stream, upsert_stream
 from tidemark.streaming.progress import progress_stream
@@ -58,6 +61,18 @@ def test_only_a_newer_version_brings_a_deleted_row_back(open_inbox, both_targets
     assert both_targets.lake.table(SPEC.name).version() == version and "gone" not in version.schema.names
 
 
+def test_a_stream_joins_its_small_files_and_forgets_no_delete(spark, open_inbox, both_targets):
+    inbox, table = open_inbox(f"{VERSIONS}, gone boolean"), both_targets.lake.table(SPEC.name)
+    with session_settings(spark, {COMPACT_EVERY_BATCHES.setting: "2"}):
+        writer = change_stream(inbox.stream, "gone", RANKED, both_targets)
+    inbox.deliver(writer, (1, "a", 1, False), (2, "a", 1, False), (3, "a", 1, False), (4, None, 3, True))
+    inbox.deliver(writer, (1, "b", 2, False), (2, None, 3, True))
+    for compacted in (table, LakeTable(both_targets.lake.state(SPEC.name).child("deletes"))):
+        assert (len(compacted.version().parts), compacted.version().superseded) == (1, ())
+    inbox.deliver(writer, (2, "late", 2, False), (3, "b", 2, False), (4, "late", 2, False))
+    assert stored(both_targets) == {1: "b", 3: "b"} and len(table.version().parts) == 2
+
+
 def test_a_stream_of_versions_needs_an_order(open_inbox, targets):
     with pytest.raises(ValueError, match="version_order"):
         upsert_stream(open_inbox(VERSIONS).stream, SPEC, targets)

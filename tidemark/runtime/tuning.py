@@ -29,3 +29,6 @@ MAX_FILE_ROWS = Threshold("spark.tidemark.maxFileRows", 5_000_000)
 
 # Compaction joins small files into files of about this size.
 TARGET_FILE_BYTES = Threshold("spark.tidemark.targetFileBytes", 256 * MIB)
+
+# A stream compacts its tables after this many micro-batches. At 0 it never does.
+COMPACT_EVERY_BATCHES = Threshold("spark.tidemark.compactEveryBatches", 50)

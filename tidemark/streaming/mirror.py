@@ -1,10 +1,11 @@
 """Keep a table current from a stream of row versions, deletes or log rows.
 
 The table itself remembers what it has seen. So no row is ever too late, no state store grows without bound,
-and a micro-batch that is replayed after a failure changes no row.
+and a micro-batch that is replayed after a failure changes no row. Each micro-batch adds small files, which the stream
+joins from time to time, so that it does not get slower as it gets older.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -17,7 +18,8 @@ from tidemark.jobs.targets import Targets
 from tidemark.operators.key_set import KeySet
 from tidemark.operators.merge import MergeRule, latest_per_key, winning_rows
 from tidemark.runtime.retry import until_unraced
-from tidemark.sinks import lake_edits
+from tidemark.runtime.tuning import COMPACT_EVERY_BATCHES
+from tidemark.sinks import lake_edits, upkeep
 from tidemark.sinks.lake import Draft, LakeTable
 from tidemark.sinks.versions import Operation, Version
 from tidemark.spec import TableSpec
@@ -25,6 +27,9 @@ from tidemark.streaming.deliveries import resumable
 
 Edit = Callable[[Draft, DataFrame, MergeRule], Version]
 
+# A stream rewrites a large file only once this share of its rows is superseded, so the cost follows the changes.
+STALE_SHARE = 0.2
+
 
 def upsert_stream(
     stream: DataFrame, spec: TableSpec, targets: Targets, source_types: Mapping[str, str] | None = None
@@ -46,7 +51,7 @@ def change_stream(
     deletes = LakeTable(targets.lake.state(spec.name).child("deletes"))
     flagged = stream.withColumn(is_delete, F.col(is_delete).eqNullSafe(True))
     spec = replace(spec, unhashed_columns=(*spec.unhashed_columns, is_delete))
-    return _writer(flagged, spec, targets, source_types or {}, partial(_apply_events, deletes, is_delete))
+    return _writer(flagged, spec, targets, source_types or {}, partial(_apply_events, deletes, is_delete), [deletes])
 
 
 def append_stream(
@@ -80,10 +85,21 @@ def _apply_events(deletes: LakeTable, is_delete: str, draft: Draft, events: Data
     return lake_edits.apply_patch(draft, upserted, deleted.select(*rule.keys), Operation.UPSERT)
 
 
+def _compact(table: LakeTable, spec: TableSpec) -> Version:
+    with table.draft() as draft:
+        return upkeep.compact(draft, spec.business_keys, max_superseded_share=STALE_SHARE)
+
+
 def _writer(
-    stream: DataFrame, spec: TableSpec, targets: Targets, source_types: Mapping[str, str], edit: Edit
+    stream: DataFrame,
+    spec: TableSpec,
+    targets: Targets,
+    source_types: Mapping[str, str],
+    edit: Edit,
+    side_tables: Sequence[LakeTable] = (),
 ) -> DataStreamWriter:
     table, rule = targets.lake.table(spec.name), spec.merge_rule
+    compact_every = COMPACT_EVERY_BATCHES.of(stream.sparkSession)
 
     def publish(rows: DataFrame) -> Version:
         with table.draft() as draft:
@@ -93,5 +109,8 @@ def _writer(
         rows = prepare(delivery, spec, source_types, targets.audit())
         until_unraced(lambda: publish(rows))
         targets.update_warehouse(spec)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            for grown in (table, *side_tables):
+                until_unraced(partial(_compact, grown, spec))
 
     return resumable(stream.writeStream.foreachBatch(load), targets.lake, spec.name)
