@@ -119,8 +119,9 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit a model to the documents that ``labels`` marks with 0 or 1. The result does not depend on partitioning.
 
-    Of the labelled ids, the ``max_examples`` with the smallest hashes are used. Labels that are null or have a null
-    id are ignored, and several labels of one id are averaged. Without any example, every text scores 0.5.
+    Of the labelled ids, the ``max_examples`` with the smallest hashes give one example each: of several texts the
+    one with the smallest hash, and of several labels the mean. Labels that are null or have a null id are ignored.
+    Without any example, every text scores 0.5.
     """
     marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label"))
     marks = marks.where("id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.avg("label").alias("label"))
@@ -130,7 +131,8 @@ def train_quality_model(
     with Staging("quality-examples") as staging:
         sample = staging.table(present.orderBy(F.xxhash64("id"), "id").limit(max_examples))
         texts = Corpus(docs, id_column, text_column).texts().join(F.broadcast(sample), F.col("doc.id") == F.col("id"))
-        examples = staging.table(texts.select("doc", "label", counts.alias("grams")))
+        chosen = texts.groupBy("id", "label").agg(F.min("doc").alias("doc"), F.min_by("text", "doc").alias("text"))
+        examples = staging.table(chosen.select("doc", "label", counts.alias("grams")))
         # Averaging slows learning down, so examples are split no further than a task's time asks for.
         shards = max(1, ceil(examples.count() / examples_per_shard))
         for epoch in range(epochs):
