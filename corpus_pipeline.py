@@ -14,6 +14,7 @@ from tidemark.llm import bpe, queries
 from tidemark.llm.corpus import spare_name, whole_text
 from tidemark.llm.line_dedup import remove_repeated_lines
 from tidemark.llm.mixing import mix_sources
+from tidemark.llm.resuming import resume_stages
 from tidemark.llm.simhash import drop_near_copies
 from tidemark.llm.staging import Staging
 
@@ -76,12 +77,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return encoding(spark, docs, sf_dir)
 
 
+def resume(spark: SparkSession, sf_dir: str, work_folder: str) -> DataFrame:
+    """``run`` with each stage's documents kept in ``work_folder``, so that a second call skips the finished stages."""
+    *earlier, (_, encoding) = STAGES
+    docs = resume_stages(earlier, queries.read_table(spark, sf_dir, "documents"), sf_dir, work_folder)
+    return encoding(spark, docs, sf_dir)
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into a shuffled, tokenized training mix.")
     parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    parser.add_argument("--work", help="a folder that keeps each stage's result; name it again to resume after a stop")
     arguments = parser.parse_args()
-    run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), arguments.corpus).write.parquet(arguments.output)
+    spark = SparkSession.builder.appName("corpus-pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    tokens = resume(spark, arguments.corpus, arguments.work) if arguments.work else run(spark, arguments.corpus)
+    tokens.write.parquet(arguments.output)
 
 
 def _packed(docs: DataFrame, *inputs: str) -> DataFrame:
