@@ -129,6 +129,8 @@ def test_each_stage_of_the_pipeline_takes_effect_and_keeps_odd_columns(spark, tm
     encoded = corpus_pipeline.run(spark, folder).collect()
     assert sorted((row.doc_id for row in encoded), key=str) == kept["mix_sources"]
     assert all(row.decodes_to_text and row.n_tokens == len(row.token_ids) for row in encoded)
+    resumed = corpus_pipeline.resume(spark, folder, str(tmp_path / "work")).collect()
+    assert sorted(resumed, key=str) == sorted(encoded, key=str)
 
 
 def test_the_pipeline_takes_an_empty_corpus(spark, tmp_path):
