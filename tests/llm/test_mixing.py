@@ -4,6 +4,7 @@ from math import exp, lgamma, log
 from statistics import mean, pvariance
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, frame
 from tidemark.llm.mixing import fixed_weights, mix_sources, poisson_quantile, repetition_rates, tempered_weights
@@ -65,6 +66,16 @@ def test_the_order_is_shuffled_and_depends_on_the_seed_alone(docs):
     assert mean(first[:500]) == pytest.approx(mean(first), rel=0.1)
 
 
+def test_a_row_that_fills_the_table_keeps_its_share_and_is_spread_over_all_tasks(any_scale, spark, docs):
+    repeats = spark.range(6000).selectExpr("-1L AS doc_id", "'logs' AS source", "'same text' AS text")
+    crowded, weights = docs.union(repeats), fixed_weights({"web": 1, "logs": 1})
+    mixed = mix_sources(crowded, weights).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row.source for row in mixed) == pytest.approx({"web": 9000, "logs": 9000}, rel=0.05)
+    tasks = Counter(row.task for row in mixed if row.source == "logs")
+    assert tasks == pytest.approx(dict.fromkeys(range(8), 9000 / 8), rel=0.15)
+    assert [row[:-1] for row in mixed] == [tuple(row) for row in mix_sources(crowded.repartition(3), weights).collect()]
+
+
 def test_no_python_runs_and_the_texts_are_shuffled_once(docs, capsys):
     mix_sources(docs, WEIGHTS).explain()
     plan = capsys.readouterr().out

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import Corpus, spare_name, whole_text
+from tidemark.llm.repeated_rows import number_repeats
 from tidemark.llm.staging import Staging, lookup
 
 # Gives a source's weight, on any scale, from its name and its size.
@@ -64,22 +65,26 @@ def mix_sources(
     """Repeat each document a Poisson number of times at its source's rate, and shuffle all copies together.
 
     Returns a row per copy, with ``copy_no`` from 1, in the order of ``shuffle_key``. Counts and order come from
-    hashes of seed, id and text, so they do not depend on partitioning and are the same when a task is run again.
-    The shares are met in expectation; their relative error falls with the root of a source's copies.
+    hashes of seed, id, text and source, so they do not depend on partitioning and are the same when a task is run
+    again. The shares are met in expectation; their relative error falls with the root of a source's copies.
 
     Rows without a source form a source of their own. Null texts stay null and weigh like empty ones. Repeated rows
-    each get the same number of copies. See the package for other odd input.
+    each draw their own count and places, so that a row which fills much of the table neither upsets the shares nor
+    crowds one task. See the package for other odd input.
     """
     rates = repetition_rates(docs, weights, epochs, source_column=source_column, text_column=text_column)
-    source, rate, draw, count = (spare_name(docs, name) for name in ("rated_source", "rate", "draw", "count"))
+    working = [spare_name(docs, name) for name in ("rated_source", "rate", "repeat", "draw", "count")]
+    source, rate, repeat, draw, count = working
     rates = lookup(rates.select(F.col("source").alias(source), F.col("rate").alias(rate)), source)
-    drawn = docs.withColumn(draw, F.xxhash64(F.lit(seed), Corpus(docs, id_column, text_column).key))
+    identity = F.struct(Corpus(docs, id_column, text_column).key.alias("doc"), F.col(source_column).alias("source"))
     copies = (
-        drawn.join(rates, F.col(source_column).eqNullSafe(F.col(source)))
+        number_repeats(docs, id_column, identity, repeat)
+        .withColumn(draw, F.xxhash64(F.lit(seed), identity, repeat))
+        .join(rates, F.col(source_column).eqNullSafe(F.col(source)))
         .withColumn(count, poisson_quantile(_fraction(F.col(draw)), F.col(rate)))
         .withColumn("copy_no", F.explode(F.array_remove(F.sequence(F.lit(0), count), 0)))
         .withColumn("shuffle_key", _fraction(F.xxhash64(draw, "copy_no")))
-        .drop(source, rate, draw, count)
+        .drop(*working)
     )
     # The keys are uniform, so equal key ranges are balanced and a sort's sampling pass is not needed.
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
