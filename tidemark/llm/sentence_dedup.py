@@ -13,8 +13,12 @@ from tidemark.llm.corpus import Corpus
 from tidemark.llm.repeats import Range, cut_ranges, repeated_ranges
 from tidemark.llm.staging import Staging
 
-# A sentence ends at a line break, a full-width stop, or a stop (and closing quotes) before white space.
-SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])\s*|["'”’»)\]]*\s+)""")
+# A sentence ends at a line break, a full-width stop, or a stop before white space. Other signs may stand between
+# those two, such as closing quotes and the stars of emphasis.
+SENTENCE_END = re.compile(r"[.!?…\n。！？](?:(?<=[\n。！？])\s*|[^\w\s.!?…。！？]*+\s+)")
+
+# The kana and the Han ideographs, which are written without spaces, about two to a word.
+UNSPACED = re.compile(r"[\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff]")
 
 
 @dataclass(frozen=True)
@@ -22,7 +26,8 @@ class SpanRule:
     """Which runs of consecutive sentences are too long to repeat by chance.
 
     A run counts if it has ``sentences`` sentences and ``min_words`` words. One with ``long_words`` words counts
-    however few its sentences are, so that a passage of one or two long sentences is found too.
+    however few its sentences are, so that a passage of one or two long sentences is found too. In Chinese and
+    Japanese, two characters count as a word.
     """
 
     sentences: int = 3
@@ -51,7 +56,8 @@ class SpanRule:
         """The start, stop and two hash halves of every span. White space counts only as a word boundary."""
         edges = sentence_edges(text)
         words = [text[start:stop].split() for start, stop in pairwise(edges)]
-        first, last = self.spans([len(sentence) for sentence in words])
+        count_words = _count_unspaced if not text.isascii() and UNSPACED.search(text) else len
+        first, last = self.spans([count_words(sentence) for sentence in words])
         sentences = [f"{' '.join(sentence)} ".encode() for sentence in words]
         stream, at = b"".join(sentences), offsets_of([len(sentence) for sentence in sentences])
         digests = b"".join([xxh3_128_digest(stream[a:b]) for a, b in zip(at[first].tolist(), at[last].tolist())])
@@ -84,6 +90,10 @@ def remove_repeated_sentences(
     return cut_ranges(corpus, ranges, _remove_sentences)
 
 
+def _count_unspaced(words: list[str]) -> int:
+    return sum(max(1, len(UNSPACED.findall(word)) // 2) for word in words)
+
+
 def _remove_sentences(text: str, cuts: list[Range]) -> str:
     """Of the gaps before and after a cut, the one with more line breaks stays, so that lines do not run together."""
     pieces, done = [], 0
