@@ -1,10 +1,12 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, bag, frame
 from tests.llm.texts import by_id, paragraph, sentence
 from tidemark.llm.boilerplate import BoilerplateRule
 from tidemark.llm.main_text import extract_main_text, host_of
@@ -108,6 +110,23 @@ def test_pages_without_id_url_or_html_are_returned():
     assert_rows(result, (None, None, "", 0, 0), (1, "no url", "", 0, 0), *[(2, None, "text", 0, 0)] * 2)
 
 
+def test_a_page_that_fills_the_table_does_not_swell_its_shard(any_scale):
+    class BoundedRule(BoilerplateRule):
+        def extract(self, htmls):
+            assert len(htmls) <= 64
+            return super().extract(htmls)
+
+    def row(page_id: int | None, key: int, fetch: int) -> tuple:
+        return page_id, f"https://example.com/{page_id}", unmarked_page(key, paragraph(key)), fetch
+
+    cases = [(key, key, 0) for key in range(20)]
+    cases += [(page_id, key, fetch) for page_id, key in [(3, 3), (3, 30), (None, 31)] for fetch in range(100)]
+    pages = frame(f"{SCHEMA}, fetch int", *(row(*case) for case in cases))
+    result = extract_main_text(pages, BoundedRule(), shard_pages=64)
+    expected = Counter((page_id, paragraph(key), fetch) for page_id, key, fetch in cases)
+    assert bag(result, "page_id", "text", "fetch") == expected
+
+
 def test_spellings_of_a_host_agree():
     urls = ["HTTP://WWW.Example.com:80/a?b", "https://user@example.com#top", "example.com/x@y", "//example.com"]
     assert_rows(frame("url string", *zip(urls)).select(host_of(F.col("url"))), *[["example.com"]] * 4)

@@ -1,16 +1,18 @@
 """Extract the main text of web pages by removing what the pages of a host repeat."""
 
+from functools import partial
 from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from tidemark.llm.batches import map_groups
 from tidemark.llm.boilerplate import BoilerplateRule
 from tidemark.llm.corpus import spare_name, whole_text
-from tidemark.llm.staging import Staging, lookup
+from tidemark.llm.repeated_rows import split_by_repeated_id
+from tidemark.llm.staging import Staging, lookup, shuffle_join
 
 # The host of a URL, after any scheme, user and "www.".
 HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
@@ -18,6 +20,8 @@ HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
 # Beyond this a shuffle's bookkeeping outgrows its data, so each task takes more shards, one after another.
 MAX_TASKS = 200_000
 
+ADDED = StructType().add("text", StringType()).add("repeated_words", LongType()).add("marked_words", LongType())
+
 
 def extract_main_text(
     pages: DataFrame,
@@ -37,10 +41,35 @@ def extract_main_text(
 
     A large host is dealt by a hash of each row into equal shards of at most about ``shard_pages`` pages and
     ``shard_bytes``, each with its own suffix array. Each is a random sample of the host, so all see its template.
+    Of rows that repeat id, URL and HTML only one goes to a shard, and the others are joined to its result.
 
     Null or empty HTML gives an empty text, and broken markup is read as far as it goes. Pages without a URL form one
     host. Pages with the same blocks count as one, and each is returned. See the package for other odd input.
     """
+    extract = partial(
+        _extract_by_shard,
+        rule=rule,
+        shard_pages=shard_pages,
+        shard_bytes=shard_bytes,
+        columns=(id_column, url_column, html_column),
+    )
+    page = spare_name(pages, "page")
+    with Staging("repeated-pages") as staging:
+        single, repeated = split_by_repeated_id(pages, id_column, staging)
+        if repeated is None:
+            return extract(single)
+        version = F.xxhash64(url_column, whole_text(html_column))
+        repeated = repeated.withColumn(page, F.struct(F.col(id_column).alias("id"), version.alias("version")))
+        distinct = staging.table(repeated.dropDuplicates([page]))
+        texts = staging.result(extract(single.withColumn(page, F.lit(None)).union(distinct)))
+    restored = shuffle_join(repeated.drop(html_column, *ADDED.names), texts.select(page, *ADDED.names), page)
+    return texts.where(F.col(page).isNull()).drop(page).union(restored.drop(page))
+
+
+def _extract_by_shard(
+    pages: DataFrame, rule: BoilerplateRule, shard_pages: int, shard_bytes: int, columns: tuple[str, str, str]
+) -> DataFrame:
+    id_column, url_column, html_column = columns
     host, shard, html = (spare_name(pages, name) for name in ("host", "shard", "markup"))
     hosted = pages.withColumns({host: host_of(F.col(url_column)), html: whole_text(html_column)})
     size = F.sum(F.octet_length(html))
@@ -50,10 +79,9 @@ def extract_main_text(
         (html_bytes,) = hosts.agg(F.coalesce(F.sum("size"), F.lit(0))).first()
         large = lookup(staging.result(hosts.where(F.col(shard) > 1).drop("size")), host)
 
-    added = StructType.fromDDL("text string, repeated_words bigint, marked_words bigint")
     number = F.pmod(F.xxhash64(id_column, url_column, html), F.coalesce(shard, F.lit(1)))
-    dealt = hosted.join(large, host, "left").withColumn(shard, number).drop(html_column, *added.names)
-    schema = StructType([*dealt.drop(host, shard, html).schema, *added])
+    dealt = hosted.join(large, host, "left").withColumn(shard, number).drop(html_column, *ADDED.names)
+    schema = StructType([*dealt.drop(host, shard, html).schema, *ADDED])
     names = schema.names
 
     def extract(group: pa.Table) -> pa.Table:
