@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, bag, frame
 from tests.llm.texts import by_id, paragraph, sentence
+from tests.sessions import session_settings
 from tidemark.llm.boilerplate import BoilerplateRule
 from tidemark.llm.main_text import extract_main_text, host_of
 from tidemark.llm.suffix_array import pages_sharing
@@ -127,6 +128,22 @@ def test_a_page_that_fills_the_table_does_not_swell_its_shard(any_scale):
     assert bag(result, "page_id", "text", "fetch") == expected
 
 
+@pytest.mark.parametrize("large_types", ["false", "true"])
+def test_times_and_nested_columns_pass_through_in_any_zone(spark, large_types):
+    extra = {
+        "fetched_at": "timestamp'2024-11-03 01:30:00-05:00'",
+        "visits": "array(named_struct('at', timestamp'2024-01-01 12:00:00Z'))",
+        "headers": "map('server', 'any')",
+        "meta": "parse_json('[1]')",
+        "nothing": "null",
+    }
+    zone = {"spark.sql.session.timeZone": "America/New_York"}
+    with session_settings(spark, zone | {"spark.sql.execution.arrow.useLargeVarTypes": large_types}):
+        pages = frame(SCHEMA, (1, None, "<p>text</p>")).withColumns({name: F.expr(sql) for name, sql in extra.items()})
+        as_texts = [F.col(name).cast("string") for name in extra]
+        assert bag(extract_main_text(pages), *as_texts) == bag(pages, *as_texts)
+
+
 def test_spellings_of_a_host_agree():
     urls = ["HTTP://WWW.Example.com:80/a?b", "https://user@example.com#top", "example.com/x@y", "//example.com"]
     assert_rows(frame("url string", *zip(urls)).select(host_of(F.col("url"))), *[["example.com"]] * 4)

@@ -28,14 +28,16 @@ def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -
     return rows.mapInArrow(function, schema)
 
 
-def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable, schema: StructType | str) -> DataFrame:
+def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable, schema: StructType) -> DataFrame:
     """``applyInArrow`` for a function that needs this package. The caller must bound the size of the groups."""
     ship_package(rows.sparkSession)
     # Spark looks the columns up by name without quoting it, so they travel under their positions.
     names = rows.columns
     numbered = rows.toDF(*(f"_{position}" for position in range(len(names))))
     groups = numbered.groupBy(*(f"_{names.index(key)}" for key in keys))
-    return groups.applyInArrow(lambda group: function(group.rename_columns(names)), schema)
+    # Times arrive in the session's zone, but are taken back only in UTC.
+    returned = to_arrow_schema(schema)
+    return groups.applyInArrow(lambda group: function(group.rename_columns(names)).cast(returned), schema)
 
 
 def runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
