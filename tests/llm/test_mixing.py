@@ -76,6 +76,12 @@ def test_a_row_that_fills_the_table_keeps_its_share_and_is_spread_over_all_tasks
     assert [row[:-1] for row in mixed] == [tuple(row) for row in mix_sources(crowded.repartition(3), weights).collect()]
 
 
+def test_a_large_mix_gets_more_partitions_and_keeps_its_order(docs):
+    mixed = mix_sources(docs, WEIGHTS, epochs=2, partition_size=10_000)
+    assert mixed.select(F.spark_partition_id()).distinct().count() == 24
+    assert mixed.collect() == mix_sources(docs, WEIGHTS, epochs=2).collect()
+
+
 def test_no_python_runs_and_the_texts_are_shuffled_once(docs, capsys):
     mix_sources(docs, WEIGHTS).explain()
     plan = capsys.readouterr().out

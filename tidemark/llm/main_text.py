@@ -1,7 +1,6 @@
 """Extract the main text of web pages by removing what the pages of a host repeat."""
 
 from functools import partial
-from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,14 +11,11 @@ from tidemark.llm.batches import map_groups
 from tidemark.llm.boilerplate import BoilerplateRule
 from tidemark.llm.corpus import spare_name, whole_text
 from tidemark.llm.repeated_rows import split_by_repeated_id
-from tidemark.llm.staging import Staging, lookup, shuffle_join
+from tidemark.llm.staging import Staging, lookup, shuffle_join, task_count
 
 # The host of a URL, after any scheme, user and "www.".
 HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
 
-# Beyond this a shuffle's bookkeeping outgrows its data, so each task takes more shards, one after another.
-MAX_TASKS = 200_000
-
 ADDED = StructType().add("text", StringType()).add("repeated_words", LongType()).add("marked_words", LongType())
 
 
@@ -89,8 +85,8 @@ def _extract_by_shard(
         return pa.table([*group.drop_columns([host, shard, html]).columns, *found], names)
 
     # Parsing costs far more per byte than the work that a session's shuffle partitions are usually sized for.
-    tasks = max(ceil(html_bytes / shard_bytes), pages.sparkSession.sparkContext.defaultParallelism)
-    return map_groups(dealt.repartition(min(tasks, MAX_TASKS), host, shard), [host, shard], extract, schema)
+    tasks = task_count(html_bytes, shard_bytes, pages.sparkSession.sparkContext.defaultParallelism)
+    return map_groups(dealt.repartition(tasks, host, shard), [host, shard], extract, schema)
 
 
 def host_of(url: Column) -> Column:

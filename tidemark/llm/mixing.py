@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import Corpus, spare_name, whole_text
 from tidemark.llm.repeated_rows import number_repeats
-from tidemark.llm.staging import Staging, lookup
+from tidemark.llm.staging import Staging, lookup, task_count
 
 # Gives a source's weight, on any scale, from its name and its size.
 Weights = Callable[[Column, Column], Column]
@@ -58,6 +58,7 @@ def mix_sources(
     epochs: float = 1.0,
     seed: int = 0,
     *,
+    partition_size: int = 256 << 20,
     id_column: str = "doc_id",
     source_column: str = "source",
     text_column: str = "text",
@@ -67,12 +68,14 @@ def mix_sources(
     Returns a row per copy, with ``copy_no`` from 1, in the order of ``shuffle_key``. Counts and order come from
     hashes of seed, id, text and source, so they do not depend on partitioning and are the same when a task is run
     again. The shares are met in expectation; their relative error falls with the root of a source's copies.
+    A mix that outgrows the session's shuffle partitions gets more, of about ``partition_size`` characters each.
 
     Rows without a source form a source of their own. Null texts stay null and weigh like empty ones. Repeated rows
     each draw their own count and places, so that a row which fills much of the table neither upsets the shares nor
     crowds one task. See the package for other odd input.
     """
     rates = repetition_rates(docs, weights, epochs, source_column=source_column, text_column=text_column)
+    (mix_size,) = rates.agg(F.sum(F.col("size") * F.col("rate"))).first()
     working = [spare_name(docs, name) for name in ("rated_source", "rate", "repeat", "draw", "count")]
     source, rate, repeat, draw, count = working
     rates = lookup(rates.select(F.col("source").alias(source), F.col("rate").alias(rate)), source)
@@ -87,7 +90,8 @@ def mix_sources(
         .drop(*working)
     )
     # The keys are uniform, so equal key ranges are balanced and a sort's sampling pass is not needed.
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    usual_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = task_count(mix_size or 0, partition_size, usual_partitions)
     partition = F.floor(F.col("shuffle_key") * partitions).cast("int")
     return copies.repartitionById(partitions, partition).sortWithinPartitions("shuffle_key")
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,14 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 # What a broadcast hash table spends per row on top of the key's own bytes.
 BYTES_PER_LOOKUP_ROW = 96
 
+# Beyond this a shuffle's bookkeeping outgrows its data, so each task takes more work instead.
+MAX_TASKS = 200_000
+
+
+def task_count(size: float, size_per_task: int, at_least: int) -> int:
+    """How many tasks a shuffle needs whose partitions Spark cannot resize by itself."""
+    return max(min(ceil(size / size_per_task), MAX_TASKS), at_least)
+
 
 def shuffle_join(left: DataFrame, right: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
     """Join two tables that both grow with the corpus, by the same plan at every size.
