@@ -1,6 +1,7 @@
 """Run Python on Arrow batches, a slice of bounded size at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import chain, pairwise
 
 import numpy as np
@@ -12,10 +13,16 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from tidemark.llm.shipping import ship_package
+from tidemark.llm.staging import session_setting
 
 SLICE_BYTES = 1 << 20
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs inside a ``with`` block send Python batches of one slice, for rows that grow on the way."""
+    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(SLICE_BYTES))
+
+
 def batch_udf(function: Callable, returns: DataType | str) -> Callable[..., Column]:
     """``arrow_udf`` for a function that needs this package."""
     ship_package(SparkSession.active())

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import map_batches, per_text
+from tidemark.llm.batches import map_batches, per_text, small_batches
 from tidemark.llm.corpus import Corpus, whole_text
 from tidemark.llm.staging import Staging, shuffle_join
 
@@ -128,7 +128,7 @@ def train_quality_model(
     present = shuffle_join(marks, docs.select(F.col(id_column).alias("id")).distinct(), "id", "left_semi")
     counts = per_text(hasher.counts, "struct<features: array<int>, counts: array<int>>")(F.col("text").cast("binary"))
     state = np.zeros((2, hasher.size))
-    with Staging("quality-examples") as staging:
+    with Staging("quality-examples") as staging, small_batches(docs.sparkSession):
         sample = staging.table(present.orderBy(F.xxhash64("id"), "id").limit(max_examples))
         texts = Corpus(docs, id_column, text_column).texts().join(F.broadcast(sample), F.col("doc.id") == F.col("id"))
         chosen = texts.groupBy("id", "label").agg(F.min("doc").alias("doc"), F.min_by("text", "doc").alias("text"))

@@ -76,19 +76,20 @@ class Staging:
 
 
 def _write(rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    with _freeing_shuffles(rows.sparkSession):
+    # Spark then frees the write's shuffle files when it ends, and not at some later garbage collection.
+    with session_setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
         rows.write.parquet(folder.path, mode="append", compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(folder.path))
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a write's shuffle files when it ends, and not at some later garbage collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the jobs that run inside the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        # If it was on already, that may be another thread's doing, and is that thread's to undo.
-        if before != "true":
-            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        # If it had the value already, that may be another thread's doing, and is that thread's to undo.
+        if before != value:
+            spark.conf.set(name, before)
