@@ -59,7 +59,7 @@ def test_fingerprints_are_written_in_hexadecimal(spark, folder, texts):
 
 def test_personal_data_is_listed_by_kind_and_then_by_place(spark, tmp_path):
     # The addresses are made up for the test.
-    rows = [*((key, "😀 192.0.2.1 Zelda a@example.com") for key in range(3)), (3, None)]
+    rows = [*((key, f"😀 192.0.2.{key} Zelda a@example.com") for key in range(3)), (3, None)]
     found = queries.personal_data(spark, write_corpus(tmp_path, frame("doc_id bigint, text string", *rows)))
     base = "email:18:31,ip:2:11"
     assert bag(found.drop("doc_id")) == {

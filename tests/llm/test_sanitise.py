@@ -55,17 +55,23 @@ def test_terms_are_removed_generalised_or_kept_by_what_they_disclose():
         (2, "The oboist ZELDA, Z@example.com, Oakvale"),
         (3, "the oboist zelda <z@example.com> +192.0.2.100"),
     ]
-    docs = documents(*mentions, (4, "the oboist"), (5, None), *((key, "the rest") for key in range(6, 400)))
+    docs = documents(*mentions, (4, "the oboist"), (5, None), *((key, f"the rest {key}") for key in range(6, 400)))
     texts = by_id(sanitise(docs), "text")
     assert [texts[key] for key in range(1, 7)] == [
         " the [WORD]: [EMAIL]",
         "The [WORD] , [EMAIL], Oakvale",
         "the [WORD]  <[EMAIL]> [PHONE]",
-        "the oboist",
+        "the [WORD]",
         "",
-        "the rest",
+        "the rest 6",
     ]
-    assert by_id(sanitise(docs, everywhere=True), "text")[4] == "the [WORD]"
+
+
+def test_a_name_goes_from_a_text_without_identifier_but_copies_are_no_evidence(any_scale):
+    texts = ["Quillon: q@example.com", "q@example.com is Quillon", "Ask Quillon", "a walrus"]
+    texts += ["walrus w@example.com"] * 2 + [f"this is page {key}" for key in range(400)]
+    found = by_id(sanitise(documents(*enumerate(texts))), "text")
+    assert [found[key] for key in range(2, 6)] == ["Ask [NAME]", "a walrus", "walrus [EMAIL]", "walrus [EMAIL]"]
 
 
 def test_the_spans_are_those_of_computing_every_disclosure(any_scale):
@@ -76,12 +82,14 @@ def test_the_spans_are_those_of_computing_every_disclosure(any_scale):
         hints = [f"hint{person}{chance.randrange(3)}" for person in [*people, chance.randrange(8)]]
         corpus.append(([f"{person}.{twin}.0.0" for person in people for twin in (0, 1)], hints))
     corpus += corpus[:5]
+    distinct = {(tuple(entities), tuple(terms)) for entities, terms in corpus}
+    total = len(distinct)
 
     def disclosure(term: str, entity: str) -> float:
-        both = sum(entity in entities and term in terms for entities, terms in corpus)
-        with_entity = sum(entity in entities for entities, _ in corpus)
-        with_term = sum(term in terms for _, terms in corpus)
-        return log(both * len(corpus) / with_entity / with_term) / log(len(corpus) / with_entity) if both >= 2 else 0
+        both = sum(entity in entities and term in terms for entities, terms in distinct)
+        with_entity = sum(entity in entities for entities, _ in distinct)
+        with_term = sum(term in terms for _, terms in distinct)
+        return log(both * total / with_entity / with_term) / log(total / with_entity) if both >= 2 else 0
 
     pairs = {(term, entity) for entities, terms in corpus for term in terms for entity in entities}
     revealing = {term for term, entity in pairs if disclosure(term, entity) >= 0.6}
@@ -89,7 +97,7 @@ def test_the_spans_are_those_of_computing_every_disclosure(any_scale):
     texts = [", ".join(terms + entities) for entities, terms in corpus]
     for key, spans in by_id(sanitise(documents(*enumerate(texts)), policy), "spans").items():
         entities, terms = corpus[key]
-        expected = entities + [term for term in terms if entities and term in revealing]
+        expected = entities + [term for term in terms if term in revealing]
         assert [texts[key][span.start : span.end] for span in spans] == expected
 
 

@@ -1,12 +1,12 @@
 """Mask personal identifiers, and the terms from which the corpus lets a reader infer them.
 
 Following Sánchez and Batet (2016), a term t discloses the share PMI(c; t) / IC(c) of an entity c: what t tells about
-c, over all there is to tell. Probabilities are shares of documents. At 1, t never occurs without c.
+c, over all there is to tell. Probabilities are shares of distinct texts. At 1, t never occurs without c.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import explode_texts, map_batches, per_text, slices
-from tidemark.llm.corpus import Corpus
+from tidemark.llm.corpus import Corpus, with_fields
 from tidemark.llm.personal_data import Span, entity_of, find_identifiers
-from tidemark.llm.staging import Staging, shuffle_join
+from tidemark.llm.repeated_rows import split_by_repeated_id
+from tidemark.llm.staging import BYTES_PER_LOOKUP_ROW, Staging, shuffle_join
+from tidemark.runtime.tuning import BROADCAST_BYTES
 
 TERM = re.compile(r"\w+")
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
@@ -29,7 +31,7 @@ TERMS_PER_FLUSH = 500_000
 class DisclosurePolicy:
     """A term that discloses ``generalise_at`` of some entity is replaced by its class, and at ``remove_at`` removed.
 
-    It must have met the entity in ``min_support`` documents, since any rare word meets something once.
+    It must have met the entity in ``min_support`` distinct texts, since any rare word meets something once.
     """
 
     generalise_at: float = 0.9
@@ -40,9 +42,9 @@ class DisclosurePolicy:
         if not 0 < self.generalise_at <= self.remove_at or self.min_support < 1:
             raise ValueError("expected 0 < generalise_at <= remove_at, and a positive min_support")
 
-    def apply(self, text: str, revealing: list[tuple[str, float]] | None) -> tuple[str, list[Span]]:
+    def apply(self, text: str, disclosure: Mapping[str, float]) -> tuple[str, list[Span]]:
         """The sanitised text, and the spans of the original that were replaced."""
-        disclosure, spans = dict(revealing or ()), find_identifiers(text)
+        spans = find_identifiers(text)
         masks = {span: f"[{span.kind.upper()}]" for span in spans}
         taken = bytearray(len(text))
         for span in spans:
@@ -63,43 +65,49 @@ def sanitise(
     docs: DataFrame,
     policy: DisclosurePolicy = DisclosurePolicy(),
     *,
-    everywhere: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Replace identifiers by their kind, and generalise or remove the terms that disclose one.
 
     Returns every row with its text sanitised and ``spans``: the kind, start and end, in characters of the original,
-    of its e-mail addresses, IP addresses, cards, phones and then terms. All documents count in the statistics. Terms
-    are changed only in documents that hold an identifier, and only those are shuffled, unless ``everywhere`` is set.
+    of its e-mail addresses, IP addresses, cards, phones and then terms. A revealing term is changed in every document,
+    whether or not that holds an identifier.
 
-    A null text comes back empty and without spans. Each repeated row counts as a document. An entity that every
-    document names cannot be disclosed. See the package for other odd input.
+    A null text comes back empty and without spans. Copies of a text count once, as they are no further evidence. An
+    entity that every text names cannot be disclosed. See the package for other odd input.
     """
     corpus = Corpus(docs, id_column, text_column)
-    has_identifier = per_text(lambda text: bool(find_identifiers(text)), "boolean")(corpus.text)
-    in_scope = F.lit(True) if everywhere else has_identifier
+    returns = f"struct<{text_column}: string, spans: {SPANS_TYPE}>"
     with Staging("disclosure") as staging:
-        scope = corpus if everywhere else Corpus(staging.result(docs.where(in_scope)), id_column, text_column)
-        contents = explode_texts(scope.texts(), _contents, "entities array<string>, terms array<string>")
-        contents = staging.table(contents.withColumn("row", F.monotonically_increasing_id()))
-        revealing = staging.table(_revealing_terms(corpus, contents, policy, staging))
-        hits = shuffle_join(contents.select("doc", F.explode("terms").alias("term")), revealing, "term")
-        terms = F.map_from_entries(F.collect_set(F.struct("term", "disclosure")))
-        findings = staging.result(hits.groupBy("doc").agg(terms.alias("terms")))
-    apply = per_text(policy.apply, f"struct<{text_column}: string, spans: {SPANS_TYPE}>")
-    changed = scope.annotate(findings, lambda found: apply(corpus.text, found.terms))
-    clean = docs.where(~in_scope).withColumns({text_column: corpus.text, "spans": F.array().cast(SPANS_TYPE)})
-    return changed.union(clean)
-
-
-def _revealing_terms(corpus: Corpus, contents: DataFrame, policy: DisclosurePolicy, staging: Staging) -> DataFrame:
+        revealing = staging.table(_revealing_terms(_distinct_texts(corpus, staging), policy, staging))
+        (size,) = revealing.agg(F.sum(F.octet_length("term") + BYTES_PER_LOOKUP_ROW)).first()
+        if (size or 0) <= BROADCAST_BYTES.of(docs.sparkSession):
+            shared = docs.sparkSession.sparkContext.broadcast(dict(revealing.collect()))
+            apply = per_text(lambda text: policy.apply(text, shared.value), returns)
+            return with_fields(docs, apply(corpus.text))
+        terms = explode_texts(corpus.texts(), lambda text: [list(_terms(text))], "term string")
+        by_term = F.map_from_entries(F.collect_set(F.struct("term", "disclosure")))
+        findings = staging.result(shuffle_join(terms, revealing, "term").groupBy("doc").agg(by_term.alias("terms")))
+    apply = per_text(lambda text, found: policy.apply(text, dict(found or ())), returns)
+    return corpus.annotate(findings, lambda found: apply(corpus.text, found.terms))
+
+
+def _distinct_texts(corpus: Corpus, staging: Staging) -> DataFrame:
+    """Each ``text`` once, with its digest as ``row``."""
+    texts = corpus.texts().select(F.sha2("text", 256).alias("row"), "text")
+    single, copied = split_by_repeated_id(texts, "row", staging)
+    return single if copied is None else single.union(staging.table(copied.dropDuplicates(["row"])))
+
+
+def _revealing_terms(texts: DataFrame, policy: DisclosurePolicy, staging: Staging) -> DataFrame:
     """Each ``term`` that reaches the policy's lower threshold, with its greatest ``disclosure``."""
+    contents = staging.table(explode_texts(texts, _contents, "entities array<string>, terms array<string>"))
     mentions = contents.select("row", F.explode("entities").alias("entity"))
     row_set = [F.bit_xor(F.xxhash64(F.lit(half), "row")).alias(half) for half in ("low", "high")]
     entities = mentions.groupBy("entity").agg(F.count("*").alias("entity_docs"), *row_set)
     # Entities named by the very same documents have the same statistics, so one stands for all. Otherwise a few
-    # copies of an address list would pair each of its addresses with each of its words.
+    # versions of an address list would pair each of its addresses with each of its words.
     entities = entities.where(F.col("entity_docs") >= policy.min_support).groupBy("entity_docs", "low", "high")
     entities = staging.table(entities.agg(F.min("entity").alias("entity")).drop("low", "high"))
     pairs = staging.table(
@@ -111,9 +119,9 @@ def _revealing_terms(corpus: Corpus, contents: DataFrame, policy: DisclosurePoli
         .groupBy("term", "entity_docs")
         .agg(F.max("shared_docs").alias("shared_docs"))
     )
-    counts = map_batches(corpus.texts().select("text"), _count_terms, "term string, docs bigint")
+    counts = map_batches(texts.select("text"), _count_terms, "term string, docs bigint")
     frequencies = counts.groupBy("term").agg(F.sum("docs").alias("term_docs"))
-    information = F.log(F.lit(corpus.rows.count()) / F.col("entity_docs"))
+    information = F.log(F.lit(texts.count()) / F.col("entity_docs"))
     mutual_information = information + F.log(F.col("shared_docs") / F.col("term_docs"))
     disclosure = F.max(F.try_divide(mutual_information, information)).alias("disclosure")
     strongest = shuffle_join(pairs, frequencies, "term").groupBy("term").agg(disclosure)
@@ -125,7 +133,8 @@ def _terms(text: str) -> set[str]:
 
 
 def _contents(text: str) -> tuple[list[list[str]], list[list[str]]]:
-    return [list({entity_of(text, span) for span in find_identifiers(text)})], [list(_terms(text))]
+    entities = {entity_of(text, span) for span in find_identifiers(text)}
+    return ([list(entities)], [list(_terms(text))]) if entities else ([], [])
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
