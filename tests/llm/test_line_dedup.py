@@ -15,14 +15,18 @@ def lines(seed: object, count: int) -> list[str]:
 def brute_force(texts: list[str], chunker: LineChunker) -> list[str]:
     seen, kept = set(), []
     for text in texts:
-        chunks = [chunk for chunk in dict.fromkeys(chunker.occurrences(text)[3]) if chunk not in seen]
-        seen.update(chunks)
-        kept.append(b"\n".join(chunks).decode())
+        own, repeated = text.split("\n"), set()
+        for first in range(len(own)):
+            for last in range(first + chunker.min_lines, len(own) + 1):
+                if tuple(own[first:last]) in seen:
+                    repeated.update(range(first, last))
+                seen.add(tuple(own[first:last]))
+        kept.append("\n".join(line for number, line in enumerate(own) if number not in repeated))
     return kept
 
 
 @pytest.mark.parametrize("collide", [False, True], ids=["real hash", "all hashes equal"])
-def test_only_chunks_with_the_bytes_of_an_earlier_one_go(collide):
+def test_only_blocks_with_the_bytes_of_an_earlier_one_go(collide):
     class CollidingChunker(LineChunker):
         def chunk_hash(self, content: bytes) -> int:
             return 0
@@ -41,7 +45,16 @@ def test_a_block_is_found_however_many_lines_precede_it(any_scale):
     for key, text in by_id(remove_repeated_lines(docs), "text").items():
         left = text.split("\n")
         assert [line for line in left if line not in block] == own[key]
-        assert len(left) - len(own[key]) == 60 if key == 1 else len(left) - len(own[key]) <= 15
+        assert len(left) - len(own[key]) == (60 if key == 1 else 0)
+
+
+def test_a_short_block_between_different_lines_goes_whole(any_scale):
+    texts, expected = {}, {}
+    for key in range(40):
+        before, after = lines(("before", key), key % 3 + 1), lines(("after", key), 2)
+        texts[key] = "\n".join(before + lines(("block", key % 20), 2 + key % 4) + after)
+        expected[key] = texts[key] if key < 20 else "\n".join(before + after)
+    assert by_id(remove_repeated_lines(documents(*texts.items())), "text") == expected
 
 
 def test_chunks_cover_all_lines_and_keep_within_their_bounds():

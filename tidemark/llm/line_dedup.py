@@ -1,16 +1,17 @@
-"""Remove repeated blocks of lines, found by content-defined chunking."""
+"""Remove repeated blocks of lines, found by content-defined chunking and by a window that slides over the cuts."""
 
 import re
 from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tidemark.llm.batches import explode_texts
+from tidemark.llm.batches import explode_texts, per_text, small_batches
 from tidemark.llm.corpus import Corpus
-from tidemark.llm.repeats import Range, cut_ranges, repeated_ranges
-from tidemark.llm.staging import Staging
+from tidemark.llm.repeats import Range, cut_ranges, later_ranges, with_repeated_hash
+from tidemark.llm.staging import Staging, shuffle_join
 
 # Modulus and base of the rolling hash.
 PRIME = (1 << 61) - 1
@@ -21,7 +22,7 @@ LAST_LINE_BREAK = re.compile(r"\r?\n\Z")
 
 @dataclass(frozen=True)
 class LineChunker:
-    """Cuts a text where its content says so, so that a block is cut alike wherever in a text it stands.
+    """Cuts a text where its content says so, so that the inside of a long block is cut alike wherever it stands.
 
     A chunk ends after a line if the rolling hash of the last ``window`` lines is divisible by ``divisor``, but not
     before ``min_lines`` lines, and at ``max_lines`` at the latest. A shorter rest joins the last chunk. Blank lines
@@ -51,7 +52,11 @@ class LineChunker:
         return [*edges, len(line_hashes)]
 
     def occurrences(self, text: str) -> tuple[list[int], list[int], list[int], list[bytes]]:
-        """Start, stop, hash and bytes of every chunk. Its range includes the line breaks after it; its bytes do not."""
+        """Start, stop, hash and bytes of every chunk, and of every run of ``min_lines`` lines.
+
+        The cuts near a block's ends depend on the lines around it, so only the runs find all of it. A range includes
+        the line breaks after it; its bytes do not.
+        """
         starts, ends, line_hashes, at = [], [], [], 0
         for line in text.split("\n"):
             if line and not line.isspace():
@@ -61,10 +66,11 @@ class LineChunker:
                 line_hashes.append(xxh3_64_intdigest(body.encode()))
             at += len(line) + 1
         starts.append(len(text))
-        edges = self.boundaries(line_hashes)
-        contents = [text[starts[first] : ends[last - 1]].encode() for first, last in pairwise(edges)]
-        places = [starts[edge] for edge in edges]
-        return places[:-1], places[1:], [self.chunk_hash(content) for content in contents], contents
+        runs = ((last - self.min_lines, last) for last in range(self.min_lines, len(ends) + 1))
+        blocks = sorted({*pairwise(self.boundaries(line_hashes)), *runs})
+        contents = [text[starts[first] : ends[last - 1]].encode() for first, last in blocks]
+        hashes = [self.chunk_hash(content) for content in contents]
+        return [starts[first] for first, _ in blocks], [starts[last] for _, last in blocks], hashes, contents
 
     def chunk_hash(self, content: bytes) -> int:
         return xxh3_64_intdigest(content) - (1 << 63)
@@ -73,23 +79,38 @@ class LineChunker:
 def remove_repeated_lines(
     docs: DataFrame, chunker: LineChunker = LineChunker(), *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Remove every chunk of lines whose bytes occur as a chunk earlier in the corpus, by id and then by position.
+    """Remove every block of ``min_lines`` lines or more whose bytes occur earlier, by id and then by position.
 
     Hashes only nominate candidates, so a collision removes nothing. Returns every row, with its text cut, ``n_cuts``
-    and ``removed_chars``. A line that repeats on its own, between different neighbours, stays.
+    and ``removed_chars``. A line that repeats on its own, between different neighbours, stays, and so does the
+    first occurrence of every line.
 
     A null text comes back empty, a text of fewer than ``min_lines`` lines unchanged, and a later copy of any other
     text empty. Rows that repeat id and text are one document and do not cut each other. See the package for other
     odd input.
     """
     corpus = Corpus(docs, id_column, text_column)
-    hashes = explode_texts(corpus.texts().select("text"), lambda text: [chunker.occurrences(text)[2]], "hash bigint")
-    chunks = explode_texts(corpus.texts(), chunker.occurrences, "start int, stop int, hash bigint, proof binary")
-    with Staging("line-chunks") as staging:
-        ranges = staging.result(repeated_ranges(hashes, chunks, staging))
+    with Staging("line-chunks") as staging, small_batches(docs.sparkSession):
+        ranges = staging.result(later_ranges(_candidates(corpus, chunker, staging), staging))
     return cut_ranges(corpus, ranges, _remove_lines)
 
 
+def _candidates(corpus: Corpus, chunker: LineChunker, staging: Staging) -> DataFrame:
+    """The occurrences whose hash repeats. Occurrences overlap, so only these get their bytes, after the join."""
+
+    def prove(text: str, hashes: list[int]) -> list[tuple[int, int, int, bytes]]:
+        wanted = set(hashes)
+        return [found for found in zip(*chunker.occurrences(text)) if found[2] in wanted]
+
+    hashes = staging.table(explode_texts(corpus.texts(), lambda text: [chunker.occurrences(text)[2]], "hash bigint"))
+    repeated = with_repeated_hash(hashes, hashes, staging)
+    nominated = staging.only_table(repeated.groupBy("doc").agg(F.collect_set("hash").alias("hashes")))
+    proofs = per_text(prove, "array<struct<start: int, stop: int, hash: bigint, proof: binary>>")
+    # Otherwise the filter that Spark puts before unpacking an array would have every text read a second time.
+    proofs = proofs.asNondeterministic()
+    return shuffle_join(corpus.texts(), nominated, "doc").select("doc", F.inline(proofs("text", "hashes")))
+
+
 def _remove_lines(text: str, cuts: list[Range]) -> str:
     gaps = pairwise([(0, 0), *cuts, (len(text), len(text))])
     rest = "".join(text[stop:start] for (_, stop), (start, _) in gaps)

@@ -21,8 +21,18 @@ def repeated_ranges(hashes: DataFrame, occurrences: DataFrame, staging: Staging)
 
     ``hashes`` has the hash of every occurrence. Counting it first leaves few occurrences whose proofs need comparing.
     """
+    return later_ranges(with_repeated_hash(occurrences, hashes, staging), staging)
+
+
+def with_repeated_hash(rows: DataFrame, hashes: DataFrame, staging: Staging) -> DataFrame:
+    """The rows whose ``hash`` is in ``hashes`` more than once."""
     repeated = staging.table(hashes.groupBy("hash").count().where("count > 1").select("hash"))
-    candidates = staging.table(shuffle_join(occurrences, repeated, "hash", "left_semi"))
+    return shuffle_join(rows, repeated, "hash", "left_semi")
+
+
+def later_ranges(occurrences: DataFrame, staging: Staging) -> DataFrame:
+    """``repeated_ranges`` for occurrences that are all worth comparing."""
+    candidates = staging.table(occurrences)
     place = F.struct("doc", "start")
     firsts = staging.table(candidates.groupBy("hash", "proof").agg(F.min(place).alias("first")))
     later = shuffle_join(candidates, firsts, ["hash", "proof"]).where(place != F.col("first"))
