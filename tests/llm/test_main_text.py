@@ -50,6 +50,17 @@ def test_repetition_alone_removes_a_template_from_its_own_host(shard_pages):
     assert result.where("marked_words > 0").isEmpty()
 
 
+def test_shards_give_the_result_of_the_whole_host():
+    notice = f"<div class=x2>{sentence('notice', 15)}</div>"
+    htmls = [unmarked_page(key, paragraph(key)).replace("</ul>", "</ul>" + notice * (key < 3)) for key in range(30)]
+    htmls += [htmls[5]] * 40 + ["", f"<h1>Title</h1><article>{paragraph(7)}</article>"]
+    pages = frame(SCHEMA, *((key, "https://example.com/", html) for key, html in enumerate(htmls)))
+    result = extract_main_text(pages.withColumn("body", F.expr("timestamp'2024-01-01'")), shard_pages=2)
+    whole = BoilerplateRule().extract(htmls)
+    assert [found.text for found in whole[:3]] == [paragraph(key) for key in range(3)]
+    assert_rows(result.drop("url", "body"), *((key, *found) for key, found in enumerate(whole)))
+
+
 def test_quotations_and_republished_stories_stay():
     articles = [paragraph(key) for key in range(12)]
     quoting = f"{sentence('quoting')} {articles[2][:200]}".strip()

@@ -1,6 +1,7 @@
 """Tell the articles of one host's pages from what the host repeats around and inside them."""
 
 from collections import Counter, defaultdict
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass
 from itertools import compress, count
 from math import ceil, sqrt
@@ -12,6 +13,7 @@ from tidemark.llm.html_blocks import Block, Slots, read_blocks
 from tidemark.llm.suffix_array import pages_sharing
 
 Page = list[Block]
+Tallies = tuple[Counter, ...]
 
 # Inside an article, fewer pages than this may share a passage without it being boilerplate.
 MIN_PAGES_IN_ARTICLE = 3
@@ -41,33 +43,41 @@ class BoilerplateRule:
             raise ValueError("min_tokens must be positive, and site_share above 0 and at most 1")
 
     def extract(self, htmls: list[str]) -> list[Extract]:
-        site = _Site(htmls, self)
-        return [site.extract(number) for number in range(len(htmls))]
+        site = Site(htmls, self)
+        for _ in site.learn(*_count_sharing(site.pages, self.min_tokens)):
+            pass
+        return site.extracts()
 
 
-class _Site:
-    """The pages of a host, with the number of pages that share each of their words' surroundings."""
+class Site:
+    """Some or all pages of a host, with the number of pages that share each of their words' surroundings."""
 
     def __init__(self, htmls: list[str], rule: BoilerplateRule):
-        self._min_tokens = rule.min_tokens
-        self._slots = Slots()
-        self._pages = [read_blocks(html, self._slots) for html in htmls]
-        self._sharing, distinct_pages = _count_sharing(self._pages, rule.min_tokens)
+        self.rule = rule
+        self.slots = Slots()
+        self.pages = [read_blocks(html, self.slots) for html in htmls]
+
+    def learn(self, sharing: list[list[np.ndarray]], distinct_pages: int) -> Iterator[Tallies]:
+        """Find the template. Tallies by slot are yielded before use, so that the host's other pages can be added."""
+        rule, self._sharing = self.rule, sharing
         self._site_wide = max(MIN_PAGES_IN_ARTICLE, ceil(rule.site_share * distinct_pages))
         # To overrule the markup, the share must hold beyond chance: by two standard errors, or on every page.
         beyond_chance = min(distinct_pages, ceil(rule.site_share * distinct_pages + sqrt(distinct_pages)))
         self._surely_site_wide = max(MIN_PAGES_IN_ARTICLE + 1, beyond_chance)
-        self._tallies = [_tally(page, sharing) for page, sharing in zip(self._pages, self._sharing)]
-        self._main_slots = self._find_main_slots()
-        self._template_slots = self._find_template_slots()
+        self._tallies = [_tally(page, sharing) for page, sharing in zip(self.pages, self._sharing)]
+        self._main_slots = yield from self._find_main_slots()
+        self._template_slots = yield from self._find_template_slots()
+
+    def extracts(self) -> list[Extract]:
+        return [self._extract(number) for number in range(len(self.pages))]
 
-    def extract(self, number: int) -> Extract:
-        page, unique = self._pages[number], self._unique_runs(number)
+    def _extract(self, number: int) -> Extract:
+        page, unique = self.pages[number], self._unique_runs(number)
         article = self._article(unique, self._main_slots[number])
         text = " ".join([" ".join(block.words) for block in article])
         return Extract(text, _size(page) - _size(unique), _size(unique) - _size(article))
 
-    def _find_main_slots(self) -> list[int | None]:
+    def _find_main_slots(self) -> Generator[Tallies, None, list[int | None]]:
         """For each page, that one of its slots in which the host has most unique words, marked articles first.
 
         Sites also mark teasers as articles, so the mark is believed only if it holds a fair part of those words.
@@ -76,35 +86,38 @@ class _Site:
         for page_unique, page_words in self._tallies:
             unique.update(page_unique)
             words.update(page_words)
+        yield unique, words
 
         def weight(block: Block) -> tuple[int, int]:
             favour = 4 if block.in_article else 1
             return favour * unique[block.slot], favour * words[block.slot]
 
-        prose = ([block for block in page if not block.in_furniture and not block.is_link] for page in self._pages)
+        prose = ([block for block in page if not block.in_furniture and not block.is_link] for page in self.pages)
         return [max(blocks, key=weight).slot if blocks else None for blocks in prose]
 
-    def _find_template_slots(self) -> set[int]:
+    def _find_template_slots(self) -> Generator[Tallies, None, set[int]]:
         """The slots whose words are mostly repeats. An article that is itself a copy says nothing about its slots."""
-        unique, words, pages, in_article = Counter(), Counter(), Counter(), set()
-        for page, main, (page_unique, page_words) in zip(self._pages, self._main_slots, self._tallies):
+        unique, words, pages, in_article = Counter(), Counter(), Counter(), Counter()
+        for page, main, (page_unique, page_words) in zip(self.pages, self._main_slots, self._tallies):
             own = self._article_slots(page, main)
             is_copy = 2 * page_unique[main] < page_words[main]
             for slot in page_words.keys() - (own if is_copy else set()):
                 unique[slot] += page_unique[slot]
                 words[slot] += page_words[slot]
                 pages[slot] += 1
-            in_article |= own
-        headlines = {block.slot for page in self._pages for block in page if block.is_headline}
+            in_article.update(own)
+        headlines = Counter(block.slot for page in self.pages for block in page if block.is_headline)
+        mains = Counter(self._main_slots)
+        yield unique, words, pages, in_article, headlines, mains
         rare = {slot for slot in in_article if pages[slot] < MIN_PAGES_IN_ARTICLE}
-        return {slot for slot in words if 2 * unique[slot] <= words[slot]}.difference(rare, headlines, self._main_slots)
+        return {slot for slot in words if 2 * unique[slot] <= words[slot]}.difference(rare, headlines, mains)
 
     def _article_slots(self, page: Page, main: int | None) -> set[int]:
         slots = {block.slot for block in page if not block.in_furniture}
-        return set() if main is None else slots & self._slots.inside(self._slots.container(main), slots)
+        return set() if main is None else slots & self.slots.inside(self.slots.container(main), slots)
 
     def _unique_runs(self, number: int) -> Page:
-        page, main = self._pages[number], self._main_slots[number]
+        page, main = self.pages[number], self._main_slots[number]
         covered = (counts >= self._pages_needed(block) for block, counts in zip(page, self._sharing[number]))
         rest = list(map(self._without, page, covered))
         # If most of a marked article would go, the host's pages are copies of one story.
@@ -124,11 +137,11 @@ class _Site:
         total = np.count_nonzero(covered)
         if total == len(covered):
             return block._replace(words=[])
-        if total < self._min_tokens:
+        if total < self.rule.min_tokens:
             return block
         keep = np.ones(len(covered), bool)
         for start, stop in np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2):
-            keep[start:stop] = stop - start < self._min_tokens
+            keep[start:stop] = stop - start < self.rule.min_tokens
         return block._replace(words=list(compress(block.words, keep)))
 
     def _article(self, page: Page, main: int | None) -> Page:
@@ -152,6 +165,12 @@ class _Site:
 
 def _count_sharing(pages: list[Page], length: int) -> tuple[list[list[np.ndarray]], int]:
     """By page, block and word, on how many distinct pages a long substring around it is; and how many there are."""
+    tokens, owners, starts, _ = token_streams(pages)
+    return by_block(pages, starts, pages_sharing(tokens, owners, length)), len(set(starts))
+
+
+def token_streams(pages: list[Page]) -> tuple[np.ndarray, np.ndarray, list[int], dict[str | int, int]]:
+    """The distinct pages' tokens end to end, each token's page, each page's start, and each word's or slot's token."""
     numbers = count(1)
     number_of: dict[str | int, int] = defaultdict(numbers.__next__)
     start_of: dict[bytes, int] = {}
@@ -167,13 +186,17 @@ def _count_sharing(pages: list[Page], length: int) -> tuple[list[list[np.ndarray
             streams.append(np.append(stream, next(numbers)))
             end += len(stream) + 1
     owners = np.repeat(np.arange(len(streams)), [len(stream) for stream in streams])
-    counts = pages_sharing(np.concatenate(streams), owners, length)
+    return np.concatenate(streams), owners, starts, number_of
+
+
+def by_block(pages: list[Page], starts: list[int], counts: np.ndarray) -> list[list[np.ndarray]]:
+    """Counts by token as counts by page, block and word."""
     sharing: list[list[np.ndarray]] = [[] for _ in pages]
     for page, at, found in zip(pages, starts, sharing):
         for block in page:
             found.append(counts[at + 1 : at + 1 + len(block.words)])
             at += 1 + len(block.words)
-    return sharing, len(streams)
+    return sharing
 
 
 def _tally(page: Page, sharing: list[np.ndarray]) -> tuple[Counter[int], Counter[int]]:

@@ -6,6 +6,8 @@ from collections.abc import Iterable
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from xxhash import xxh3_64_intdigest
+
 # Kinds of HTML elements. Any that is seen and not inline starts and ends a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp "
@@ -46,6 +48,13 @@ class Slots:
             self._tags.append(tag)
         return slot
 
+    def digests(self) -> list[int]:
+        """By slot, a hash of its chain, which does not depend on the pages that were read."""
+        digests = [0]
+        for parent, tag, names in self._numbers:
+            digests.append(xxh3_64_intdigest(repr((digests[parent], tag, names)).encode()))
+        return digests
+
     def container(self, slot: int) -> int:
         """The nearest ``article`` element around a slot, or else its parent."""
         around = slot

@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 from tidemark.llm.batches import map_groups
 from tidemark.llm.boilerplate import BoilerplateRule
 from tidemark.llm.corpus import spare_name, whole_text
+from tidemark.llm.large_hosts import extract_large_hosts
 from tidemark.llm.repeated_rows import split_by_repeated_id
 from tidemark.llm.staging import Staging, lookup, shuffle_join, task_count
 
@@ -36,7 +37,7 @@ def extract_main_text(
     are joined by one space.
 
     A large host is dealt by a hash of each row into equal shards of at most about ``shard_pages`` pages and
-    ``shard_bytes``, each with its own suffix array. Each is a random sample of the host, so all see its template.
+    ``shard_bytes``, each with its own suffix array. Their counts are added up, so the result is the whole host's.
     Of rows that repeat id, URL and HTML only one goes to a shard, and the others are joined to its result.
 
     Null or empty HTML gives an empty text, and broken markup is read as far as it goes. Pages without a URL form one
@@ -66,27 +67,31 @@ def _extract_by_shard(
     pages: DataFrame, rule: BoilerplateRule, shard_pages: int, shard_bytes: int, columns: tuple[str, str, str]
 ) -> DataFrame:
     id_column, url_column, html_column = columns
-    host, shard, html = (spare_name(pages, name) for name in ("host", "shard", "markup"))
+    host, shard, shards, html = (spare_name(pages, name) for name in ("host", "shard", "shards", "markup"))
     hosted = pages.withColumns({host: host_of(F.col(url_column)), html: whole_text(html_column)})
     size = F.sum(F.octet_length(html))
     needed = F.ceil(F.greatest(F.count("*") / shard_pages, size / shard_bytes))
     with Staging("hosts") as staging:
-        hosts = staging.table(hosted.groupBy(host).agg(needed.alias(shard), size.alias("size")))
+        hosts = staging.table(hosted.groupBy(host).agg(needed.alias(shards), size.alias("size")))
         (html_bytes,) = hosts.agg(F.coalesce(F.sum("size"), F.lit(0))).first()
-        large = lookup(staging.result(hosts.where(F.col(shard) > 1).drop("size")), host)
+        large = staging.result(hosts.where(F.col(shards) > 1).drop("size"))
 
-    number = F.pmod(F.xxhash64(id_column, url_column, html), F.coalesce(shard, F.lit(1)))
-    dealt = hosted.join(large, host, "left").withColumn(shard, number).drop(html_column, *ADDED.names)
-    schema = StructType([*dealt.drop(host, shard, html).schema, *ADDED])
+    sized = hosted.join(lookup(large, host), host, "left").drop(html_column, *ADDED.names)
+    schema = StructType([*sized.drop(host, shards, html).schema, *ADDED])
     names = schema.names
 
     def extract(group: pa.Table) -> pa.Table:
         found = map(pa.array, zip(*rule.extract(group[html].to_pylist())))
-        return pa.table([*group.drop_columns([host, shard, html]).columns, *found], names)
+        return pa.table([*group.drop_columns([host, shards, html]).columns, *found], names)
 
     # Parsing costs far more per byte than the work that a session's shuffle partitions are usually sized for.
     tasks = task_count(html_bytes, shard_bytes, pages.sparkSession.sparkContext.defaultParallelism)
-    return map_groups(dealt.repartition(tasks, host, shard), [host, shard], extract, schema)
+    texts = map_groups(sized.where(F.col(shards).isNull()).repartition(tasks, host), [host], extract, schema)
+    if large.isEmpty():
+        return texts
+    number = F.pmod(F.xxhash64(id_column, url_column, html), F.col(shards))
+    dealt = sized.where(F.col(shards).isNotNull()).withColumn(shard, number)
+    return texts.union(extract_large_hosts(dealt, (host, shard, shards, html), rule, schema, tasks))
 
 
 def host_of(url: Column) -> Column:

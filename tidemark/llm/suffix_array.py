@@ -32,7 +32,12 @@ def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndar
     interval_pages = np.bincount(visits[np.diff(visits, prepend=0) != 0] >> 32)
     from_here = np.empty(len(tokens), np.int32)
     from_here[suffixes] = interval_pages[intervals]
-    covering = from_here.copy()
+    return covering(from_here, length)
+
+
+def covering(from_here: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the greatest count among the substrings around it, given the count of the one it starts."""
+    most = from_here.copy()
     for back in range(1, length):
-        np.maximum(covering[back:], from_here[:-back], out=covering[back:])
-    return covering
+        np.maximum(most[back:], from_here[:-back], out=most[back:])
+    return most
