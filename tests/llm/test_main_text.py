@@ -61,6 +61,41 @@ def test_shards_give_the_result_of_the_whole_host():
     assert_rows(result.drop("url", "body"), *((key, *found) for key, found in enumerate(whole)))
 
 
+@pytest.mark.parametrize("min_tokens, large_types", [(1, "false"), (3, "true")])
+def test_large_hosts_are_counted_apart_even_if_their_pages_are_short_or_empty(spark, min_tokens, large_types):
+    def page(key: int) -> str:
+        return sentence(("lead", key % 7), key % 5) + unmarked_page(key, f"Zoë 文字 {sentence(key % 23, key % 9)}")
+
+    rule = BoilerplateRule(min_tokens)
+    hosts = {
+        "a.example": [page(key) for key in range(40)],
+        "b.example": [page(key % 6) for key in range(12)],
+        "c.example": [f"own{key} more{key} notice" for key in range(9)],
+        "d.example": ["", "<br>"] * 4 + ["word"],
+    }
+    rows = [(f"{host}/{key}", host, html) for host, htmls in hosts.items() for key, html in enumerate(htmls)]
+    whole = [found for htmls in hosts.values() for found in rule.extract(htmls)]
+    with session_settings(spark, {"spark.sql.execution.arrow.useLargeVarTypes": large_types}):
+        result = extract_main_text(frame("page_id string, url string, html string", *rows), rule, shard_pages=3)
+        assert_rows(result.drop("url"), *((row[0], *found) for row, found in zip(rows, whole)))
+
+
+def test_no_shuffle_of_a_large_host_comes_near_the_size_of_its_html(monkeypatch):
+    articles = {key: " ".join(paragraph((key, part)) for part in range(12)) for key in range(160)}
+    rows = [(key, "https://example.com/", unmarked_page(key, text)) for key, text in articles.items()]
+    pages, sizes = frame(SCHEMA, *rows), []
+    repartition = type(pages).repartition
+
+    def measured(shuffled, *arguments):
+        lengths = [F.octet_length(name) for name, kind in shuffled.dtypes if kind in ("string", "binary")]
+        sizes.append(shuffled.agg(F.sum(sum(lengths))).first()[0] or 0)
+        return repartition(shuffled, *arguments)
+
+    monkeypatch.setattr(type(pages), "repartition", measured)
+    assert by_id(extract_main_text(pages, shard_pages=8), "text", "page_id") == articles
+    assert 0 < max(sizes) < 0.75 * sum(len(html) for _, _, html in rows)
+
+
 def test_quotations_and_republished_stories_stay():
     articles = [paragraph(key) for key in range(12)]
     quoting = f"{sentence('quoting')} {articles[2][:200]}".strip()

@@ -28,6 +28,16 @@ def test_a_chain_of_tables_keeps_only_its_last():
         assert values(staging.only_table(first), "id") == [1] and is_gone(first)
 
 
+def test_a_bucketed_result_is_grouped_without_a_shuffle_and_leaves_no_table_in_the_catalog(spark):
+    listed = bag(spark.sql("SHOW TABLES"))
+    with Staging("test") as staging:
+        stored = staging.bucketed_result([frame("id int", [1], [2]), frame("id int", [2], [3])], ["id"], 3)
+    counts = stored.groupBy("id").count()
+    assert bag(counts) == {(1, 1): 1, (2, 2): 1, (3, 1): 1}
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert bag(spark.sql("SHOW TABLES")) == listed
+
+
 def test_tasks_that_die_and_run_again_change_no_result():
     def die_in_first_attempt(batches):
         yield from batches

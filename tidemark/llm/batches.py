@@ -47,6 +47,15 @@ def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable, schema:
     return groups.applyInArrow(lambda group: function(group.rename_columns(names)).cast(returned), schema)
 
 
+def map_cogroups(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], function: Callable, schema: StructType
+) -> DataFrame:
+    """Like ``map_groups``, for a function of each key's rows in two tables whose column names need no quotes."""
+    ship_package(left.sparkSession)
+    groups, returned = left.groupBy(*keys).cogroup(right.groupBy(*keys)), to_arrow_schema(schema)
+    return groups.applyInArrow(lambda own, other: function(own, other).cast(returned), schema)
+
+
 def runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     """Cut sorted batches wherever the numbers or flags in ``keys`` change, and give each piece with their values."""
     for batch in filter(len, batches):

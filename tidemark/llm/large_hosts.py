@@ -1,42 +1,55 @@
 """Extract the pages of hosts that are too large for one task, with the result that one task would give.
 
-Each shard is parsed once and stored. Whenever the rule needs counts of the whole host, the shards send theirs under
-64-bit hashes, each shard adds up an equal part of the hashes, and the totals go back. A shard keeps nothing between
-these steps: it works its way up to the next one again from the totals that it has received.
+Each shard is parsed once and stored in buckets, so that its pages are not shuffled again. The shards then add up, one
+after the other, their copies of pages, their substrings, their words by slot and the slots' roles. Most substrings
+are in one shard only, so a mark of three bytes goes ahead for each, and whole hashes follow only where another shard
+has sent the same mark.
 """
 
-import pickle
-from collections import Counter
-from collections.abc import Callable, Generator, Sequence
-from contextlib import suppress
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 from xxhash import xxh3_64_intdigest
 
-from tidemark.llm.batches import map_groups
-from tidemark.llm.boilerplate import BoilerplateRule, Site, by_block, token_streams
-from tidemark.llm.staging import Staging
+from tidemark.llm.batches import map_batches, map_cogroups, map_groups
+from tidemark.llm.boilerplate import BoilerplateRule, Site, by_block
+from tidemark.llm.host_totals import (
+    COPIES,
+    MESSAGES,
+    PLACES,
+    SHARING,
+    SUBSTRINGS,
+    TALLIES,
+    Sender,
+    answer,
+    note_of,
+    totals_of,
+)
+from tidemark.llm.staging import Staging, task_count
+from tidemark.llm.stored_pages import Outline, joined_words, pack, unpack
 from tidemark.llm.suffix_array import covering, sort_suffixes
 
-MESSAGES = (
-    StructType().add("host", StringType()).add("shard", LongType()).add("step", LongType()).add("body", BinaryType())
+KEYS = ("host", "shard")
+SHARDS = (
+    StructType()
+    .add("host", StringType())
+    .add("shard", LongType())
+    .add("outline", BinaryType())
+    .add("content", BinaryType())
 )
 
-# Step 0 is a shard's own pages. The others add up copies of pages, substrings, words by slot, and the slots' roles.
-STEPS = range(1, 5)
+# The HTML is shuffled and parsed in so many parts, each of which frees its shuffle files before the next begins.
+WAVES = 2
 
 # Base of the polynomial hash of a substring, modulo 2 ** 64.
 BASE = np.uint64(0x9E37_79B9_7F4A_7C15)
 
-# Hashes with a shard's counts; and for each the host's total, and whether no earlier shard has it.
-Counts = tuple[np.ndarray, np.ndarray]
-Totals = tuple[np.ndarray, np.ndarray]
-
 
 def extract_large_hosts(
     pages: DataFrame, columns: tuple[str, str, str, str], rule: BoilerplateRule, schema: StructType, tasks: int
@@ -45,114 +58,118 @@ def extract_large_hosts(
 
     def parse(group: pa.Table) -> pa.Table:
         own, others = group.select(list(columns)), group.drop_columns(list(columns))
-        shard, shards = own[1][0].as_py(), own[2][0].as_py()
-        state = pickle.dumps((Site(own[3].to_pylist(), rule), shards, others))
-        return _messages(own, 0, {shard: (pa.compress(state, "zstd", asbytes=True), len(state))})
+        sender, site = Sender(*(column[0].as_py() for column in own.columns[:3])), Site(own[3].to_pylist(), rule)
+        row = sender.host, sender.shard, pack((sender, Outline(site))), pack((joined_words(site), others))
+        return pa.table([[value] for value in row], SHARDS.names)
 
-    def finish(group: pa.Table) -> pa.Table:
-        site, _, others, _ = _resume(group)
+    def finish(shard: pa.Table, group: pa.Table) -> pa.Table:
+        text, others = unpack(shard["content"][0].as_py())
+        site, _ = _learn(shard, group, note_of(group, SHARING), rule, text)
         return pa.table([*others.columns, *map(pa.array, zip(*site.extracts()))], schema.names)
 
-    def by_shard(rows: DataFrame, function: Callable, returns: StructType = MESSAGES) -> DataFrame:
-        keys = columns[:2] if rows is pages else ("host", "shard")
-        return map_groups(rows.repartition(tasks, *keys), keys, lambda group: function(group), returns)
+    def add_up(messages: DataFrame) -> DataFrame:
+        return map_groups(messages.repartition(buckets, *KEYS), KEYS, answer, MESSAGES)
 
+    def exchange(step: Callable, stored: DataFrame, received: DataFrame) -> DataFrame:
+        return add_up(map_cogroups(stored, received, KEYS, partial(step, rule=rule), MESSAGES))
+
+    keys, buckets = columns[:2], task_count(tasks, WAVES, pages.sparkSession.sparkContext.defaultParallelism)
+    waves = [pages.where(F.pmod(F.xxhash64(*keys), WAVES) == wave).repartition(buckets, *keys) for wave in range(WAVES)]
     with Staging("large-hosts") as staging:
-        known = staging.result(by_shard(pages, parse))
-        for step in STEPS:
-            known = known.union(staging.result(by_shard(by_shard(known, partial(_send_counts, step=step)), _add_up)))
-    return by_shard(known, finish, schema)
-
-
-def _learn(site: Site) -> Generator[Counts, Totals, None]:
-    """Teach a shard what its host repeats. Each step yields the shard's counts and takes the host's totals."""
-    tokens, owners, starts, number_of = token_streams(site.pages)
-    slots, length = site.slots.digests(), site.rule.min_tokens
-    names = [slots[token] if isinstance(token, int) else xxh3_64_intdigest(token.encode()) for token in number_of]
-    name_of = np.zeros(tokens.max() + 1, np.uint64)
-    name_of[list(number_of.values())] = np.array(names, np.uint64)
-    hashed, ends = name_of[tokens], np.flatnonzero(np.diff(owners, append=-1))
-    digests = [xxh3_64_intdigest(page.tobytes()) for page in np.split(hashed, ends[:-1] + 1)]
-    _, counted = yield np.array(digests, np.uint64), np.ones(len(digests), np.int64)
-
-    suffixes, intervals = sort_suffixes(tokens, length)
-    within_page = suffixes + length <= ends[owners[suffixes]]
-    suffixes, is_new = suffixes[within_page], np.diff(intervals[within_page], prepend=-1) != 0
-    substrings, examples = np.cumsum(is_new) - 1, suffixes[is_new]
-    keys = np.zeros(len(examples), np.uint64)
-    for offset in range(length):
-        keys = keys * BASE + hashed[examples + offset]
-    visits = np.sort((substrings << 32 | owners[suffixes])[counted[owners[suffixes]]])
+        shards = staging.bucketed_result([map_groups(wave, keys, parse, SHARDS) for wave in waves], KEYS, buckets)
+        outlines = shards.drop("content")
+        overlaps = staging.table(add_up(map_batches(shards, partial(_announce, rule=rule), MESSAGES)))
+        totals = staging.only_table(exchange(_count_substrings, shards, overlaps))
+        known = staging.result(exchange(_tally_words, outlines, totals))
+        known = known.union(staging.result(exchange(_tally_roles, outlines, known)))
+    return map_cogroups(shards, known, KEYS, finish, schema)
+
+
+def _announce(shards: Iterable[pa.RecordBatch], rule: BoilerplateRule) -> Iterator[pa.RecordBatch]:
+    """Send the digests of each shard's pages and the marks of its substrings."""
+    for batch in shards:
+        for packed_outline, content in zip(batch["outline"], batch["content"]):
+            (sender, outline), (text, _) = unpack(packed_outline.as_py()), unpack(content.as_py())
+            (_, hashed), starts = outline.tokens(text), outline.page_starts()
+            digests, _ = _distinct_pages(hashed, starts)
+            yield from sender.counts(COPIES, digests, np.ones(len(digests))).to_batches()
+            keys, within_page = _substring_hashes(hashed, starts, rule.min_tokens)
+            yield from sender.marks(np.sort(keys[within_page])).to_batches()
+
+
+def _count_substrings(shard: pa.Table, group: pa.Table, rule: BoilerplateRule) -> pa.Table:
+    """Count each substring's pages by a suffix array, and send the counts of those that other shards may have.
+
+    The shard notes for each token the count of the substring that it starts, or minus the place of its total.
+    """
+    (sender, outline), (text, _) = unpack(shard["outline"][0].as_py()), unpack(shard["content"][0].as_py())
+    (tokens, hashed), starts = outline.tokens(text), outline.page_starts()
+    (_, firsts), counted = _distinct_pages(hashed, starts), np.zeros(len(starts) - 1, bool)
+    counted[firsts] = totals_of(group, COPIES)["is_first"]
+
+    keys, within_page = _substring_hashes(hashed, starts, rule.min_tokens)
+    suffixes, intervals = sort_suffixes(tokens, rule.min_tokens)
+    fits = within_page[suffixes]
+    suffixes, is_new = suffixes[fits], np.diff(intervals[fits], prepend=-1) != 0
+    substrings, keys = np.cumsum(is_new) - 1, keys[suffixes[is_new]]
+    owners = np.repeat(np.arange(len(counted)), np.diff(starts))[suffixes]
+    visits = np.sort((substrings << 32 | owners)[counted[owners]])
     counts = np.bincount(visits[np.diff(visits, prepend=-1) != 0] >> 32, minlength=len(keys))
-    # The empty substring, whose hash is 0, is on every page.
-    totals, _ = yield np.append(keys, np.uint64(0)), np.append(counts, counted.sum())
-
-    from_here = np.ones(len(tokens), np.int64)
-    from_here[suffixes] = totals[substrings]
-    for tallies in site.learn(by_block(site.pages, starts, covering(from_here, length)), int(totals[-1])):
-        yield from _complete(tallies, slots)
-
-
-def _complete(tallies: Sequence[Counter], slots: list[int]) -> Generator[Counts, Totals, None]:
-    """Turn a shard's tallies by slot into the host's."""
-    cells = [(number, slot) for number in range(len(tallies)) for slot in range(len(slots))]
-    keys = np.array([slots[slot] ^ number for number, slot in cells], np.uint64)
-    totals, _ = yield keys, np.array([tallies[number][slot] for number, slot in cells], np.int64)
-    for (number, slot), total in zip(cells, totals.tolist()):
-        if total:
-            tallies[number][slot] = total
-
-
-def _resume(group: pa.Table) -> tuple[Site, int, pa.Table, Counts]:
-    """A shard after the totals so far, its host's number of shards, its other columns, and its latest counts."""
-    ((state, size),) = _bodies(group, 0)
-    site, shards, others = pickle.loads(pa.decompress(state, size, "zstd"))
-    learning = _learn(site)
-    keys, counts = next(learning)
-    for step in STEPS[: pc.max(group["step"]).as_py()]:
-        parts, is_first = _deal(keys, shards), np.ones(len(keys), bool)
-        for adder, changed, totals, firsts in _bodies(group, step):
-            places = parts[adder][changed]
-            counts[places], is_first[places] = totals, firsts
-        with suppress(StopIteration):
-            keys, counts = learning.send((counts, is_first))
-    return site, shards, others, (keys, counts)
-
-
-def _send_counts(group: pa.Table, step: int) -> pa.Table:
-    _, shards, _, (keys, counts) = _resume(group)
-    sender, counts = group["shard"][0].as_py(), counts.astype(np.min_scalar_type(counts.max()))
-    parts = {adder: (sender, keys[part], counts[part]) for adder, part in _deal(keys, shards).items()}
-    return _messages(group, step, parts)
-
-
-def _add_up(group: pa.Table) -> pa.Table:
-    """Answer each sender with the totals of those of its hashes that other shards have too."""
-    step = group["step"][0].as_py()
-    senders, keys, counts = zip(*sorted(_bodies(group, step), key=lambda body: body[0]))
-    _, first, inverse = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    sums = np.bincount(inverse, np.concatenate(counts)).astype(np.int64)[inverse]
-    is_first = first[inverse] == np.arange(len(inverse))
-    edges, answers = np.cumsum([len(part) for part in keys]), {}
-    for sender, own, totals, firsts in zip(senders, counts, np.split(sums, edges), np.split(is_first, edges)):
-        changed = np.flatnonzero((totals != own) | ~firsts)
-        answers[sender] = group["shard"][0].as_py(), changed, totals[changed], firsts[changed]
-    return _messages(group, step, answers)
-
-
-def _deal(keys: np.ndarray, shards: int) -> dict[int, np.ndarray]:
-    """By shard, the positions of the hashes that it adds up."""
-    adders = (keys % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(adders, kind="stable")
-    found, starts = np.unique(adders[order], return_index=True)
-    return dict(zip(found.tolist(), np.split(order, starts[1:])))
-
-
-def _messages(group: pa.Table, step: int, bodies: dict[int, tuple]) -> pa.Table:
-    """Rows for the given shards of the group's host."""
-    hosts, steps = [group[0][0].as_py()] * len(bodies), [step] * len(bodies)
-    return pa.table([hosts, list(bodies), steps, [pickle.dumps(body) for body in bodies.values()]], MESSAGES.names)
-
-
-def _bodies(group: pa.Table, step: int) -> list[tuple]:
-    return [pickle.loads(body) for body in group["body"].filter(pc.equal(group["step"], step)).to_pylist()]
+
+    order = np.argsort(keys)
+    shared = order[sender.may_be_shared(group, keys[order])]
+    # The empty substring is on every page, and goes first under the hash 0.
+    sent = sender.counts(SUBSTRINGS, np.insert(keys[shared], 0, 0), np.insert(counts[shared], 0, counted.sum()))
+    counts[shared] = -1 - np.arange(len(shared))
+    places = np.ones(len(tokens), np.int32)
+    places[suffixes] = counts[substrings]
+    return pa.concat_tables([sent, sender.note(PLACES, pack(places))])
+
+
+def _tally_words(shard: pa.Table, group: pa.Table, rule: BoilerplateRule) -> pa.Table:
+    """Note on how many of the host's pages each token's surroundings are, and send the first tallies."""
+    (sender, _), places = unpack(shard["outline"][0].as_py()), unpack(note_of(group, PLACES))
+    totals = totals_of(group, SUBSTRINGS)["total"]
+    from_here = places.astype(np.min_scalar_type(totals.max()))
+    from_here[places < 0] = totals[-places[places < 0]]
+    sharing = pack((covering(from_here, rule.min_tokens), int(totals[0])))
+    return pa.concat_tables([sender.note(SHARING, sharing), _learn(shard, group, sharing, rule)[1]])
+
+
+def _tally_roles(shard: pa.Table, group: pa.Table, rule: BoilerplateRule) -> pa.Table:
+    return _learn(shard, group, note_of(group, SHARING), rule)[1]
+
+
+def _learn(
+    shard: pa.Table, group: pa.Table, sharing: bytes, rule: BoilerplateRule, text: bytes | None = None
+) -> tuple[Site, pa.Table | None]:
+    """A shard after the host's tallies by slot so far, and the rows that send its next ones, if there are more."""
+    (sender, outline), (counts, distinct_pages) = unpack(shard["outline"][0].as_py()), unpack(sharing)
+    site = outline.site(rule, text)
+    slots = list(enumerate(site.slots.digests()))
+    learning = site.learn(by_block(site.pages, outline.page_starts().tolist(), counts), distinct_pages)
+    for topic, tallies in enumerate(learning, TALLIES):
+        cells = sorted((digest ^ number, number, slot) for number in range(len(tallies)) for slot, digest in slots)
+        totals = totals_of(group, topic)["total"].tolist()
+        if not totals:
+            own = np.array([tallies[number][slot] for _, number, slot in cells])
+            return site, sender.counts(topic, np.array([key for key, _, _ in cells], np.uint64), own)
+        for (_, number, slot), total in zip(cells, totals, strict=True):
+            if total:
+                tallies[number][slot] = total
+    return site, None
+
+
+def _distinct_pages(hashed: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pages' digests in ascending order, and the first page that has each."""
+    digests = [xxh3_64_intdigest(hashed[start:stop].tobytes()) for start, stop in pairwise(starts)]
+    return np.unique(np.array(digests, np.uint64), return_index=True)
+
+
+def _substring_hashes(hashed: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each token, the hash of the substring that it starts, and whether that ends within its page."""
+    keys = np.ones(len(hashed), np.uint64)
+    for offset in range(min(length, len(hashed))):
+        keys *= BASE
+        keys[: len(keys) - offset] += hashed[offset:]
+    return keys, np.arange(len(keys)) + length <= np.repeat(starts[1:], np.diff(starts))

@@ -6,7 +6,7 @@ keys over many tasks, which it cannot do for a join that sits directly on an agg
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from math import ceil
 
@@ -74,6 +74,22 @@ class Staging:
         """Compute rows that the operator's lazy result reads. They stay until the application ends."""
         return _write(rows, scratch_folder(rows.sparkSession, self._label))
 
+    def bucketed_result(self, parts: Sequence[DataFrame], keys: Sequence[str], buckets: int) -> DataFrame:
+        """A ``result`` that Spark groups by ``keys`` without a shuffle. Its parts are computed one after the other."""
+        spark = parts[0].sparkSession
+        folder = scratch_folder(spark, self._label)
+        name = folder.name.replace("-", "_")
+        # A table is written and read under one path, so that cannot be escaped for readers.
+        options = {"path": folder.uri, "__globPaths__": "false", "compression": "zstd"}
+        try:
+            with session_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+                for rows in parts:
+                    rows.write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", "append", **options)
+            return spark.table(name)
+        finally:
+            # Only the catalog's entry goes. The files stay, and the frame knows their buckets.
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+
 
 def _write(rows: DataFrame, folder: OwnFolder) -> DataFrame:
     # Spark then frees the write's shuffle files when it ends, and not at some later garbage collection.
